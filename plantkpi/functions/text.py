@@ -27,10 +27,13 @@ def readable_time(column: str) -> Column:
     return _if_matches(text, TIME_PATTERN, f"try_cast(concat({text}, {missing_zone}) AS TIMESTAMP)")
 
 
-def readable_number(column: str) -> Column:
-    """A plain decimal number, rounded half away from zero to two places."""
+def readable_hundredths(column: str) -> Column:
+    """A plain decimal number as a whole number of hundredths, rounded half away from zero."""
     text = f"trim({column})"
-    return _if_matches(text, NUMBER_PATTERN, f"try_cast({text} AS DECIMAL(10, 2))")
+    # A double holds all 13 digits, and parses faster than a decimal. Adding a little over a half settles
+    # the ties, since no other value lies within a ten-thousandth of one.
+    half = f"if(startswith({text}, '-'), -0.50005D, 0.50005D)"
+    return _if_matches(text, NUMBER_PATTERN, f"bigint(try_cast({text} AS DOUBLE) * 100 + {half})")
 
 
 def readable_id(column: str) -> Column:

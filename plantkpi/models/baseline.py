@@ -1,5 +1,7 @@
 """Each station's normal OEE, found by sigma clipping."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ def clipped_oee_baseline(daily_oee: DataFrame, sigmas: float = 3) -> DataFrame:
 
     start = F.expr("struct(days, -1D AS kept, false AS settled)")
     clipped = series.withColumn("days", F.aggregate(F.expr("sequence(1, size(days))"), start, next_pass).days)
+    variance = F.try_divide(_spread(F.col("kept")), F.expr("kept.n * (kept.n - 1)"))
     return (
         clipped.withColumn("kept", _over_kept(F.col("days")))
         .selectExpr("station_id", "kept", "inline(days)")
@@ -36,12 +39,12 @@ def clipped_oee_baseline(daily_oee: DataFrame, sigmas: float = 3) -> DataFrame:
             "oee_pct",
             "removed_in_round",
             denoised("try_divide(kept.total, 100 * kept.n)").alias("baseline_mean"),
-            denoised(F.sqrt(F.try_divide(_spread(F.col("kept")), F.expr("kept.n * (kept.n - 1)"))) / 100).alias("baseline_std"),
+            denoised(F.sqrt(variance) / 100).alias("baseline_std"),
         )
     )
 
 
-def _over_kept(days: Column, finish=None) -> Column:
+def _over_kept(days: Column, finish: Callable[[Column], Column] | None = None) -> Column:
     """The count ``n``, ``total`` and sum of ``squares`` of the days still kept, passed to ``finish``."""
 
     def add(sums: Column, day: Column) -> Column:

@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A tree is a complete binary heap: node n has the children 2n + 1 and 2n + 2.
 _TREE_SCHEMA = "tree INT, feature ARRAY<BIGINT>, threshold ARRAY<DOUBLE>, path_length ARRAY<DOUBLE>"
 
+Forest = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def isolation_forest(
     rows: DataFrame,
@@ -46,7 +48,7 @@ def isolation_forest(
     score = F.lit(None).cast("double")
     if population >= 2:
         samples = draw_samples(complete, key, population, trees, sample_size, seed)
-        mean_path = _mean_path_length(_grow_forest(samples, features, seed), features)
+        mean_path = _mean_path_length(_grow_forest(samples, features, trees, seed), features)
         score = F.when(is_complete, F.pow(2.0, -mean_path / typical_path_length(min(sample_size, population))))
     scored = rows.withColumn("anomaly_score", score)
     return scored.withColumn("is_anomaly", F.expr(f"(anomaly_score > {cutoff}) IS TRUE"))
@@ -59,20 +61,31 @@ def typical_path_length(size: int) -> float:
     return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
 
 
-def _grow_forest(samples: DataFrame, features: Sequence[str], seed: int) -> list[tuple[np.ndarray, ...]]:
+def _grow_forest(samples: DataFrame, features: Sequence[str], trees: int, seed: int) -> Forest:
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
         tree = int(sample["sample"].iloc[0])
         points = sample[list(features)].to_numpy(dtype=float)
-        return pd.DataFrame([{"tree": tree, **_grow_tree(points, np.random.default_rng([seed, tree]))}])
+        height = math.ceil(math.log2(len(points)))
+        chances = _stratified_chances(trees, 2**height - 1, seed)[tree]
+        return pd.DataFrame([{"tree": tree, **_grow_tree(points, height, chances)}])
 
     grown = samples.select("sample", *features).groupBy("sample").applyInPandas(grow, _TREE_SCHEMA).collect()
     return [(np.array(t.feature), np.array(t.threshold), np.array(t.path_length)) for t in sorted(grown)]
 
 
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
-    """Cut at random down to the height limit. A leaf above it hands its rows down its left edge."""
-    height = math.ceil(math.log2(len(points)))
-    inner_nodes = 2**height - 1
+def _stratified_chances(trees: int, nodes: int, seed: int) -> np.ndarray:
+    """A uniform number in [0, 1) per tree and node, spread evenly over the trees (a Latin hypercube).
+
+    Each tree is as random as with independent numbers, but the forest's scores depend less on the seed.
+    """
+    random = np.random.default_rng(seed)
+    strata = random.permuted(np.tile(np.arange(trees)[:, None], nodes), axis=0)
+    return (strata + random.random((trees, nodes))) / trees
+
+
+def _grow_tree(points: np.ndarray, height: int, chances: np.ndarray) -> dict[str, np.ndarray]:
+    """Cut at random down to ``height``. A leaf above that hands its rows down its left edge."""
+    inner_nodes = len(chances)
     feature, threshold = np.zeros(inner_nodes, dtype=np.int64), np.full(inner_nodes, np.inf)
     path_length = np.zeros(inner_nodes + 1)
 
@@ -84,15 +97,16 @@ def _grow_tree(points: np.ndarray, random: np.random.Generator) -> dict[str, np.
             bottom_node = (node + 1) * 2 ** (height - depth) - 1
             path_length[bottom_node - inner_nodes] = depth + typical_path_length(len(inside))
             continue
-        feature[node] = varying[random.integers(len(varying))]
+        choice, position = divmod(chances[node] * len(varying), 1)
+        feature[node] = varying[int(choice)]
         values = inside[:, feature[node]]
-        threshold[node] = random.uniform(values.min(), values.max())
+        threshold[node] = values.min() + position * np.ptp(values)
         right = values > threshold[node]
         pending += [(2 * node + 1, depth + 1, inside[~right]), (2 * node + 2, depth + 1, inside[right])]
     return {"feature": feature, "threshold": threshold, "path_length": path_length}
 
 
-def _mean_path_length(forest: list[tuple[np.ndarray, ...]], features: Sequence[str]) -> Column:
+def _mean_path_length(forest: Forest, features: Sequence[str]) -> Column:
     @F.pandas_udf("double")
     def descend(batch: pd.DataFrame) -> pd.Series:
         points = batch.to_numpy(dtype=float)

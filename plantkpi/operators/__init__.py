@@ -1,5 +1,5 @@
 """Functions from DataFrames to DataFrames: cleaning, totals, KPIs, diagnoses, repairs and audits.
 
 They read and store no tables. Code lists and thresholds are arguments whose defaults are the plant's.
-Columns ending in ``_us`` hold exact microseconds.
+Columns ending in ``_us`` hold exact microseconds, and those ending in ``_cs`` hundredths of a second.
 """

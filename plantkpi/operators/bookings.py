@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from enum import Enum
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import utc_day
-from plantkpi.functions.text import readable_number
+from plantkpi.functions.text import readable_hundredths
 from plantkpi.operators.keys import STATION_DAY, earliest_version
 from plantkpi.operators.lookups import join_lookup
 
@@ -33,6 +33,11 @@ class Match(Enum):
         lowered = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
         return f"if(state IN ('pass', 'fail', 'scrap'), state, {lowered})"
 
+    @property
+    def totals(self) -> dict[str, str]:
+        """For each count that a report needs, the column of ``booking_totals`` that holds it."""
+        return {"total_bookings": "total_bookings"} | {count: f"{count}_{self.value}" for count in OUTCOME_COUNTS}
+
 
 def placed_bookings(landed: DataFrame) -> DataFrame:
     """The landed rows that have a station and a date, with their ``production_day``."""
@@ -51,7 +56,7 @@ def screen_bookings(landed: DataFrame, stations: DataFrame, work_orders: DataFra
     known_orders = work_orders.selectExpr("id AS workorder_id", "true AS order_known").distinct()
     matched = join_lookup(landed, known_stations, "station_id", "left")
     matched = join_lookup(matched, known_orders, "workorder_id", "left")
-    return matched.withColumn("real_cycle_time", readable_number("real_cycle_time")).selectExpr(
+    return matched.withColumn("real_cycle_time", readable_hundredths("real_cycle_time") / 100).selectExpr(
         "id AS booking_id",
         "workorder_id",
         "station_id",
@@ -60,7 +65,7 @@ def screen_bookings(landed: DataFrame, stations: DataFrame, work_orders: DataFra
         "date_of_booking",
         "state",
         "string(mesure_id) AS mesure_id",
-        "double(real_cycle_time) AS real_cycle_time",
+        "real_cycle_time",
         "booking_type",
         "created_at",
         """CASE WHEN date_of_booking IS NULL THEN 'no_date'
@@ -78,9 +83,10 @@ def checked_bookings(landed: DataFrame, stations: DataFrame, work_orders: DataFr
     return earliest.withColumn("production_day", utc_day("date_of_booking"))
 
 
-def measured_cycle_time() -> Column:
-    """A booking's cycle time in seconds to two places, if it is readable and above zero."""
-    return F.nullifzero(F.greatest(readable_number("real_cycle_time"), F.lit(0)))
+def with_measured_cycle(bookings: DataFrame) -> DataFrame:
+    """Add ``cycle_cs``, the cycle time in hundredths of a second, where it is readable and above zero."""
+    parsed = bookings.withColumn("cycle_cs", readable_hundredths("real_cycle_time"))
+    return parsed.withColumn("cycle_cs", F.expr("if(cycle_cs > 0, cycle_cs, NULL)"))
 
 
 def booking_totals(bookings: DataFrame, by: Sequence[str] = tuple(STATION_DAY)) -> DataFrame:
@@ -90,7 +96,7 @@ def booking_totals(bookings: DataFrame, by: Sequence[str] = tuple(STATION_DAY))
     reports. A single report pays only for the totals it selects.
     """
     outcomes = [
-        f"count_if({match.state} = '{state}') AS {count}_{match.value}"
+        f"count_if({match.state} = '{state}') AS {match.totals[count]}"
         for match in Match
         for count, state in OUTCOME_COUNTS.items()
     ]
@@ -98,12 +104,12 @@ def booking_totals(bookings: DataFrame, by: Sequence[str] = tuple(STATION_DAY))
         "count(*) AS total_bookings",
         "count(state) AS stated_bookings",
         *outcomes,
-        "count(cycle_time) AS measured_bookings",
-        "sum(cycle_time) AS cycle_time_sum",
-        "min(cycle_time) AS cycle_time_min",
-        "max(cycle_time) AS cycle_time_max",
+        "count(cycle_cs) AS measured_bookings",
+        "sum(cycle_cs) AS cycle_sum_cs",
+        "min(cycle_cs) AS cycle_min_cs",
+        "max(cycle_cs) AS cycle_max_cs",
     ]
-    return bookings.withColumn("cycle_time", measured_cycle_time()).groupBy(*by).agg(*map(F.expr, totals))
+    return with_measured_cycle(bookings).groupBy(*by).agg(*map(F.expr, totals))
 
 
 def outcome_counts(totals: DataFrame, by: Sequence[str], match: Match, also: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +117,5 @@ def outcome_counts(totals: DataFrame, by: Sequence[str], match: Match, also: Seq
 
     ``also`` names further totals to add up.
     """
-    sources = {"total_bookings": "total_bookings"}
-    sources |= {count: f"{count}_{match.value}" for count in OUTCOME_COUNTS}
-    sources |= {name: name for name in also}
+    sources = match.totals | {name: name for name in also}
     return totals.groupBy(*by).agg(*(F.expr(f"sum({source}) AS {name}") for name, source in sources.items()))

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.operators.keys import union_all
 
-_COLUMN = ["table_name", "column_name"]
-
 
 @dataclass(frozen=True)
 class Constraints:
@@ -22,52 +21,58 @@ class Constraints:
     not_null: Sequence[str] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
 
-    def checks(self) -> list[tuple[str, str]]:
-        """Every (column, kind) that is checked."""
-        kinds = {"unique": self.unique, "not_null": self.not_null, "foreign_key": self.parents}
-        return [(column, kind) for kind, columns in kinds.items() for column in columns]
+
+class _Check(NamedTuple):
+    table: str
+    column: str
+    kind: str
 
 
 def count_violations(tables: Mapping[str, DataFrame], constraints: Mapping[str, Constraints]) -> DataFrame:
     """One row per check, those that pass too: ``table_name, column_name, kind, violations``.
 
-    All checks of one kind share their shuffles. Foreign keys are counted per value before they meet
-    their parents, so a value on a third of the rows costs no more than any other.
+    The checks of one kind read a table once and share one shuffle. Values are counted before that
+    shuffle, so one that is on a third of the rows costs no more than any other.
     """
-    unique, missing, children, parents = [], [], [], []
-    for name, promised in constraints.items():
-        table = tables[name]
-        unique += [_values(table, column, name, column) for column in promised.unique]
-        missing += [_labelled(table.where(f"{column} IS NULL"), name, column) for column in promised.not_null]
-        for column, parent in promised.parents.items():
-            children.append(_values(table, column, name, column))
-            parents.append(_values(tables[parent], tables[parent].columns[0], name, column))
-
-    findings = [_no_violations(next(iter(tables.values())), constraints)]
-    if unique:
-        repeated = _counted(unique).where("count > 1")
-        findings.append(repeated.selectExpr(*_COLUMN, "'unique' AS kind", "count - 1 AS violations"))
-    if missing:
-        findings.append(union_all(missing).selectExpr(*_COLUMN, "'not_null' AS kind", "1L AS violations"))
-    if children:
-        dangling = _counted(children).join(union_all(parents), [*_COLUMN, "value"], "left_anti")
-        findings.append(dangling.selectExpr(*_COLUMN, "'foreign_key' AS kind", "count AS violations"))
-    return union_all(findings).groupBy(*_COLUMN, "kind").agg(F.sum("violations").alias("violations"))
-
-
-def _labelled(rows: DataFrame, table: str, column: str, *more: str) -> DataFrame:
-    return rows.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", *more)
-
-
-def _values(rows: DataFrame, source: str, table: str, column: str) -> DataFrame:
-    return _labelled(rows.where(f"{source} IS NOT NULL"), table, column, f"{source} AS value")
-
-
-def _counted(values: Sequence[DataFrame]) -> DataFrame:
-    return union_all(values).groupBy(*_COLUMN, "value").count()
-
-
-def _no_violations(any_table: DataFrame, constraints: Mapping[str, Constraints]) -> DataFrame:
-    checks = [(name, *check) for name, promised in constraints.items() for check in promised.checks()]
-    rows = ", ".join(f"('{name}', '{column}', '{kind}', 0L)" for name, column, kind in checks)
-    return any_table.sparkSession.sql(f"VALUES {rows} AS checks(table_name, column_name, kind, violations)")
+    checks = [
+        _Check(table, column, kind)
+        for table, rules in constraints.items()
+        for kind, columns in (("unique", rules.unique), ("not_null", rules.not_null), ("foreign_key", rules.parents))
+        for column in columns
+    ]
+
+    def of_kind(kind: str) -> dict[int, tuple[str, str]]:
+        return {number: (check.table, check.column) for number, check in enumerate(checks) if check.kind == kind}
+
+    findings = []
+    if unique := of_kind("unique"):
+        repeated = _value_counts(tables, unique).where("count > 1")
+        findings.append(repeated.selectExpr("number", "count - 1 AS violations"))
+    if required := of_kind("not_null"):
+        gaps = _values(tables, {number: (table, f"{column} IS NULL") for number, (table, column) in required.items()})
+        findings.append(gaps.where("value").selectExpr("number", "1L AS violations"))
+    if children := of_kind("foreign_key"):
+        parents = {number: constraints[table].parents[column] for number, (table, column) in children.items()}
+        known = _values(tables, {number: (table, tables[table].columns[0]) for number, table in parents.items()})
+        dangling = _value_counts(tables, children).join(known, ["number", "value"], "left_anti")
+        findings.append(dangling.selectExpr("number", "count AS violations"))
+
+    found = union_all(findings).groupBy("number").agg(F.sum("violations").alias("violations"))
+    labels = ", ".join(repr((number, *check)) for number, check in enumerate(checks))
+    every_check = found.sparkSession.sql(f"VALUES {labels} AS checks(number, table_name, column_name, kind)")
+    return every_check.join(found, "number", "left").fillna(0, ["violations"]).drop("number")
+
+
+def _values(tables: Mapping[str, DataFrame], sources: Mapping[int, tuple[str, str]]) -> DataFrame:
+    """Rows of (check ``number``, ``value``), given the table and expression that each check reads."""
+    stacks: dict[str, list[str]] = {}
+    for number, (table, expression) in sources.items():
+        stacks.setdefault(table, []).append(f"{number}, {expression}")
+    return union_all(
+        tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, value)")
+        for table, pairs in stacks.items()
+    )
+
+
+def _value_counts(tables: Mapping[str, DataFrame], sources: Mapping[int, tuple[str, str]]) -> DataFrame:
+    return _values(tables, sources).where("value IS NOT NULL").groupBy("number", "value").count()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantkpi.functions.exact import percent, ratio
-from plantkpi.operators.bookings import measured_cycle_time
+from plantkpi.operators.bookings import with_measured_cycle
 
 QUARTILES = {"q1": 0.25, "median_cycle_time": 0.5, "q3": 0.75}
 
@@ -14,9 +14,9 @@ def cycle_time_by_station(totals: DataFrame) -> DataFrame:
     return totals.groupBy("station_id").agg(
         F.expr("sum(total_bookings) AS total_bookings"),
         F.expr("sum(measured_bookings) AS measured_bookings"),
-        ratio("sum(cycle_time_sum)", "sum(measured_bookings)").alias("avg_real_cycle_time"),
-        F.expr("double(min(cycle_time_min)) AS min_real_cycle_time"),
-        F.expr("double(max(cycle_time_max)) AS max_real_cycle_time"),
+        ratio("sum(cycle_sum_cs)", "100 * sum(measured_bookings)").alias("avg_real_cycle_time"),
+        F.expr("min(cycle_min_cs) / 100 AS min_real_cycle_time"),
+        F.expr("max(cycle_max_cs) / 100 AS max_real_cycle_time"),
     )
 
 
@@ -26,8 +26,8 @@ def line_bottlenecks(totals: DataFrame, line_stations: DataFrame) -> DataFrame:
     ``totals`` are ``booking_totals`` per station and day. A tie goes to the lowest station id.
     """
     measured = totals.where("measured_bookings > 0").join(line_stations, "station_id")
-    mean = "double(cycle_time_sum * 100) / measured_bookings"
-    details = "station_id, cycle_time_sum AS seconds, measured_bookings AS cycles"
+    mean = "cycle_sum_cs / measured_bookings"
+    details = "station_id, CAST(cycle_sum_cs AS DECIMAL(19, 0)) AS total_cs, measured_bookings AS cycles"
     extremes = measured.groupBy("line_id", "production_day").agg(
         F.expr("count(*) AS station_count"),
         F.expr(f"min(struct(-{mean}, {details})) AS slowest"),
@@ -38,9 +38,9 @@ def line_bottlenecks(totals: DataFrame, line_stations: DataFrame) -> DataFrame:
         "production_day",
         "station_count",
         F.expr("slowest.station_id AS bottleneck_station_id"),
-        ratio("slowest.seconds", "slowest.cycles").alias("bottleneck_cycle_time"),
-        ratio("fastest.seconds", "fastest.cycles").alias("fastest_cycle_time"),
-        percent("fastest.seconds * slowest.cycles", "slowest.seconds * fastest.cycles").alias("balance_pct"),
+        ratio("slowest.total_cs", "100 * slowest.cycles").alias("bottleneck_cycle_time"),
+        ratio("fastest.total_cs", "100 * fastest.cycles").alias("fastest_cycle_time"),
+        percent("fastest.total_cs * slowest.cycles", "slowest.total_cs * fastest.cycles").alias("balance_pct"),
     )
 
 
@@ -51,25 +51,24 @@ def cycle_time_fences(bookings: DataFrame, reach: float = 1.5) -> DataFrame:
     on their range and not on the number of bookings. Nearest-rank quartiles and the outliers both come
     from it, where a quantile sketch would need a second pass over the bookings.
     """
-    cycles = bookings.select("station_id", measured_cycle_time().alias("seconds"))
-    histogram = cycles.groupBy("station_id", "seconds").agg(F.count("seconds").alias("cycles"))
+    histogram = with_measured_cycle(bookings).groupBy("station_id", "cycle_cs").agg(F.count("cycle_cs").alias("cycles"))
 
-    ascending = Window.partitionBy("station_id").orderBy("seconds")
+    ascending = Window.partitionBy("station_id").orderBy("cycle_cs")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     station = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = histogram.where("cycles > 0").withColumns(
         {"rank": F.sum("cycles").over(so_far), "measured_bookings": F.sum("cycles").over(station)}
     )
     quartiles = {
-        name: F.min(F.expr(f"if(rank >= {share} * measured_bookings, seconds, NULL)")).over(station)
+        name: F.min(F.expr(f"if(rank >= {share} * measured_bookings, cycle_cs, NULL)")).over(station)
         for name, share in QUARTILES.items()
     }
-    inside = f"seconds BETWEEN q1 - {reach} * (q3 - q1) AND q3 + {reach} * (q3 - q1)"
+    inside = f"cycle_cs BETWEEN q1 - {reach}D * (q3 - q1) AND q3 + {reach}D * (q3 - q1)"
     return (
         ranked.withColumns(quartiles)
         .groupBy("station_id", "measured_bookings")
         .agg(
-            *(F.expr(f"double(min({name})) AS {name}") for name in QUARTILES),
+            *(F.expr(f"min({name}) / 100 AS {name}") for name in QUARTILES),
             F.expr(f"sum(if({inside}, 0, cycles)) AS outlier_count"),
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.functions.text import readable_id
+from plantkpi.operators.lookups import join_lookup
 
 
 def line_stations(stations: DataFrame) -> DataFrame:
@@ -48,12 +49,12 @@ def station_places(
     stations: DataFrame, sites: DataFrame, line_stations: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """Where each station stands, once per line it serves, or once with no line."""
-    return (
+    placed = (
         stations.withColumnsRenamed({"id": "station_id", "name": "station_name"})
         .join(sites.selectExpr("id AS site_id", "site_number", "company_code_id"), "site_id", "left")
         .join(line_stations.select("station_id", "line_id"), "station_id", "left")
-        .join(lines.select("line_id", "line_name"), "line_id", "left")
     )
+    return join_lookup(placed, lines.select("line_id", "line_name"), "line_id", "left", spread_by="station_id")
 
 
 def valid_failure_types(landed: DataFrame, groups: DataFrame, sites: DataFrame) -> DataFrame:

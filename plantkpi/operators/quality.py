@@ -69,7 +69,7 @@ def yield_by_day(totals: DataFrame, min_volume: int = 10) -> DataFrame:
 
 def station_summary(totals: DataFrame) -> DataFrame:
     """Each station's outcomes, yield and cycle time. A null state is in the total but is not unknown."""
-    also = ["stated_bookings", "measured_bookings", "cycle_time_sum"]
+    also = ["stated_bookings", "measured_bookings", "cycle_sum_cs"]
     return outcome_counts(totals, STATION, Match.TRIMMED_ANY_CASE, also).select(
         "station_id",
         *COUNTS,
@@ -78,7 +78,7 @@ def station_summary(totals: DataFrame) -> DataFrame:
         percent(DEFECTS, "total_bookings").alias("defect_rate_pct"),
         percent("good_count", "total_bookings").alias("yield_pct"),
         "measured_bookings",
-        ratio("cycle_time_sum", "measured_bookings").alias("avg_real_cycle_time"),
+        ratio("cycle_sum_cs", "100 * measured_bookings").alias("avg_real_cycle_time"),
         percent("measured_bookings", "total_bookings").alias("cycle_data_coverage_pct"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators import audit, bookings, diagnosis, downtime, losses, oee, overview, quality, states
 from plantkpi.operators.keys import STATION_DAY
-from plantkpi.plans.steps import checked, run_together, stored_totals
+from plantkpi.plans.steps import catalog, checked, run_together, stored_totals
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
 from plantkpi.sources.scratch import materialize
@@ -48,7 +48,8 @@ def kpi_refresh(
     """Refresh the dashboard's eight tables in one release, and return a row count and total for each.
 
     KPI rows are upserted, so days that have left the landing folder stay on the dashboard. Every row
-    written is stamped with ``run_time``. The OEE control checks go to the log.
+    written is stamped with ``run_time``. The diagnosis uses the output folder's failure catalogs, with
+    their repairs, if it has any. The OEE control checks go to the log.
     """
     plant = Plant(spark, input_dir)
     created_at = {"created_at": F.lit(run_time)}
@@ -66,9 +67,8 @@ def kpi_refresh(
         run_together(spark, [partial(upsert, warehouse, name, stamped[name], key) for name, key in UPSERT_KEYS.items()])
 
         stored_oee = warehouse.read("oee_kpi")
-        diagnosed = diagnosis.diagnose_stations(
-            stored_oee, booking_totals, label_totals, plant.landed("failure_types"), plant.landed("failure_groups")
-        )
+        types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
+        diagnosed = diagnosis.diagnose_stations(stored_oee, booking_totals, label_totals, types, groups)
         advised = diagnosis.recommend_actions(diagnosis.regrade(diagnosed)).withColumns(created_at)
         _, checks = run_together(
             spark, [partial(warehouse.replace, DIAGNOSIS_TABLE, advised), audit.oee_control_checks(stored_oee).first]
@@ -102,7 +102,9 @@ def revise_oee(
 
 def _stage_bookings(plant: Plant, warehouse: Warehouse) -> DataFrame:
     warehouse.replace("bookings", checked(plant.bookings, "bookings"), by_day=True)
-    return materialize(bookings.booking_totals(warehouse.read("bookings"), [*STATION_DAY, "failed_id"]))
+    grain = [*STATION_DAY, "failed_id"]
+    totals = bookings.booking_totals(warehouse.read("bookings"), grain)
+    return materialize(totals.select(*grain, *bookings.Match.EXACT.totals.values()))
 
 
 def _stage_states(plant: Plant, warehouse: Warehouse) -> DataFrame:

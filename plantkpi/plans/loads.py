@@ -1,4 +1,4 @@
-"""Loads of single landed tables into clean stored ones."""
+"""Loads of single landed tables. Each ``load_`` job keeps the mart's table of the same name."""
 
 import logging
 from datetime import datetime
@@ -22,24 +22,25 @@ def load_plant_dimensions(
 ) -> DataFrame:
     """Store the plant's master data, and return each station's place and lines from it."""
     with Warehouse(spark, output_dir) as warehouse:
-        return store_plant_dimensions(Plant(spark, input_dir), warehouse, run_time)
+        store_plant_dimensions(Plant(spark, input_dir), warehouse, run_time)
+    return warehouse.read("load_plant_dimensions")
 
 
 def load_work_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new work orders, with their times and sites typed, to the stored ones."""
-    return _add_new(Plant(spark, input_dir).orders, output_dir, "work_orders", "id")
+    return _add_new(Plant(spark, input_dir).orders, output_dir, "load_work_orders", "id")
 
 
 def load_active_workorders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the new assignments whose order and station exist to the stored ones."""
     landed = map(Plant(spark, input_dir).landed, ("active_workorders", "work_orders", "stations"))
-    return _add_new(orders.valid_assignments(*landed), output_dir, "active_workorders", "id")
+    return _add_new(orders.valid_assignments(*landed), output_dir, "load_active_workorders", "id")
 
 
 def load_failure_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the new failure types whose group and site exist to the stored ones."""
     types = valid_failure_types(Plant(spark, input_dir))
-    return _add_new(types, output_dir, "checked_failure_types", "failure_type_id")
+    return _add_new(types, output_dir, "load_failure_types", "failure_type_id")
 
 
 def load_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def load_bookings_checked(spark: SparkSession, input_dir: str, output_dir: str |
     """Replace the strictly checked bookings: dated, of known stations and orders, with numeric cycles."""
     plant = Plant(spark, input_dir)
     accepted = bookings.checked_bookings(plant.landed("bookings"), plant.stations, plant.landed("work_orders"))
-    stored = publish_table(accepted, output_dir, "checked_bookings", by_day=True)
+    stored = publish_table(accepted, output_dir, "load_bookings_checked", by_day=True)
     log.info("Loaded %d checked bookings", stored.count())
     return stored.drop(DAY)
 
@@ -59,7 +60,7 @@ def load_bookings_checked(spark: SparkSession, input_dir: str, output_dir: str |
 def load_state_intervals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the state history, stored by day: checked, with open intervals closed and no repeats."""
     history = Plant(spark, input_dir).state_history
-    return publish_table(history, output_dir, "state_intervals", by_day=True).drop(DAY)
+    return publish_table(history, output_dir, "load_state_intervals", by_day=True).drop(DAY)
 
 
 def stage_machine_states(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,11 +77,11 @@ def stage_machine_states(spark: SparkSession, input_dir: str, output_dir: str |
 
 def append_bookings(landed: DataFrame, output_dir: str | None) -> DataFrame:
     """Add one delivery of landed bookings to the stored history, and return the whole history."""
-    return _add_new(bookings.counted_bookings(landed), output_dir, "bookings", "id", by_day=True).drop(DAY)
+    return _add_new(bookings.counted_bookings(landed), output_dir, "load_bookings", "id", by_day=True).drop(DAY)
 
 
-def store_plant_dimensions(plant: Plant, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Write the checked master data tables, and return one row per station and line read from them."""
+def store_plant_dimensions(plant: Plant, warehouse: Warehouse, run_time: datetime) -> None:
+    """Write the checked master data tables, and from them the table of each station's place and lines."""
     loaded_at = {"loaded_at": F.lit(run_time)}
     tables = {
         "sites": checked(plant.landed("sites"), "sites"),
@@ -94,7 +95,7 @@ def store_plant_dimensions(plant: Plant, warehouse: Warehouse, run_time: datetim
     run_together(plant.spark, [*steps, partial(insert_if_absent, warehouse, "failure_groups", groups, ["id"])])
 
     stored = map(warehouse.read, ("stations", "sites", "line_stations", "production_lines"))
-    return master_data.station_places(*stored).select(
+    places = master_data.station_places(*stored).select(
         "station_id",
         "station_name",
         "is_active",
@@ -107,6 +108,7 @@ def store_plant_dimensions(plant: Plant, warehouse: Warehouse, run_time: datetim
         "line_name",
         "loaded_at",
     )
+    warehouse.replace("load_plant_dimensions", places)
 
 
 def valid_failure_types(plant: Plant) -> DataFrame:

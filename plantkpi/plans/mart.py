@@ -93,11 +93,11 @@ def reliability_rows(plant: Plant) -> DataFrame:
 
 
 def _load_master_data(plant: Plant, warehouse: Warehouse, run_time: datetime) -> None:
-    add = partial(insert_if_absent, warehouse)
+    failure_types = loads.valid_failure_types(plant)
     steps = [
-        lambda: warehouse.replace("load_plant_dimensions", loads.store_plant_dimensions(plant, warehouse, run_time)),
-        lambda: add("load_failure_types", loads.valid_failure_types(plant), ["failure_type_id"]),
-        lambda: add("load_work_orders", plant.orders, ["id"]),
+        partial(loads.store_plant_dimensions, plant, warehouse, run_time),
+        partial(insert_if_absent, warehouse, "load_failure_types", failure_types, ["failure_type_id"]),
+        partial(insert_if_absent, warehouse, "load_work_orders", plant.orders, ["id"]),
     ]
     run_together(plant.spark, steps)
 

@@ -11,10 +11,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from plantkpi.operators import audit, losses, quality, repair
+from plantkpi.operators import audit, quality, repair
 from plantkpi.plans.mart import RELIABILITY_TABLE, reliability_rows
-from plantkpi.plans.steps import replacing, run_together
+from plantkpi.plans.steps import catalog, replacing, run_together, stored_or
 from plantkpi.plant import Plant
+from plantkpi.reports.dashboard import pareto_daily_states
 from plantkpi.settings import RUN_TIME
 from plantkpi.sources.sinks import back_up, days_in
 from plantkpi.sources.warehouse import Warehouse
@@ -37,7 +38,7 @@ def normalize_machine_conditions(
 ) -> DataFrame:
     """Give the catalog of machine conditions its standard descriptions and three standard groups."""
     with Warehouse(spark, output_dir) as warehouse:
-        conditions = _catalog(warehouse, Plant(spark, input_dir), "machine_conditions")
+        conditions = catalog(warehouse, Plant(spark, input_dir), "machine_conditions")
         warehouse.replace("machine_conditions", repair.normalize_conditions(conditions, run_time))
     return warehouse.read("machine_conditions")
 
@@ -49,7 +50,7 @@ def repair_orphan_failure_types(spark: SparkSession, input_dir: str, output_dir:
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
-        types, groups = (_catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
+        types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
         summary = repair.orphan_summary(repair.orphan_failure_types(types, groups))
         log.info("Orphan failure types by verdict: %s", dict(summary.collect()))
         back_up(warehouse, "failure_types", types)
@@ -98,16 +99,17 @@ def remap_booking_failures(
     input_dir: str,
     output_dir: str | None = None,
     merged: Mapping[int, int] = repair.MERGED_FAILURE_TYPES,
+    table: str = "load_bookings",
 ) -> DataFrame:
     """Point stored bookings of merged failure types at their new type, rewriting only the days affected."""
     with Warehouse(spark, output_dir) as warehouse:
-        if "bookings" not in warehouse:
-            warehouse.replace("bookings", Plant(spark, input_dir).bookings, by_day=True)
+        if table not in warehouse:
+            warehouse.replace(table, Plant(spark, input_dir).bookings, by_day=True)
             warehouse.publish()
-        stored = warehouse.read("bookings")
+        stored = warehouse.read(table)
         days = days_in(stored.where(stored.failed_id.isin(*merged)))
-        warehouse.replace_days("bookings", repair.remap_failure_ids(warehouse.read("bookings", days), merged), days)
-    return warehouse.read("bookings").select("id", "station_id", "date_of_booking", "state", "failed_id")
+        warehouse.update_days(table, days, partial(repair.remap_failure_ids, merged=merged))
+    return warehouse.read(table).select("id", "station_id", "date_of_booking", "state", "failed_id")
 
 
 def backfill_station_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,7 +119,7 @@ def backfill_station_names(spark: SparkSession, input_dir: str, output_dir: str
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
-        pareto = _stored_or(warehouse, PARETO_TABLE, lambda: losses.pareto_daily_states(plant.label_totals, plant.stations))
+        pareto = stored_or(warehouse, PARETO_TABLE, partial(pareto_daily_states, spark, input_dir))
         tables = {
             PARETO_TABLE: repair.backfill_station_names(pareto, plant.stations),
             "pareto_stations": audit.reported_stations(pareto),
@@ -138,7 +140,7 @@ def restamp_kpi_rows(
         return quality.defect_rate_kpi(quality.quality_kpi_daily(plant.bookings_by_day, plant.stations))
 
     def restamp(name: str, key: list[str], compute: Callable[[], DataFrame]) -> DataFrame:
-        warehouse.replace(name, repair.restamp(_stored_or(warehouse, name, compute), key, run_time))
+        warehouse.replace(name, repair.restamp(stored_or(warehouse, name, compute), key, run_time))
         return warehouse.read(name).selectExpr(f"'{name}' AS table_name", *key, "row_no", "stamped_at")
 
     with Warehouse(spark, output_dir) as warehouse:
@@ -152,21 +154,13 @@ def restamp_kpi_rows(
     return defects.unionByName(reliability, allowMissingColumns=True)
 
 
-def _stored_or(warehouse: Warehouse, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    return warehouse.read(name) if name in warehouse else compute()
-
-
-def _catalog(warehouse: Warehouse, plant: Plant, name: str) -> DataFrame:
-    return _stored_or(warehouse, name, partial(plant.landed, name))
-
-
 def _canonicalize(
     warehouse: Warehouse, plant: Plant, name: str, clean: Callable[[DataFrame], DataFrame], generated: Column
 ) -> DataFrame:
     """Back up and clean a catalog. Returns it as stored, flagging the rows that still look generated."""
-    catalog = _catalog(warehouse, plant, name)
-    back_up(warehouse, name, catalog)
-    warehouse.replace(name, clean(catalog))
+    before = catalog(warehouse, plant, name)
+    back_up(warehouse, name, before)
+    warehouse.replace(name, clean(before))
     flagged = warehouse.read(name).withColumn("needs_review", generated)
     warehouse.replace(f"{name}_to_review", flagged.where("needs_review").drop("needs_review"))
     return flagged

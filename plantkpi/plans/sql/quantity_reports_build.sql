@@ -1,4 +1,5 @@
-SELECT 'availability_reliability' AS table_name, count(*) AS row_count, sum(availability_oee_pct)::DOUBLE AS control_total
+SELECT 'availability_reliability' AS table_name, count(*) AS row_count,
+       sum(availability_oee_pct)::DOUBLE AS control_total
 FROM availability_reliability
 UNION ALL SELECT 'state_distribution', count(*), sum(total_hours)::DOUBLE FROM state_distribution
 UNION ALL SELECT 'performance_rate', count(*), sum(performance_rate_pct)::DOUBLE FROM performance_rate
@@ -13,5 +14,6 @@ UNION ALL SELECT 'workorder_analysis', count(*), sum(actual_production)::DOUBLE
 UNION ALL SELECT 'production_by_period', count(*), sum(total_production)::DOUBLE FROM production_by_period
 UNION ALL SELECT 'production_anomaly_zscore', count(*), sum(std_production)::DOUBLE FROM production_anomaly_zscore
 UNION ALL SELECT 'production_anomaly_iqr', count(*), sum(iqr)::DOUBLE FROM production_anomaly_iqr
-UNION ALL SELECT 'production_anomaly_moving_average', count(*), sum(moving_avg)::DOUBLE FROM production_anomaly_moving_average
+UNION ALL SELECT 'production_anomaly_moving_average', count(*), sum(moving_avg)::DOUBLE
+    FROM production_anomaly_moving_average
 UNION ALL SELECT 'scrap_prediction', count(*), sum(predicted_scrap_rate_j1)::DOUBLE FROM scrap_prediction

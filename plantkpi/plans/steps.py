@@ -10,6 +10,7 @@ from pyspark.util import inheritable_thread_target
 
 from plantkpi.operators import audit
 from plantkpi.operators.keys import enforce
+from plantkpi.plant import Plant
 from plantkpi.sources.schemas import REQUIRED_COLUMNS
 from plantkpi.sources.warehouse import Warehouse
 
@@ -40,6 +41,16 @@ def publish_table(rows: DataFrame, output_dir: str | None, name: str, by_day: bo
     return warehouse.read(name)
 
 
+def stored_or(warehouse: Warehouse, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The stored table, or what ``compute`` gives if there is none yet."""
+    return warehouse.read(name) if name in warehouse else compute()
+
+
+def catalog(warehouse: Warehouse, plant: Plant, name: str) -> DataFrame:
+    """A catalog as stored, with any repairs, or else as landed."""
+    return stored_or(warehouse, name, partial(plant.landed, name))
+
+
 def checked(rows: DataFrame, table: str) -> DataFrame:
     """``rows``, made to fail the job on a repeated key or a missing required value of ``table``."""
     key, *required = REQUIRED_COLUMNS[table]

@@ -12,7 +12,7 @@ overwritten or deleted; ``unused_folders`` tells a retention job what it may rem
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -31,6 +31,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+def _gathered(rows: DataFrame, by_day: bool) -> DataFrame:
+    """Rebalancing gives a quiet day one file, and spreads a busy day over many tasks."""
+    return rows.hint("rebalance", DAY) if by_day else rows
+
+
 @dataclass(frozen=True)
 class _Table:
     schema: dict
@@ -88,15 +93,19 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._tables[name] = self._write(name, rows, by_day)
+        self._tables[name] = self._write(name, _gathered(rows, by_day), by_day)
 
     def append(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
         """Add ``rows`` to a table, creating it if need be, without rewriting what it holds."""
-        self._extend(name, rows, by_day, dropped_days=())
+        self._extend(name, _gathered(rows, by_day), by_day, dropped_days=())
 
     def replace_days(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
         """Drop ``days`` from a table stored by day and add ``rows``. Other days are not rewritten."""
-        self._extend(name, rows, by_day=True, dropped_days=days)
+        self._extend(name, _gathered(rows, by_day=True), by_day=True, dropped_days=days)
+
+    def update_days(self, name: str, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite ``days`` through a row-by-row ``change`` that keeps each row on its day. Nothing is shuffled."""
+        self._extend(name, change(self.read(name, days)), by_day=True, dropped_days=days)
 
     def publish(self) -> None:
         """Make all writes so far visible in one step."""
@@ -135,8 +144,7 @@ class Warehouse:
         if not by_day:
             rows.write.parquet(path)
             return _Table(rows.schema.jsonValue(), [write])
-        # Rebalancing gives a quiet day one file, and spreads a busy day over many tasks.
-        rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(path)
+        rows.write.partitionBy(DAY).parquet(path)
         days = Folder(self.spark, path).names(f"{DAY}=*")
         return _Table(rows.schema.jsonValue(), [f"{write}/{day}" for day in days])
 

@@ -56,4 +56,6 @@ def _booking_amounts(landed: DataFrame) -> DataFrame:
 def _state_amounts(landed: DataFrame) -> DataFrame:
     uses = oee.time_uses()
     timed = states.with_day_and_duration(states.complete_states(landed)).withColumns(uses)
-    return timed.selectExpr(*_VERSION, "false AS is_booking", "int(productive_us IS NOT NULL) AS productive_rows", *uses)
+    return timed.selectExpr(
+        *_VERSION, "false AS is_booking", "int(productive_us IS NOT NULL) AS productive_rows", *uses
+    )

@@ -1,12 +1,15 @@
 """Running a stream so that each batch changes the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plantkpi.sources.warehouse import Warehouse, no_rows
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,6 +22,12 @@ class Pace:
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
+    def trigger(self) -> dict[str, bool | str]:
+        """The arguments for ``DataStreamWriter.trigger``."""
+        if self.poll_seconds is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.poll_seconds} seconds"}
+
 
 CATCH_UP = Pace()
 
@@ -45,13 +54,12 @@ def run_stream(
             # A stateful stream rebuilds its state only as the replayed rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse:
+        with warehouse, _adaptive_execution(batch.sparkSession, spark.conf.get(_ADAPTIVE)):
             apply_batch(batch, warehouse)
             warehouse.progress[name] = number
 
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {"processingTime": f"{pace.poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_streams/{name}")
-    query = writer.trigger(**trigger).foreachBatch(apply_once).start()
+    query = writer.trigger(**pace.trigger()).foreachBatch(apply_once).start()
     try:
         query.awaitTermination()
     finally:
@@ -63,3 +71,14 @@ def run_stream(
         with warehouse:
             apply_batch(no_rows(spark, stream.schema), warehouse)
     return warehouse
+
+
+@contextmanager
+def _adaptive_execution(session: SparkSession, enabled: str) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stateful stream, but the work on a batch depends on it."""
+    before = session.conf.get(_ADAPTIVE)
+    session.conf.set(_ADAPTIVE, enabled)
+    try:
+        yield
+    finally:
+        session.conf.set(_ADAPTIVE, before)
