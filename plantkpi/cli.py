@@ -58,7 +58,7 @@ def _add_options(parser: argparse.ArgumentParser, function: EntryPoint) -> None:
     if "merged" in parameters:
         add("--merged", type=_id_pairs, default=parameters["merged"].default, help="failure ids, as OLD=NEW,...")
     if "pace" in parameters:
-        add("--files-per-batch", type=int, help="the most files that one batch takes in")
+        add("--files-per-batch", type=int, default=Pace.files_per_batch, help="the most files in one batch")
         add("--poll-seconds", type=int, help="keep running, and look for new files this often")
 
 

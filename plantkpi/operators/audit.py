@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.functions.clock import SECONDS_PER_HOUR
-from plantkpi.functions.exact import ratio
+from plantkpi.functions.clock import SECONDS_PER_HOUR, micros_between, utc_day
+from plantkpi.functions.exact import MICROS_PER_HOUR, hours, ratio
 from plantkpi.operators.keys import sum_by, union_all
 from plantkpi.operators.oee import RATES
 
@@ -49,6 +49,21 @@ def source_coverage(bookings: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def landing_delays(rows: DataFrame, event_time: str) -> DataFrame:
+    """Per day of ``event_time``: how long its rows took to land, and when the last of them did.
+
+    A row is late if it landed more than a day after its event, and so after that day's refresh.
+    """
+    timed = rows.withColumn("delay_us", micros_between(event_time, "created_at"))
+    return timed.groupBy(utc_day(event_time).alias("production_day")).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"count_if(delay_us > {24 * MICROS_PER_HOUR}) AS late_rows"),
+        ratio("sum(delay_us)", f"count(*) * {MICROS_PER_HOUR}BD").alias("mean_delay_hours"),
+        hours("max(delay_us)").alias("max_delay_hours"),
+        F.expr("max(created_at) AS last_landed_at"),
+    )
+
+
 def oee_control_checks(daily_oee: DataFrame) -> DataFrame:
     """One row: how complete daily OEE is, what it spans, and how it spreads over ``OEE_BANDS``."""
     complete = " AND ".join(f"{rate} > 0" for rate in RATES)

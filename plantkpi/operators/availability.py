@@ -68,9 +68,8 @@ def availability_reliability(class_totals: DataFrame) -> DataFrame:
 
 def state_distribution(class_totals: DataFrame) -> DataFrame:
     """Each station's hours per class, over intervals of positive length."""
-    return class_totals.where("positive_events > 0").select(
-        "station_id", "condition_class", hours("positive_us").alias("total_hours")
-    )
+    lasting = class_totals.where("positive_events > 0")
+    return lasting.groupBy("station_id", "condition_class").agg(hours("sum(positive_us)").alias("total_hours"))
 
 
 def performance_rate(class_totals: DataFrame) -> DataFrame:

@@ -26,6 +26,21 @@ def explode_boms(parts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def material_requirements(exploded: DataFrame, parts: DataFrame) -> DataFrame:
+    """What all orders together need of each component, from ``explode_boms``.
+
+    A component with no components of its own ``is_purchased``. Products with a loop add no quantity, so
+    the total is too low where ``looping_products`` is not zero.
+    """
+    made = _links(parts).selectExpr("part_number AS component_number", "true AS is_made").distinct()
+    needs = exploded.groupBy("component_number").agg(
+        F.expr("count(*) AS products"),
+        F.expr("count_if(has_loop) AS looping_products"),
+        F.expr("sum(required_quantity) AS required_quantity"),
+    )
+    return needs.join(made, "component_number", "left").selectExpr(*needs.columns, "is_made IS NULL AS is_purchased")
+
+
 def _links(parts: DataFrame) -> DataFrame:
     entries = parts.selectExpr("part_number", "inline(bom_items)").where("component_number IS NOT NULL")
     return entries.groupBy(*_PAIR).agg(F.expr("double(zeroifnull(sum(quantity))) AS quantity"))

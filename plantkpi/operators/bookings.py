@@ -13,7 +13,6 @@ from plantkpi.operators.keys import STATION_DAY, earliest_version
 from plantkpi.operators.lookups import join_lookup
 
 CHECKED_KEY = ["booking_id", "station_id"]
-IS_DEFECT = "state IN ('fail', 'scrap')"
 OUTCOME_COUNTS = {"good_count": "pass", "fail_count": "fail", "scrap_count": "scrap"}
 
 

@@ -93,14 +93,19 @@ def classify_states(landed: DataFrame, classes: DataFrame) -> DataFrame:
     return with_day_and_duration(join_lookup(_timed(landed), classes, "condition_id", "left"))
 
 
-def class_totals(classified: DataFrame) -> DataFrame:
-    """Time per station and class: ``duration_us`` of all rows, and the share with a positive duration."""
-    condition_class = F.coalesce("condition_class", F.lit(UNCLASSIFIED)).alias("condition_class")
-    return classified.groupBy("station_id", condition_class).agg(
+def class_totals(landed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``classify_states`` added up per station and condition, with the condition's class.
+
+    ``duration_us`` is over all of them; ``positive_us`` and ``positive_events`` are over those that last.
+    """
+    timed = with_day_and_duration(_timed(landed))
+    totals = timed.groupBy("station_id", "condition_id").agg(
         F.expr("sum(duration_us) AS duration_us"),
         F.expr("sum(duration_us) FILTER (WHERE duration_us > 0) AS positive_us"),
         F.expr("count_if(duration_us > 0) AS positive_events"),
     )
+    classified = join_lookup(totals, classes, "condition_id", "left", spread_by="station_id")
+    return classified.drop(*CLASS_FLAGS).fillna(UNCLASSIFIED, ["condition_class"])
 
 
 def _timed(landed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Matching bookings to their station's states in time, without pairing bookings with states.
 
-Bookings and the moments at which states begin or end go into one sequence, which is swept in time
-order. The sweep runs per station and time slot, and only a few totals per slot go on to a window over
-the whole station. So the work is linear, however busy a station is or however long a state lasts.
+Bookings and the moments at which states begin or end are added up per instant and swept in time order.
+The sweep runs per station and time slot, and only a few totals per slot go on to a window over the
+whole station. So the work is linear, however busy a station is or however long a state lasts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import time_slot
 from plantkpi.functions.exact import percent
-from plantkpi.operators.bookings import IS_DEFECT
 from plantkpi.operators.keys import sum_by
 from plantkpi.settings import SLOT_SECONDS
 
@@ -27,12 +26,15 @@ def defects_after_stops(
     Of stops that end together, the highest id is the last. Before any stop the label is null.
     """
     stops = states.where("date_to > date_from").where(F.col("condition_type") != running)
-    stop_ends = stops.selectExpr("station_id", "date_to AS at", "id", "condition_type AS last_stop_type")
-    latest_stop = F.last("last_stop_type", ignorenulls=True)
+    stop_ends = stops.selectExpr("station_id", "date_to AS at", "condition_type", "id")
+    events = _events(bookings, stop_ends, "max(id) AS id", slot_seconds)
 
     in_slot = Window.partitionBy(*_SLOT).orderBy("at", "total_bookings", "id").rowsBetween(*_SO_FAR)
-    swept = _with_bookings(stop_ends, bookings, slot_seconds).withColumns(
-        {"last_stop_type": latest_stop.over(in_slot), "place": F.row_number().over(in_slot)}
+    swept = events.withColumns(
+        {
+            "last_stop_type": F.last("condition_type", ignorenulls=True).over(in_slot),
+            "place": F.row_number().over(in_slot),
+        }
     )
     slots = swept.groupBy(*_SLOT, "last_stop_type").agg(
         F.max("place").alias("last_place"), *(F.sum(count).alias(count) for count in _COUNTS)
@@ -40,32 +42,29 @@ def defects_after_stops(
 
     # Bookings ahead of their slot's first stop take the label that an earlier slot ended on.
     in_station = Window.partitionBy("station_id").orderBy("slot", "last_place").rowsBetween(*_SO_FAR)
-    carried = slots.withColumn("last_stop_type", latest_stop.over(in_station))
+    carried = slots.withColumn("last_stop_type", F.last("last_stop_type", ignorenulls=True).over(in_station))
     return _with_defect_rate(sum_by(carried, ["station_id", "last_stop_type"], _COUNTS))
 
 
-def bookings_by_machine_state(
-    bookings: DataFrame, states: DataFrame, slot_seconds: int = SLOT_SECONDS
-) -> DataFrame:
+def bookings_by_machine_state(bookings: DataFrame, states: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Bookings and defects per station and state label that covered them, once per label.
 
     Bookings that no labelled state covered come under a null label. A label's cover begins when its
     number of open states leaves zero and ends when it returns there, so the bookings it covers are those
     before each such end, less those before each such beginning.
     """
-    labelled = states.where("date_to > date_from AND condition_type IS NOT NULL")
-    edges = labelled.selectExpr("station_id", "condition_type", "stack(2, date_from, 1, date_to, -1) AS (at, step)")
-    slots = _lowest_crossings(_edges_with_counts(_with_bookings(edges, bookings, slot_seconds)))
+    edges = states.where("date_to > date_from AND condition_type IS NOT NULL").selectExpr(
+        "station_id", "condition_type", "stack(2, date_from, 1, date_to, -1) AS (at, step)"
+    )
+    events = _events(bookings, edges, "sum(step) AS step", slot_seconds)
+    slots = _lowest_crossings(_edges_with_counts(events))
 
     earlier = (Window.unboundedPreceding, -1)
     in_station = Window.partitionBy("station_id").orderBy("slot").rangeBetween(*earlier)
     in_label = Window.partitionBy("station_id", "condition_type").orderBy("slot").rowsBetween(*earlier)
-    carried = slots.withColumns(
-        {
-            "open_before": F.zeroifnull(F.sum("net_step").over(in_label)),
-            **{f"earlier_{count}": F.zeroifnull(F.sum(f"slot_{count}").over(in_station)) for count in _COUNTS},
-        }
-    )
+    earlier_counts = {f"earlier_{count}": F.zeroifnull(F.sum(f"slot_{count}").over(in_station)) for count in _COUNTS}
+    open_before = F.zeroifnull(F.sum("net_step").over(in_label))
+    carried = slots.withColumns(earlier_counts).withColumn("open_before", open_before)
 
     def total(count: str) -> str:
         covered = f"sum(if(open_before + lowest = 0, crossed_{count} + net_crossings * earlier_{count}, 0))"
@@ -75,6 +74,24 @@ def bookings_by_machine_state(
     return _with_defect_rate(totals)
 
 
+def _events(bookings: DataFrame, moments: DataFrame, merged_moments: str, slot_seconds: int) -> DataFrame:
+    """One row per station, instant and label, the bookings having no label.
+
+    Moments have no ``total_bookings``, so sorting on that puts them before the bookings of their instant.
+    """
+    booked = bookings.selectExpr("station_id", "date_of_booking AS at", "state IN ('fail', 'scrap') AS is_defect")
+    return (
+        moments.unionByName(booked, allowMissingColumns=True)
+        .groupBy("station_id", "at", "condition_type")
+        .agg(
+            F.expr("count_if(condition_type IS NULL) AS total_bookings"),
+            F.expr("count_if(is_defect) AS defect_count"),
+            F.expr(merged_moments),
+        )
+        .withColumn("slot", time_slot("at", slot_seconds))
+    )
+
+
 def _edges_with_counts(events: DataFrame) -> DataFrame:
     """Each edge with the slot's bookings before it: under its label, and under null for "any label".
 
@@ -84,7 +101,7 @@ def _edges_with_counts(events: DataFrame) -> DataFrame:
     running = {count: F.sum(count).over(in_slot.rowsBetween(*_SO_FAR)) for count in _COUNTS}
     return (
         events.withColumns({**running, "next_at": F.lead("at").over(in_slot)})
-        .where("step IS NOT NULL OR next_at IS NULL")
+        .where("step != 0 OR next_at IS NULL")
         .withColumn("condition_type", F.expr("explode(array_distinct(array(condition_type, NULL)))"))
     )
 
@@ -96,10 +113,10 @@ def _lowest_crossings(edges: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*_SLOT, "condition_type").orderBy("at", F.desc("step"))
     whole_slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lower_side = F.sum("step").over(in_order.rowsBetween(*_SO_FAR)) - F.expr("int(step = 1)")
+    lower_side = F.sum("step").over(in_order.rowsBetween(*_SO_FAR)) - F.expr("greatest(step, 0)")
     levelled = edges.withColumn("level", lower_side).withColumn("lowest", F.min("level").over(whole_slot))
 
-    crossing = "if(level = lowest, -step, 0)"
+    crossing = "CASE WHEN level = lowest AND step < 0 THEN 1 WHEN level = lowest AND step > 0 THEN -1 ELSE 0 END"
     return levelled.groupBy(*_SLOT, "condition_type", "lowest").agg(
         F.expr("sum(step) AS net_step"),
         F.expr(f"sum({crossing}) AS net_crossings"),
@@ -108,15 +125,6 @@ def _lowest_crossings(edges: DataFrame) -> DataFrame:
     )
 
 
-def _with_bookings(moments: DataFrame, bookings: DataFrame, slot_seconds: int) -> DataFrame:
-    """Moments and bookings as one sequence. Sorting on ``total_bookings`` puts a moment first in a tie."""
-    booked = bookings.selectExpr(
-        "station_id", "date_of_booking AS at", "1 AS total_bookings", f"if({IS_DEFECT}, 1, 0) AS defect_count"
-    )
-    events = moments.unionByName(booked, allowMissingColumns=True).fillna(0, _COUNTS)
-    return events.withColumn("slot", time_slot("at", slot_seconds))
-
-
 def _with_defect_rate(totals: DataFrame) -> DataFrame:
     booked = totals.where("total_bookings > 0")
     return booked.withColumn("defect_rate_pct", percent("defect_count", "total_bookings"))

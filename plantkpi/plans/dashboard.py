@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators import audit, bookings, diagnosis, downtime, losses, oee, overview, quality, states
 from plantkpi.operators.keys import STATION_DAY
-from plantkpi.plans.steps import catalog, checked, run_together, stored_totals
+from plantkpi.plans.steps import catalog, checked, replacing, run_together, stored_totals
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
 from plantkpi.sources.scratch import materialize
@@ -49,7 +49,7 @@ def kpi_refresh(
 
     KPI rows are upserted, so days that have left the landing folder stay on the dashboard. Every row
     written is stamped with ``run_time``. The diagnosis uses the output folder's failure catalogs, with
-    their repairs, if it has any. The OEE control checks go to the log.
+    their repairs, if it has any. The OEE control checks are stored and logged.
     """
     plant = Plant(spark, input_dir)
     created_at = {"created_at": F.lit(run_time)}
@@ -70,10 +70,9 @@ def kpi_refresh(
         types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
         diagnosed = diagnosis.diagnose_stations(stored_oee, booking_totals, label_totals, types, groups)
         advised = diagnosis.recommend_actions(diagnosis.regrade(diagnosed)).withColumns(created_at)
-        _, checks = run_together(
-            spark, [partial(warehouse.replace, DIAGNOSIS_TABLE, advised), audit.oee_control_checks(stored_oee).first]
-        )
-    log.info("OEE control checks: %s", checks.asDict())
+        findings = {DIAGNOSIS_TABLE: advised, "oee_control_checks": audit.oee_control_checks(stored_oee)}
+        run_together(spark, replacing(warehouse, findings))
+    log.info("OEE control checks: %s", warehouse.read("oee_control_checks").first().asDict())
     return stored_totals(warehouse, CONTROL_COLUMNS)
 
 

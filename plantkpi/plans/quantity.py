@@ -63,8 +63,7 @@ def quantity_reports_build(
 
 def _total_classes(plant: Plant, warehouse: Warehouse) -> DataFrame:
     insert_if_absent(warehouse, CLASSES_TABLE, states.class_lookup(plant.spark).coalesce(1), ["condition_id"])
-    classified = states.classify_states(plant.landed("machine_condition_data"), warehouse.read(CLASSES_TABLE))
-    return materialize(states.class_totals(classified))
+    return materialize(states.class_totals(plant.landed("machine_condition_data"), warehouse.read(CLASSES_TABLE)))
 
 
 def _store_order_reports(plant: Plant, warehouse: Warehouse, today: date) -> None:

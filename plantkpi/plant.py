@@ -69,11 +69,6 @@ class Plant:
             self.landed("machine_condition_data"), self.stations, self.landed("machine_conditions")
         )
 
-    @cached_property
-    def classified_states(self) -> DataFrame:
-        """Every readable row with its class: the counter-based reports' view of the state feed."""
-        return states.classify_states(self.landed("machine_condition_data"), states.class_lookup(self.spark))
-
     @cached_property
     def bookings_by_day(self) -> DataFrame:
         """Booking totals per station and day."""
@@ -91,8 +86,8 @@ class Plant:
 
     @cached_property
     def class_totals(self) -> DataFrame:
-        """State time per station and class."""
-        return states.class_totals(self.classified_states)
+        """Classified time of every readable row: the counter-based reports' view of the state feed."""
+        return states.class_totals(self.landed("machine_condition_data"), states.class_lookup(self.spark))
 
     @cached_property
     def readings_by_station(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantkpi.functions.text import readable_time
-from plantkpi.operators import audit, intervals, repair
+from plantkpi.operators import audit, intervals, repair, states
 from plantkpi.operators.constraints import Constraints, count_violations
+from plantkpi.operators.keys import earliest_version, union_all
 from plantkpi.plant import Plant
 
 LANDED_CONSTRAINTS = {
@@ -56,6 +57,14 @@ def source_control_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     return volumes.toDF("check_name", "check_value").unionByName(coverage)
 
 
+def landing_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late each day's bookings and states landed, which tells how long its KPIs kept changing."""
+    plant = Plant(spark, input_dir)
+    counted_states = earliest_version(states.complete_states(plant.landed("machine_condition_data")))
+    feeds = {"bookings": (plant.bookings, "date_of_booking"), "machine_condition_data": (counted_states, "date_from")}
+    return union_all(audit.landing_delays(*feed).selectExpr(f"'{name}' AS feed", "*") for name, feed in feeds.items())
+
+
 def oee_control_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row on how complete daily OEE is and how it is spread, to be read before it is shown."""
     return audit.oee_control_checks(Plant(spark, input_dir).daily_oee)

@@ -32,7 +32,19 @@ def routing_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     return orders.order_routings(plant.orders, plant.landed("workplans"), plant.landed("part_master"))
 
 
+def work_center_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The setup, machine and labour hours that each week's orders ask of every ERP group."""
+    plant = Plant(spark, input_dir)
+    plans = orders.newest_current_plans(plant.landed("workplans"))
+    return orders.work_center_load(orders.order_routings(plant.orders, plans, plant.landed("part_master")))
+
+
 def bom_explosion(spark: SparkSession, input_dir: str) -> DataFrame:
     """The components, at every level, that the ordered products call for, and how many of each."""
     plant = Plant(spark, input_dir)
     return bom.explode_boms(plant.landed("part_master"), plant.orders)
+
+
+def material_requirements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each component has to be made or bought to fill all the orders."""
+    return bom.material_requirements(bom_explosion(spark, input_dir), Plant(spark, input_dir).landed("part_master"))

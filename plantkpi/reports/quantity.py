@@ -8,7 +8,8 @@ from plantkpi.plant import Plant
 
 def classify_states(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every readable state interval with its class and flags: the rows behind the totals below."""
-    return Plant(spark, input_dir).classified_states.selectExpr(
+    landed = Plant(spark, input_dir).landed("machine_condition_data")
+    return states.classify_states(landed, states.class_lookup(spark)).selectExpr(
         "id", "station_id", "condition_id", "condition_class", *states.CLASS_FLAGS, "duration_us / 1e6 AS duration_s"
     )
 

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="plantkpi-")
-        if context.getCheckpointDir() is None:
+        if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
             context.setCheckpointDir(folder)
     return folder
 

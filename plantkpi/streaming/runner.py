@@ -19,7 +19,7 @@ class Pace:
     new files until it is stopped; without, it ends once it has caught up.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1000
     poll_seconds: int | None = None
 
     def trigger(self) -> dict[str, bool | str]:
