@@ -45,7 +45,9 @@ def load_failure_types(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def load_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new bookings to the history, which is stored by day. A stored booking is never changed."""
-    return append_bookings(Plant(spark, input_dir).landed("bookings"), output_dir)
+    with Warehouse(spark, output_dir) as warehouse:
+        store_new_bookings(Plant(spark, input_dir).landed("bookings"), warehouse)
+    return warehouse.read("load_bookings").drop(DAY)
 
 
 def load_bookings_checked(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,9 +77,10 @@ def stage_machine_states(spark: SparkSession, input_dir: str, output_dir: str |
     return warehouse.read("machine_condition_data")
 
 
-def append_bookings(landed: DataFrame, output_dir: str | None) -> DataFrame:
-    """Add one delivery of landed bookings to the stored history, and return the whole history."""
-    return _add_new(bookings.counted_bookings(landed), output_dir, "load_bookings", "id", by_day=True).drop(DAY)
+def store_new_bookings(landed: DataFrame, warehouse: Warehouse) -> None:
+    """Add one delivery of landed bookings to the history."""
+    counted = bookings.counted_bookings(landed)
+    insert_if_absent(warehouse, "load_bookings", counted, ["id"], by_day=True, delivery=landed)
 
 
 def store_plant_dimensions(plant: Plant, warehouse: Warehouse, run_time: datetime) -> None:
@@ -116,7 +119,7 @@ def valid_failure_types(plant: Plant) -> DataFrame:
     return master_data.valid_failure_types(*map(plant.landed, ("failure_types", "failure_groups", "sites")))
 
 
-def _add_new(rows: DataFrame, output_dir: str | None, name: str, key: str, by_day: bool = False) -> DataFrame:
+def _add_new(rows: DataFrame, output_dir: str | None, name: str, key: str) -> DataFrame:
     with Warehouse(rows.sparkSession, output_dir) as warehouse:
-        insert_if_absent(warehouse, name, rows, [key], by_day)
+        insert_if_absent(warehouse, name, rows, [key])
     return warehouse.read(name)

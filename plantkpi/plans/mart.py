@@ -107,7 +107,7 @@ def _load_facts(plant: Plant, warehouse: Warehouse) -> None:
     history = intervals.state_history(plant.landed("machine_condition_data"), stations, conditions)
     assignments = orders.valid_assignments(plant.landed("active_workorders"), work_orders, stations)
     steps = [
-        partial(insert_if_absent, warehouse, "load_bookings", plant.bookings, ["id"], by_day=True),
+        partial(loads.store_new_bookings, plant.landed("bookings"), warehouse),
         partial(warehouse.replace, "load_state_intervals", history, by_day=True),
         partial(insert_if_absent, warehouse, "load_active_workorders", assignments, ["id"]),
     ]

@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's many reports share most of their generated code, which the default cache of 100 evicts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream checkpoints in every batch; let Spark drop those that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

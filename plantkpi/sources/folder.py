@@ -1,6 +1,7 @@
 """The few file operations that jobs need beyond Spark's readers and writers."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries matching a glob; none if the folder does not exist."""
-        entries = self._files.globStatus(self._make_path(self._path, pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [entry.getPath().getName() for entry in self._matching(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._matching(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -37,3 +42,6 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._make_path(self._path, pattern)) or []

@@ -6,27 +6,51 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantkpi.operators import keys
 from plantkpi.sources.warehouse import DAY, Warehouse
 
 log = logging.getLogger(__name__)
 
+ID_RANGES = 32
+
 
 def days_in(rows: DataFrame) -> list[date]:
     """The days that ``rows`` fall on: what a change to a table stored by day has to rewrite."""
     return sorted(day for (day,) in rows.select(DAY).distinct().collect())
 
 
+def near_ids(stored: DataFrame, delivery: DataFrame, id_column: str) -> DataFrame:
+    """``stored``, narrowed to a few dozen id ranges that together hold every id of ``delivery``.
+
+    Ids grow with time, so Parquet statistics then skip nearly all of a long history.
+    """
+    bounds = [F.min(id_column).alias("low"), F.max(id_column).alias("high")]
+    low, high = delivery.agg(*bounds).first()
+    if low is None:
+        return stored.limit(0)
+    width = (high - low) // ID_RANGES + 1
+    ranges = delivery.groupBy(F.expr(f"{id_column} div {width}")).agg(*bounds).collect()
+    return stored.where(" OR ".join(f"{id_column} >= {span.low} AND {id_column} <= {span.high}" for span in ranges))
+
+
 def insert_if_absent(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], by_day: bool = False
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    by_day: bool = False,
+    delivery: DataFrame | None = None,
 ) -> None:
     """Add the rows whose key is not stored yet; a stored row always wins.
 
-    ``rows`` holds each key once. Only the key columns of the stored table are read.
+    ``rows`` holds each key once. Only the stored key columns are read, and given the landed ``delivery``
+    that the rows come from, only near its ids.
     """
     if name in warehouse:
-        rows = rows.join(warehouse.read(name), list(key), "left_anti").select(rows.columns)
+        stored = warehouse.read(name) if delivery is None else near_ids(warehouse.read(name), delivery, key[0])
+        rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
     warehouse.append(name, rows, by_day)
 
 

@@ -58,8 +58,8 @@ class Warehouse:
         self.spark = spark
         self.root = (root or new_scratch_folder(spark)).rstrip("/")
         self._releases = Folder(spark, f"{self.root}/_releases")
-        published = self._releases.names("*.json")
-        release = json.loads(self._releases.read_text(published[-1])) if published else {}
+        latest = self._releases.last_name("*.json")
+        release = json.loads(self._releases.read_text(latest)) if latest else {}
         self._number: int = release.get("number", 0)
         self._tables = {name: _Table(**table) for name, table in release.get("tables", {}).items()}
         # The last batch or run that each job has applied, published together with the tables it changed.
@@ -107,6 +107,12 @@ class Warehouse:
         """Rewrite ``days`` through a row-by-row ``change`` that keeps each row on its day. Nothing is shuffled."""
         self._extend(name, change(self.read(name, days)), by_day=True, dropped_days=days)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered: by day, or else by its first column."""
+        rows = self.read(name)
+        by_day = any("/" in folder for folder in self._tables[name].folders)
+        self.replace(name, rows if by_day else rows.orderBy(rows.columns[0]), by_day)
+
     def publish(self) -> None:
         """Make all writes so far visible in one step."""
         release = {

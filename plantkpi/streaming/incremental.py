@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators.keys import earliest_version, sum_by
 from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import days_in
+from plantkpi.sources.sinks import days_in, near_ids
 from plantkpi.sources.warehouse import Warehouse
 
 
 def stored_matches(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with ``arrivals``.
-
-    The key starts with an id. Ids grow with time, so bounding them by the batch's range lets Parquet
-    statistics skip nearly all of a long history.
-    """
-    lowest, highest = arrivals.agg(F.min(key[0]), F.max(key[0])).first()
-    return stored.where(F.col(key[0]).between(lowest, highest)).join(arrivals, list(key), "left_semi")
+    """The stored rows that share a key, which starts with an id, with ``arrivals``."""
+    return near_ids(stored, arrivals, key[0]).join(arrivals, list(key), "left_semi")
 
 
 def settle_versions(warehouse: Warehouse, ledger: str, versions: DataFrame, key: Sequence[str]) -> DataFrame:

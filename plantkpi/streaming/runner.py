@@ -1,15 +1,12 @@
 """Running a stream so that each batch changes the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from plantkpi.sources.warehouse import Warehouse, no_rows
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,13 +47,10 @@ def run_stream(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(spark, root)
-        if number <= warehouse.progress.get(name, -1):
-            # A stateful stream rebuilds its state only as the replayed rows are consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse, _adaptive_execution(batch.sparkSession, spark.conf.get(_ADAPTIVE)):
-            apply_batch(batch, warehouse)
-            warehouse.progress[name] = number
+        if number > warehouse.progress.get(name, -1):
+            with warehouse:
+                apply_batch(batch, warehouse)
+                warehouse.progress[name] = number
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_streams/{name}")
     query = writer.trigger(**pace.trigger()).foreachBatch(apply_once).start()
@@ -71,14 +65,3 @@ def run_stream(
         with warehouse:
             apply_batch(no_rows(spark, stream.schema), warehouse)
     return warehouse
-
-
-@contextmanager
-def _adaptive_execution(session: SparkSession, enabled: str) -> Iterator[None]:
-    """Spark turns adaptive execution off for a stateful stream, but the work on a batch depends on it."""
-    before = session.conf.get(_ADAPTIVE)
-    session.conf.set(_ADAPTIVE, enabled)
-    try:
-        yield
-    finally:
-        session.conf.set(_ADAPTIVE, before)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantkpi.operators import anomalies, production
-from plantkpi.operators.keys import STATION, STATION_DAY, upserted
+from plantkpi.operators.keys import STATION, STATION_DAY, sum_by, upserted
 from plantkpi.sources.landing import Landing
 from plantkpi.sources.scratch import materialize
 from plantkpi.sources.sinks import days_in
@@ -12,28 +12,31 @@ from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
 ALERTS_TABLE = "live_scrap_alerts"
 
+_AMOUNTS = ["total_production", "total_scrap"]
+
 
 def stream_scrap_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each station's daily scrap rate, next-day prediction and alert in ``live_scrap_alerts``.
 
-    Spark's own state holds the running totals, one row per station and day. A late reading changes its
-    day, and with it the predictions of the station's next two days.
+    A batch is added to the stored daily totals. A late reading changes its own day and the predictions
+    of the station's next two, and only days on which some row changed are rewritten.
     """
     readings = Landing(spark, input_dir).stream("quality_data", pace.files_per_batch)
-    totals = production.reading_totals(readings.where("station_id IS NOT NULL AND event_time IS NOT NULL"))
-    totals = totals.select(*STATION_DAY, "total_production", "total_scrap")
-    return run_stream(totals, ALERTS_TABLE, _update_alerts, output_dir, pace).read(ALERTS_TABLE)
+    placed = readings.where("station_id IS NOT NULL AND event_time IS NOT NULL")
+    return run_stream(placed, ALERTS_TABLE, _update_alerts, output_dir, pace).read(ALERTS_TABLE)
 
 
-def _update_alerts(changed_totals: DataFrame, warehouse: Warehouse) -> None:
+def _update_alerts(readings: DataFrame, warehouse: Warehouse) -> None:
+    arrived = production.reading_totals(readings).select(*STATION_DAY, *_AMOUNTS)
     if ALERTS_TABLE not in warehouse:
-        warehouse.replace(ALERTS_TABLE, anomalies.scrap_prediction(changed_totals, by=STATION), by_day=True)
+        warehouse.replace(ALERTS_TABLE, anomalies.scrap_prediction(arrived, by=STATION), by_day=True)
         return
-    changed_totals = materialize(changed_totals)
-    before = warehouse.read(ALERTS_TABLE).join(changed_totals, "station_id", "left_semi")
-    totals = upserted(before.select(changed_totals.columns), changed_totals, STATION_DAY)
+
+    arrived = materialize(arrived)
+    before = warehouse.read(ALERTS_TABLE).join(arrived, "station_id", "left_semi")
+    totals = sum_by(before.select(arrived.columns).unionByName(arrived), STATION_DAY, _AMOUNTS)
     corrections = materialize(anomalies.scrap_prediction(totals, by=STATION).subtract(before))
     days = days_in(corrections)
     warehouse.replace_days(ALERTS_TABLE, upserted(warehouse.read(ALERTS_TABLE, days), corrections, STATION_DAY), days)

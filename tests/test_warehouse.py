@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from plantkpi.sources.scratch import materialize, shared_folder
-from plantkpi.sources.sinks import back_up, insert_if_absent, upsert
+from plantkpi.sources.sinks import back_up, insert_if_absent, near_ids, upsert
 from plantkpi.sources.warehouse import Warehouse
 from tests.building import frame, values
 
@@ -103,6 +103,24 @@ def test_a_stored_row_wins_over_an_inserted_one(warehouse, rows):
     assert values(warehouse.read("a")) == [(1, 10), (2, 20)]
 
 
+def test_a_delivery_is_compared_only_with_stored_ids_near_its_own(spark, rows):
+    stored = spark.range(-10, 100_000)
+    delivery = rows((-3, 0), (99_990, 0), (99_992, 0))
+    assert values(near_ids(stored, delivery, "id")) == [(-3,), (99_990,), (99_991,), (99_992,)]
+    assert values(near_ids(stored, rows(), "id")) == []
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_compacting_keeps_the_rows_of_many_releases_in_fewer_files(spark, warehouse, dated, by_day):
+    for id in range(11):
+        with warehouse:
+            warehouse.append("a", dated((FIRST, id)), by_day)
+    latest = Warehouse(spark, warehouse.root)
+    latest.compact("a")
+    assert values(latest.read("a")) == [(FIRST, id) for id in range(11)]
+    assert len(latest.read("a").inputFiles()) == 1
+
+
 def test_an_upsert_writes_nulls_and_keeps_other_rows_and_columns(spark, warehouse):
     stored = frame(spark, "id INT, amount INT, first INT, note STRING", [(1, 5, None, "kept"), (2, 6, 6, "kept")])
     upsert(warehouse, "a", stored, ["id"])
