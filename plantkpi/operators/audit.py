@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import SECONDS_PER_HOUR, micros_between, utc_day
 from plantkpi.functions.exact import MICROS_PER_HOUR, hours, ratio
-from plantkpi.operators.keys import sum_by, union_all
+from plantkpi.operators.keys import union_all
 from plantkpi.operators.oee import RATES
 
 # Bands of daily OEE. Neighbours share their ends, so exactly 10 or 50 counts twice.
@@ -21,14 +21,18 @@ OEE_BANDS = {
 
 
 def control_totals(tables: Mapping[str, DataFrame], control_columns: Mapping[str, str | None]) -> DataFrame:
-    """One row per table, empty ones too: its ``row_count`` and the sum of its control column, if any."""
+    """One row per table, empty ones too: its ``row_count`` and the sum of its control column, if any.
+
+    Values are added as decimals, so the same rows give the same total in any order.
+    """
     spark = next(iter(tables.values())).sparkSession
     names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    parts = [names.selectExpr("table_name", "0L AS row_count", "double(NULL) AS control_total")]
+    parts = [names.selectExpr("table_name", "false AS is_row", "NULL AS value")]
     for name, rows in tables.items():
-        value = control_columns.get(name) or "NULL"
-        parts.append(rows.selectExpr(f"'{name}' AS table_name", "1L AS row_count", f"double({value}) AS control_total"))
-    return sum_by(union_all(parts), ["table_name"], ["row_count", "control_total"])
+        value = f"CAST({control_columns.get(name) or 'NULL'} AS DECIMAL(38, 12)) AS value"
+        parts.append(rows.selectExpr(f"'{name}' AS table_name", "true AS is_row", value))
+    totals = ["count_if(is_row) AS row_count", "double(sum(value)) AS control_total"]
+    return union_all(parts).groupBy("table_name").agg(*map(F.expr, totals))
 
 
 def table_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:

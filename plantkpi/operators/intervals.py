@@ -84,54 +84,38 @@ def close_intervals(changes: DataFrame, slot_seconds: int = SLOT_SECONDS) -> Dat
     )
 
 
-def slice_intervals(history: DataFrame, seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Cut the intervals of positive length at every multiple of ``seconds``, which must divide a day.
-
-    Adds each slice's ``slot``, its bounds ``from_us`` and ``to_us``, and its own ``production_day``.
-    """
-    if SECONDS_PER_DAY % seconds:
-        raise ValueError(f"A slot of {seconds} seconds does not divide a day")
-    step = seconds * MICROS_PER_SECOND
+def day_slices(history: DataFrame) -> DataFrame:
+    """Cut the intervals of positive length at midnight, into ``from_us`` to ``to_us`` of a ``production_day``."""
     last_instant = "timestamp_micros(unix_micros(end_time) - 1)"
-    slots = F.sequence(time_slot("event_time", seconds), time_slot(last_instant, seconds))
-    return (
-        history.where("end_time > event_time")
-        .withColumn("slot", F.explode(slots))
-        .withColumns(
-            {
-                "from_us": F.expr(f"greatest(unix_micros(event_time), slot * {step})"),
-                "to_us": F.expr(f"least(unix_micros(end_time), (slot + 1) * {step})"),
-                "production_day": utc_day(f"timestamp_seconds(slot * {seconds})"),
-            }
-        )
-    )
+    days = F.sequence(time_slot("event_time", SECONDS_PER_DAY), time_slot(last_instant, SECONDS_PER_DAY))
+    bounds = {
+        "production_day": F.date_from_unix_date("day_number"),
+        "from_us": F.expr(f"greatest(unix_micros(event_time), day_number * {MICROS_PER_DAY})"),
+        "to_us": F.expr(f"least(unix_micros(end_time), (day_number + 1) * {MICROS_PER_DAY})"),
+    }
+    lasting = history.where("end_time > event_time")
+    return lasting.withColumn("day_number", F.explode(days)).withColumns(bounds).drop("day_number")
 
 
 def split_by_day(history: DataFrame) -> DataFrame:
     """One row per interval and UTC day it covers, with the exact seconds that fall on that day."""
-    return slice_intervals(history).selectExpr(
-        "station_id",
-        "condition_id",
-        "event_time",
-        "production_day",
-        f"(to_us - from_us) / {MICROS_PER_SECOND} AS duration_seconds",
+    return day_slices(history).selectExpr(
+        "station_id", "condition_id", "event_time", "production_day", "(to_us - from_us) / 1e6 AS duration_seconds"
     )
 
 
 def timeline_coverage(history: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Per station and day: the seconds recorded, covered at least once, recorded twice and left out.
 
-    In order of start, a slice covers anew only what lies beyond the furthest end before it.
+    Within a time slot, in order of start, a piece covers anew only what lies beyond the ends before it.
     """
-    earlier = (
-        Window.partitionBy("station_id", "slot").orderBy("from_us").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    slices = slice_intervals(history, slot_seconds).withColumn("reached_us", F.max("to_us").over(earlier))
-    opens_interval_or_day = f"from_us = unix_micros(event_time) OR from_us % {MICROS_PER_DAY} = 0"
-    days = slices.groupBy("station_id", "production_day").agg(
-        F.expr(f"count_if({opens_interval_or_day}) AS interval_count"),
+    in_slot = Window.partitionBy("station_id", "production_day", "slot").orderBy("from_us")
+    reached = F.max("to_us").over(in_slot.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = _slot_pieces(day_slices(history), slot_seconds).withColumn("reached_us", reached)
+    days = pieces.groupBy("station_id", "production_day").agg(
+        F.expr("count_if(piece = 0) AS interval_count"),
         F.expr("sum(CAST(to_us - from_us AS DECIMAL(18, 0))) AS recorded_us"),
-        F.expr("sum(greatest(to_us - greatest(from_us, reached_us), 0)) AS covered_us"),
+        F.expr(f"least(sum(greatest(to_us - greatest(from_us, reached_us), 0)), {MICROS_PER_DAY}) AS covered_us"),
     )
     return days.selectExpr(
         "station_id",
@@ -142,3 +126,16 @@ def timeline_coverage(history: DataFrame, slot_seconds: int = SLOT_SECONDS) -> D
         "(recorded_us - covered_us) / 1e6 AS overlap_seconds",
         f"({MICROS_PER_DAY} - covered_us) / 1e6 AS gap_seconds",
     )
+
+
+def _slot_pieces(slices: DataFrame, slot_seconds: int) -> DataFrame:
+    """Cut day slices at slot borders. One that fills its day stays whole: that day is covered anyway."""
+    step = slot_seconds * MICROS_PER_SECOND
+    fills_day = F.expr(f"to_us - from_us = {MICROS_PER_DAY}")
+    first, last = (time_slot(f"timestamp_micros({instant})", slot_seconds) for instant in ("from_us", "to_us - 1"))
+    slots = F.posexplode(F.sequence(first, F.when(fills_day, first).otherwise(last)))
+    bounds = {
+        "from_us": F.expr(f"greatest(from_us, slot * {step})"),
+        "to_us": F.when(fills_day, F.col("to_us")).otherwise(F.expr(f"least(to_us, (slot + 1) * {step})")),
+    }
+    return slices.select("*", slots.alias("piece", "slot")).withColumns(bounds)

@@ -15,13 +15,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str = "id") -> DataFrame:
     """An inner, left or left semi join on ``key`` that never gathers one key's facts in one task.
 
-    A small lookup is broadcast. A larger one is copied once per salt, and each fact picks a copy by
-    the hash of its ``spread_by`` column and its partition number, which spreads identical rows too and
-    is the same when a task is retried. Later steps cannot rely on that partitioning, so adaptive execution
-    stays free to split a hot key further.
+    A small lookup is broadcast, and a small set of facts needs no care. Otherwise the lookup is copied
+    once per salt. A fact picks its copy by the hash of ``spread_by`` and its partition number, which
+    spreads identical rows too and is the same when a task is retried. Later steps cannot rely on that
+    partitioning, so adaptive execution stays free to split a hot key further.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    if fits_broadcast(facts):
+        return facts.join(lookup, key, how)
     salted = facts.withColumn("_salt", F.expr(f"pmod(bigint(hash({spread_by})) + spark_partition_id(), {SALTS})"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plantkpi.functions.exact import MICROS_PER_SECOND, hours, hundredths, percent, percent_product
 from plantkpi.operators.availability import RUN_CODE, class_time_by_station
 from plantkpi.operators.bookings import Match, outcome_counts
-from plantkpi.operators.intervals import slice_intervals
+from plantkpi.operators.intervals import day_slices
 from plantkpi.operators.keys import STATION, STATION_DAY, sum_by
 from plantkpi.operators.lookups import with_station_name
 
@@ -97,11 +97,8 @@ def oee_daily_trend(
     code, length = F.col("condition_id"), F.expr("CAST(to_us - from_us AS DECIMAL(18, 0))")
     lengths = {"total_time": length}
     lengths |= {kind: F.when(code.isin(*listed), length).otherwise(0) for kind, listed in codes.items()}
-    time = (
-        slice_intervals(history)
-        .groupBy(*STATION_DAY)
-        .agg(*(F.sum(value).alias(f"{kind}_us") for kind, value in lengths.items()))
-    )
+    sums = [F.sum(value).alias(f"{kind}_us") for kind, value in lengths.items()]
+    time = day_slices(history).groupBy(*STATION_DAY).agg(*sums)
     counts = outcome_counts(booking_totals, STATION_DAY, Match.TRIMMED_ANY_CASE)
     days = time.join(counts, STATION_DAY, "left").fillna(0, ["total_bookings", "good_count"])
 

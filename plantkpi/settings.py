@@ -12,5 +12,5 @@ FORECAST_HOLDOUT = timedelta(days=7)
 RISK_HOLDOUT = timedelta(days=14)
 
 # Work that depends on the order of a station's events is split into slots of this length, so that
-# a very busy station is shared by many tasks. It must divide a day, and never changes a result.
+# a very busy station is shared by many tasks. The length never changes a result.
 SLOT_SECONDS = 3600

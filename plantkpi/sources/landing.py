@@ -18,10 +18,10 @@ class Landing:
         """All landed rows of a table, under its declared schema."""
         return self.spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The landed rows of a table as a stream of files, under its declared schema."""
-        reader = self.spark.readStream.schema(LANDED_SCHEMAS[table])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark skips a new file whose modification time is a week behind the newest seen.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(LANDED_SCHEMAS[table]).options(**options)
         # A plain stream path must be a folder. The braces make it a glob, which may match a file too.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

@@ -16,7 +16,7 @@ class Pace:
     new files until it is stopped; without, it ends once it has caught up.
     """
 
-    files_per_batch: int | None = 1000
+    files_per_batch: int = 1000
     poll_seconds: int | None = None
 
     def trigger(self) -> dict[str, bool | str]:
@@ -52,7 +52,7 @@ def run_stream(
                 apply_batch(batch, warehouse)
                 warehouse.progress[name] = number
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_streams/{name}")
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/_streams/{name}")
     query = writer.trigger(**pace.trigger()).foreachBatch(apply_once).start()
     try:
         query.awaitTermination()

@@ -51,12 +51,13 @@ def conditions() -> list[dict]:
     return [{"id": id, "condition_name": str(id), "group_id": 1, "group_name": "All"} for id in range(5, 19)]
 
 
-def write_file(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
-    """Land one more file of a table. Columns that a row leaves out are null."""
+def write_file(folder: Path | str, table: str, rows: Sequence[dict]) -> Path:
+    """Land one more file of a table, all at once. Columns that a row leaves out are null."""
     files = Path(folder, f"{table}.parquet")
     files.mkdir(exist_ok=True)
-    path = files / f"part-{len(list(files.iterdir())):04}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(LANDED_SCHEMAS[table])), path)
+    path, draft = files / f"part-{len(list(files.iterdir())):04}.parquet", files / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(LANDED_SCHEMAS[table])), draft)
+    return draft.rename(path)
 
 
 def write_landing(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:

@@ -52,9 +52,13 @@ def test_touching_intervals_do_not_overlap_and_nested_ones_do(plant_with):
     assert values(coverage, "interval_count", "covered_seconds", "overlap_seconds") == [(3, 3.0 * HOUR, 0.25)]
 
 
-def test_a_slot_must_divide_a_day(plant_with):
-    with pytest.raises(ValueError, match="does not divide"):
-        intervals.slice_intervals(plant_with().state_history, 7000)
+def test_days_inside_a_very_long_interval_are_fully_covered(plant_with):
+    plant = plant_with(state(1, at(), 100_000 * 24 * HOUR), state(2, at(5.5, days=3), 2 * HOUR))
+    coverage = intervals.timeline_coverage(plant.state_history)
+    assert values(coverage.groupBy("interval_count", "overlap_seconds", "gap_seconds").count()) == [
+        (1, 0.0, 0.0, 99_999),
+        (2, 2.0 * HOUR, 0.0, 1),
+    ]
 
 
 def test_a_state_covers_its_start_but_not_its_end_however_long_it_lasts(plant_with):
@@ -78,7 +82,7 @@ def test_the_last_finished_stop_precedes_a_booking(plant_with):
     assert values(after_stops) == [(1, "Setup", 2, 1, 50.0), (1, None, 1, 0, 0.0)]
 
 
-@pytest.mark.parametrize("slot_seconds", [900, 86_400])
+@pytest.mark.parametrize("slot_seconds", [900, 7001, 3 * 86_400])
 def test_any_slot_length_gives_the_defined_results(spark, messy_dir, slot_seconds):
     plant = Plant(spark, messy_dir)
     reports = intervals.state_reports(*map(plant.landed, ("machine_condition_data", "stations", "machine_conditions")))

@@ -1,5 +1,8 @@
 """Streams end with the batch result, whatever the batches, their order and the stops in between."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -93,3 +96,35 @@ def test_a_late_reading_corrects_the_following_predictions(spark, land, output_d
     assert predictions() == [3.0, 3.0, 3.0]
     write_file(folder, "quality_data", [reading(1, 100, 9, day=1)])
     assert predictions() == [9.0, 6.0, 5.0, 3.0]
+
+
+def test_a_stream_starts_before_any_file_and_takes_files_with_old_dates(spark, tmp_path, output_dir):
+    def production() -> list[tuple]:
+        return values(scrap_alerts.stream_scrap_alerts(spark, str(tmp_path), output_dir), "total_production")
+
+    assert production() == []
+    write_file(tmp_path, "quality_data", [reading(1, 100)])
+    assert production() == [(100,)]
+    os.utime(write_file(tmp_path, "quality_data", [reading(2, 50)]), (0, 0))
+    assert production() == [(150,)]
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, land, output_dir):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, output_dir).progress.get(scrap_alerts.ALERTS_TABLE) != number:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    folder = land(quality_data=[reading(1, 100)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(scrap_alerts.stream_scrap_alerts, spark, folder, output_dir, Pace(poll_seconds=1))
+        try:
+            wait_for_batch(0)
+            write_file(folder, "quality_data", [reading(2, 50)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "total_production") == [(150,)]
