@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +41,9 @@ def breakdown_risk(states: DataFrame, test_from: date, breakdown: str = "Breakdo
     examples, positives = training.selectExpr("count(*)", "count_if(breakdowns > 0)").first()
     risk = F.lit((positives + 1) / (examples + 2))
     if 0 < positives < examples:
-        log_odds = fit_linear_term(LogisticRegression(regParam=0.01), training, list(features))
+        # With so few features, Newton steps need far fewer passes than gradient steps.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4)
+        log_odds = fit_linear_term(logistic, training, list(features))
         risk = 1 / (1 + F.exp(-log_odds))
     return rows.where(is_tested).select(
         *STATION_DAY, F.expr("breakdowns > 0 AS had_breakdown"), risk.alias("breakdown_risk")

@@ -11,6 +11,8 @@ from plantkpi.models.linear import fit_linear_term
 from plantkpi.sources.scratch import materialize
 
 MIN_TRAINING_ROWS = 50
+REWEIGHTINGS = 2
+SMALL_ERROR_POINTS = 3.0
 
 
 def backtest_forecasts(daily_oee: DataFrame, test_from: date, recent_days: int = 3) -> DataFrame:
@@ -37,29 +39,30 @@ def backtest_forecasts(daily_oee: DataFrame, test_from: date, recent_days: int =
 
 
 def learned_forecast(daily_oee: DataFrame, test_from: date) -> DataFrame:
-    """Forecasts of the days from ``test_from`` by one ridge regression over all stations' earlier days.
+    """Forecasts of the days from ``test_from`` by one robust regression over all stations' earlier days.
 
-    The model weighs a station's long-run level against its recent values, and learns how far to trust a
-    short history. With too little to learn from, the forecast is the station's mean so far.
+    The model weighs a station's usual level against its recent one. Both are medians, since a single
+    bad day says little about the next. With too little to learn from, the forecast is the usual level.
     """
-    # Faulty durations can put OEE far below zero, and one such day would dominate a squared loss.
+    # Faulty durations can put OEE far below zero, which would give that day undue leverage.
     series = _series(daily_oee).withColumn("label", F.expr("greatest(actual, 0D)"))
-    level, days = F.avg("label").over(_earlier()), F.count("*").over(_earlier())
     features = {
-        "level": level,
-        "recent": F.avg("label").over(_earlier(5)),
+        "usual": F.percentile("label", 0.5).over(_earlier(30)),
+        "recent": F.percentile("label", 0.5).over(_earlier(5)),
         "previous": F.lag("label").over(_in_order()),
-        "newness": 1 / (days + 1),
-        "level_if_new": level / (days + 1),
     }
     rows = materialize(series.withColumns(features).where("previous IS NOT NULL"))
     is_tested = F.col("production_day") >= test_from
     training = rows.where(~is_tested)
 
-    model_name, predicted = "running_mean", F.col("level")
+    model_name, predicted = "moving_median", F.col("usual")
     if training.count() >= MIN_TRAINING_ROWS:
-        ridge = LinearRegression(solver="normal", regParam=0.1)
-        model_name, predicted = "ridge_regression", fit_linear_term(ridge, training, list(features))
+        model_name = "robust_regression"
+        ridge = LinearRegression(solver="normal", regParam=0.1, weightCol="weight")
+        # Weighing each day by the inverse of its last error turns squared errors into absolute ones.
+        for _ in range(REWEIGHTINGS):
+            weight = 1 / F.greatest(F.abs(predicted - F.col("label")), F.lit(SMALL_ERROR_POINTS))
+            predicted = fit_linear_term(ridge, training.withColumn("weight", weight), list(features))
     return _with_errors(rows.where(is_tested).withColumns({"model_name": F.lit(model_name), "predicted": predicted}))
 
 

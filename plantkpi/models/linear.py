@@ -15,6 +15,6 @@ def fit_linear_term(estimator: Predictor, training: DataFrame, features: Sequenc
     would otherwise make each run's predictions differ.
     """
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = estimator.fit(vectors.select("features", "label"))
+    model = estimator.fit(vectors)
     terms = [f"{weight:.9f}D * {name}" for name, weight in zip(features, model.coefficients.toArray(), strict=True)]
     return F.expr(" + ".join([f"{model.intercept:.9f}D", *terms]))

@@ -1,7 +1,7 @@
 """Jobs that correct stored tables.
 
-Each works on the table in the output folder. If that is not stored yet, the job starts from what the
-landing folder gives for it, so a repair can be tried out in an empty folder.
+A repair works on the table in the output folder, and never changes the landing folder. If the table is
+not stored yet, the job starts from what has landed, so a repair can be tried out in an empty folder.
 """
 
 import logging
@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from plantkpi.operators import audit, quality, repair
+from plantkpi.operators.keys import union_all
 from plantkpi.plans.mart import RELIABILITY_TABLE, reliability_rows
 from plantkpi.plans.steps import catalog, replacing, run_together, stored_or
 from plantkpi.plant import Plant
@@ -46,7 +47,8 @@ def normalize_machine_conditions(
 def repair_orphan_failure_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Back up the failure types, delete unused orphan clones, and move real types into valid groups.
 
-    Returns what happened to each type. The orphans that are left go to ``remaining_orphans``.
+    A clone is in use while any landed or stored booking points to it. Returns what happened to each
+    type. The orphans that are left go to ``remaining_orphans``.
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
@@ -55,7 +57,9 @@ def repair_orphan_failure_types(spark: SparkSession, input_dir: str, output_dir:
         log.info("Orphan failure types by verdict: %s", dict(summary.collect()))
         back_up(warehouse, "failure_types", types)
 
-        warehouse.replace("orphan_repair", repair.plan_orphan_repair(types, groups, plant.landed("bookings")))
+        histories = [warehouse.read(name) for name in ("bookings", "load_bookings") if name in warehouse]
+        booked = union_all(rows.select("failed_id") for rows in (plant.landed("bookings"), *histories))
+        warehouse.replace("orphan_repair", repair.plan_orphan_repair(types, groups, booked))
         plan = warehouse.read("orphan_repair")
         warehouse.replace("failure_types", repair.apply_orphan_repair(types, plan))
         warehouse.replace("remaining_orphans", repair.orphan_failure_types(warehouse.read("failure_types"), groups))

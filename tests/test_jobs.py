@@ -7,7 +7,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from plantkpi.definitions import sql_definitions
-from plantkpi.plans import dashboard, loads, mart, model_results, quantity, staging
+from plantkpi.operators import diagnosis, states
+from plantkpi.plans import dashboard, loads, mart, model_results, quantity, repairs, staging
 from plantkpi.sources.warehouse import DAY, Warehouse
 from tests.building import at, booking, conditions, order, state, station, values, write_file
 from tests.comparing import assert_same_rows, run_sql
@@ -75,7 +76,7 @@ def test_a_refresh_updates_kpi_rows_deletes_none_and_publishes_nothing_if_stoppe
     dashboard.kpi_refresh(spark, land(bookings=[booking(1), booking(2, station_id=2)]), output_dir, at(days=1))
     later = land(machine_condition_data=[state(1, at(8), 60)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(dashboard.diagnosis, "diagnose_stations", stop)
+        patch.setattr(diagnosis, "diagnose_stations", stop)
         dashboard.kpi_refresh(spark, later, output_dir, at(days=2))
     assert stored_oee() == [(1, 100.0, at(days=1)), (2, 100.0, at(days=1))]
 
@@ -128,7 +129,7 @@ def test_staging_keeps_and_reports_dangling_rows(spark, land, output_dir):
 
 def test_the_counter_reports_use_a_corrected_class_and_the_given_day(spark, land, output_dir):
     with Warehouse(spark, output_dir) as warehouse:
-        warehouse.replace(quantity.CLASSES_TABLE, quantity.states.class_lookup(spark, {"WAITING": [17]}))
+        warehouse.replace(quantity.CLASSES_TABLE, states.class_lookup(spark, {"WAITING": [17]}))
     folder = land(
         machine_condition_data=[state(1, at(), 3600), state(2, at(), 1800, condition_id=8)],
         work_orders=[order(1, deliverydate="2025-01-01")],
@@ -151,3 +152,24 @@ def test_the_trend_also_fills_the_availability_and_performance_tables(spark, mes
 def test_model_results_of_another_shape_are_refused(spark):
     with pytest.raises(ValueError, match="zscore_results is declared as"):
         model_results.as_declared(spark.range(1).select(F.lit(0.0).alias("zscore")), "zscore_results")
+
+
+def test_staging_repairs_and_refreshes_build_on_each_other_in_one_folder(spark, land, output_dir):
+    clone = {"failure_type_id": 1, "failure_type_code": "GEN-FT-SB-1", "failure_type_desc": "", "failure_group_id": 1}
+    folder = land(
+        bookings=[booking(1, "fail", failed_id=1)],
+        failure_types=[clone],
+        failure_groups=[{"id": 1, "failure_group_name": "GEN-Solder Defects-1", "failure_group_desc": ""}],
+    )
+    for job in (
+        staging.staging_build,
+        repairs.canonicalize_failure_types,
+        repairs.canonicalize_failure_groups,
+        repairs.restamp_kpi_rows,
+        dashboard.kpi_refresh,
+    ):
+        job(spark, folder, output_dir)
+
+    stored = Warehouse(spark, output_dir)
+    assert values(stored.read(dashboard.DIAGNOSIS_TABLE), "top_failure_group") == [("Solder Defects",)]
+    assert values(stored.read("defect_rate_kpi"), "defect_rate_pct", "row_no") == [(100.0, 1)]

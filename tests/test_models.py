@@ -139,9 +139,14 @@ def test_the_learned_forecast_beats_the_last_value_without_seeing_the_future(spa
     assert_same_rows(*(rows.where(day <= changed_from).select("station_id", day, "predicted") for rows in both))
 
 
-def test_with_little_to_learn_from_the_forecast_is_the_mean_so_far(spark):
+def test_with_little_to_learn_from_the_forecast_is_the_median_so_far(spark):
     forecasts = learned_forecast(daily_oee(spark, {1: [10.0, 30.0, 50.0], 2: [None, None, 5.0]}), at(days=2).date())
-    assert values(forecasts, "station_id", "model_name", "predicted") == [("1", "running_mean", 20.0)]
+    assert values(forecasts, "station_id", "model_name", "predicted") == [("1", "moving_median", 20.0)]
+
+
+def test_a_plant_that_never_varies_is_forecast_exactly(spark):
+    forecasts = learned_forecast(daily_oee(spark, dict.fromkeys(range(5), [87.5] * 20)), at(days=19).date())
+    assert values(forecasts, "model_name", "predicted") == [("robust_regression", pytest.approx(87.5))] * 5
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -169,6 +174,14 @@ def test_breakdown_risk_is_constant_when_training_saw_none(spark, land):
     assert values(risks, "had_breakdown", "breakdown_risk") == [(False, 0.25), (True, 0.25)]
 
 
+def test_breakdown_risk_copes_with_constant_features_and_a_perfect_predictor(spark, land):
+    labels = {1: "Breakdown", 2: "Running"}
+    states = [state(10 * id + day, at(days=day), 60, labels[id], station_id=id) for id in labels for day in range(6)]
+    risks = breakdown_risk(Plant(spark, land(machine_condition_data=states)).states, at(days=5).date())
+    (_, always), (_, never) = values(risks, "station_id", "breakdown_risk")
+    assert 0 <= never < 0.2 < 0.8 < always <= 1
+
+
 def best_kmeans_cost(points: np.ndarray, runs: int) -> float:
     random, best = np.random.default_rng(0), math.inf
     for _ in range(runs):

@@ -61,6 +61,12 @@ def test_only_unused_generated_orphans_are_deleted(spark, land, output_dir):
     assert values(stored, "failure_type_id", "failure_group_id") == [(2, 99), (3, 26), (4, 26), (5, 27), (6, 99)]
 
 
+def test_a_clone_is_kept_for_a_stored_booking_that_has_left_the_landing_folder(spark, land, output_dir):
+    loads.load_bookings(spark, land(bookings=[booking(1, failed_id=1)]), output_dir)
+    plan = repairs.repair_orphan_failure_types(spark, land(failure_types=[failure_type(1, "GEN-1", None)]), output_dir)
+    assert values(plan, "outcome") == [("blocked",)]
+
+
 def test_a_null_site_loads_but_the_word_null_does_not(spark, land):
     types = [failure_type(id, "700", 1, site_id=site) for id, site in enumerate([None, "", "NULL", " 3", "4"])]
     folder = land(failure_types=types, failure_groups=[failure_group(1)], sites=[{"id": 3}])
