@@ -7,7 +7,7 @@ from plantkpi.functions.clock import SECONDS_PER_DAY, time_slot, utc_day
 from plantkpi.functions.exact import MICROS_PER_SECOND
 from plantkpi.functions.text import readable_time
 from plantkpi.operators.lookups import having_parent
-from plantkpi.settings import SLOT_SECONDS
+from plantkpi.settings import slot_seconds
 
 HISTORY_KEY = ["event_time", "station_id", "condition_id"]
 HISTORY_COLUMNS = [*HISTORY_KEY, "end_time", "duration_seconds", "source_event_id"]
@@ -45,7 +45,7 @@ def merge_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def close_intervals(changes: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def close_intervals(changes: DataFrame) -> DataFrame:
     """Add ``end_time``, ``duration_seconds``, ``source_event_id`` and ``production_day`` to state changes.
 
     A change ends when its first report says. Failing that, it ends at the station's next report, which
@@ -55,7 +55,8 @@ def close_intervals(changes: DataFrame, slot_seconds: int = SLOT_SECONDS) -> Dat
     that is still open, go on to a window over the whole station.
     """
     order = ["event_time", "last_report"]
-    in_slot = Window.partitionBy("station_id", time_slot("event_time", slot_seconds)).orderBy(*order)
+    slot = time_slot("event_time", slot_seconds(changes.sparkSession))
+    in_slot = Window.partitionBy("station_id", slot).orderBy(*order)
     in_station = Window.partitionBy("station_id").orderBy(*order)
 
     own_end = F.expr("coalesce(first_report.end_time, if(reports > 1, event_time, NULL))")
@@ -104,14 +105,14 @@ def split_by_day(history: DataFrame) -> DataFrame:
     )
 
 
-def timeline_coverage(history: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def timeline_coverage(history: DataFrame) -> DataFrame:
     """Per station and day: the seconds recorded, covered at least once, recorded twice and left out.
 
     Within a time slot, in order of start, a piece covers anew only what lies beyond the ends before it.
     """
     in_slot = Window.partitionBy("station_id", "production_day", "slot").orderBy("from_us")
     reached = F.max("to_us").over(in_slot.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = _slot_pieces(day_slices(history), slot_seconds).withColumn("reached_us", reached)
+    pieces = _slot_pieces(day_slices(history)).withColumn("reached_us", reached)
     days = pieces.groupBy("station_id", "production_day").agg(
         F.expr("count_if(piece = 0) AS interval_count"),
         F.expr("sum(CAST(to_us - from_us AS DECIMAL(18, 0))) AS recorded_us"),
@@ -128,11 +129,12 @@ def timeline_coverage(history: DataFrame, slot_seconds: int = SLOT_SECONDS) -> D
     )
 
 
-def _slot_pieces(slices: DataFrame, slot_seconds: int) -> DataFrame:
+def _slot_pieces(slices: DataFrame) -> DataFrame:
     """Cut day slices at slot borders. One that fills its day stays whole: that day is covered anyway."""
-    step = slot_seconds * MICROS_PER_SECOND
+    seconds = slot_seconds(slices.sparkSession)
+    step = seconds * MICROS_PER_SECOND
     fills_day = F.expr(f"to_us - from_us = {MICROS_PER_DAY}")
-    first, last = (time_slot(f"timestamp_micros({instant})", slot_seconds) for instant in ("from_us", "to_us - 1"))
+    first, last = (time_slot(f"timestamp_micros({instant})", seconds) for instant in ("from_us", "to_us - 1"))
     slots = F.posexplode(F.sequence(first, F.when(fills_day, first).otherwise(last)))
     bounds = {
         "from_us": F.expr(f"greatest(from_us, slot * {step})"),

@@ -11,23 +11,21 @@ from pyspark.sql import functions as F
 from plantkpi.functions.clock import time_slot
 from plantkpi.functions.exact import percent
 from plantkpi.operators.keys import sum_by
-from plantkpi.settings import SLOT_SECONDS
+from plantkpi.settings import slot_seconds
 
 _COUNTS = ["total_bookings", "defect_count"]
 _SLOT = ["station_id", "slot"]
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def defects_after_stops(
-    bookings: DataFrame, states: DataFrame, running: str = "Running", slot_seconds: int = SLOT_SECONDS
-) -> DataFrame:
+def defects_after_stops(bookings: DataFrame, states: DataFrame, running: str = "Running") -> DataFrame:
     """Bookings and defects per station and label of the last stop that had ended by the booking.
 
     Of stops that end together, the highest id is the last. Before any stop the label is null.
     """
     stops = states.where("date_to > date_from").where(F.col("condition_type") != running)
     stop_ends = stops.selectExpr("station_id", "date_to AS at", "condition_type", "id")
-    events = _events(bookings, stop_ends, "max(id) AS id", slot_seconds)
+    events = _events(bookings, stop_ends, "max(id) AS id")
 
     in_slot = Window.partitionBy(*_SLOT).orderBy("at", "total_bookings", "id").rowsBetween(*_SO_FAR)
     swept = events.withColumns(
@@ -46,7 +44,7 @@ def defects_after_stops(
     return _with_defect_rate(sum_by(carried, ["station_id", "last_stop_type"], _COUNTS))
 
 
-def bookings_by_machine_state(bookings: DataFrame, states: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def bookings_by_machine_state(bookings: DataFrame, states: DataFrame) -> DataFrame:
     """Bookings and defects per station and state label that covered them, once per label.
 
     Bookings that no labelled state covered come under a null label. A label's cover begins when its
@@ -56,7 +54,7 @@ def bookings_by_machine_state(bookings: DataFrame, states: DataFrame, slot_secon
     edges = states.where("date_to > date_from AND condition_type IS NOT NULL").selectExpr(
         "station_id", "condition_type", "stack(2, date_from, 1, date_to, -1) AS (at, step)"
     )
-    events = _events(bookings, edges, "sum(step) AS step", slot_seconds)
+    events = _events(bookings, edges, "sum(step) AS step")
     slots = _lowest_crossings(_edges_with_counts(events))
 
     earlier = (Window.unboundedPreceding, -1)
@@ -74,7 +72,7 @@ def bookings_by_machine_state(bookings: DataFrame, states: DataFrame, slot_secon
     return _with_defect_rate(totals)
 
 
-def _events(bookings: DataFrame, moments: DataFrame, merged_moments: str, slot_seconds: int) -> DataFrame:
+def _events(bookings: DataFrame, moments: DataFrame, merged_moments: str) -> DataFrame:
     """One row per station, instant and label, the bookings having no label.
 
     Moments have no ``total_bookings``, so sorting on that puts them before the bookings of their instant.
@@ -88,7 +86,7 @@ def _events(bookings: DataFrame, moments: DataFrame, merged_moments: str, slot_s
             F.expr("count_if(is_defect) AS defect_count"),
             F.expr(merged_moments),
         )
-        .withColumn("slot", time_slot("at", slot_seconds))
+        .withColumn("slot", time_slot("at", slot_seconds(bookings.sparkSession)))
     )
 
 

@@ -2,6 +2,8 @@
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import SparkSession
+
 # The library never reads the wall clock, so that a rerun gives the same tables. This reporting
 # instant is used when a caller names none; the command line passes the current time instead.
 RUN_TIME = datetime(2025, 2, 10, tzinfo=UTC)
@@ -11,6 +13,13 @@ TODAY = RUN_TIME.date()
 FORECAST_HOLDOUT = timedelta(days=7)
 RISK_HOLDOUT = timedelta(days=14)
 
-# Work that depends on the order of a station's events is split into slots of this length, so that
-# a very busy station is shared by many tasks. The length never changes a result.
-SLOT_SECONDS = 3600
+SLOT_SETTING = "spark.plantkpi.slotSeconds"
+
+
+def slot_seconds(spark: SparkSession) -> int:
+    """The length of the time slots that a station's events are ordered in: an hour, unless the session says.
+
+    Slots let many tasks share one busy station. Shorten them if an hour of its events is too much for one
+    task. The length never changes a result.
+    """
+    return int(spark.conf.get(SLOT_SETTING, "3600"))

@@ -5,7 +5,8 @@ import pytest
 from plantkpi.definitions import sql_definitions
 from plantkpi.operators import intervals, timeline
 from plantkpi.plant import Plant
-from tests.building import at, booking, conditions, state, station, values
+from plantkpi.settings import SLOT_SETTING
+from tests.building import at, booking, conditions, configured, state, station, values
 from tests.comparing import assert_same_rows, run_sql
 
 HOUR = 3600
@@ -85,14 +86,12 @@ def test_the_last_finished_stop_precedes_a_booking(plant_with):
 @pytest.mark.parametrize("slot_seconds", [900, 7001, 3 * 86_400])
 def test_any_slot_length_gives_the_defined_results(spark, messy_dir, slot_seconds):
     plant = Plant(spark, messy_dir)
-    reports = intervals.state_reports(*map(plant.landed, ("machine_condition_data", "stations", "machine_conditions")))
-    history = intervals.close_intervals(intervals.merge_reports(reports), slot_seconds)
-    feeds = (plant.bookings, plant.states)
-    results = {
-        "load_state_intervals": history.select(intervals.HISTORY_COLUMNS),
-        "state_timeline_audit": intervals.timeline_coverage(history, slot_seconds),
-        "bookings_by_machine_state": timeline.bookings_by_machine_state(*feeds, slot_seconds=slot_seconds),
-        "defects_after_stops": timeline.defects_after_stops(*feeds, slot_seconds=slot_seconds),
-    }
+    with configured(spark, {SLOT_SETTING: str(slot_seconds)}):
+        results = {
+            "load_state_intervals": plant.state_history.drop("production_day"),
+            "state_timeline_audit": intervals.timeline_coverage(plant.state_history),
+            "bookings_by_machine_state": timeline.bookings_by_machine_state(plant.bookings, plant.states),
+            "defects_after_stops": timeline.defects_after_stops(plant.bookings, plant.states),
+        }
     for name, result in results.items():
         assert_same_rows(result, run_sql(sql_definitions()[name], messy_dir))
