@@ -1,10 +1,14 @@
 """Multi-level explosion of bills of materials."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantkpi.sources.scratch import materialize
 
+# Doubling covers d levels in about log2(d) joins, but where many parts reach each other its join grows
+# with the cube of their number. It is used only while it makes at most this many rows per known path.
+MAX_DOUBLING_FAN_OUT = 16
+
 _PAIR = ["part_number", "component_number"]
 
 
@@ -47,38 +51,56 @@ def _links(parts: DataFrame) -> DataFrame:
 
 
 def _all_paths(links: DataFrame) -> DataFrame:
-    """Sum up all paths by doubling their length, so that d levels take about log2(d) joins.
+    """Add up ever longer paths, doubling their length where that is cheap and adding one link where not.
 
     For an ordered product, ``quantity`` covers the paths of up to ``span`` links. For every part,
     ``tip_quantity`` covers those of exactly ``span`` links, and is null where there are none. Once the
     parts that have such a path stop getting fewer, they are exactly the parts that lead to a loop.
     """
-    paths = links.selectExpr("*", "1L AS min_depth", "quantity AS tip_quantity")
+    paths = links = materialize(links.selectExpr("*", "1L AS min_depth", "quantity AS tip_quantity"))
     span, unfinished_before = 1, None
     while True:
-        paths = materialize(paths)
-        unfinished, deepest = paths.selectExpr(
-            "count(DISTINCT if(tip_quantity IS NULL, NULL, part_number))",
-            "zeroifnull(max(if(ordered IS NULL, NULL, min_depth)))",
-        ).first()
+        unfinished, deepest, fan_out = _progress(paths)
         if unfinished == 0 or (unfinished == unfinished_before and deepest < span):
             return paths
-        paths, span, unfinished_before = _doubled(paths, span), 2 * span, unfinished
+        tips = paths.where("tip_quantity IS NOT NULL")
+        if fan_out <= MAX_DOUBLING_FAN_OUT:
+            longer, span = _extended(paths, tips, span), 2 * span
+        else:
+            only_tips = tips.withColumns({"quantity": F.col("tip_quantity"), "min_depth": F.lit(span)})
+            longer, span = _extended(only_tips, links, 1), span + 1
+        paths, unfinished_before = materialize(_merged(paths, longer)), unfinished
+
+
+def _progress(paths: DataFrame) -> Row:
+    """The parts with a path at the tip, the deepest component, and the rows per path a doubling would make."""
+    ends = "stack(2, part_number, 0, int(tip_quantity IS NOT NULL), component_number, 1, 0)"
+    parts = (
+        paths.selectExpr(f"{ends} AS (part, arriving, leaving)", "if(ordered IS NULL, 0, min_depth) AS depth")
+        .groupBy("part")
+        .agg(F.sum("leaving").alias("leaving"), F.sum("arriving").alias("arriving"), F.max("depth").alias("depth"))
+    )
+    fan_out = "sum(double(arriving) * leaving) / sum(arriving)"
+    return parts.selectExpr("count_if(leaving > 0)", "max(depth)", fan_out).first()
 
 
-def _doubled(paths: DataFrame, span: int) -> DataFrame:
-    """Extend every path by every path of exactly ``span`` links that starts where it ends."""
-    strides = paths.where("tip_quantity IS NOT NULL").selectExpr(
-        "part_number AS component_number", "component_number AS reached", "tip_quantity AS factor"
-    )
-    longer = paths.join(strides, "component_number").selectExpr(
+def _extended(paths: DataFrame, strides: DataFrame, stride_length: int) -> DataFrame:
+    """Every path followed by every stride that starts where it ends.
+
+    Both sides are shuffled afresh, so adaptive execution can split a component that is used everywhere.
+    """
+    steps = strides.selectExpr("part_number AS component_number", "component_number AS reached", "tip_quantity AS each")
+    return paths.join(steps, "component_number").selectExpr(
         "part_number",
         "ordered",
         "reached AS component_number",
-        f"min_depth + {span} AS min_depth",
-        "quantity * factor AS quantity",
-        "tip_quantity * factor AS tip_quantity",
+        f"min_depth + {stride_length} AS min_depth",
+        "quantity * each AS quantity",
+        "tip_quantity * each AS tip_quantity",
     )
+
+
+def _merged(paths: DataFrame, longer: DataFrame) -> DataFrame:
     shorter = paths.where("ordered IS NOT NULL").drop("tip_quantity")
     return (
         longer.unionByName(shorter, allowMissingColumns=True)

@@ -40,7 +40,10 @@ def stream_booking_ingest(
 
 
 def _store(screened: DataFrame, warehouse: Warehouse) -> None:
-    """Let the batch's versions compete with the stored ones, and file the winners and the rest."""
+    """Let the batch's versions compete with the stored ones, and file the winners and the rest.
+
+    Copies are counted first, so a booking has at most one row for each time that it landed.
+    """
     columns = [*screened.drop("reason").columns, DAY]
     versions = screened.groupBy(screened.columns).agg(F.count("*").alias("copies"))
     versions = versions.withColumns({DAY: utc_day("date_of_booking"), "is_new": F.lit(True)})

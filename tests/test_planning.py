@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from plantkpi.operators import bom
 from plantkpi.reports import planning
 from tests.building import at, order, reading, values
 
@@ -80,12 +81,17 @@ BILLS = {
     "deep_chain": {str(part): [(str(part + 1), 1)] for part in range(70)},
     "long_ring": {str(part): [(str((part + 1) % 19), 2)] for part in range(19)},
     "doubling_paths": {str(part): [(str(part + 1), 1)] * 2 for part in range(30)},
+    "dense_layers": {str(part): [(str(part // 30 * 30 + 30 + step), 1) for step in range(30)] for part in range(150)},
+    "common_part_on_a_loop": {str(part): [("hub", 1)] for part in range(300)}
+    | {"hub": [(str(part), 1) for part in range(300)]},
     "loop_beside_a_chain": {"0": [("0", 1)]} | {str(part): [(str(part + 1), 2)] for part in range(3, 20)},
 }
 
 
-@pytest.mark.parametrize("shape", BILLS)
-def test_explosion_equals_following_every_path(spark, land, shape):
+@pytest.mark.parametrize(("shape", "may_double"), [*((shape, True) for shape in BILLS), ("random", False)])
+def test_explosion_equals_following_every_path(spark, land, monkeypatch, shape, may_double):
+    if not may_double:
+        monkeypatch.setattr(bom, "MAX_DOUBLING_FAN_OUT", -1)
     links, products = BILLS[shape], [str(part) for part in range(0, 40, 3)]
     parts = [
         {"id": id, "part_number": part, "bom_items": [(component, Decimal(each)) for component, each in items]}
