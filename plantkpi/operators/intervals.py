@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import SECONDS_PER_DAY, time_slot, utc_day
 from plantkpi.functions.exact import MICROS_PER_SECOND
-from plantkpi.functions.text import readable_time
 from plantkpi.operators.lookups import having_parent
+from plantkpi.operators.states import with_readable_times
 from plantkpi.settings import slot_seconds
 
 HISTORY_KEY = ["event_time", "station_id", "condition_id"]
@@ -22,14 +22,15 @@ def state_history(landed: DataFrame, stations: DataFrame, conditions: DataFrame)
 
 def state_reports(landed: DataFrame, stations: DataFrame, conditions: DataFrame) -> DataFrame:
     """The landed rows with known parents and a readable start, in the form ``merge_reports`` takes."""
-    known = having_parent(having_parent(landed, "condition_id", conditions), "station_id", stations)
-    # The one-row generator keeps the filter from being pushed down and parsing the text again.
-    started = known.withColumn("event_time", F.stack(F.lit(1), readable_time("date_from")))
-    return started.where("event_time IS NOT NULL").select(
-        *HISTORY_KEY,
-        F.struct("id", "created_at", readable_time("date_to").alias("end_time")).alias("first_report"),
-        F.expr("struct(id, created_at) AS last_report"),
-        F.expr("1L AS reports"),
+    timed = with_readable_times(landed).where("date_from IS NOT NULL")
+    known = having_parent(having_parent(timed, "condition_id", conditions), "station_id", stations)
+    return known.selectExpr(
+        "date_from AS event_time",
+        "station_id",
+        "condition_id",
+        "struct(id, created_at, date_to AS end_time) AS first_report",
+        "struct(id, created_at) AS last_report",
+        "1L AS reports",
     )
 
 

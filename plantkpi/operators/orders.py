@@ -1,14 +1,12 @@
-"""Work orders: loading them, and their delivery status, progress and routing."""
+"""Work orders: loading them, and their delivery status and progress."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.functions.clock import SECONDS_PER_HOUR, utc_day, week_start
-from plantkpi.functions.exact import percent, ratio
-from plantkpi.functions.rules import translated
+from plantkpi.functions.clock import utc_day
+from plantkpi.functions.exact import percent
 from plantkpi.functions.text import readable_id, readable_time
 from plantkpi.operators.keys import earliest_version, first_per_key
 from plantkpi.operators.lookups import having_parent, join_lookup
@@ -21,7 +19,6 @@ ORDER_TIMES = (
     "aps_planning_stamp",
     "aps_planning_end_date",
 )
-TIME_UNIT_SECONDS = {"s": 1, "min": 60, "h": 3600}
 
 
 def typed_work_orders(landed: DataFrame) -> DataFrame:
@@ -106,52 +103,3 @@ def order_progress(orders: DataFrame, assignments: DataFrame, readings: DataFram
             }
         )
     )
-
-
-def order_routings(orders: DataFrame, workplans: DataFrame, parts: DataFrame) -> DataFrame:
-    """One row per order, current work plan of its product and step of that plan, with the part's labels.
-
-    An order without a current plan is left out; a plan without steps keeps one row.
-    """
-    order_details = ["workorder_no", "part_number", "workorder_qty"]
-    plan_details = ["workplan_desc", "workplan_type", "workplan_status", "workplan_version", "is_current"]
-    part_labels = ["part_type", "part_group", "part_group_type"]
-
-    heads = orders.selectExpr(
-        "id AS workorder_id",
-        *order_details,
-        "status AS workorder_status",
-        "workorder_state",
-        "startdate",
-        "deliverydate",
-    )
-    plans = workplans.where("is_current").selectExpr(
-        "part_no AS part_number", "id AS workplan_id", *plan_details, "worksteps"
-    )
-    labels = parts.selectExpr("part_number", "description AS part_description", *part_labels)
-
-    planned = join_lookup(heads, plans, "part_number", "inner", spread_by="workorder_id")
-    labelled = join_lookup(planned, labels, "part_number", "left", spread_by="workorder_id")
-    return labelled.selectExpr(
-        *heads.columns, "workplan_id", *plan_details, "inline_outer(worksteps)", "part_description", *part_labels
-    )
-
-
-def newest_current_plans(workplans: DataFrame) -> DataFrame:
-    """One plan per product: of those marked current, the highest version, then the highest id."""
-    return first_per_key(workplans.where("is_current"), ["part_no"], [F.desc("workplan_version"), F.desc("id")])
-
-
-def work_center_load(routings: DataFrame, unit_seconds: Mapping[str, int] = TIME_UNIT_SECONDS) -> DataFrame:
-    """The hours that ``order_routings`` ask of each ERP group, by the week in which their order starts.
-
-    Setup time is spent once per step, machine and labour time once per unit. A step in an unknown time
-    unit adds no hours and is counted in ``untimed_steps``.
-    """
-    steps = routings.where("erp_grp_no IS NOT NULL").withColumn("unit_s", translated("time_unit", unit_seconds))
-    efforts = {"setup": "setup_time", "machine": "te_machine * workorder_qty", "labour": "te_person * workorder_qty"}
-    return steps.groupBy("erp_grp_no", week_start(utc_day("startdate")).alias("start_week")).agg(
-        F.expr("count(*) AS steps"),
-        F.expr("count_if(unit_s IS NULL) AS untimed_steps"),
-        *(ratio(f"sum({time} * unit_s)", SECONDS_PER_HOUR).alias(f"{kind}_hours") for kind, time in efforts.items()),
-    )

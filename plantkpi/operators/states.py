@@ -30,6 +30,15 @@ CLASS_FLAGS = {
 UNCLASSIFIED = "UNCLASSIFIED"
 
 
+def with_readable_times(landed: DataFrame) -> DataFrame:
+    """The landed rows with ``date_from`` and ``date_to`` as instants, null where they are unreadable."""
+    # Spark pushes a filter through a projection by repeating its expressions. It cannot push one
+    # through a generator, so this one-row generator keeps each text from being parsed twice.
+    ends = F.stack(F.lit(1), readable_time("date_from"), readable_time("date_to"))
+    others = [column for column in landed.columns if column not in ("date_from", "date_to")]
+    return landed.select(*others, ends.alias("date_from", "date_to"))
+
+
 def complete_states(landed: DataFrame) -> DataFrame:
     """The landed rows with a station, a condition and two readable times, repeats included."""
     return _timed(landed.where("station_id IS NOT NULL AND condition_id IS NOT NULL"))
@@ -109,9 +118,4 @@ def class_totals(landed: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _timed(landed: DataFrame) -> DataFrame:
-    # Spark pushes a filter through a projection by repeating its expressions. It cannot push one
-    # through a generator, so this one-row generator keeps each text from being parsed twice.
-    ends = F.stack(F.lit(1), readable_time("date_from"), readable_time("date_to"))
-    others = [column for column in landed.columns if column not in ("date_from", "date_to")]
-    parsed = landed.select(*others, ends.alias("date_from", "date_to"))
-    return parsed.where("date_from IS NOT NULL AND date_to IS NOT NULL")
+    return with_readable_times(landed).where("date_from IS NOT NULL AND date_to IS NOT NULL")

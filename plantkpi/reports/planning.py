@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.operators import bom, orders
+from plantkpi.operators import bom, orders, routing
 from plantkpi.plant import Plant
 from plantkpi.settings import TODAY
 
@@ -29,14 +29,13 @@ def workorder_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
 def routing_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     """The steps that each work order goes through under its product's current plan."""
     plant = Plant(spark, input_dir)
-    return orders.order_routings(plant.orders, plant.landed("workplans"), plant.landed("part_master"))
+    return routing.order_routings(plant.orders, plant.landed("workplans"), plant.landed("part_master"))
 
 
 def work_center_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """The setup, machine and labour hours that each week's orders ask of every ERP group."""
     plant = Plant(spark, input_dir)
-    plans = orders.newest_current_plans(plant.landed("workplans"))
-    return orders.work_center_load(orders.order_routings(plant.orders, plans, plant.landed("part_master")))
+    return routing.work_center_load(plant.orders, plant.landed("workplans"))
 
 
 def bom_explosion(spark: SparkSession, input_dir: str) -> DataFrame:
