@@ -1,6 +1,6 @@
 """The clean state history: open intervals closed, repeats dropped, and time cut at midnight."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import SECONDS_PER_DAY, time_slot, utc_day
@@ -11,6 +11,7 @@ from plantkpi.settings import slot_seconds
 
 HISTORY_KEY = ["event_time", "station_id", "condition_id"]
 HISTORY_COLUMNS = [*HISTORY_KEY, "end_time", "duration_seconds", "source_event_id"]
+CHANGE_ORDER = ["event_time", "last_report"]
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
@@ -46,6 +47,11 @@ def merge_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def own_end() -> Column:
+    """A state change's end as far as its own reports settle it; null if it waits for the next change."""
+    return F.expr("coalesce(first_report.end_time, if(reports > 1, event_time, NULL))")
+
+
 def close_intervals(changes: DataFrame) -> DataFrame:
     """Add ``end_time``, ``duration_seconds``, ``source_event_id`` and ``production_day`` to state changes.
 
@@ -55,15 +61,13 @@ def close_intervals(changes: DataFrame) -> DataFrame:
     The next report is sought within a time slot first. Only the first row of each slot, and a last row
     that is still open, go on to a window over the whole station.
     """
-    order = ["event_time", "last_report"]
     slot = time_slot("event_time", slot_seconds(changes.sparkSession))
-    in_slot = Window.partitionBy("station_id", slot).orderBy(*order)
-    in_station = Window.partitionBy("station_id").orderBy(*order)
+    in_slot = Window.partitionBy("station_id", slot).orderBy(*CHANGE_ORDER)
+    in_station = Window.partitionBy("station_id").orderBy(*CHANGE_ORDER)
 
-    own_end = F.expr("coalesce(first_report.end_time, if(reports > 1, event_time, NULL))")
     slotted = changes.withColumns(
         {
-            "end_time": F.coalesce(own_end, F.lead("event_time").over(in_slot)),
+            "end_time": F.coalesce(own_end(), F.lead("event_time").over(in_slot)),
             "_place_in_slot": F.row_number().over(in_slot),
         }
     )

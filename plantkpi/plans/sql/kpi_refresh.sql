@@ -1,9 +1,9 @@
-SELECT 'quality_kpi' AS table_name, count(*) AS row_count, sum(quality_pct)::DOUBLE AS control_total
+SELECT 'quality_kpi' AS table_name, count(*) AS row_count, fsum(quality_pct) AS control_total
 FROM quality_kpi_daily
-UNION ALL SELECT 'defect_rate_kpi', count(*), sum(defect_rate_pct)::DOUBLE FROM quality_kpi_daily
-UNION ALL SELECT 'scrap_by_day_kpi', count(*), sum(scrap_rate_pct)::DOUBLE FROM quality_kpi_daily
-UNION ALL SELECT 'oee_kpi', count(*), sum(oee_pct)::DOUBLE FROM oee_daily
-UNION ALL SELECT 'downtime_by_station_kpi', count(*), sum(downtime_minutes)::DOUBLE FROM downtime_by_label
-UNION ALL SELECT 'pareto_losses_kpi', count(*), sum(cumulative_pct)::DOUBLE FROM pareto_daily_states
-UNION ALL SELECT 'dashboard_overview', count(*), sum(mtbf_hours)::DOUBLE FROM dashboard_overview
-UNION ALL SELECT 'failure_loss_diagnostic_kpi', count(*), sum(action_rule)::DOUBLE FROM station_action_plan
+UNION ALL SELECT 'defect_rate_kpi', count(*), fsum(defect_rate_pct) FROM quality_kpi_daily
+UNION ALL SELECT 'scrap_by_day_kpi', count(*), fsum(scrap_rate_pct) FROM quality_kpi_daily
+UNION ALL SELECT 'oee_kpi', count(*), fsum(oee_pct) FROM oee_daily
+UNION ALL SELECT 'downtime_by_station_kpi', count(*), fsum(downtime_minutes) FROM downtime_by_label
+UNION ALL SELECT 'pareto_losses_kpi', count(*), fsum(cumulative_pct) FROM pareto_daily_states
+UNION ALL SELECT 'dashboard_overview', count(*), fsum(mtbf_hours) FROM dashboard_overview
+UNION ALL SELECT 'failure_loss_diagnostic_kpi', count(*), fsum(action_rule) FROM station_action_plan

@@ -1,6 +1,6 @@
 """The cleaned tables and shared totals of one landing folder."""
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +25,8 @@ class Plant:
 
     def __init__(self, spark: SparkSession, input_dir: str):
         self.spark = spark
-        self.landed = Landing(spark, input_dir).read
+        # A table's files are listed once, so all steps of a run see the same rows while more are landing.
+        self.landed = cache(Landing(spark, input_dir).read)
 
     @cached_property
     def stations(self) -> DataFrame:

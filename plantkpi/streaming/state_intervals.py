@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import utc_day
@@ -45,24 +45,31 @@ def _store(arrivals: DataFrame, warehouse: Warehouse) -> None:
 
     arrivals, outline = materialize(arrivals), warehouse.read(OUTLINE_TABLE)
     days = _affected_days(arrivals, outline)
+    if not days:
+        return
     changes = intervals.merge_reports(warehouse.read(HISTORY_TABLE, days).select(arrivals.columns).union(arrivals))
-    # The first start of every other day stands in for that day, as a row with no condition.
-    stand_ins = outline.where(~F.col(DAY).isin(days)).selectExpr("station_id", "first_start AS event_time")
+    # The first start of each later day that is not read stands in for it, as a row with no condition.
+    unread = outline.where((F.col(DAY) > days[0]) & ~F.col(DAY).isin(days))
+    stand_ins = unread.selectExpr("station_id", "first_start AS event_time")
     closed = intervals.close_intervals(changes.unionByName(stand_ins, allowMissingColumns=True))
     warehouse.replace_days(HISTORY_TABLE, closed.where("condition_id IS NOT NULL"), days)
     warehouse.replace_days(OUTLINE_TABLE, _outline(warehouse.read(HISTORY_TABLE, days)), days)
 
 
 def _outline(history: DataFrame) -> DataFrame:
+    """Each station-day's first start and, if it ends open, the last day on which a new row could close it."""
+    open_until = (
+        F.when(F.isnotnull(intervals.own_end()), None)
+        .when(F.expr("end_time > event_time"), utc_day("end_time"))
+        .otherwise(F.expr("DATE '9999-12-31'"))
+    )
     return history.groupBy(*STATION_DAY).agg(
-        F.expr("min(event_time) AS first_start"),
-        F.expr("max(event_time) FILTER (WHERE first_report.end_time IS NULL) <=> max(event_time) AS ends_open"),
+        F.min("event_time").alias("first_start"),
+        F.max_by(open_until, F.struct(*intervals.CHANGE_ORDER)).alias("open_until"),
     )
 
 
 def _affected_days(arrivals: DataFrame, outline: DataFrame) -> list[date]:
-    touched = arrivals.select(utc_day("event_time").alias(DAY), "station_id", F.lit(True).alias("touched")).distinct()
-    station_days = outline.join(touched, "station_id", "left_semi").join(touched, STATION_DAY, "full")
-    next_is_touched = F.lead("touched").over(Window.partitionBy("station_id").orderBy(DAY))
-    marked = station_days.withColumn("next_is_touched", next_is_touched)
-    return days_in(marked.where("touched OR (ends_open AND next_is_touched)"))
+    touched = arrivals.select("station_id", utc_day("event_time").alias("touched_day")).distinct()
+    reopened = outline.join(touched, "station_id").where(f"{DAY} < touched_day AND touched_day <= open_until")
+    return days_in(reopened.select(DAY).union(touched.select("touched_day")))

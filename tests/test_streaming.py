@@ -128,3 +128,19 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, land, outpu
                 query.processAllAvailable()
                 query.stop()
     assert values(running.result(), "total_production") == [(150,)]
+
+
+def test_states_that_trickle_in_over_scattered_days_end_as_the_defined_history(spark, land, output_dir):
+    random = Random(3)
+
+    def some_state(id: int) -> dict:
+        start, seconds = at(random.choice([0, 23.5]), days=random.randrange(12)), random.choice([None, None, 60])
+        return state(id, start, seconds, station_id=random.choice([1, 2]), condition_id=random.choice([10, 17]))
+
+    rows = [some_state(id) for id in range(18)]
+    rows = random.sample(rows + rows[:3], 21)
+    folder = land(stations=[station(1), station(2)], machine_conditions=conditions())
+    for first in range(0, len(rows), 3):
+        write_file(folder, "machine_condition_data", rows[first : first + 3])
+        history = state_intervals.stream_close_state_intervals(spark, folder, output_dir)
+        assert_same_rows(history, run_sql(sql_definitions()["load_state_intervals"], folder))
