@@ -1,5 +1,6 @@
 """Running a stream so that each batch changes the warehouse exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from plantkpi.sources.warehouse import Warehouse, no_rows
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,6 +54,7 @@ def run_stream(
             with warehouse:
                 apply_batch(batch, warehouse)
                 warehouse.progress[name] = number
+            log.info("Published batch %d of %s", number, name)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_streams/{name}")
     query = writer.trigger(**pace.trigger()).foreachBatch(apply_once).start()
@@ -61,7 +65,7 @@ def run_stream(
 
     warehouse = Warehouse(spark, root)
     if name not in warehouse.progress:
-        # Nothing has landed yet. An empty batch still gives readers their tables.
+        log.warning("No files have landed for %s, so its tables are empty", name)
         with warehouse:
             apply_batch(no_rows(spark, stream.schema), warehouse)
     return warehouse
