@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta, timezone
 from decimal import Decimal
 from random import Random
 
-from tests.building import conditions, order, station
+from tests.building import booking, conditions, order, reading, state, station
 
 FIRST_DAY = datetime(2025, 1, 24, tzinfo=UTC)
 STATION_IDS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 10, 99, None]
@@ -20,14 +20,29 @@ STATES = [*["pass"] * 10, "fail", "fail", "scrap", "scrap", "PASS", " pass ", "F
 CYCLES = ["30", "28.705", " 41.2 ", "1.005", "0.004", "0.005", "0", "-3.125", "9999999.999", "28,7", "NaN", "", None]
 UNREADABLE = ["NULL", " NULL ", "", None, "soon", "2025-02-30 08:00:00", "2025-01-25 8:00", "2025-01-25 24:00:00"]
 
+# Rows at the limits of their types, and on both sides of 1970.
+LARGEST_ID, LARGEST_COUNT = 2**63 - 1, 2**31 - 1
+EXTREME_BOOKINGS = [
+    booking(LARGEST_ID, station_id=LARGEST_ID, workorder_id=-LARGEST_ID, serial_number_id=LARGEST_ID),
+    booking(-LARGEST_ID - 1, "fail", station_id=-LARGEST_ID - 1),
+    booking(-1, date_of_booking=datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)),
+    booking(-2, date_of_booking=datetime(2999, 12, 31, 23, 59, tzinfo=UTC)),
+]
+EXTREME_STATES = [
+    state(LARGEST_ID, FIRST_DAY, 0, date_from="1900-01-01 00:00:00+14", date_to="1900-01-02"),
+    state(-1, datetime(1969, 12, 31, 23, 59, 59, 250_000, UTC), 1),
+    state(-2, FIRST_DAY, 0, "Breakdown", date_from="2999-12-31 23:59:59-14:00", date_to="1900-01-01", station_id=9),
+]
+EXTREME_READINGS = [reading(-id, LARGEST_COUNT, -LARGEST_COUNT, LARGEST_COUNT, workorder_id=id) for id in (1, 2)]
+
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     pick = random.choice
     return {
-        "bookings": _landed_again(random, _booking, 1500),
-        "machine_condition_data": _landed_again(random, _state, 900),
-        "quality_data": [_reading(random, id) for id in range(400)],
+        "bookings": _landed_again(random, _booking, 1500) + EXTREME_BOOKINGS,
+        "machine_condition_data": _landed_again(random, _state, 900) + EXTREME_STATES,
+        "quality_data": [_reading(random, id) for id in range(400)] + EXTREME_READINGS,
         "work_orders": _landed_again(random, _order, 20),
         "active_workorders": _landed_again(random, _assignment, 60),
         "stations": [_station(random, id) for id in range(1, 11)],
