@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from plantkpi.sources.folder import Folder
 from plantkpi.sources.warehouse import Warehouse, no_rows
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,11 @@ def run_stream(
     neither is of use without the other.
     """
     spark = stream.sparkSession
-    root = Warehouse(spark, output_dir).root
+    at_start = Warehouse(spark, output_dir)
+    root, checkpoint = at_start.root, f"{at_start.root}/_streams/{name}"
+    if name in at_start.progress and not Folder(spark, checkpoint).names("offsets"):
+        # Batches would be numbered from zero again, and new rows taken for ones already applied.
+        raise FileNotFoundError(f"{checkpoint} is missing. Restore it, or rebuild {name} in a new output folder.")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(spark, root)
@@ -56,7 +61,7 @@ def run_stream(
                 warehouse.progress[name] = number
             log.info("Published batch %d of %s", number, name)
 
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/_streams/{name}")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     query = writer.trigger(**pace.trigger()).foreachBatch(apply_once).start()
     try:
         query.awaitTermination()

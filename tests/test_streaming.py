@@ -98,15 +98,30 @@ def test_a_late_reading_corrects_the_following_predictions(spark, land, output_d
     assert predictions() == [9.0, 6.0, 5.0, 3.0]
 
 
-def test_a_stream_starts_before_any_file_and_takes_files_with_old_dates(spark, tmp_path, output_dir):
-    def production() -> list[tuple]:
-        return values(scrap_alerts.stream_scrap_alerts(spark, str(tmp_path), output_dir), "total_production")
-
-    assert production() == []
-    write_file(tmp_path, "quality_data", [reading(1, 100)])
-    assert production() == [(100,)]
-    os.utime(write_file(tmp_path, "quality_data", [reading(2, 50)]), (0, 0))
-    assert production() == [(150,)]
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_can_start_before_any_file_has_landed(spark, tmp_path, output_dir, name):
+    tables = messy_tables(seed=3)
+    for table in tables.keys() - FEEDS:
+        write_file(tmp_path, table, tables[table])
+    assert STREAMS[name](spark, str(tmp_path), output_dir).isEmpty()
+
+    for feed in FEEDS:
+        write_file(tmp_path, feed, tables[feed])
+    assert_same_rows(STREAMS[name](spark, str(tmp_path), output_dir), run_sql(sql_definitions()[name], str(tmp_path)))
+
+
+def test_a_new_file_with_an_old_date_is_taken_in(spark, land, output_dir):
+    folder = land(quality_data=[reading(1, 100)])
+    scrap_alerts.stream_scrap_alerts(spark, folder, output_dir)
+    os.utime(write_file(folder, "quality_data", [reading(2, 50)]), (0, 0))
+    assert values(scrap_alerts.stream_scrap_alerts(spark, folder, output_dir), "total_production") == [(150,)]
+
+
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, land, output_dir):
+    with Warehouse(spark, output_dir) as warehouse:
+        warehouse.progress[scrap_alerts.ALERTS_TABLE] = 7
+    with pytest.raises(FileNotFoundError, match="Restore it"):
+        scrap_alerts.stream_scrap_alerts(spark, land(), output_dir)
 
 
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, land, output_dir):
