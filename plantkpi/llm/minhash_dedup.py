@@ -10,10 +10,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.batches import binary_array, list_array, raw_bytes, scramble, slices
+from plantkpi.llm.batches import binary_array, list_array, scramble, slices
 from plantkpi.llm.components import connected_components
 from plantkpi.llm.frames import (
     broadcast_if_few,
@@ -26,8 +27,9 @@ from plantkpi.llm.frames import (
 )
 from plantkpi.llm.shingles import Shingler, overlaps
 
-PARITY_BITS = 1024
-BLOCK_ROWS = 256
+# A block holds about this much text. Each row counts a little extra, which also bounds the rows in a block.
+BLOCK_BYTES = 1 << 21
+BYTES_PER_ROW = 2048
 
 
 def minhash_duplicates(
@@ -53,22 +55,18 @@ def minhash_duplicates(
     """
     shingler, needed = Shingler(shingle_words), Fraction(threshold).limit_denominator(10**6)
     texts = texts_by_id(documents, "doc_id")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        similar = f"{needed.denominator} * shared >= {needed.numerator} * (left_size + right_size - shared)"
-        return stored(overlaps(pairs, texts, texts, shingler).where(similar).select("left_id", "right_id"))
-
     sketches = stored(_sketches(texts, shingler, half_keys, hashes_per_half, seed))
     with_words = sketches.where("n_shingles > 0")
     copies = with_group_totals(with_words.select("id", "fingerprint"), ["fingerprint"], ["id"], original=F.min("id"))
     copies = stored(copies.where("id <> original").select("id", "original"))
     members = stored(_table_members(with_words.join(broadcast_if_few(copies), "id", "left_anti"), half_keys))
 
-    with_pivots = members.selectExpr("greatest(id, pivot) AS left_id", "least(id, pivot) AS right_id")
-    with_pivots = stored(with_pivots.distinct())
-    components = connected_components(confirmed(with_pivots))
-    others = stored(_pairs_across_components(members, components, sketches, needed).subtract(with_pivots))
-    if others.count() and (late_links := confirmed(others)).count():
+    with_pivots = overlaps(members.selectExpr("id AS left_id", "pivot AS right_id"), texts, texts, shingler)
+    similar = f"{needed.denominator} * shared >= {needed.numerator} * (left_size + right_size - shared)"
+    components = connected_components(stored(with_pivots.where(similar).select("left_id", "right_id")))
+    tiles = stored(_tiles(members, components, sketches))
+    late_links = stored(_links_across_components(tiles, texts, shingler, needed))
+    if late_links.count():
         components = connected_components(components.union(late_links))
 
     rows = sketches.join(copies, "id", "left").selectExpr("id AS doc_id", "n_shingles", "coalesce(original, id) AS id")
@@ -84,14 +82,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
 
 def _sketches(texts: DataFrame, shingler: Shingler, half_keys: int, hashes_per_half: int, seed: int) -> DataFrame:
-    """Per text: the size of its set, a 128-bit fingerprint of it, the half keys and a parity bitmap."""
+    """Per text: its bytes, the size of its set, a 128-bit fingerprint of that set, and the half keys."""
     multipliers = np.random.default_rng(seed).integers(1 << 32, size=(hashes_per_half, 2 * half_keys), dtype=np.uint32)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, offsets = shingler.sets(batch["text"])
-            sizes, rows = np.diff(offsets), np.arange(batch.num_rows + 1)
-            filled = np.flatnonzero(sizes)
+            filled = np.flatnonzero(np.diff(offsets))
             starts, short = offsets[filled], (shingles >> 32).astype(np.uint32)
 
             halves = np.zeros((batch.num_rows, 2 * half_keys), np.uint64)
@@ -100,23 +97,21 @@ def _sketches(texts: DataFrame, shingler: Shingler, half_keys: int, hashes_per_h
                 halves[filled] = scramble(halves[filled] + minhashes)
             sums = np.zeros((batch.num_rows, 2), np.uint64)
             sums[filled] = np.column_stack([np.add.reduceat(terms, starts) for terms in (shingles, scramble(shingles))])
-            bits = np.repeat(rows[:-1] * PARITY_BITS, sizes) + short % PARITY_BITS
-            parity = np.packbits(np.bincount(bits, minlength=batch.num_rows * PARITY_BITS).astype(np.uint8) & 1)
             yield pa.record_batch(
                 {
                     "id": batch["id"],
-                    "n_shingles": sizes,
-                    "fingerprint": binary_array(sums.ravel(), 2 * rows),
+                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
+                    "n_shingles": np.diff(offsets),
+                    "fingerprint": binary_array(sums.ravel(), 2 * np.arange(batch.num_rows + 1)),
                     "halves": list_array(halves.view(np.int64)),
-                    "parity": binary_array(parity, PARITY_BITS // 8 * rows),
                 }
             )
 
-    return texts.mapInArrow(sketch, "id long, n_shingles long, fingerprint binary, halves array<long>, parity binary")
+    return texts.mapInArrow(sketch, "id long, n_bytes long, n_shingles long, fingerprint binary, halves array<long>")
 
 
 def _table_members(sketches: DataFrame, half_keys: int) -> DataFrame:
-    """``bucket``, its ``pivot`` and the ``id`` of each other member, over all tables.
+    """Each ``pivot``, with the ``id`` of every other member of the buckets that it is the pivot of.
 
     Before halves are paired, those that only one document has are dropped, and the rest are renamed after
     the documents that have them. Tables that would hold the same bucket then hold it only once.
@@ -131,46 +126,66 @@ def _table_members(sketches: DataFrame, half_keys: int) -> DataFrame:
     keys = sides.withColumn("lefts", F.explode("lefts")).withColumn("rights", F.explode("rights"))
     keys = stored(keys.selectExpr("id", "xxhash64(lefts, rights) AS bucket"))
     members = with_group_totals(keys, ["bucket"], ["id"], pivot=F.min_by("id", F.xxhash64("id")))
-    return members.where("id <> pivot")
+    return members.where("id <> pivot").select("pivot", "id").distinct()
 
 
-def _pairs_across_components(
-    members: DataFrame, components: DataFrame, sketches: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """The pairs that share a bucket, are in different components and may still reach the threshold.
+def _tiles(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Where a pivot's members are in several components (``part``), the pairs of blocks that have to meet.
 
-    A bucket is cut into blocks, and blocks of its largest component never meet each other. Two parity
-    bitmaps differ in no more bits than their sets differ in shingles, so the test loses no link.
+    Blocks are numbered per pivot, a tile is the blocks ``low`` and ``high``, and blocks of the largest
+    component never meet each other.
     """
-    placed = members.join(components, "id", "left").selectExpr("bucket", "id", "coalesce(component_id, id) AS part")
-    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("bucket").agg(
-        F.expr("max(struct(n, part)).part AS largest"),
-        F.expr(f"ceil(max(n) / {BLOCK_ROWS}) AS inner_blocks"),
-        F.expr(f"ceil((sum(n) - max(n)) / {BLOCK_ROWS}) AS outer_blocks"),
+    placed = members.join(components, "id", "left").join(sketches, "id")
+    placed = stored(placed.selectExpr("pivot", "id", "coalesce(component_id, id) AS part", "n_bytes"))
+    parts = placed.groupBy("pivot", "part").agg(F.expr(f"sum(n_bytes + {BYTES_PER_ROW}) AS size"))
+    mixed = parts.groupBy("pivot").agg(
+        F.expr("max(struct(size, part)).part AS largest"),
+        F.expr(f"ceil(max(size) / {BLOCK_BYTES}) AS inner_blocks"),
+        F.expr(f"ceil((sum(size) - max(size)) / {BLOCK_BYTES}) AS outer_blocks"),
     )
-    placed = join_salted(placed, stored(mixed.where("outer_blocks > 0")), "bucket", ["id"], "inner")
-    tiles = placed.join(sketches, "id").selectExpr(
-        "bucket",
+    tiles = join_salted(placed, stored(mixed.where("outer_blocks > 0")), "pivot", ["id"], "inner").selectExpr(
+        "pivot",
         "id",
         "part",
-        "n_shingles",
-        "parity",
         "if(part = largest, outer_blocks + pmod(hash(id), inner_blocks), pmod(hash(id), outer_blocks)) AS block",
         "explode(sequence(0L, outer_blocks + if(part = largest, 0, inner_blocks) - 1)) AS partner",
     )
-    tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return tiles.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+
+
+def _links_across_components(tiles: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """Compare the two blocks of each tile on full sets, and give just enough links to join their components.
+
+    Two parity bitmaps differ in no more bits than their sets differ in shingles, so they rule out most pairs
+    at a glance and never a true link.
+    """
     slack = (1 - threshold) / (1 + threshold)
 
+    def close_enough(differing: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return differing * slack.denominator <= both_sizes * slack.numerator
+
     def compare(tile: pa.Table) -> pa.Table:
-        ids, part, size, block = (tile[name].to_numpy() for name in ("id", "part", "n_shingles", "block"))
-        parity = raw_bytes(tile["parity"].combine_chunks())[0].view(np.uint64).reshape(len(ids), -1)
-        in_low, in_high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        lows, highs = np.nonzero(part[in_low, None] != part[in_high])
-        a, b = in_low[lows], in_high[highs]
-        differing = np.maximum(np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64), abs(size[a] - size[b]))
-        close = differing * slack.denominator <= (size[a] + size[b]) * slack.numerator
-        a, b = ids[a[close]], ids[b[close]]
-        return pa.table({"left_id": np.maximum(a, b), "right_id": np.minimum(a, b)})
-
-    return tiles.drop("partner").groupBy("bucket", "low", "high").applyInArrow(compare, "left_id long, right_id long")
+        shingles, offsets = shingler.sets(tile["text"].combine_chunks())
+        sets, sizes, parity = np.split(shingles, offsets[1:-1]), np.diff(offsets), _parity_bitmaps(shingles, offsets)
+        in_low, in_high = (np.equal(tile["block"], tile[side]) for side in ("low", "high"))
+        parts, links = tile["part"].to_numpy().copy(), []
+        for a in np.flatnonzero(in_low):
+            rivals = np.flatnonzero(in_high & (parts != parts[a]))
+            at_least = np.bitwise_count(parity[rivals] ^ parity[a]).sum(1, dtype=np.int64)
+            for b in rivals[close_enough(at_least, sizes[rivals] + sizes[a])]:
+                if parts[a] != parts[b] and close_enough(len(np.setxor1d(sets[a], sets[b], True)), sizes[a] + sizes[b]):
+                    links.append((parts[a], parts[b]))
+                    parts[parts == parts[b]] = parts[a]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["left_id", "right_id"])
+
+    tiles = texts.join(broadcast_if_few(tiles), "id").groupBy("pivot", "low", "high")
+    return tiles.applyInArrow(compare, "left_id long, right_id long")
+
+
+def _parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per set, whether an odd number of its shingles falls on each bit. There are four bits to an average shingle."""
+    sizes = np.diff(offsets)
+    width = 64 * (len(shingles) // (16 * len(sizes)) + 1)
+    bits = np.repeat(np.arange(len(sizes)) * width, sizes) + (shingles % width).astype(np.int64)
+    odd = np.bincount(bits, minlength=len(sizes) * width).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.uint64).reshape(len(sizes), -1)

@@ -46,7 +46,7 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
 
 def test_a_crowd_around_the_threshold_loses_no_link(spark, like_a_cluster, monkeypatch):
     """With one hash per half, buckets are full of near misses, and most links are not with the pivot."""
-    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(minhash_dedup, "BLOCK_BYTES", 40_000)
     rng, passage, texts = random.Random(2), prose("passage", 60), []
     for family in range(30):
         own = passage + prose(family, 12)
