@@ -1,6 +1,6 @@
 """Token ids from the tokenizers library, asking it only once about each word."""
 
-import re
+import string
 from array import array
 
 import numpy as np
@@ -8,60 +8,65 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from plantkpi.llm.batches import offsets_of, ranges
+from plantkpi.llm.batches import raw_bytes
 
 MAX_REMEMBERED_WORDS = 500_000
 
-# Latin-1 letters, which no Unicode composition changes, and the marks that may follow them.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+# Latin-1 letters, which no Unicode composition changes, and the marks that may follow them in a plain word.
+_LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+_MARKS = "!#$%&*,.:;?"
 _PROBE = " The  naïve Übermaß,\tof\nSEÑORAS... isn't 1234 well-known?! end.\n"
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     If a probe shows that the tokenizer drops white space, ignores case and parts letters from marks, words
-    are encoded one by one, and this mapping remembers their ids as bytes. Any other tokenizer is given the
-    whole texts.
+    are encoded one by one and remembered. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        self._by_word = bool(self._splitter) and b"".join(self[word] for word in _PROBE.split()) == self._ids(_PROBE)
+        self._remembered: dict[str, bytes] = {}
+        self.by_word = bool(self._splitter) and self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset at which each text's ids end."""
-        if not self._by_word:
-            ids, offsets = _joined([self._ids(text) for text in texts.to_pylist()])
-            return ids, offsets[1:]
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, offsets = _joined(list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))))
-        codes = coded.indices.to_numpy()
-        lengths = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[words.offsets.to_numpy()[1:]]
+        if self.by_word:
+            data, offsets = self._encode_words(texts)
+        else:
+            data, offsets = raw_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.binary()))
+        return data.view(np.uint32), offsets[1:] // 4
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word is looked up as its letters in lower case and its marks; any other word as it is."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        marks = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(marks, _MARKS), "")
+        heads = self._look_up(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words))
+        ids = pc.binary_join_element_wise(heads, self._look_up(pc.if_else(is_plain, marks, "")), b"")
+        data, offsets = raw_bytes(ids.take(coded.indices))
+        return data, offsets[split.offsets.to_numpy()]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded, recall = words.dictionary_encode(), self._remembered.get
+        ids = [recall(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.binary()).take(coded.indices)
 
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+    def _learn(self, word: str) -> bytes:
+        if word.strip(_LETTERS):
             ids = self._ids(word)
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
         else:
             spelled = word if word.isascii() else self._splitter.pre_tokenize_str(word)[0][0]
             ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) < 64:
-            self[word] = ids
+        if len(self._remembered) < MAX_REMEMBERED_WORDS and len(word) < 64:
+            self._remembered[word] = ids
         return ids
 
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    return np.frombuffer(b"".join(parts), np.uint32), offsets_of(sizes // 4)
