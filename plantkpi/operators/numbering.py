@@ -1,8 +1,8 @@
-"""Gapless row numbers over a whole table, without sorting it in one task."""
+"""Gapless row numbers and running sums over a whole table, without sorting it in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantkpi.sources.scratch import materialize
@@ -27,3 +27,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
         next_number += size
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
     return ranged.withColumn(name, F.expr(f"_position + {shift}")).drop("_range", "_position")
+
+
+def with_sum_before(
+    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the earlier rows of the same keys.
+
+    ``bucket`` must not fall as ``order`` rises. Rows are summed within buckets, and only one row per
+    bucket goes on to a window over the whole group.
+    """
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+
+    bucketed = rows.withColumn("_bucket", bucket)
+    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum(value).alias(value))
+    offsets = totals.select(*keys, "_bucket", before(Window.partitionBy(*keys).orderBy("_bucket")).alias("_offset"))
+    within = before(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    summed = bucketed.join(offsets, [*keys, "_bucket"]).withColumn(name, F.col("_offset") + within)
+    return summed.drop("_bucket", "_offset")
