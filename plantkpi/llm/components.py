@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import salt, stored
+from plantkpi.operators.lookups import salt
+from plantkpi.sources.scratch import stored
 
 BATCHES_PER_MERGE = 100
 _EDGES = "id long, root long"

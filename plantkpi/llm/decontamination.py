@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import list_array, offsets_of, ranges, slices
-from plantkpi.llm.frames import join_salted, stored, texts_by_id, without_ids
+from plantkpi.llm.frames import texts_by_id, without_ids
 from plantkpi.llm.shingles import Shingler, overlaps
+from plantkpi.operators.lookups import join_salted
+from plantkpi.sources.scratch import stored
 
 # The Bloom filter over the items' keys grows to 32 MB at most. Past that it only lets more keys on to the join.
 FILTER_BITS_PER_KEY = 256

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import list_array
 from plantkpi.llm.components import connected_components, smallest_reachable
-from plantkpi.llm.frames import join_salted, one_row_per_id, stored, with_group_totals
+from plantkpi.llm.frames import one_row_per_id, with_group_totals
+from plantkpi.operators.lookups import join_salted
 from plantkpi.operators.numbering import number_rows
+from plantkpi.sources.scratch import stored
 
 KEY_BITS = 62
 BLOCK_ROWS = 512

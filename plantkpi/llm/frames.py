@@ -2,28 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.operators.lookups import fits_broadcast
-from plantkpi.sources.scratch import new_scratch_folder
+from plantkpi.operators.lookups import salt
+from plantkpi.sources.scratch import stored
 
 MAX_BROADCAST_ROWS = 500_000
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the cluster's shared folder, which goes when the application ends.
-
-    Unlike a checkpoint, the table is compressed, can be read by column and tells Spark its true size.
-    """
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark)
-    rows.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark fixed-width rows for broadcast if they are few, which spares the texts they join a shuffle.
 
@@ -53,20 +40,6 @@ def texts_by_id(rows: DataFrame, id_column: str) -> DataFrame:
     return unique.select(F.col(id_column).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def salt(rows: DataFrame, *spread_by: str) -> Column:
-    """A number that deals one key's rows over all shuffle partitions, the same way when a task is retried."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which each lookup row is copied only to the salts that ask for it."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.withColumn("_salt", salt(rows, *spread_by))
-    copies = lookup.join(salted.select(key, "_salt").distinct(), key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], having: str = "true", **totals: Column
 ) -> DataFrame:
@@ -80,26 +53,6 @@ def with_group_totals(
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over the earlier rows of the same keys.
-
-    ``bucket`` must not fall as ``order`` rises. Rows are summed within buckets, and only one row per
-    bucket goes on to a window over the whole group.
-    """
-
-    def before(window: Window) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
-
-    bucketed = rows.withColumn("_bucket", bucket)
-    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum(value).alias(value))
-    offsets = totals.select(*keys, "_bucket", before(Window.partitionBy(*keys).orderBy("_bucket")).alias("_offset"))
-    within = before(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    summed = bucketed.join(offsets, [*keys, "_bucket"]).withColumn(name, F.col("_offset") + within)
-    return summed.drop("_bucket", "_offset")
-
-
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``, with their columns unchanged."""
     unwanted = broadcast_if_few(stored(ids.select("doc_id").distinct()))

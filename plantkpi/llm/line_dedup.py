@@ -9,15 +9,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import (
-    broadcast_if_few,
-    join_salted,
-    one_row_per_id,
-    stored,
-    with_group_totals,
-    with_sum_before,
-)
+from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, with_group_totals
 from plantkpi.llm.suffix_array import common_prefixes, suffix_array
+from plantkpi.operators.lookups import join_salted
+from plantkpi.operators.numbering import with_sum_before
+from plantkpi.sources.scratch import stored
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, long_line_chars: int = 200) -> DataFrame:

@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import binary_array, list_array, scramble, slices
 from plantkpi.llm.components import connected_components
-from plantkpi.llm.frames import (
-    broadcast_if_few,
-    join_salted,
-    one_row_per_id,
-    stored,
-    texts_by_id,
-    with_group_totals,
-    without_ids,
-)
+from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, texts_by_id, with_group_totals, without_ids
 from plantkpi.llm.shingles import Shingler, overlaps
+from plantkpi.operators.lookups import join_salted
+from plantkpi.sources.scratch import stored
 
 # A block holds about this much text. Each row counts a little extra, which also bounds the rows in a block.
 BLOCK_BYTES = 1 << 21

@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import broadcast_if_few, join_salted, one_row_per_id, stored, with_sum_before
-from plantkpi.operators.numbering import number_rows
+from plantkpi.llm.frames import broadcast_if_few, one_row_per_id
+from plantkpi.operators.lookups import join_salted
+from plantkpi.operators.numbering import number_rows, with_sum_before
+from plantkpi.sources.scratch import stored
 
 POINTS_PER_CELL = 256
 SOURCES_PER_BUCKET = 4096

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.decontamination import benchmark_leaks
 from plantkpi.llm.embedding_dedup import embedding_duplicates
-from plantkpi.llm.frames import join_salted, stored
 from plantkpi.llm.identifiers import DETECTORS
 from plantkpi.llm.line_dedup import remove_repeated_lines
 from plantkpi.llm.minhash_dedup import minhash_duplicates
@@ -21,7 +20,8 @@ from plantkpi.llm.token_counts import count_tokens
 from plantkpi.llm.token_shards import read_token_shards, write_token_shards
 from plantkpi.llm.toxicity import fit_toxicity, score_toxicity
 from plantkpi.llm.warc import assemble_captures, read_warc, write_warc
-from plantkpi.sources.scratch import new_scratch_folder
+from plantkpi.operators.lookups import join_salted
+from plantkpi.sources.scratch import new_scratch_folder, stored
 
 TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)

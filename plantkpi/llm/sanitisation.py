@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import broadcast_if_few, join_salted, stored, texts_by_id
+from plantkpi.llm.frames import broadcast_if_few, texts_by_id
 from plantkpi.llm.identifiers import DETECTORS, WORD_CHARACTER, Detector, mentions, phrase_detector
 from plantkpi.llm.spans import covered_before, matches, replaced, using
+from plantkpi.operators.lookups import join_salted
+from plantkpi.sources.scratch import stored
 
 _WORD = f"{WORD_CHARACTER}+"
 

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plantkpi.llm.batches import offsets_of, ranges, raw_bytes, scramble, slices
-from plantkpi.llm.frames import broadcast_if_few, salt
+from plantkpi.llm.frames import broadcast_if_few
+from plantkpi.operators.lookups import salt
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import salt, stored, with_sum_before
+from plantkpi.operators.lookups import salt
+from plantkpi.operators.numbering import with_sum_before
+from plantkpi.sources.scratch import stored
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:

@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import binary_array, list_array, once_per_worker, slices
-from plantkpi.llm.frames import broadcast_if_few, stored, with_sum_before
+from plantkpi.llm.frames import broadcast_if_few
 from plantkpi.llm.grammar import Grammar, compress
 from plantkpi.llm.token_ids import Encoder
+from plantkpi.operators.numbering import with_sum_before
+from plantkpi.sources.scratch import stored
 
 SHARD_SCHEMA = """
     shard long, n_tokens long, doc_ids array<long>, doc_ends array<long>,

@@ -14,8 +14,9 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import broadcast_if_few, stored, texts_by_id
+from plantkpi.llm.frames import broadcast_if_few, texts_by_id
 from plantkpi.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, TIERS, Lexicon, features, plain_words
+from plantkpi.sources.scratch import stored
 
 FOLDS = 8
 CALIBRATION_FOLDS = 2

@@ -12,9 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantkpi.llm.batches import raw_bytes, slices
-from plantkpi.llm.frames import broadcast_if_few, join_salted, one_row_per_id, stored, with_group_totals
+from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, with_group_totals
 from plantkpi.llm.warc_records import capture_bytes, parse_records
+from plantkpi.operators.lookups import join_salted
 from plantkpi.settings import RUN_TIME
+from plantkpi.sources.scratch import stored
 
 RECORD_SCHEMA = """
     record_id string, record_type string, concurrent_to array<string>, refers_to string,

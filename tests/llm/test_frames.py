@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm import frames
 from plantkpi.llm.components import connected_components
+from plantkpi.operators.lookups import join_salted
+from plantkpi.operators.numbering import with_sum_before
 from tests.building import configured, frame, values
 from tests.llm.corpus import components_of
 
@@ -27,7 +29,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, like_a_c
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     with configured(spark, {"spark.sql.shuffle.partitions": "24"}):
         totalled = frames.with_group_totals(rows, ["key"], ["id"], n=F.count("*"))
-        joined = frames.join_salted(rows, spark.range(-1, 9000).toDF("key"), "key", ["id"], "inner")
+        joined = join_salted(rows, spark.range(-1, 9000).toDF("key"), "key", ["id"], "inner")
         for result in (totalled, joined):
             sizes = [size for (size,) in values(result.groupBy(F.spark_partition_id()).count(), "count")]
             assert sum(sizes) == 9000 and max(sizes) < 1000
@@ -36,7 +38,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, like_a_c
 
 def test_sums_run_on_across_buckets(spark, like_a_cluster):
     rows = spark.range(50).selectExpr("id", "id % 2 AS key", "id * id AS value")
-    summed = frames.with_sum_before(rows, ["key"], F.expr("id div 7"), ["id"], "value", "before")
+    summed = with_sum_before(rows, ["key"], F.expr("id div 7"), ["id"], "value", "before")
     expected = accumulate((id * id for id in range(1, 49, 2)), initial=0)
     assert values(summed.where("key = 1"), "before") == [(total,) for total in expected]
 

@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import corpus_pipeline
-from plantkpi.llm.frames import stored
+from plantkpi.sources.scratch import stored
 from tests.building import frame, values
 from tests.llm.corpus import prose, with_clashes
 
