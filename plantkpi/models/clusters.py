@@ -1,25 +1,20 @@
 """Groups of stations that lose their time in a similar way, by k-means.
 
-Starting centres are refined on small samples (Bradley and Fayyad, 1998), so the restarts that k-means
-needs cost one pass over the stations in all. Lloyd's iterations then run over every station in Spark.
+k-means needs many starts. They are seeded and refined side by side, so each step is one pass over all stations.
 """
 
-import sys
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.models.sampling import draw_samples
 from plantkpi.operators.states import with_day_and_duration
 from plantkpi.sources.scratch import materialize
 
-# Ship this module's helpers with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The state label behind each share of a loss profile.
 LOSS_SHARES = {
     "breakdown_share": "Breakdown",
@@ -29,13 +24,18 @@ LOSS_SHARES = {
     "shortage_share": "Part Shortage",
 }
 
-SEED_SAMPLES = 8
-SEED_SAMPLE_SIZE = 1000
-STARTS_PER_SAMPLE = 8
-
 Centres = list[list[float]]
 
 
+class _Step(NamedTuple):
+    """One start after a pass: how well its centres fit, and the means of the clusters they form."""
+
+    cost: float
+    centres: Centres
+    means: Centres
+    is_complete: bool
+
+
 def loss_profiles(states: DataFrame, shares: Mapping[str, str] = LOSS_SHARES) -> DataFrame:
     """Each station's time under the given labels, as fractions that add up to 1."""
     label, duration = F.col("condition_type"), F.col("duration_us")
@@ -46,88 +46,69 @@ def loss_profiles(states: DataFrame, shares: Mapping[str, str] = LOSS_SHARES) ->
     )
 
 
-def cluster_stations(profiles: DataFrame, clusters: int = 4, tolerance: float = 0.001, seed: int = 0) -> DataFrame:
+def cluster_stations(
+    profiles: DataFrame, clusters: int = 4, starts: int = 32, tolerance: float = 0.001, seed: int = 0
+) -> DataFrame:
     """Add ``cluster_id`` and ``centre_distance`` to profiles: a ``station_id`` and any number of shares.
 
-    No cluster is empty, and there are fewer only with fewer distinct profiles. Iteration ends once no
-    centre moves by more than ``tolerance``.
+    The best of ``starts`` runs wins. No cluster is empty, and there are fewer only with fewer distinct
+    profiles. A run ends once none of its centres moves by more than ``tolerance``.
     """
     shares = [column for column in profiles.columns if column != "station_id"]
     points = materialize(profiles.withColumn("point", F.array(*shares)))
-    centres = means = _best_start(points, clusters, seed)
-    while centres:
-        means, is_complete = _lloyd_step(points, centres)
-        if is_complete and np.linalg.norm(np.subtract(means, centres), axis=1).max() <= tolerance:
-            break
-        centres = means
-    distance = f"sqrt({_squared_distances(means)}[cluster_id]) AS centre_distance"
-    return _assigned(points, centres).selectExpr(*profiles.columns, "cluster_id", distance)
-
-
-def _best_start(points: DataFrame, clusters: int, seed: int) -> Centres:
-    """Of the centres fitted on each sample, those that fit all the points best."""
-    distinct = points.groupBy("point").count()
-    population = distinct.count()
-    if population == 0:
-        return []
-
-    def fit(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("draw")
-        drawn, weights = np.stack(sample["point"].tolist()), sample["count"].to_numpy(dtype=float)
-        random = np.random.default_rng([seed, int(sample["sample"].iloc[0])])
-        runs = [_fit_sample(drawn, weights, min(clusters, len(drawn)), random) for _ in range(STARTS_PER_SAMPLE)]
-        return pd.DataFrame({"centres": [min(runs)[1]]})
-
-    samples = draw_samples(distinct, ["point"], population, SEED_SAMPLES, SEED_SAMPLE_SIZE, seed)
-    fitted = samples.groupBy("sample").applyInPandas(fit, "centres ARRAY<ARRAY<DOUBLE>>")
-    candidates = sorted(row.centres for row in fitted.collect())
-    costs = points.selectExpr(*(f"float(sum(array_min({_squared_distances(c)})))" for c in candidates)).first()
-    return candidates[int(np.argmin(costs))]
-
-
-def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, Centres]:
-    """One k-means++ run on a sample of distinct weighted points: its cost and its sorted centres."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    chosen, pull = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-        pull = weights * squared_distances(points[chosen]).min(axis=1)
-
-    centres, cost = points[chosen], np.inf
-    while True:
-        distances = squared_distances(centres)
-        previous_cost, cost = cost, float(weights @ distances.min(axis=1))
-        membership = weights * (distances.argmin(axis=1) == np.arange(k)[:, None])
-        if cost >= previous_cost or not membership.any(axis=1).all():
-            return cost, sorted(centres.tolist())
-        centres = membership @ points / membership.sum(axis=1, keepdims=True)
-
-
-def _lloyd_step(points: DataFrame, centres: Centres) -> tuple[Centres, bool]:
-    """Each cluster's mean, and whether all had members. An empty one restarts at the worst-fitted point."""
-    mean = ", ".join(f"avg(point[{axis}])" for axis in range(len(centres[0])))
-    found = (
-        _assigned(points, centres)
-        .groupBy("cluster_id")
-        .agg(F.expr(f"array({mean}) AS mean"), F.expr("max(struct(array_min(distances), point)) AS worst"))
-        .collect()
+    moving, finished = _seeded(points, clusters, starts, seed), []
+    while moving:
+        steps, moving = _lloyd_steps(points, [sorted(centres) for centres in moving]), []
+        for step in steps:
+            if step.is_complete and np.linalg.norm(np.subtract(step.means, step.centres), axis=1).max() <= tolerance:
+                finished.append(step)
+            elif step.means not in moving:
+                moving.append(step.means)
+    best = min(finished, default=_Step(0.0, [], [], True))
+    distance = F.sqrt(_squared_distances(_listed([best.means])[0])[F.col("cluster_id")])
+    return _assigned(points, [best.centres]).select(*profiles.columns, "cluster_id", distance.alias("centre_distance"))
+
+
+def _seeded(points: DataFrame, clusters: int, starts: int, seed: int) -> list[Centres]:
+    """k-means++: each further centre is drawn from all points, by its squared distance from the centres so far."""
+    seeded = [[] for _ in range(starts)]
+    for number in range(clusters):
+        chance = f"(pmod(xxhash64({seed}, {number}, start, station_id), 1L << 52) + 1) / pow(2, 52)"
+        pulled = _assigned(points, seeded).withColumn("pull", F.expr("coalesce(array_min(distances), 1)"))
+        drawn = pulled.where("pull > 0").groupBy("start").agg(F.expr(f"min_by(point, -ln({chance}) / pull)"))
+        for start, point in drawn.collect():
+            seeded[start].append(point)
+    return [centres for centres in seeded if centres]
+
+
+def _lloyd_steps(points: DataFrame, starts: Sequence[Centres]) -> list[_Step]:
+    """One pass for all starts. An empty cluster begins again at its start's worst-fitted point."""
+    mean = ", ".join(f"avg(point[{axis}])" for axis in range(len(starts[0][0])))
+    found = _assigned(points, starts).groupBy("start", "cluster_id").agg(
+        F.expr(f"array({mean}) AS mean"),
+        F.expr("float(sum(array_min(distances))) AS cost"),
+        F.expr("max(struct(array_min(distances), point)) AS worst"),
     )
-    means = {row.cluster_id: row.mean for row in found}
-    worst_point = max(row.worst for row in found).point
-    return [means.get(cluster, worst_point) for cluster in range(len(centres))], len(means) == len(centres)
+    steps = []
+    for start, rows in groupby(sorted(found.collect()), key=lambda row: row.start):
+        rows, centres = list(rows), starts[start]
+        by_id, worst_point = {row.cluster_id: row.mean for row in rows}, max(row.worst for row in rows).point
+        means = [by_id.get(cluster, worst_point) for cluster in range(len(centres))]
+        steps.append(_Step(sum(row.cost for row in rows), centres, means, len(rows) == len(centres)))
+    return steps
+
+
+def _assigned(points: DataFrame, starts: Sequence[Centres]) -> DataFrame:
+    """Each point once per ``start``, with its squared ``distances`` and its nearest centre as ``cluster_id``."""
+    tried = points.select("*", F.posexplode(_listed(starts)).alias("start", "centres"))
+    measured = tried.withColumn("distances", _squared_distances(F.col("centres")))
+    return measured.withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1"))
 
 
-def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
-    measured = points.withColumn("distances", F.expr(_squared_distances(centres)))
-    return measured.withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+def _listed(starts: Sequence[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(starts)), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
 
 
-def _squared_distances(centres: Centres) -> str:
-    """SQL for the array of squared distances from ``point`` to each centre."""
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+def _squared_distances(centres: Column) -> Column:
     squares = "zip_with(point, centre, (x, c) -> (x - c) * (x - c))"
-    return f"""transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>),
-                         centre -> aggregate({squares}, 0D, (total, square) -> total + square))"""
+    return F.call_function("transform", centres, F.expr(f"centre -> aggregate({squares}, 0D, (sum, x) -> sum + x)"))

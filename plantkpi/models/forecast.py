@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantkpi.functions.exact import denoised
-from plantkpi.models.linear import fit_linear_term
 from plantkpi.sources.scratch import materialize
 
-MIN_TRAINING_ROWS = 50
+# What the learned model may add to a station's usual level, and how hard their weights are pulled to zero.
+CORRECTIONS = ("1", "usual / 100", "recent - usual", "previous - usual")
+RIDGE = 1.0
 REWEIGHTINGS = 2
 SMALL_ERROR_POINTS = 3.0
 
@@ -41,8 +42,8 @@ def backtest_forecasts(daily_oee: DataFrame, test_from: date, recent_days: int =
 def learned_forecast(daily_oee: DataFrame, test_from: date) -> DataFrame:
     """Forecasts of the days from ``test_from`` by one robust regression over all stations' earlier days.
 
-    The model weighs a station's usual level against its recent one. Both are medians, since a single
-    bad day says little about the next. With too little to learn from, the forecast is the usual level.
+    The model corrects a station's usual level by its recent one. Both are medians, since a single bad
+    day says little about the next. The fewer days there are to learn from, the smaller the correction.
     """
     # Faulty durations can put OEE far below zero, which would give that day undue leverage.
     series = _series(daily_oee).withColumn("label", F.expr("greatest(actual, 0D)"))
@@ -53,17 +54,26 @@ def learned_forecast(daily_oee: DataFrame, test_from: date) -> DataFrame:
     }
     rows = materialize(series.withColumns(features).where("previous IS NOT NULL"))
     is_tested = F.col("production_day") >= test_from
-    training = rows.where(~is_tested)
-
-    model_name, predicted = "moving_median", F.col("usual")
-    if training.count() >= MIN_TRAINING_ROWS:
-        model_name = "robust_regression"
-        ridge = LinearRegression(solver="normal", regParam=0.1, weightCol="weight")
-        # Weighing each day by the inverse of its last error turns squared errors into absolute ones.
-        for _ in range(REWEIGHTINGS):
-            weight = 1 / F.greatest(F.abs(predicted - F.col("label")), F.lit(SMALL_ERROR_POINTS))
-            predicted = fit_linear_term(ridge, training.withColumn("weight", weight), list(features))
-    return _with_errors(rows.where(is_tested).withColumns({"model_name": F.lit(model_name), "predicted": predicted}))
+
+    predicted = F.col("usual")
+    # Weighing each day by the inverse of its last error turns squared errors into absolute ones.
+    for _ in range(REWEIGHTINGS):
+        weight = 1 / F.greatest(F.abs(predicted - F.col("label")), F.lit(SMALL_ERROR_POINTS))
+        predicted = F.col("usual") + _fitted_correction(rows.where(~is_tested).withColumn("weight", weight))
+    forecasts = {"model_name": F.lit("robust_regression"), "predicted": predicted}
+    return _with_errors(rows.where(is_tested).withColumns(forecasts))
+
+
+def _fitted_correction(training: DataFrame) -> Column:
+    """A weighted ridge regression of what the usual level misses, from sums over all training rows.
+
+    Weights keep nine decimal places, since their last bits depend on the order in which rows were added.
+    """
+    columns = (*CORRECTIONS, "label - usual")
+    sums = [f"zeroifnull(sum(weight * ({row}) * ({column})))" for row in CORRECTIONS for column in columns]
+    moments = np.reshape(training.selectExpr(*sums).first()[:], (len(CORRECTIONS), -1))
+    weights = np.linalg.solve(moments[:, :-1] + RIDGE * np.eye(len(CORRECTIONS)), moments[:, -1])
+    return F.expr(" + ".join(f"{weight:.9f}D * ({term})" for weight, term in zip(weights, CORRECTIONS, strict=True)))
 
 
 def _series(daily_oee: DataFrame) -> DataFrame:
