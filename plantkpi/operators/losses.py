@@ -1,6 +1,7 @@
 """Loss Paretos: where time went, with scrap and rework converted to equivalent time."""
 
 from collections.abc import Collection, Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from plantkpi.functions.clock import SECONDS_PER_HOUR
 from plantkpi.functions.exact import MICROS_PER_HOUR, hours, hundredths, percent, ratio
 from plantkpi.operators.bookings import Match, outcome_counts
+from plantkpi.operators.exact_pareto import exact_pareto
 from plantkpi.operators.keys import STATION, STATION_DAY, sum_by
 from plantkpi.operators.lookups import with_station_name
 
@@ -25,29 +27,38 @@ def pareto_global(class_totals: DataFrame, reading_totals: DataFrame, rates: Dat
 
     Scrap and rework take the time their station needs to make them. Without a rate they add nothing.
     """
-    defects = sum_by(reading_totals, STATION, ["total_scrap", "total_rework"]).join(rates, "station_id")
-    losses = _five_losses(class_totals, defects, "nominal_rate_pph", by=[])
-    so_far, whole = _pareto_frames([], "lost_us")
-    shares = losses.withColumns({"running_us": F.sum("lost_us").over(so_far), "all_us": F.sum("lost_us").over(whole)})
-    return shares.select(
-        "loss_type",
-        hours("lost_us").alias("loss_hours"),
-        percent("lost_us", "all_us").alias("loss_pct"),
-        percent("if(lost_us IS NULL, NULL, running_us)", "all_us").alias("cumulative_pct"),
+    stops = class_totals.where(F.col("condition_class").isin(*LOSS_CLASSES)).selectExpr(
+        "condition_class AS loss_type", "duration_us AS amount", f"{MICROS_PER_HOUR}BD AS per_hour"
+    )
+    defects = sum_by(reading_totals, STATION, ["total_scrap", "total_rework"]).join(rates, "station_id").selectExpr(
+        "stack(2, 'SCRAP', total_scrap, 'REWORK', total_rework) AS (loss_type, amount)", "nominal_rate_pph AS per_hour"
     )
+    return exact_pareto(stops.unionByName(defects), always_listed=["SCRAP", "REWORK"])
 
 
 def pareto_by_station(
     class_totals: DataFrame, reading_totals: DataFrame, rate_pph: float = DEFAULT_RATE_PPH
 ) -> DataFrame:
-    """Each station's five losses in hours, with their shares, at one rate for all stations."""
-    losses = _five_losses(class_totals, reading_totals, str(rate_pph), by=STATION)
-    shares = losses.withColumn("all_us", F.sum("lost_us").over(Window.partitionBy("station_id")))
-    return shares.select(
+    """Each station's five losses in hours, with their shares, at one rate for all stations.
+
+    Time is counted in a unit in which both a microsecond and one part are whole numbers.
+    """
+    parts, in_hours = Fraction(str(rate_pph)).as_integer_ratio()
+    stops = (
+        class_totals.where(F.col("condition_class").isin(*LOSS_CLASSES))
+        .groupBy("station_id", F.expr("condition_class AS loss_type"))
+        .agg(F.expr(f"sum(duration_us) * {parts}BD AS lost"))
+    )
+    remade = reading_totals.groupBy("station_id").agg(
+        F.expr(f"sum(total_scrap) * {in_hours * MICROS_PER_HOUR}BD AS SCRAP"),
+        F.expr(f"sum(total_rework) * {in_hours * MICROS_PER_HOUR}BD AS REWORK"),
+    )
+    losses = stops.unionByName(remade.unpivot(STATION, None, "loss_type", "lost"))
+    return losses.withColumn("all_lost", F.sum("lost").over(Window.partitionBy("station_id"))).select(
         "station_id",
         "loss_type",
-        hours("lost_us").alias("loss_hours"),
-        percent("lost_us", "all_us").alias("loss_pct"),
+        ratio("lost", f"{parts * MICROS_PER_HOUR}BD").alias("loss_hours"),
+        percent("lost", "all_lost").alias("loss_pct"),
     )
 
 
@@ -117,21 +128,6 @@ def pareto_daily_states(label_totals: DataFrame, stations: DataFrame, cutoff_pct
     )
 
 
-def _five_losses(class_totals: DataFrame, defects: DataFrame, rate_pph: str, by: Sequence[str]) -> DataFrame:
-    """``lost_us`` per ``by`` and loss type, to a millionth of a microsecond."""
-    stops = (
-        class_totals.where(F.col("condition_class").isin(*LOSS_CLASSES))
-        .groupBy(*by, F.expr("condition_class AS loss_type"))
-        .agg(F.expr("CAST(sum(duration_us) AS DECIMAL(38, 6)) AS lost_us"))
-    )
-    time_to_make = [
-        F.expr(f"sum(try_divide(CAST({units} AS DECIMAL(38, 0)) * {MICROS_PER_HOUR}, {rate_pph})) AS {loss_type}")
-        for loss_type, units in (("SCRAP", "total_scrap"), ("REWORK", "total_rework"))
-    ]
-    remade = defects.groupBy(*by).agg(*time_to_make).unpivot(list(by), None, "loss_type", "lost_us")
-    return stops.unionByName(remade)
-
-
 def _pareto_frames(by: Sequence[str], size: str) -> tuple[WindowSpec, WindowSpec]:
     """Two frames over a group's losses, largest first: those up to the current one, and all of them."""
     largest_first = Window.partitionBy(*by).orderBy(F.desc(size), "loss_type")

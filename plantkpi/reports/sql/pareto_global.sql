@@ -1,7 +1,7 @@
--- Losses are added up in picoseconds.
+-- Losses are added up in picoseconds. What the divisions cut off is made good by rounding the sums to nanoseconds.
 WITH remade AS (
-    SELECT sum(scrapped * 360000000000000000 // centi_rate) AS scrap_ps,
-           sum(reworked * 360000000000000000 // centi_rate) AS rework_ps
+    SELECT round(sum(scrapped * 360000000000000000 // centi_rate), -3) AS scrap_ps,
+           round(sum(reworked * 360000000000000000 // centi_rate), -3) AS rework_ps
     FROM station_quantities
     JOIN (SELECT id, nullif(nominal_rate_pph * 100, 0)::BIGINT AS centi_rate FROM stations) ON id = station_id
 ), lost AS (
