@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from plantkpi.sources.scratch import materialize
+from plantkpi.operators.lookups import join_salted
+from plantkpi.sources.scratch import stored
 
 # Doubling covers d levels in about log2(d) joins, but where many parts reach each other its join grows
 # with the cube of their number. It is used only while it makes at most this many rows per known path.
 MAX_DOUBLING_FAN_OUT = 16
+# How many levels one job follows when it looks for the parts that orders lead to.
+LEVELS_PER_JOB = 4
 
 _PAIR = ["part_number", "component_number"]
 
@@ -18,10 +21,8 @@ def explode_boms(parts: DataFrame, orders: DataFrame) -> DataFrame:
     A component's quantity adds up over all the paths to it. A product that is on a loop, or leads to
     one, has no finite quantities: its rows have ``has_loop`` set and null quantities.
     """
-    demand = orders.groupBy("part_number").agg(F.expr("double(zeroifnull(sum(workorder_qty))) AS ordered"))
-    paths = _all_paths(_links(parts).join(demand, "part_number", "left")).where("ordered IS NOT NULL")
-    looping = paths.where("tip_quantity IS NOT NULL").selectExpr("part_number", "true AS loops").distinct()
-    return paths.join(looping, "part_number", "left").selectExpr(
+    paths = _all_paths(_needed_links(parts, orders)).where("ordered IS NOT NULL")
+    return paths.join(_endless(paths, "part_number", "loops"), "part_number", "left").selectExpr(
         *_PAIR,
         "int(min_depth) AS min_depth",
         "if(loops, NULL, quantity) AS quantity_per_unit",
@@ -30,24 +31,54 @@ def explode_boms(parts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def material_requirements(exploded: DataFrame, parts: DataFrame) -> DataFrame:
-    """What all orders together need of each component, from ``explode_boms``.
+def material_requirements(parts: DataFrame, orders: DataFrame) -> DataFrame:
+    """What all orders together need of each component.
 
-    A component with no components of its own ``is_purchased``. Products with a loop add no quantity, so
-    the total is too low where ``looping_products`` is not zero.
+    ``required_quantity`` is the whole need, and null if a loop lies on some way to the component, which makes
+    the need endless. ``known_quantity`` is the same, or there the need of the products that lead to no loop.
+    A component with no components of its own ``is_purchased``.
     """
-    made = _links(parts).selectExpr("part_number AS component_number", "true AS is_made").distinct()
-    needs = exploded.groupBy("component_number").agg(
+    links = _needed_links(parts, orders)
+    paths = _all_paths(links)
+    ordered = paths.where("ordered IS NOT NULL").join(_endless(paths, "part_number", "loops"), "part_number", "left")
+    needs = ordered.groupBy("component_number").agg(
         F.expr("count(*) AS products"),
-        F.expr("count_if(has_loop) AS looping_products"),
-        F.expr("sum(required_quantity) AS required_quantity"),
+        F.expr("count(loops) AS looping_products"),
+        F.expr("sum(quantity * ordered) AS total"),
+        F.expr("sum(if(loops, 0, quantity * ordered)) AS loop_free"),
+    )
+    made = links.selectExpr("part_number AS component_number", "true AS is_made").distinct()
+    needs = needs.join(_endless(paths, "component_number", "is_endless"), "component_number", "left")
+    return needs.join(made, "component_number", "left").selectExpr(
+        "component_number",
+        "products",
+        "looping_products",
+        "if(is_endless, NULL, total) AS required_quantity",
+        "if(is_endless, loop_free, total) AS known_quantity",
+        "is_made IS NULL AS is_purchased",
     )
-    return needs.join(made, "component_number", "left").selectExpr(*needs.columns, "is_made IS NULL AS is_purchased")
 
 
-def _links(parts: DataFrame) -> DataFrame:
+def _needed_links(parts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The links of the ordered products, with what is ``ordered``, and of the parts they lead to at any depth."""
     entries = parts.selectExpr("part_number", "inline(bom_items)").where("component_number IS NOT NULL")
-    return entries.groupBy(*_PAIR).agg(F.expr("double(zeroifnull(sum(quantity))) AS quantity"))
+    demand = orders.groupBy("part_number").agg(F.expr("double(zeroifnull(sum(workorder_qty))) AS ordered"))
+    lists = parts.selectExpr("part_number", "array_compact(bom_items.component_number) AS components")
+    itself_and_components = "posexplode(array(part_number) || coalesce(components, array())) AS (place, part_number)"
+
+    reached, levels = demand.selectExpr("part_number", "0 AS depth"), 0
+    while not levels or reached.where(f"depth = {levels}").count():
+        for _ in range(LEVELS_PER_JOB):
+            listed = reached.join(lists, "part_number").selectExpr("depth", itself_and_components)
+            reached = listed.groupBy("part_number").agg(F.expr("min(depth + int(place > 0)) AS depth"))
+        reached, levels = stored(reached), levels + LEVELS_PER_JOB
+    links = entries.join(reached, "part_number", "left_semi").groupBy(*_PAIR)
+    return stored(links.agg(F.expr("double(zeroifnull(sum(quantity))) AS quantity")).join(demand, _PAIR[0], "left"))
+
+
+def _endless(paths: DataFrame, end: str, flag: str) -> DataFrame:
+    """The parts at one ``end`` of the paths that never run out, each with ``flag`` set."""
+    return paths.where("tip_quantity IS NOT NULL").selectExpr(end, f"true AS {flag}").distinct()
 
 
 def _all_paths(links: DataFrame) -> DataFrame:
@@ -55,9 +86,10 @@ def _all_paths(links: DataFrame) -> DataFrame:
 
     For an ordered product, ``quantity`` covers the paths of up to ``span`` links. For every part,
     ``tip_quantity`` covers those of exactly ``span`` links, and is null where there are none. Once the
-    parts that have such a path stop getting fewer, they are exactly the parts that lead to a loop.
+    parts that have such a path stop getting fewer, they are exactly the parts that lead to a loop; and
+    once the parts at the other end do, those are exactly the parts that a loop leads to.
     """
-    paths = links = materialize(links.selectExpr("*", "1L AS min_depth", "quantity AS tip_quantity"))
+    paths = links = links.selectExpr("*", "1L AS min_depth", "quantity AS tip_quantity")
     span, unfinished_before = 1, None
     while True:
         unfinished, deepest, fan_out = _progress(paths)
@@ -69,28 +101,26 @@ def _all_paths(links: DataFrame) -> DataFrame:
         else:
             only_tips = tips.withColumns({"quantity": F.col("tip_quantity"), "min_depth": F.lit(span)})
             longer, span = _extended(only_tips, links, 1), span + 1
-        paths, unfinished_before = materialize(_merged(paths, longer)), unfinished
+        paths, unfinished_before = stored(_merged(paths, longer)), unfinished
 
 
 def _progress(paths: DataFrame) -> Row:
-    """The parts with a path at the tip, the deepest component, and the rows per path a doubling would make."""
-    ends = "stack(2, part_number, 0, int(tip_quantity IS NOT NULL), component_number, 1, 0)"
+    """The parts at either end of a tip, the deepest component, and the rows per path a doubling would make."""
+    is_tip = "int(tip_quantity IS NOT NULL)"
+    ends = f"stack(2, part_number, 0, {is_tip}, 0, component_number, 1, 0, {is_tip})"
     parts = (
-        paths.selectExpr(f"{ends} AS (part, arriving, leaving)", "if(ordered IS NULL, 0, min_depth) AS depth")
+        paths.selectExpr(f"{ends} AS (part, arriving, leaving, ending)", "if(ordered IS NULL, 0, min_depth) AS depth")
         .groupBy("part")
-        .agg(F.sum("leaving").alias("leaving"), F.sum("arriving").alias("arriving"), F.max("depth").alias("depth"))
+        .agg(*(F.sum(name).alias(name) for name in ("arriving", "leaving", "ending")), F.max("depth").alias("depth"))
     )
     fan_out = "sum(double(arriving) * leaving) / sum(arriving)"
-    return parts.selectExpr("count_if(leaving > 0)", "max(depth)", fan_out).first()
+    return parts.selectExpr("count_if(leaving > 0) + count_if(ending > 0)", "max(depth)", fan_out).first()
 
 
 def _extended(paths: DataFrame, strides: DataFrame, stride_length: int) -> DataFrame:
-    """Every path followed by every stride that starts where it ends.
-
-    Both sides are shuffled afresh, so adaptive execution can split a component that is used everywhere.
-    """
+    """Every path followed by every stride that starts where it ends. A much-used component is spread out."""
     steps = strides.selectExpr("part_number AS component_number", "component_number AS reached", "tip_quantity AS each")
-    return paths.join(steps, "component_number").selectExpr(
+    return join_salted(paths, steps, "component_number", ["part_number"], "inner").selectExpr(
         "part_number",
         "ordered",
         "reached AS component_number",

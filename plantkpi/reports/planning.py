@@ -46,4 +46,5 @@ def bom_explosion(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def material_requirements(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each component has to be made or bought to fill all the orders."""
-    return bom.material_requirements(bom_explosion(spark, input_dir), Plant(spark, input_dir).landed("part_master"))
+    plant = Plant(spark, input_dir)
+    return bom.material_requirements(plant.landed("part_master"), plant.orders)

@@ -100,3 +100,37 @@ def test_explosion_equals_following_every_path(spark, land, monkeypatch, shape,
     orders = [order(id, part_number=product, workorder_qty=Decimal(5)) for id, product in enumerate(products * 2)]
     expected = sorted(row for product in products for row in explode_by_hand(links, product, ordered=10))
     assert values(planning.bom_explosion(spark, land(part_master=parts, work_orders=orders))) == expected
+
+
+def landed_bill(land, links: Links, ordered: dict[str, int]) -> str:
+    parts = [
+        {"id": id, "part_number": part, "bom_items": [(component, Decimal(each)) for component, each in items]}
+        for id, (part, items) in enumerate(links.items())
+    ]
+    orders = [order(id, part_number=part, workorder_qty=Decimal(ordered[part])) for id, part in enumerate(ordered)]
+    return land(part_master=parts, work_orders=orders)
+
+
+def test_a_looping_product_still_adds_to_the_components_beside_its_loop(spark, land):
+    links = {
+        "looping": [("ring", 1), ("side0", 2)],
+        "ring": [("ring", 1), ("below", 1)],
+        **{f"side{level}": [(f"side{level + 1}", 1)] for level in range(9)},
+        "side9": [("screw", 3)],
+        "plain": [("screw", 4), ("below", 5)],
+    }
+    needs = values(planning.material_requirements(spark, landed_bill(land, links, {"looping": 10, "plain": 100})))
+    assert needs[:4] == [
+        ("below", 2, 1, None, 500.0, True),
+        ("ring", 1, 1, None, 0.0, False),
+        ("screw", 2, 1, 460.0, 460.0, True),
+        ("side0", 1, 1, 20.0, 20.0, False),
+    ]
+
+
+def test_parts_that_no_order_leads_to_are_not_expanded(spark, land, monkeypatch):
+    expanded, all_paths = [], bom._all_paths
+    monkeypatch.setattr(bom, "_all_paths", lambda links: expanded.append(links) or all_paths(links))
+    links = {"A": [("B", 1)], "B": [("C", 1)], "unordered": [("B", 1), ("idle", 1)], "idle": [("unordered", 1)]}
+    planning.bom_explosion(spark, landed_bill(land, links, {"A": 1}))
+    assert values(expanded[0], "part_number") == [("A",), ("B",)]
