@@ -1,12 +1,17 @@
 """Real cycle times: their spread per station, and the station that holds each line back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.functions.exact import percent, ratio
 from plantkpi.operators.bookings import with_measured_cycle
+from plantkpi.operators.lookups import join_salted
+from plantkpi.operators.numbering import with_sum_before
+from plantkpi.sources.scratch import stored
 
 QUARTILES = {"q1": 0.25, "median_cycle_time": 0.5, "q3": 0.75}
+# About the square root of the number of readable cycle times.
+CYCLES_PER_STRETCH = 1 << 15
 
 
 def cycle_time_by_station(totals: DataFrame) -> DataFrame:
@@ -49,23 +54,24 @@ def cycle_time_fences(bookings: DataFrame, reach: float = 1.5) -> DataFrame:
 
     Cycle times have two decimal places, so they are first reduced to a histogram, whose size depends
     on their range and not on the number of bookings. Nearest-rank quartiles and the outliers both come
-    from it, where a quantile sketch would need a second pass over the bookings.
+    from it, where a quantile sketch would need a second pass over the bookings. A station's histogram
+    is summed in stretches, so no task holds all of it.
     """
     histogram = with_measured_cycle(bookings).groupBy("station_id", "cycle_cs").agg(F.count("cycle_cs").alias("cycles"))
+    histogram = stored(histogram.where("cycles > 0"))
+    totals = histogram.groupBy("station_id").agg(F.sum("cycles").alias("measured_bookings"))
 
-    ascending = Window.partitionBy("station_id").orderBy("cycle_cs")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    station = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histogram.where("cycles > 0").withColumns(
-        {"rank": F.sum("cycles").over(so_far), "measured_bookings": F.sum("cycles").over(station)}
-    )
-    quartiles = {
-        name: F.min(F.expr(f"if(rank >= {share} * measured_bookings, cycle_cs, NULL)")).over(station)
+    stretch = F.expr(f"cycle_cs div {CYCLES_PER_STRETCH}")
+    ranked = with_sum_before(histogram, ["station_id"], stretch, ["cycle_cs"], "cycles", "shorter")
+    quartiles = [
+        F.expr(f"min(if(shorter + cycles >= {share} * measured_bookings, cycle_cs, NULL)) AS {name}")
         for name, share in QUARTILES.items()
-    }
+    ]
+    ranked = join_salted(ranked, totals, "station_id", ["cycle_cs"], "inner")
+    fences = ranked.groupBy("station_id", "measured_bookings").agg(*quartiles)
     inside = f"cycle_cs BETWEEN q1 - {reach}D * (q3 - q1) AND q3 + {reach}D * (q3 - q1)"
     return (
-        ranked.withColumns(quartiles)
+        join_salted(histogram, fences, "station_id", ["cycle_cs"], "inner")
         .groupBy("station_id", "measured_bookings")
         .agg(
             *(F.expr(f"min({name}) / 100 AS {name}") for name in QUARTILES),
