@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A stream checkpoints in every batch; let Spark drop those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Listing a year of day folders on the spot is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -15,8 +15,9 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries matching a glob; none if the folder does not exist."""
-        return [entry.getPath().getName() for entry in self._matching(pattern)]
+        """The sorted relative paths of the entries matching a glob; none if the folder does not exist."""
+        paths = (entry.getPath().toString().split("/") for entry in self._matching(pattern))
+        return ["/".join(path[-1 - pattern.count("/") :]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
@@ -32,7 +33,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken.
+
+        Of two calls at the same instant, both can succeed where a rename may overwrite, as it may outside HDFS.
+        """
         draft = self._make_path(self._path, f"_draft-{uuid.uuid4().hex}")
         final = self._make_path(self._path, name)
         stream = self._files.create(draft, False)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.operators import keys
+from plantkpi.sources.scratch import materialize
 from plantkpi.sources.warehouse import DAY, Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,34 @@ def upsert(
     warehouse.replace(name, batch)
 
 
+def upsert_days(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], stamp: str) -> None:
+    """An ``upsert`` into a table stored by day, which rewrites only the days on which a row is new or differs.
+
+    A row that differs in nothing but the column ``stamp`` is left as it is stored.
+    """
+    batch = keys.enforce(rows, name, key)
+    if not (warehouse.is_by_day(name) and set(batch.columns) <= set(warehouse.read(name, []).columns)):
+        warehouse.replace(name, keys.upserted(warehouse.read(name), batch, key) if name in warehouse else batch, True)
+        return
+    content = F.struct(batch.drop(stamp).columns).alias("content")
+    changes = batch.select("*", content).join(warehouse.read(name).select(content), "content", "left_anti")
+    changes = materialize(changes.drop("content"))
+    if days := days_in(changes):
+        warehouse.replace_days(name, keys.upserted(warehouse.read(name, days), changes, key), days)
+
+
+def sync_days(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Make ``rows`` the whole of a table stored by day, writing only the days whose checksum has changed."""
+    if not warehouse.is_by_day(name):
+        warehouse.replace(name, rows, by_day=True)
+        return
+    # The hash skips nulls, so it is also told where they are.
+    checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+    both = rows.select(DAY, checksum.alias("checksum")).union(warehouse.read(name).select(DAY, -checksum))
+    if days := days_in(keys.sum_by(both, [DAY], ["checksum"]).where("checksum <> 0")):
+        warehouse.replace_days(name, rows.where(F.col(DAY).isin(days)), days)
+
+
 def back_up(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
     """Publish a copy of ``rows`` as ``<name>_backup_<n>``, with the first free n, and return that name.
 

@@ -12,6 +12,7 @@ overwritten or deleted; ``unused_folders`` tells a retention job what it may rem
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -24,6 +25,13 @@ from plantkpi.sources.folder import Folder
 from plantkpi.sources.scratch import new_scratch_folder
 
 DAY = "production_day"
+# Rows that are written with this column are filed by it, below their day. It is not part of the table.
+SHARD = "shard"
+# A partition that appends have scattered over more folders than this is gathered into one.
+MAX_FOLDERS = 8
+
+# A whole day, or the path of one partition, such as "production_day=2025-01-07/shard=3".
+Partition = date | str
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,7 +41,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _gathered(rows: DataFrame, by_day: bool) -> DataFrame:
     """Rebalancing gives a quiet day one file, and spreads a busy day over many tasks."""
-    return rows.hint("rebalance", DAY) if by_day else rows
+    levels = _levels(rows, by_day)
+    return rows.hint("rebalance", *levels) if levels else rows
+
+
+def _levels(rows: DataFrame, by_day: bool) -> list[str]:
+    return [DAY] * by_day + [SHARD] * (SHARD in rows.columns)
 
 
 @dataclass(frozen=True)
@@ -41,17 +54,21 @@ class _Table:
     schema: dict
     folders: list[str]
 
-    def folders_of(self, days: Collection[date]) -> list[str]:
-        wanted = {f"{DAY}={day}" for day in days}
-        return [folder for folder in self.folders if folder.partition("/")[2] in wanted]
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        wanted = {f"{DAY}={one}" if isinstance(one, date) else one for one in partitions}
+        paths = ((folder, folder.partition("/")[2]) for folder in self.folders)
+        return [folder for folder, path in paths if path in wanted or path.partition("/")[0] in wanted]
+
+    def is_filed_by(self, level: str) -> bool:
+        return any(f"/{level}=" in folder for folder in self.folders)
 
 
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if there is no root.
 
     Writes are visible to this object at once, and to others after ``publish``, which a ``with`` block
-    calls when it ends without an error. Different tables may be written from different threads. If two
-    runs start from the same release, the second to publish fails with FileExistsError.
+    calls when it ends without an error. Different tables may be written from different threads. There
+    must be one run at a time: a run that finds that another has published meanwhile raises FileExistsError.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -79,39 +96,47 @@ class Warehouse:
         """The names of all tables, sorted."""
         return sorted(self._tables)
 
-    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
-        """A table's current rows, or those of some ``days`` if it is stored by day.
+    def is_by_day(self, name: str) -> bool:
+        """Whether the table has rows, and they are stored by day."""
+        return name in self and self._tables[name].is_filed_by(DAY)
+
+    def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """A table's current rows, or those of some of its ``partitions``.
 
         A later filter on ``production_day`` skips the other days' files too.
         """
         table = self._tables[name]
-        return self._scan(name, table.folders if days is None else table.folders_of(days))
-
-    def read_last_write(self, name: str) -> DataFrame:
-        """The rows last added to a table that is not stored by day."""
-        return self._scan(name, self._tables[name].folders[-1:])
+        return self._scan(name, table.folders if partitions is None else table.folders_of(partitions))
 
     def replace(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._tables[name] = self._write(name, _gathered(rows, by_day), by_day)
 
     def append(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
-        """Add ``rows`` to a table, creating it if need be, without rewriting what it holds."""
-        self._extend(name, _gathered(rows, by_day), by_day, dropped_days=())
+        """Add ``rows`` to a table, creating it if need be. Only partitions that get too scattered are rewritten."""
+        self._extend(name, _gathered(rows, by_day), by_day, dropped=())
+        self.compact(name, MAX_FOLDERS)
 
     def replace_days(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
         """Drop ``days`` from a table stored by day and add ``rows``. Other days are not rewritten."""
-        self._extend(name, _gathered(rows, by_day=True), by_day=True, dropped_days=days)
+        self.replace_partitions(name, rows, days, by_day=True)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[Partition], by_day: bool) -> None:
+        """Drop some days or shards from a table and add ``rows``. The others are not rewritten."""
+        self._extend(name, _gathered(rows, by_day), by_day, partitions)
 
     def update_days(self, name: str, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite ``days`` through a row-by-row ``change`` that keeps each row on its day. Nothing is shuffled."""
-        self._extend(name, change(self.read(name, days)), by_day=True, dropped_days=days)
+        self._extend(name, change(self.read(name, days)), by_day=True, dropped=days)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered: by day, or else by its first column."""
-        rows = self.read(name)
-        by_day = any("/" in folder for folder in self._tables[name].folders)
-        self.replace(name, rows if by_day else rows.orderBy(rows.columns[0]), by_day)
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite the partitions that lie in more than ``max_folders``; without partitions, by the first column."""
+        table, by_day = self._tables[name], self.is_by_day(name)
+        counts = Counter(folder.partition("/")[2] for folder in table.folders)
+        if scattered := [path for path, count in counts.items() if count > max_folders]:
+            rows = self._scan(name, table.folders_of(scattered), with_shard=table.is_filed_by(SHARD))
+            rows = _gathered(rows, by_day) if _levels(rows, by_day) else rows.orderBy(rows.columns[0])
+            self._extend(name, rows, by_day, scattered)
 
     def publish(self) -> None:
         """Make all writes so far visible in one step."""
@@ -132,30 +157,31 @@ class Warehouse:
         writes = Folder(self.spark, f"{self.root}/{name}").names("write=*")
         return [f"{self.root}/{name}/{write}" for write in writes if write not in used]
 
-    def _extend(self, name: str, rows: DataFrame, by_day: bool, dropped_days: Collection[date]) -> None:
+    def _extend(self, name: str, rows: DataFrame, by_day: bool, dropped: Collection[Partition]) -> None:
         kept = []
         if name in self:
             stored = self._tables[name]
-            expected = StructType.fromJson(stored.schema).simpleString()
-            if rows.schema.simpleString() != expected:
-                raise ValueError(f"{name} holds {expected}, not {rows.schema.simpleString()}")
-            dropped = set(stored.folders_of(dropped_days))
-            kept = [folder for folder in stored.folders if folder not in dropped]
+            expected, given = StructType.fromJson(stored.schema).simpleString(), rows.drop(SHARD).schema.simpleString()
+            if given != expected:
+                raise ValueError(f"{name} holds {expected}, not {given}")
+            outdated = set(stored.folders_of(dropped))
+            kept = [folder for folder in stored.folders if folder not in outdated]
         written = self._write(name, rows, by_day)
         self._tables[name] = _Table(written.schema, kept + written.folders)
 
     def _write(self, name: str, rows: DataFrame, by_day: bool) -> _Table:
         write = f"write={self._number + 1}-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{write}"
-        if not by_day:
-            rows.write.parquet(path)
+        path, levels = f"{self.root}/{name}/{write}", _levels(rows, by_day)
+        rows.write.partitionBy(levels).parquet(path)
+        if not levels:
             return _Table(rows.schema.jsonValue(), [write])
-        rows.write.partitionBy(DAY).parquet(path)
-        days = Folder(self.spark, path).names(f"{DAY}=*")
-        return _Table(rows.schema.jsonValue(), [f"{write}/{day}" for day in days])
+        partitions = Folder(self.spark, path).names("/".join(f"{level}=*" for level in levels))
+        return _Table(rows.drop(SHARD).schema.jsonValue(), [f"{write}/{partition}" for partition in partitions])
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, folders: list[str], with_shard: bool = False) -> DataFrame:
         schema, base = StructType.fromJson(self._tables[name].schema), f"{self.root}/{name}"
+        if with_shard:
+            schema.add(SHARD, "string")
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", base)

@@ -7,13 +7,17 @@ from plantkpi.functions.clock import utc_day
 from plantkpi.operators.bookings import CHECKED_KEY, screen_bookings
 from plantkpi.sources.landing import Landing
 from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import days_in
 from plantkpi.sources.warehouse import DAY, Warehouse
-from plantkpi.streaming.incremental import stored_matches
+from plantkpi.streaming.incremental import settle_versions
+from plantkpi.streaming.live_table import IDS_PER_SHARD, LiveTable
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
 LOADED_TABLE = "live_bookings"
 SET_ASIDE_TABLE = "live_bookings_set_aside"
+LEDGER_TABLE = "live_bookings_ledger"
+
+_LOADED = LiveTable(LOADED_TABLE, f"booking_id div {IDS_PER_SHARD}")
+_SET_ASIDE = LiveTable(SET_ASIDE_TABLE, _LOADED.shard, by_day=False)
 
 
 def stream_booking_ingest(
@@ -21,7 +25,7 @@ def stream_booking_ingest(
 ) -> DataFrame:
     """Store each valid booking once, and return the number of landed rows per landing day and outcome.
 
-    ``live_bookings`` holds the rows of the strict load by day, with the ``created_at`` that decides
+    ``live_bookings`` holds the rows of the strict load by day, and a ledger the ``created_at`` that decides
     between versions. ``live_bookings_set_aside`` holds all others, with a ``reason`` and their ``copies``.
     """
     landing = Landing(spark, input_dir)
@@ -30,37 +34,38 @@ def stream_booking_ingest(
         _store(screen_bookings(batch, landing.read("stations"), landing.read("work_orders")), warehouse)
 
     warehouse = run_stream(landing.stream("bookings", pace.files_per_batch), LOADED_TABLE, ingest, output_dir, pace)
-    loaded = warehouse.read(LOADED_TABLE).selectExpr("created_at", "'loaded' AS outcome", "1L AS copies")
+    loaded = warehouse.read(LEDGER_TABLE).selectExpr("created_at", "'loaded' AS outcome", "sign AS copies")
     set_aside = warehouse.read(SET_ASIDE_TABLE).selectExpr("created_at", "reason AS outcome", "copies")
     return (
         loaded.unionByName(set_aside)
         .groupBy(utc_day("created_at").alias("landed_day"), "outcome")
         .agg(F.sum("copies").alias("row_count"))
+        .where("row_count > 0")
     )
 
 
 def _store(screened: DataFrame, warehouse: Warehouse) -> None:
-    """Let the batch's versions compete with the stored ones, and file the winners and the rest.
+    """Let the batch's earliest valid versions compete with those in the ledger, and file the winners and the rest.
 
     Copies are counted first, so a booking has at most one row for each time that it landed.
     """
-    columns = [*screened.drop("reason").columns, DAY]
+    columns = [*screened.drop("reason", "created_at").columns, DAY]
+    place = F.row_number().over(Window.partitionBy(*CHECKED_KEY).orderBy(F.asc_nulls_first("reason"), "created_at"))
     versions = screened.groupBy(screened.columns).agg(F.count("*").alias("copies"))
-    versions = versions.withColumns({DAY: utc_day("date_of_booking"), "is_new": F.lit(True)})
-    if LOADED_TABLE in warehouse:
-        versions = materialize(versions)
-        holders = stored_matches(warehouse.read(LOADED_TABLE), versions, CHECKED_KEY)
-        holders = holders.selectExpr("*", "1L AS copies", "false AS is_new")
-        versions = versions.unionByName(holders, allowMissingColumns=True)
+    versions = versions.withColumns({DAY: utc_day("date_of_booking"), "competes": F.isnull("reason") & (place == 1)})
+    versions = materialize(versions)
 
-    contest = Window.partitionBy(*CHECKED_KEY).orderBy(F.asc_nulls_first("reason"), "created_at", "is_new")
-    judged = materialize(versions.withColumn("wins", F.isnull("reason") & (F.row_number().over(contest) == 1)))
+    entries = versions.where("competes").select(*CHECKED_KEY, "created_at", DAY)
+    changes = settle_versions(warehouse, LEDGER_TABLE, entries, CHECKED_KEY)
+    judged = versions.join(changes.where("sign = 1").select(*CHECKED_KEY, "sign"), CHECKED_KEY, "left")
+    judged = judged.withColumn("wins", F.expr("competes AND sign IS NOT NULL"))
+    rest = ["created_at", "coalesce(reason, 'repeat') AS reason", "copies - int(wins) AS copies"]
+    set_aside = judged.selectExpr(*columns, *rest).where("copies > 0")
 
-    set_aside = judged.selectExpr(*columns, "coalesce(reason, 'repeat') AS reason", "copies - int(wins) AS copies")
-    warehouse.append(SET_ASIDE_TABLE, set_aside.where("copies > 0"))
-
-    loaded, displaced = judged.where("wins AND is_new").select(columns), judged.where("NOT wins AND NOT is_new")
-    days = days_in(displaced) if LOADED_TABLE in warehouse else []
-    if days:
-        loaded = loaded.unionByName(warehouse.read(LOADED_TABLE, days).join(displaced, CHECKED_KEY, "left_anti"))
-    warehouse.replace_days(LOADED_TABLE, loaded, days)
+    if LOADED_TABLE in warehouse:
+        displaced = changes.where("sign = -1")
+        losers = _LOADED.near(warehouse, displaced).join(displaced.drop(DAY), CHECKED_KEY)
+        set_aside = set_aside.union(losers.selectExpr(*columns, "created_at", "'repeat'", "1L"))
+        _LOADED.revise(warehouse, displaced, CHECKED_KEY, losers.select(columns).limit(0))
+    _LOADED.append(warehouse, judged.where("wins").select(columns))
+    _SET_ASIDE.append(warehouse, set_aside)

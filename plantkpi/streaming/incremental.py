@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators.keys import earliest_version, sum_by
 from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import days_in, near_ids
 from plantkpi.sources.warehouse import Warehouse
-
-
-def stored_matches(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key, which starts with an id, with ``arrivals``."""
-    return near_ids(stored, arrivals, key[0]).join(arrivals, list(key), "left_semi")
+from plantkpi.streaming.live_table import IDS_PER_SHARD, LiveTable
 
 
 def settle_versions(warehouse: Warehouse, ledger: str, versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,38 +16,41 @@ def settle_versions(warehouse: Warehouse, ledger: str, versions: DataFrame, key:
 
     A row that starts to count has ``sign`` 1, and a stored row that it displaces has ``sign`` -1. The
     changes are appended to the ``ledger`` table, whose earliest row for a key is thus the one that counts.
+    The key starts with an id, by whose ranges the ledger is sharded.
     """
-    changes = earliest_version(versions, key).withColumn("sign", F.lit(1))
-    if ledger in warehouse:
-        arrivals = materialize(changes)
-        holders = earliest_version(stored_matches(warehouse.read(ledger), arrivals, key), key)
-        contest = Window.partitionBy(*key).orderBy("created_at", "sign")
-        changes = (
-            arrivals.unionByName(holders.withColumn("sign", F.lit(-1)))
-            .withColumn("winner_sign", F.first("sign").over(contest))
-            .where("winner_sign = 1")
-            .drop("winner_sign")
-        )
-    warehouse.append(ledger, changes)
-    return warehouse.read_last_write(ledger)
+    table = LiveTable(ledger, f"{key[0]} div {IDS_PER_SHARD}", by_day=False)
+    arrivals = earliest_version(versions, key).withColumn("sign", F.lit(1))
+    if ledger not in warehouse:
+        table.append(warehouse, arrivals)
+        return warehouse.read(ledger)
+
+    arrivals = materialize(arrivals)
+    holders = earliest_version(table.matches(warehouse, arrivals, key), key).withColumn("sign", F.lit(-1))
+    winner_sign = F.first("sign").over(Window.partitionBy(*key).orderBy("created_at", "sign"))
+    contest = arrivals.unionByName(holders).withColumn("winner_sign", winner_sign)
+    changes = materialize(contest.where("winner_sign = 1").drop("winner_sign"))
+    table.append(warehouse, changes)
+    return changes
 
 
 def add_to_totals(
     warehouse: Warehouse,
-    table: str,
+    table: LiveTable,
     changes: DataFrame,
     key: Sequence[str],
     amounts: Sequence[str],
     finish: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Add the signed ``amounts`` of ``changes`` to a table stored by day, rewriting only their days.
+    """Add the signed ``amounts`` of ``changes`` to the stored rows of their keys.
 
-    ``finish`` turns the new totals of those days into the rows to store, which must keep the amounts.
+    ``finish`` turns the new totals into the rows to store, which must keep the amounts.
     """
-    signed = [F.expr(f"sum(sign * {amount}) AS {amount}") for amount in amounts]
-    totals = materialize(changes.groupBy(*key).agg(*signed))
-    days = days_in(totals)
-    if table in warehouse:
-        both = totals.unionByName(warehouse.read(table, days).select(totals.columns))
-        totals = sum_by(both, key, amounts).select([F.col(f.name).cast(f.dataType) for f in totals.schema])
-    warehouse.replace_days(table, finish(totals), days)
+    added = changes.groupBy(*key).agg(*(F.expr(f"sum(sign * {amount}) AS {amount}") for amount in amounts))
+    if table.name not in warehouse:
+        table.append(warehouse, finish(added))
+        return
+
+    added = materialize(added)
+    both = added.unionByName(table.matches(warehouse, added, key).select(added.columns))
+    totals = sum_by(both, key, amounts).select([F.col(field.name).cast(field.dataType) for field in added.schema])
+    table.revise(warehouse, added, key, finish(totals))

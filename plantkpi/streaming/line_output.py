@@ -10,11 +10,13 @@ from plantkpi.operators.keys import sum_by
 from plantkpi.sources.landing import Landing
 from plantkpi.sources.warehouse import DAY, Warehouse
 from plantkpi.streaming.incremental import add_to_totals, settle_versions
+from plantkpi.streaming.live_table import STATIONS_PER_SHARD, LiveTable
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
 OUTPUT_TABLE = "live_line_output"
 LEDGER_TABLE = "live_line_output_ledger"
 
+_TOTALS = LiveTable(OUTPUT_TABLE, f"line_id div {STATIONS_PER_SHARD}")
 _HOUR = [DAY, "hour_start"]
 _AMOUNTS = ["total_production", "total_scrap", "total_rework"]
 
@@ -44,7 +46,7 @@ def stream_line_output_hourly(
         changes = settle_versions(warehouse, LEDGER_TABLE, batch, ["id"])
         per_station = sum_by(changes, ["station_id", *_HOUR, "sign"], _AMOUNTS)
         per_line = per_station.join(master_data.line_stations(landing.read("stations")), "station_id")
-        add_to_totals(warehouse, OUTPUT_TABLE, per_line, ["line_id", *_HOUR], _AMOUNTS, _with_good_quantity)
+        add_to_totals(warehouse, _TOTALS, per_line, ["line_id", *_HOUR], _AMOUNTS, _with_good_quantity)
 
     return run_stream(booked, OUTPUT_TABLE, count, output_dir, pace).read(OUTPUT_TABLE).drop(DAY)
 

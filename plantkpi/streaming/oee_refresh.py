@@ -9,11 +9,13 @@ from plantkpi.operators.lookups import with_station_name
 from plantkpi.sources.landing import Landing
 from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming.incremental import add_to_totals, settle_versions
+from plantkpi.streaming.live_table import STATIONS_PER_SHARD, LiveTable
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
 OEE_TABLE = "live_oee"
 LEDGER_TABLE = "live_oee_ledger"
 
+_TOTALS = LiveTable(OEE_TABLE, f"station_id div {STATIONS_PER_SHARD}")
 _VERSION = ["id", "created_at", *STATION_DAY]
 _AMOUNTS = ["counted_rows", "total_bookings", "good_count", "productive_rows", "productive_us", "scheduled_us"]
 
@@ -41,7 +43,7 @@ def stream_oee_refresh(
 
     def refresh(batch: DataFrame, warehouse: Warehouse) -> None:
         changes = settle_versions(warehouse, LEDGER_TABLE, batch, ["id", "is_booking"])
-        add_to_totals(warehouse, OEE_TABLE, changes, STATION_DAY, _AMOUNTS, with_rates)
+        add_to_totals(warehouse, _TOTALS, changes, STATION_DAY, _AMOUNTS, with_rates)
 
     feeds = booked.unionByName(logged, allowMissingColumns=True).withColumn("counted_rows", F.lit(1))
     return run_stream(feeds, OEE_TABLE, refresh, output_dir, pace).read(OEE_TABLE).select(oee.DAILY_COLUMNS)

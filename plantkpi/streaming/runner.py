@@ -47,14 +47,13 @@ def run_stream(
     neither is of use without the other.
     """
     spark = stream.sparkSession
-    at_start = Warehouse(spark, output_dir)
-    root, checkpoint = at_start.root, f"{at_start.root}/_streams/{name}"
-    if name in at_start.progress and not Folder(spark, checkpoint).names("offsets"):
+    warehouse = Warehouse(spark, output_dir)
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    if name in warehouse.progress and not Folder(spark, checkpoint).names("offsets"):
         # Batches would be numbered from zero again, and new rows taken for ones already applied.
         raise FileNotFoundError(f"{checkpoint} is missing. Restore it, or rebuild {name} in a new output folder.")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        warehouse = Warehouse(spark, root)
         if number > warehouse.progress.get(name, -1):
             with warehouse:
                 apply_batch(batch, warehouse)
@@ -68,7 +67,7 @@ def run_stream(
     finally:
         query.stop()
 
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(spark, warehouse.root)
     if name not in warehouse.progress:
         log.warning("No files have landed for %s, so its tables are empty", name)
         with warehouse:

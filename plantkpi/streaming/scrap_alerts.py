@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantkpi.operators import anomalies, production
-from plantkpi.operators.keys import STATION, STATION_DAY, sum_by, upserted
+from plantkpi.operators.keys import STATION, STATION_DAY, sum_by
 from plantkpi.sources.landing import Landing
-from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import days_in
 from plantkpi.sources.warehouse import Warehouse
+from plantkpi.streaming.live_table import StationSeries
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
 ALERTS_TABLE = "live_scrap_alerts"
 
+_ALERTS = StationSeries(ALERTS_TABLE, STATION_DAY, period="unix_date(production_day)", looks_back=2)
 _AMOUNTS = ["total_production", "total_scrap"]
 
 
@@ -21,7 +21,7 @@ def stream_scrap_alerts(
     """Keep each station's daily scrap rate, next-day prediction and alert in ``live_scrap_alerts``.
 
     A batch is added to the stored daily totals. A late reading changes its own day and the predictions
-    of the station's next two, and only days on which some row changed are rewritten.
+    of the station's next two, so only those and the two rows before it are read.
     """
     readings = Landing(spark, input_dir).stream("quality_data", pace.files_per_batch)
     placed = readings.where("station_id IS NOT NULL AND event_time IS NOT NULL")
@@ -29,14 +29,7 @@ def stream_scrap_alerts(
 
 
 def _update_alerts(readings: DataFrame, warehouse: Warehouse) -> None:
-    arrived = production.reading_totals(readings).select(*STATION_DAY, *_AMOUNTS)
-    if ALERTS_TABLE not in warehouse:
-        warehouse.replace(ALERTS_TABLE, anomalies.scrap_prediction(arrived, by=STATION), by_day=True)
-        return
-
-    arrived = materialize(arrived)
-    before = warehouse.read(ALERTS_TABLE).join(arrived, "station_id", "left_semi")
-    totals = sum_by(before.select(arrived.columns).unionByName(arrived), STATION_DAY, _AMOUNTS)
-    corrections = materialize(anomalies.scrap_prediction(totals, by=STATION).subtract(before))
-    days = days_in(corrections)
-    warehouse.replace_days(ALERTS_TABLE, upserted(warehouse.read(ALERTS_TABLE, days), corrections, STATION_DAY), days)
+    def predict(amounts: DataFrame) -> DataFrame:
+        return anomalies.scrap_prediction(sum_by(amounts, STATION_DAY, _AMOUNTS), _ALERTS.looks_back, by=STATION)
+
+    _ALERTS.absorb(warehouse, production.reading_totals(readings).select(*STATION_DAY, *_AMOUNTS), predict)

@@ -1,21 +1,19 @@
 """The clean state history, kept current from the state feed."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plantkpi.functions.clock import utc_day
+from plantkpi.functions.clock import SECONDS_PER_DAY
 from plantkpi.operators import intervals
-from plantkpi.operators.keys import STATION_DAY
 from plantkpi.sources.landing import Landing
-from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import days_in
-from plantkpi.sources.warehouse import DAY, Warehouse
+from plantkpi.sources.warehouse import Warehouse
+from plantkpi.streaming.live_table import StationSeries
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
 HISTORY_TABLE = "live_state_intervals"
-OUTLINE_TABLE = "live_state_outline"
+PERIODS_PER_DAY = 6
+
+_PERIOD = f"floor(unix_seconds(event_time) / {SECONDS_PER_DAY // PERIODS_PER_DAY})"
+_HISTORY = StationSeries(HISTORY_TABLE, intervals.HISTORY_KEY, _PERIOD, PERIODS_PER_DAY, looks_ahead=1)
 
 
 def stream_close_state_intervals(
@@ -23,53 +21,15 @@ def stream_close_state_intervals(
 ) -> DataFrame:
     """Keep ``live_state_intervals`` equal to the state history of all rows seen so far, and return it.
 
-    A batch closes anew the days it falls on, and any earlier day that left an interval open just before
-    it. The other days are not read: a small outline tells when each begins and whether it ends open.
+    For each station in a batch, the four-hour periods it falls in are closed anew, and so is the station's
+    period before each, which may have ended open. Only shards in which an interval changed are rewritten.
     """
     landing = Landing(spark, input_dir)
 
     def absorb(batch: DataFrame, warehouse: Warehouse) -> None:
         reports = intervals.state_reports(batch, landing.read("stations"), landing.read("machine_conditions"))
-        _store(intervals.merge_reports(reports), warehouse)
+        _HISTORY.absorb(warehouse, reports, lambda rows: intervals.close_intervals(intervals.merge_reports(rows)))
 
     feed = landing.stream("machine_condition_data", pace.files_per_batch)
     warehouse = run_stream(feed, HISTORY_TABLE, absorb, output_dir, pace)
     return warehouse.read(HISTORY_TABLE).select(intervals.HISTORY_COLUMNS)
-
-
-def _store(arrivals: DataFrame, warehouse: Warehouse) -> None:
-    if HISTORY_TABLE not in warehouse:
-        warehouse.replace(HISTORY_TABLE, intervals.close_intervals(arrivals), by_day=True)
-        warehouse.replace(OUTLINE_TABLE, _outline(warehouse.read(HISTORY_TABLE)), by_day=True)
-        return
-
-    arrivals, outline = materialize(arrivals), warehouse.read(OUTLINE_TABLE)
-    days = _affected_days(arrivals, outline)
-    if not days:
-        return
-    changes = intervals.merge_reports(warehouse.read(HISTORY_TABLE, days).select(arrivals.columns).union(arrivals))
-    # The first start of each later day that is not read stands in for it, as a row with no condition.
-    unread = outline.where((F.col(DAY) > days[0]) & ~F.col(DAY).isin(days))
-    stand_ins = unread.selectExpr("station_id", "first_start AS event_time")
-    closed = intervals.close_intervals(changes.unionByName(stand_ins, allowMissingColumns=True))
-    warehouse.replace_days(HISTORY_TABLE, closed.where("condition_id IS NOT NULL"), days)
-    warehouse.replace_days(OUTLINE_TABLE, _outline(warehouse.read(HISTORY_TABLE, days)), days)
-
-
-def _outline(history: DataFrame) -> DataFrame:
-    """Each station-day's first start and, if it ends open, the last day on which a new row could close it."""
-    open_until = (
-        F.when(F.isnotnull(intervals.own_end()), None)
-        .when(F.expr("end_time > event_time"), utc_day("end_time"))
-        .otherwise(F.expr("DATE '9999-12-31'"))
-    )
-    return history.groupBy(*STATION_DAY).agg(
-        F.min("event_time").alias("first_start"),
-        F.max_by(open_until, F.struct(*intervals.CHANGE_ORDER)).alias("open_until"),
-    )
-
-
-def _affected_days(arrivals: DataFrame, outline: DataFrame) -> list[date]:
-    touched = arrivals.select("station_id", utc_day("event_time").alias("touched_day")).distinct()
-    reopened = outline.join(touched, "station_id").where(f"{DAY} < touched_day AND touched_day <= open_until")
-    return days_in(reopened.select(DAY).union(touched.select("touched_day")))

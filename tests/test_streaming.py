@@ -57,7 +57,7 @@ def test_any_batches_and_stops_give_the_defined_result(spark, land, output_dir,
     assert_same_rows(result, run_sql(sql_definitions()[name], folder))
     assert list(Warehouse(spark, output_dir).progress.values()) == [4]
     if name == "stream_booking_ingest":
-        stored = Warehouse(spark, output_dir).read(booking_ingest.LOADED_TABLE).drop("created_at", "production_day")
+        stored = Warehouse(spark, output_dir).read(booking_ingest.LOADED_TABLE).drop("production_day")
         assert_same_rows(stored, run_sql(sql_definitions()["load_bookings_checked"], folder))
 
 
