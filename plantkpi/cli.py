@@ -57,6 +57,8 @@ def _add_options(parser: argparse.ArgumentParser, function: EntryPoint) -> None:
         add("--description", default=parameters["description"].default, help="the failure description to look up")
     if "merged" in parameters:
         add("--merged", type=_id_pairs, default=parameters["merged"].default, help="failure ids, as OLD=NEW,...")
+    if "restage" in parameters:
+        add("--from-staging", dest="restage", action="store_false", help="use the stored staging tables as they are")
     if "pace" in parameters:
         add("--files-per-batch", type=int, default=Pace.files_per_batch, help="the most files in one batch")
         add("--poll-seconds", type=int, help="keep running, and look for new files this often")

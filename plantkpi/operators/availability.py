@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantkpi.functions.clock import SECONDS_PER_HOUR
 from plantkpi.functions.exact import MICROS_PER_HOUR, hours, hundredths, percent, percent_product, ratio
 from plantkpi.operators.keys import STATION_DAY
+from plantkpi.operators.lookups import with_station_name
 
 # Condition ids as the mart reads them.
 RUN_CODE = 17
@@ -118,3 +119,16 @@ def mtbf_mttr(history: DataFrame, run_code: int = RUN_CODE, failure_code: int =
             "mttr_hours": ratio(hundredths("breakdown_time_hours"), "100 * failure_count"),
         }
     )
+
+
+def mtbf_kpi(reliability: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station's MTBF from ``mtbf_mttr``, with its name and the hours and count behind it."""
+    named = with_station_name(reliability, stations)
+    return named.select("station_id", "station_name", "run_time_hours", "failure_count", "mtbf_hours")
+
+
+def mttr_kpi(reliability: DataFrame) -> DataFrame:
+    """The MTTR of each station that has failed, with the hours and count behind it."""
+    return reliability.where("failure_count > 0").selectExpr(
+        "station_id", "breakdown_time_hours AS repair_time_hours", "failure_count AS repair_count", "mttr_hours"
+    )

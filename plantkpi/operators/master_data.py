@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.functions.text import readable_id
 from plantkpi.operators.lookups import join_lookup
+from plantkpi.operators.numbering import number_rows
 
 
 def line_stations(stations: DataFrame) -> DataFrame:
@@ -72,6 +73,21 @@ def valid_failure_types(landed: DataFrame, groups: DataFrame, sites: DataFrame)
     )
 
 
+def part_dimensions(parts: DataFrame, workplans: DataFrame) -> DataFrame:
+    """Every part type, part group, part group type and ERP group in use, numbered by table and name.
+
+    A part group has the least ``group_type`` of its parts, and an ERP group the least ``description`` of its steps.
+    """
+    labels = """stack(3, 'part_types', part_type, NULL, 'part_groups', part_group, part_group_type,
+                         'part_group_types', part_group_type, NULL) AS (table_name, name, group_type)"""
+    steps = workplans.selectExpr("inline(worksteps)")
+    erp_groups = steps.selectExpr("'erp_groups' AS table_name", "erp_grp_no AS name", "erp_grp_desc AS description")
+    uses = parts.selectExpr(labels).unionByName(erp_groups, allowMissingColumns=True).where("name IS NOT NULL")
+    details = {"group_type": F.min("group_type"), "description": F.min("description"), "usage_count": F.count("*")}
+    values = uses.groupBy("table_name", "name").agg(*(value.alias(name) for name, value in details.items()))
+    return number_rows(values, ["table_name", "name"], "id").select("table_name", "name", "id", *details)
+
+
 def _parents_named_by(children: DataFrame, parent_id: str, *attributes: str) -> DataFrame:
     named = children.where(f"{parent_id} IS NOT NULL").groupBy(F.col(parent_id).alias("id"))
     return named.agg(*(F.min(attribute).alias(attribute) for attribute in attributes))

@@ -170,6 +170,16 @@ def clone_check(types: DataFrame) -> DataFrame:
     )
 
 
+def plan_clone_merge(types: DataFrame) -> DataFrame:
+    """Each type's ``outcome``: merged into the first real type with its base name, no_original, or kept."""
+    real = types.where(~_is_clone()).groupBy(F.col("failure_type_desc").alias("base_name"))
+    targets = clone_check(types).join(real.agg(F.min("failure_type_id").alias("merged_into_id")), "base_name")
+    outcome = F.when(F.isnotnull("merged_into_id"), "merged").when(_is_clone(), "no_original").otherwise("kept")
+    return types.join(targets.select("failure_type_id", "merged_into_id"), "failure_type_id", "left").select(
+        "failure_type_id", "failure_type_code", outcome.alias("outcome"), "merged_into_id"
+    )
+
+
 def canonical_failure_types(
     types: DataFrame, run_time: datetime, standards: Mapping[str, str] = STANDARD_FAILURE_TYPES
 ) -> DataFrame:

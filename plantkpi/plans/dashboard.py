@@ -7,13 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantkpi.operators import audit, bookings, diagnosis, downtime, losses, oee, overview, quality, states
+from plantkpi.operators import audit, availability, bookings, diagnosis, downtime, losses, oee, overview, quality, states
 from plantkpi.operators.keys import STATION_DAY
-from plantkpi.plans.steps import catalog, checked, replacing, run_together, stored_totals
+from plantkpi.plans import repairs
+from plantkpi.plans.facts import stage_bookings, stage_states
+from plantkpi.plans.mart import RELIABILITY_TABLE
+from plantkpi.plans.staging import store_staging
+from plantkpi.plans.steps import catalog, replacing, run_together, stored_totals
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
 from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import upsert
+from plantkpi.sources.sinks import upsert, upsert_days
 from plantkpi.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,42 +44,90 @@ CONTROL_COLUMNS = {
     "dashboard_overview": "mtbf_hours",
     DIAGNOSIS_TABLE: "action_rule",
 }
+RELIABILITY_CONTROL_COLUMNS = {
+    "mtbf_kpi": "run_time_hours",
+    "mttr_kpi": "repair_time_hours",
+    "dashboard_overview": "mttr_hours",
+    RELIABILITY_TABLE: "mtbf_hours",
+}
 
 
 def kpi_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    restage: bool = True,
 ) -> DataFrame:
-    """Refresh the dashboard's eight tables in one release, and return a row count and total for each.
+    """Refresh the dashboard's tables in one release, and return a row count and total for the main eight.
 
-    KPI rows are upserted, so days that have left the landing folder stay on the dashboard. Every row
-    written is stamped with ``run_time``. The diagnosis uses the output folder's failure catalogs, with
-    their repairs, if it has any. The OEE control checks are stored and logged.
+    The two feeds are staged first; without ``restage``, the stored staging tables are used as they are.
+    Either way, repairs made in the output folder reach the diagnosis. KPI rows are upserted, so days that
+    have left the landing folder stay on the dashboard. Only rows that changed are stamped with ``run_time``,
+    and only their days rewritten. MTBF, MTTR and the OEE control checks are stored too.
     """
     plant = Plant(spark, input_dir)
-    created_at = {"created_at": F.lit(run_time)}
     with Warehouse(spark, output_dir) as warehouse:
         booking_totals, label_totals, reliability = run_together(
             spark,
             [
-                partial(_stage_bookings, plant, warehouse),
-                partial(_stage_states, plant, warehouse),
-                lambda: materialize(plant.reliability),
+                partial(_booking_totals, plant, warehouse, restage),
+                partial(_label_totals, plant, warehouse, restage),
+                partial(_store_reliability, plant.reliability, plant.stations, warehouse, run_time),
             ],
         )
-        tables = _kpi_tables(booking_totals, label_totals, reliability, plant.stations)
-        stamped = {name: rows.withColumns(created_at) for name, rows in tables.items()}
-        run_together(spark, [partial(upsert, warehouse, name, stamped[name], key) for name, key in UPSERT_KEYS.items()])
+        stations = plant.stations if restage else catalog(warehouse, plant, "stations")
+        tables = _kpi_tables(booking_totals, label_totals, reliability, stations)
+        run_together(spark, [partial(_upsert_kpi, warehouse, name, rows, run_time) for name, rows in tables.items()])
 
         stored_oee = warehouse.read("oee_kpi")
         types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
         diagnosed = diagnosis.diagnose_stations(stored_oee, booking_totals, label_totals, types, groups)
-        advised = diagnosis.recommend_actions(diagnosis.regrade(diagnosed)).withColumns(created_at)
+        advised = _stamped(diagnosis.recommend_actions(diagnosis.regrade(diagnosed)), run_time)
         findings = {DIAGNOSIS_TABLE: advised, "oee_control_checks": audit.oee_control_checks(stored_oee)}
         run_together(spark, replacing(warehouse, findings))
     log.info("OEE control checks: %s", warehouse.read("oee_control_checks").first().asDict())
     return stored_totals(warehouse, CONTROL_COLUMNS)
 
 
+def repaired_staging_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Stage the landed data, apply the five repairs, refresh the dashboard from the result, and return its diagnosis.
+
+    Each step is a release of its own and can be repeated. Catalog rows that are already stored are not
+    staged again, so a run that stops half-way has undone no earlier repair.
+    """
+    with Warehouse(spark, output_dir) as warehouse:
+        store_staging(Plant(spark, input_dir), warehouse, keep_catalogs=True)
+    folders = (spark, input_dir, warehouse.root)
+    repairs.normalize_machine_conditions(*folders, run_time)
+    repairs.repair_orphan_failure_types(*folders)
+    repairs.canonicalize_failure_types(*folders, run_time)
+    repairs.canonicalize_failure_groups(*folders, run_time)
+    repairs.remap_booking_failures(*folders)
+    kpi_refresh(*folders, run_time, restage=False)
+    return Warehouse(spark, warehouse.root).read(DIAGNOSIS_TABLE).drop("diagnosis", "created_at")
+
+
+def reliability_kpi_publish(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store MTBF and MTTR with the hours and counts behind them, and the two tables that are built on them.
+
+    Those are the dashboard overview and the reliability diagnosis. Returns a row count and total for all four.
+    """
+    plant = Plant(spark, input_dir)
+    with Warehouse(spark, output_dir) as warehouse:
+        reliability = _store_reliability(plant.reliability, plant.stations, warehouse, run_time)
+        front_page = overview.dashboard_overview(plant.daily_oee, reliability)
+        mixed_losses = losses.daily_mixed_losses(plant.state_history, plant.bookings_by_day)
+        graded = _stamped(diagnosis.reliability_diagnostic(reliability, mixed_losses), run_time)
+        steps = [partial(_upsert_kpi, warehouse, "dashboard_overview", front_page, run_time)]
+        run_together(spark, steps + replacing(warehouse, {RELIABILITY_TABLE: graded}))
+    return stored_totals(warehouse, RELIABILITY_CONTROL_COLUMNS)
+
+
 def oee_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute daily OEE and upsert it, keeping what each day first showed before late rows came."""
     plant = Plant(spark, input_dir)
@@ -99,23 +151,46 @@ def revise_oee(
     return warehouse.read(OEE_REVISIONS_TABLE)
 
 
-def _stage_bookings(plant: Plant, warehouse: Warehouse) -> DataFrame:
-    warehouse.replace("bookings", checked(plant.bookings, "bookings"), by_day=True)
+def _booking_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> DataFrame:
+    if restage:
+        stage_bookings(plant, warehouse)
     grain = [*STATION_DAY, "failed_id"]
     totals = bookings.booking_totals(warehouse.read("bookings"), grain)
     return materialize(totals.select(*grain, *bookings.Match.EXACT.totals.values()))
 
 
-def _stage_states(plant: Plant, warehouse: Warehouse) -> DataFrame:
-    warehouse.replace("machine_condition_data", checked(plant.states, "machine_condition_data"))
+def _label_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> DataFrame:
+    if restage:
+        stage_states(plant, warehouse)
     return materialize(states.label_totals(warehouse.read("machine_condition_data")))
 
 
+def _store_reliability(figures: DataFrame, stations: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Replace ``mtbf_kpi`` and ``mttr_kpi``, and return each station's MTBF and MTTR as stored."""
+    figures = materialize(figures)
+    tables = {"mtbf_kpi": availability.mtbf_kpi(figures, stations), "mttr_kpi": availability.mttr_kpi(figures)}
+    for name, rows in tables.items():
+        warehouse.replace(name, _stamped(rows, run_time))
+    both = warehouse.read("mtbf_kpi").join(warehouse.read("mttr_kpi"), "station_id", "left")
+    return both.select("station_id", "mtbf_hours", "mttr_hours")
+
+
+def _upsert_kpi(warehouse: Warehouse, name: str, rows: DataFrame, run_time: datetime) -> None:
+    upsert_days(warehouse, name, _stamped(rows, run_time), UPSERT_KEYS[name], stamp="created_at")
+
+
+def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    return rows.withColumn("created_at", F.lit(run_time))
+
+
 def _kpi_tables(
     booking_totals: DataFrame, label_totals: DataFrame, reliability: DataFrame, stations: DataFrame
 ) -> dict[str, DataFrame]:
-    daily_quality = quality.quality_kpi_daily(booking_totals, stations)
-    daily_oee = oee.oee_daily(oee.station_days(booking_totals, label_totals), stations)
+    shared = [
+        partial(materialize, quality.quality_kpi_daily(booking_totals, stations)),
+        partial(materialize, oee.oee_daily(oee.station_days(booking_totals, label_totals), stations)),
+    ]
+    daily_quality, daily_oee = run_together(stations.sparkSession, shared)
     return {
         "quality_kpi": quality.quality_kpi(daily_quality),
         "defect_rate_kpi": quality.defect_rate_kpi(daily_quality),

@@ -2,12 +2,13 @@
 
 import logging
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.operators import bookings, master_data, orders, states
+from plantkpi.plans.facts import with_merges
 from plantkpi.plans.steps import checked, publish_table, replacing, run_together
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
@@ -26,6 +27,27 @@ def load_plant_dimensions(
     return warehouse.read("load_plant_dimensions")
 
 
+def load_part_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the tables of part types, part groups, part group types and ERP groups, and return all their rows."""
+    plant = Plant(spark, input_dir)
+    rows = master_data.part_dimensions(plant.landed("part_master"), plant.landed("workplans"))
+
+    def table(name: str, *details: str) -> DataFrame:
+        return rows.where(F.col("table_name") == name).select("id", "name", *details, "usage_count")
+
+    type_ids = table("part_group_types").selectExpr("name AS group_type", "id AS group_type_id")
+    tables = {
+        "part_types": table("part_types"),
+        "part_groups": table("part_groups", "group_type").join(type_ids, "group_type", "left"),
+        "part_group_types": table("part_group_types"),
+        "erp_groups": table("erp_groups", "description"),
+    }
+    with Warehouse(spark, output_dir) as warehouse:
+        run_together(spark, replacing(warehouse, tables))
+    stored = (warehouse.read(name).withColumn("table_name", F.lit(name)) for name in tables)
+    return reduce(lambda first, second: first.unionByName(second, True), stored).select(rows.columns)
+
+
 def load_work_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new work orders, with their times and sites typed, to the stored ones."""
     return _add_new(Plant(spark, input_dir).orders, output_dir, "load_work_orders", "id")
@@ -79,7 +101,7 @@ def stage_machine_states(spark: SparkSession, input_dir: str, output_dir: str |
 
 def store_new_bookings(landed: DataFrame, warehouse: Warehouse) -> None:
     """Add one delivery of landed bookings to the history."""
-    counted = bookings.counted_bookings(landed)
+    counted = with_merges(bookings.counted_bookings(landed), warehouse)
     insert_if_absent(warehouse, "load_bookings", counted, ["id"], by_day=True, delivery=landed)
 
 

@@ -10,15 +10,17 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantkpi.operators import audit, quality, repair
 from plantkpi.operators.keys import union_all
+from plantkpi.plans.facts import BOOKING_TABLES, booking_table, merge_failure_types
 from plantkpi.plans.mart import RELIABILITY_TABLE, reliability_rows
 from plantkpi.plans.steps import catalog, replacing, run_together, stored_or
 from plantkpi.plant import Plant
 from plantkpi.reports.dashboard import pareto_daily_states
 from plantkpi.settings import RUN_TIME
-from plantkpi.sources.sinks import back_up, days_in
+from plantkpi.sources.sinks import back_up
 from plantkpi.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,7 +59,7 @@ def repair_orphan_failure_types(spark: SparkSession, input_dir: str, output_dir:
         log.info("Orphan failure types by verdict: %s", dict(summary.collect()))
         back_up(warehouse, "failure_types", types)
 
-        histories = [warehouse.read(name) for name in ("bookings", "load_bookings") if name in warehouse]
+        histories = [warehouse.read(name) for name in BOOKING_TABLES if name in warehouse]
         booked = union_all(rows.select("failed_id") for rows in (plant.landed("bookings"), *histories))
         warehouse.replace("orphan_repair", repair.plan_orphan_repair(types, groups, booked))
         plan = warehouse.read("orphan_repair")
@@ -103,19 +105,44 @@ def remap_booking_failures(
     input_dir: str,
     output_dir: str | None = None,
     merged: Mapping[int, int] = repair.MERGED_FAILURE_TYPES,
-    table: str = "load_bookings",
 ) -> DataFrame:
-    """Point stored bookings of merged failure types at their new type, rewriting only the days affected."""
+    """Point stored bookings of merged failure types at their new type, rewriting only the days affected.
+
+    The merges are recorded, so later loads and refreshes apply them too.
+    """
     with Warehouse(spark, output_dir) as warehouse:
-        if table not in warehouse:
-            warehouse.replace(table, Plant(spark, input_dir).bookings, by_day=True)
-            warehouse.publish()
-        stored = warehouse.read(table)
-        days = days_in(stored.where(stored.failed_id.isin(*merged)))
-        warehouse.update_days(table, days, partial(repair.remap_failure_ids, merged=merged))
+        table = booking_table(Plant(spark, input_dir), warehouse)
+        merge_failure_types(warehouse, merged)
     return warehouse.read(table).select("id", "station_id", "date_of_booking", "state", "failed_id")
 
 
+def merge_failure_clones(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Back up the failure types, move each clone's bookings to its original, and delete the clone.
+
+    Bookings and types change in one release, so no booking ever points to a deleted type. Returns what
+    happened to each type. Clones that have no original stay, and are listed in ``clones_without_original``.
+    """
+    plant = Plant(spark, input_dir)
+    with Warehouse(spark, output_dir) as warehouse:
+        types = catalog(warehouse, plant, "failure_types")
+        back_up(warehouse, "failure_types", types)
+        table = booking_table(plant, warehouse)
+        before = warehouse.read(table)
+
+        warehouse.replace("clone_merge", repair.plan_clone_merge(types))
+        plan = warehouse.read("clone_merge")
+        merged = plan.where("outcome = 'merged'").select("failure_type_id", "merged_into_id")
+        merge_failure_types(warehouse, dict(merged.collect()))
+        warehouse.replace("failure_types", types.join(merged, "failure_type_id", "left_anti"))
+        warehouse.replace("clones_without_original", plan.where("outcome = 'no_original'"))
+    log.info("%d clones have no original", warehouse.read("clones_without_original").count())
+
+    for name, booked in (("bookings_before", before), ("bookings_after", warehouse.read(table))):
+        usage = booked.groupBy(F.col("failed_id").alias("failure_type_id")).agg(F.count("*").alias(name))
+        plan = plan.join(usage, "failure_type_id", "left").fillna(0, [name])
+    return plan
+
+
 def backfill_station_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the station names in the stored Pareto table up to date with the station master.
 

@@ -4,14 +4,16 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantkpi.functions.text import readable_id
 from plantkpi.operators import audit, master_data
 from plantkpi.operators.constraints import Constraints, count_violations
+from plantkpi.plans.facts import stage_bookings, stage_states
 from plantkpi.plans.steps import checked, run_together
 from plantkpi.plant import Plant
 from plantkpi.sources.schemas import REQUIRED_COLUMNS
-from plantkpi.sources.warehouse import DAY, Warehouse
+from plantkpi.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,8 @@ FOREIGN_KEYS = {
     "stations": {"site_id": "sites"},
     "failure_types": {"site_id": "sites", "failure_group_id": "failure_groups"},
 }
+# The tables that repairs change, and their keys.
+CATALOG_KEYS = {"machine_conditions": "id", "failure_types": "failure_type_id", "failure_groups": "id"}
 
 
 def staging_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,25 +34,35 @@ def staging_build(spark: SparkSession, input_dir: str, output_dir: str | None =
     A repeated key or a missing required value fails the job. Rows whose parent is missing are kept;
     they are counted in the table ``dangling_references`` and in the log.
     """
-    tables = staging_tables(Plant(spark, input_dir))
     with Warehouse(spark, output_dir) as warehouse:
-        steps = [partial(warehouse.replace, name, rows, by_day=DAY in rows.columns) for name, rows in tables.items()]
-        run_together(spark, steps)
-        stored = {name: warehouse.read(name) for name in tables}
-        constraints = {name: Constraints(parents=parents) for name, parents in FOREIGN_KEYS.items()}
-        warehouse.replace("dangling_references", count_violations(stored, constraints))
+        return audit.table_volumes(store_staging(Plant(spark, input_dir), warehouse))
 
+
+def store_staging(plant: Plant, warehouse: Warehouse, keep_catalogs: bool = False) -> dict[str, DataFrame]:
+    """Write the staging tables, and return them by name. With ``keep_catalogs``, stored catalog rows stay."""
+
+    def store(name: str, rows: DataFrame) -> None:
+        if keep_catalogs and name in CATALOG_KEYS and name in warehouse:
+            kept = warehouse.read(name).select([F.col(field.name).try_cast(field.dataType) for field in rows.schema])
+            rows = kept.unionByName(rows.join(kept, CATALOG_KEYS[name], "left_anti"))
+        warehouse.replace(name, rows)
+
+    tables = master_tables(plant)
+    steps = [partial(stage, plant, warehouse) for stage in (stage_bookings, stage_states)]
+    run_together(plant.spark, steps + [partial(store, name, rows) for name, rows in tables.items()])
+    stored = {name: warehouse.read(name) for name in ("bookings", "machine_condition_data", *tables)}
+
+    constraints = {name: Constraints(parents=parents) for name, parents in FOREIGN_KEYS.items()}
+    warehouse.replace("dangling_references", count_violations(stored, constraints))
     for finding in warehouse.read("dangling_references").where("violations > 0").collect():
         log.info("%s.%s has no parent in %d rows", finding.table_name, finding.column_name, finding.violations)
-    return audit.table_volumes(stored)
+    return stored
 
 
-def staging_tables(plant: Plant) -> dict[str, DataFrame]:
-    """The staging tables by name, largest first, with nested lists flattened into tables of their own."""
+def master_tables(plant: Plant) -> dict[str, DataFrame]:
+    """The staging tables but the two feeds, largest first, with nested lists flattened into tables of their own."""
     parts, workplans, conditions = map(plant.landed, ("part_master", "workplans", "machine_conditions"))
     tables = {
-        "bookings": plant.bookings,
-        "machine_condition_data": plant.states,
         "work_orders": plant.orders,
         "worksteps": master_data.list_entries(workplans, "worksteps", "workplan_id"),
         "workplans": workplans.drop("worksteps"),
