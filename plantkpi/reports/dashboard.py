@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.operators import diagnosis, downtime, losses, oee, overview, quality, timeline
+from plantkpi.operators import diagnosis, downtime, losses, oee, overview, quality, timeline, waiting
 from plantkpi.plant import Plant
 
 
@@ -88,3 +88,9 @@ def defects_after_stops(spark: SparkSession, input_dir: str) -> DataFrame:
     """Defect rates by the kind of stop that came before, as a pointer to root causes."""
     plant = Plant(spark, input_dir)
     return timeline.defects_after_stops(plant.bookings, plant.states)
+
+
+def waiting_root_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stops elsewhere on a station's lines that coincide with its waiting, as leads for a flow audit."""
+    plant = Plant(spark, input_dir)
+    return waiting.waiting_root_causes(plant.states, plant.line_stations)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.operators import availability, cycle_times, downtime, intervals, losses, quality, units
+from plantkpi.operators import availability, cycle_times, downtime, flows, intervals, losses, quality, units
 from plantkpi.plant import Plant
 
 
@@ -84,3 +84,13 @@ def approx_distinct_units(spark: SparkSession, input_dir: str) -> DataFrame:
     """An estimate of the physical units behind each site's bookings, by week and in all."""
     plant = Plant(spark, input_dir)
     return units.distinct_units_by_site(plant.bookings, plant.stations)
+
+
+def unit_traceability(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each serialized unit went, how long it took, how it ended, and whether it moved on while defective."""
+    return flows.unit_traceability(Plant(spark, input_dir).bookings)
+
+
+def station_flow_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many units move from each station to each other, and how long that takes: where the flow stalls."""
+    return flows.station_flow_times(Plant(spark, input_dir).bookings)

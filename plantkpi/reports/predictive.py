@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.models import baseline, breakdown_risk, clusters, forecast, forest
+from plantkpi.models import baseline, breakdown_risk, clusters, forecast, forest, weibull
 from plantkpi.operators import anomalies
 from plantkpi.operators.keys import STATION_DAY
 from plantkpi.operators.overview import MEASURES
@@ -60,3 +60,8 @@ def breakdown_risk_model(spark: SparkSession, input_dir: str, today: date = TODA
 def station_loss_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four groups of stations that lose time alike, and so may be helped by the same measures."""
     return clusters.cluster_stations(clusters.loss_profiles(Plant(spark, input_dir).states))
+
+
+def breakdown_weibull_fit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each station fails from wear or at random, and after how many run hours to service it."""
+    return weibull.fit_weibull(weibull.lives_between_failures(Plant(spark, input_dir).state_history))

@@ -173,3 +173,66 @@ def test_staging_repairs_and_refreshes_build_on_each_other_in_one_folder(spark,
     stored = Warehouse(spark, output_dir)
     assert values(stored.read(dashboard.DIAGNOSIS_TABLE), "top_failure_group") == [("Solder Defects",)]
     assert values(stored.read("defect_rate_kpi"), "defect_rate_pct", "row_no") == [(100.0, 1)]
+
+
+def failure_type(id: int, code: str, description: str = "", group: int | None = None) -> dict:
+    names = {"failure_type_code": code, "failure_type_desc": description}
+    return {"failure_type_id": id, "failure_group_id": group} | names
+
+
+def test_every_repair_reaches_the_diagnosis_and_outlasts_later_refreshes(spark, land, output_dir):
+    names = {1: "Old", 2: "Solder Defects", 3: "GEN-Solder Defects-1"}
+    folder = land(
+        bookings=[booking(id, "fail", failed_id=failure) for id, failure in enumerate([31, 31, 60, 7, 7])],
+        failure_types=[failure_type(id, "FT", group=group) for id, group in {7: 1, 31: 1, 52: 2, 60: 3}.items()],
+        failure_groups=[{"id": id, "failure_group_name": name, "failure_group_desc": ""} for id, name in names.items()],
+    )
+    findings = ["top_failure_group", "top_failure_count"]
+    assert values(dashboard.repaired_staging_refresh(spark, folder, output_dir), *findings) == [("Solder Defects", 3)]
+
+    write_file(folder, "bookings", [booking(9, "scrap", failed_id=31)])
+    for restage, count in ((False, 3), (True, 4)):
+        dashboard.kpi_refresh(spark, folder, output_dir, restage=restage)
+        diagnosed = Warehouse(spark, output_dir).read(dashboard.DIAGNOSIS_TABLE)
+        assert values(diagnosed, *findings) == [("Solder Defects", count)]
+
+
+def test_a_change_to_one_day_leaves_the_files_of_other_days_alone(spark, land, output_dir):
+    def files(day: int) -> list[set[str]]:
+        stored, tables = Warehouse(spark, output_dir), ["bookings", "machine_condition_data", *dashboard.UPSERT_KEYS]
+        return [set(stored.read(name, [at(days=day).date()]).inputFiles()) for name in tables]
+
+    folder = land(
+        bookings=[booking(day, date_of_booking=at(8, day)) for day in (0, 1)],
+        machine_condition_data=[state(day, at(8, day), 1800, "Breakdown", condition_id=10) for day in (0, 1)],
+        stations=[station(1)],
+        machine_conditions=conditions(),
+    )
+    dashboard.kpi_refresh(spark, folder, output_dir, at(days=2))
+    quiet, changed = files(0), files(1)
+    write_file(folder, "bookings", [booking(9, "scrap", date_of_booking=at(9, 1))])
+    write_file(folder, "machine_condition_data", [state(9, at(9, 1), 60, "Setup", condition_id=8)])
+
+    assert dashboard.kpi_refresh(spark, folder, output_dir, at(days=3)).count() == 8
+    assert files(0) == quiet and all(quiet)
+    assert all(before.isdisjoint(after) for before, after in zip(changed, files(1), strict=True))
+    stored = Warehouse(spark, output_dir)
+    assert values(stored.read("mtbf_kpi")) == [(1, "Press 1", 0.0, 2, 0.0, at(days=3))]
+    assert values(stored.read("mttr_kpi")) == [(1, 1.0, 2, 0.5, at(days=3))]
+
+
+def test_merged_clones_stay_merged_when_more_bookings_are_loaded(spark, land, output_dir):
+    real = [failure_type(id, "FT", "Dent") for id in (1, 2)]
+    clones = [failure_type(3, "GEN-1", "Generated Dent 12"), failure_type(4, "GEN-2", "Generated dent 12")]
+    folder = land(failure_types=real + clones, bookings=[booking(id, failed_id=id) for id in (1, 3, 4)])
+    assert values(repairs.merge_failure_clones(spark, folder, output_dir).drop("failure_type_code")) == [
+        (1, "kept", None, 1, 2),
+        (2, "kept", None, 0, 0),
+        (3, "merged", 1, 1, 0),
+        (4, "no_original", None, 1, 1),
+    ]
+    assert values(Warehouse(spark, output_dir).read("failure_types"), "failure_type_id") == [(1,), (2,), (4,)]
+
+    repairs.remap_booking_failures(spark, folder, output_dir, merged={1: 2})
+    write_file(folder, "bookings", [booking(5, failed_id=3)])
+    assert values(loads.load_bookings(spark, folder, output_dir), "failed_id") == [(2,), (2,), (2,), (4,)]

@@ -19,7 +19,7 @@ from plantkpi.models.sampling import draw_samples
 from plantkpi.plant import Plant
 from plantkpi.reports import mart, predictive
 from plantkpi.sources.scratch import materialize
-from tests.building import at, frame, state, values
+from tests.building import at, conditions, frame, state, station, values
 from tests.comparing import assert_same_rows, run_sql
 
 DAILY_OEE = "production_day DATE, station_id BIGINT, station_name STRING, oee_pct DOUBLE"
@@ -139,9 +139,17 @@ def test_the_learned_forecast_beats_the_last_value_without_seeing_the_future(spa
     assert_same_rows(*(rows.where(day <= changed_from).select("station_id", day, "predicted") for rows in both))
 
 
-def test_with_little_to_learn_from_the_forecast_is_the_median_so_far(spark):
-    forecasts = learned_forecast(daily_oee(spark, {1: [10.0, 30.0, 50.0], 2: [None, None, 5.0]}), at(days=2).date())
-    assert values(forecasts, "station_id", "model_name", "predicted") == [("1", "moving_median", 20.0)]
+def test_with_nothing_to_learn_from_the_forecast_is_the_median_so_far(spark):
+    forecasts = learned_forecast(daily_oee(spark, {1: [10.0, 30.0, 50.0], 2: [None, None, 5.0]}), at(days=1).date())
+    assert values(forecasts, "station_id", "predicted") == [("1", 10.0), ("1", 20.0)]
+
+
+@pytest.mark.parametrize(("training_rows", "tolerance"), [(1, 1.4), (49, 0.3), (50, 0.3)])
+def test_one_model_follows_a_rising_series_at_every_size(spark, training_rows, tolerance):
+    rising = daily_oee(spark, {1: [20.0 + day for day in range(training_rows + 2)]})
+    forecasts = learned_forecast(rising, at(days=training_rows + 1).date())
+    expected = pytest.approx(21 + training_rows, abs=tolerance)
+    assert values(forecasts, "model_name", "predicted") == [("robust_regression", expected)]
 
 
 def test_a_plant_that_never_varies_is_forecast_exactly(spark):
@@ -215,12 +223,35 @@ def test_loss_clusters_are_as_tight_as_the_best_of_many_runs(spark, sample_dir):
     assert np.allclose(result.filter(like="_share"), time.div(time.sum(axis=1), axis=0), atol=1e-12)
 
 
-def test_clusters_converge_over_more_stations_than_any_sample_holds(spark):
+def test_clusters_converge_over_thousands_of_stations(spark):
     profiles = [(id, *row) for id, row in enumerate(np.random.default_rng(4).dirichlet([1, 2, 0.5], 5000).tolist())]
     rows = frame(spark, "station_id BIGINT, a DOUBLE, b DOUBLE, c DOUBLE", profiles)
     assert_well_clustered(cluster_stations(rows).toPandas())
 
 
+def test_three_odd_stations_among_twenty_thousand_get_their_own_clusters(spark):
+    profiles = spark.range(20_000).selectExpr("id AS station_id", "if(id < 3, id + 1, id / 1e7) / 3 AS share")
+    sizes = cluster_stations(profiles, starts=4).groupBy("cluster_id").count()
+    assert values(sizes, "count") == [(1,), (1,), (1,), (19_997,)]
+
+
+def test_lives_end_at_failures_and_the_fit_has_the_greatest_likelihood(spark, land):
+    run_hours = {0: 2, 2: 1, 10: 5, 20: 4, 30: 7}
+    runs = [state(hour, at(hour), 3600 * length) for hour, length in run_hours.items()]
+    failures = [state(100 + hour, at(hour), 60, condition_id=10) for hour in (0, 10, 16, 17, 25)]
+    states = [*runs, *failures, state(200, at(), 1800, station_id=2)]
+    folder = land(machine_condition_data=states, stations=[station(1), station(2)], machine_conditions=conditions())
+    (*counts, shape, scale, b10), unfailing = values(predictive.breakdown_weibull_fit(spark, folder))
+    assert counts == [1, 3, 7.0] and unfailing == (2, 0, 0.5, None, None, None)
+    assert math.exp(-((b10 / scale) ** shape)) == pytest.approx(0.9)
+
+    def likelihood(k: float, s: float) -> float:
+        return sum(math.log(k / s * (t / s) ** (k - 1)) for t in (3, 5, 4)) - sum((t / s) ** k for t in (3, 5, 4, 7))
+
+    nudges = (0.9999, 1, 1.0001)
+    assert likelihood(shape, scale) == max(likelihood(shape * a, scale * b) for a in nudges for b in nudges)
+
+
 def test_few_distinct_profiles_get_a_cluster_each(spark):
     rows = frame(spark, "station_id BIGINT, a DOUBLE, b DOUBLE", [(id, id % 2 / 2, 1 - id % 2 / 2) for id in range(9)])
     assert set(values(cluster_stations(rows), "a", "cluster_id", "centre_distance")) == {(0.0, 0, 0.0), (0.5, 1, 0.0)}
