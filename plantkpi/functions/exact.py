@@ -8,6 +8,7 @@ An operand is a Column or SQL text such as ``"run_us + micro_stop_us"``. A null
 divisor gives null.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -46,17 +47,21 @@ def minutes(micros: Operand) -> Column:
 def percent_product(*fractions: tuple[str, str]) -> Column:
     """The product of (numerator, denominator) pairs of whole numbers, as a percentage to two places.
 
-    The fractions are multiplied out and divided once. Only where that takes more than the 38 digits
-    of a Spark decimal are they multiplied in double precision instead.
+    The fractions are multiplied out and divided once. Where that takes more than the 38 digits of a
+    Spark decimal, doubles name the nearest whole quotient, and long multiplication settles whether the
+    true one reaches it.
     """
     scale = 1000
-    numerator = reduce(F.try_multiply, (F.expr(top) for top, _ in fractions), _decimal(100 * scale))
-    denominator = reduce(F.try_multiply, (F.expr(bottom) for _, bottom in fractions), _decimal(1))
+    tops, bottoms = zip(*fractions, strict=True)
+    numerator = reduce(F.try_multiply, map(F.expr, tops), _decimal(100 * scale))
+    denominator = reduce(F.try_multiply, map(F.expr, bottoms), _decimal(1))
     in_doubles = " * ".join(f"try_divide(double({top}), double({bottom}))" for top, bottom in fractions)
-    scaled = F.coalesce(
-        _whole_quotient(numerator, denominator), F.expr(f"bigint({100 * scale} * {in_doubles})")
-    )
-    return _round_off_last_digit(scaled, scale)
+    falls_short = _is_smaller_product([str(100 * scale), *tops], ["nearest", *bottoms])
+    settled = f"""transform(
+        array(bigint(rint({100 * scale} * {in_doubles}))),
+        nearest -> nearest - if({falls_short}, bigint(sign(nearest)), 0)
+    )[0]"""
+    return _round_off_last_digit(F.coalesce(_whole_quotient(numerator, denominator), F.expr(settled)), scale)
 
 
 def hundredths(rounded: Operand) -> Column:
@@ -94,3 +99,25 @@ def _whole_quotient(numerator: Column, denominator: Column) -> Column:
 
 def _round_off_last_digit(scaled: Column, scale: int) -> Column:
     return F.round(scaled, -1) / float(scale)
+
+
+def _is_smaller_product(left: Sequence[str], right: Sequence[str]) -> str:
+    """SQL for whether the left whole numbers multiply to less, in magnitude, than as many right ones.
+
+    Each number is cut into groups of digits so short that a product of one group from each fits a decimal.
+    """
+    width = 32 // len(left)
+    groups, base, zero = -(-38 // width), f"{10**width}BD", "CAST(0 AS DECIMAL(38, 0))"
+
+    def multiplied(factors: Sequence[str]) -> str:
+        # The sign is taken off the text, because Spark's abs keeps only 34 digits of a negative decimal.
+        unsigned = (f"replace(string(CAST({factor} AS DECIMAL(38, 0))), '-')" for factor in factors)
+        digits = (f"lpad({text}, {groups * width}, '0')" for text in unsigned)
+        term = f"coalesce(get(sofar, place - at), 0) * bigint(substr(digits, -{width} * (at + 1), {width}))"
+        column = f"aggregate(sequence(0, {groups - 1}), {zero}, (total, at) -> total + {term})"
+        product = f"transform(sequence(0, size(sofar) + {groups - 2}), place -> {column})"
+        return f"aggregate(array({', '.join(digits)}), array({zero} + 1), (sofar, digits) -> {product})"
+
+    differences = f"zip_with({multiplied(left)}, {multiplied(right)}, (own, other) -> own - other)"
+    carried = f"CAST((carry + owed - pmod(carry + owed, {base})) / {base} AS DECIMAL(38, 0))"
+    return f"aggregate({differences}, {zero}, (carry, owed) -> {carried}) < 0"

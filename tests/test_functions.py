@@ -45,6 +45,18 @@ def test_a_product_of_fractions_is_rounded_once(spark, size):
     assert values(rows.select(percent_product(("a", "b"), ("a", "b"), ("a", "0")))) == [(None,)]
 
 
+def test_ties_and_near_ties_of_products_beyond_thirty_eight_digits(spark):
+    cases = [
+        (sign * (51 * size + nudge), 100 * size, 75 * (size + 7), 100 * (size + 7), 82 * (size + 3), 100 * (size + 3))
+        for size in (765, 765_000_000_000, 10**35 + 1)
+        for nudge in (-1, 0, 1)
+        for sign in (1, -1)
+    ]
+    rows = frame(spark, ", ".join(f"{name} DECIMAL(38, 0)" for name in "abcdef"), [map(Decimal, row) for row in cases])
+    for *numbers, found in values(rows.select("*", percent_product(("a", "b"), ("c", "d"), ("e", "f")))):
+        assert found == rounded(100 * math.prod(map(Fraction, numbers[::2])) / math.prod(map(Fraction, numbers[1::2])))
+
+
 def test_rounded_values_turn_back_into_whole_hundredths(spark):
     rows = spark.range(-20_000, 20_000).selectExpr("id", "id / 100 AS value")
     assert rows.where(hundredths("value") != rows.id).isEmpty()
