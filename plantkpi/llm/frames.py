@@ -30,8 +30,10 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     if not n_repeated:
         return rows
     repeated = broadcast_if_few(repeated, n_repeated)
-    firsts = rows.join(repeated, id_column, "left_semi").groupBy(id_column).agg(F.min(F.struct("*")).alias("first"))
-    return rows.join(repeated, id_column, "left_anti").unionByName(firsts.select("first.*"))
+    sortable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    first = F.min_by(F.struct(rows["*"]), F.struct(sortable)).alias("first")
+    firsts = rows.join(repeated, id_column, "left_semi").groupBy(id_column).agg(first).select("first.*")
+    return firsts.unionByName(rows.join(repeated, id_column, "left_anti"))
 
 
 def texts_by_id(rows: DataFrame, id_column: str) -> DataFrame:

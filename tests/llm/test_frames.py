@@ -18,6 +18,11 @@ def test_one_row_per_id_keeps_the_first_in_column_order(spark):
     assert values(frames.one_row_per_id(rows, "key")) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_one_row_per_id_keeps_columns_of_any_name_type_and_order(spark):
+    rows = spark.range(4).selectExpr("map(1, id) AS `a.map`", "id AS first", "id div 2 AS key", "-id AS count")
+    assert values(frames.one_row_per_id(rows, "key")) == [([(1, 0)], 0, 0, 0), ([(1, 2)], 2, 1, -2)]
+
+
 def test_only_few_rows_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 5)
     few, many = spark.range(5), spark.range(6)
