@@ -39,9 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs, SOURCE_WEIGHTS, MIX_SHARE)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every row, repeats included, in token shards; return its place, length and checksum there."""
-    return store_token_shards(docs)
+    return store_token_shards(docs, output_dir)
 
 
 STAGES = [
@@ -53,9 +53,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again.
+
+    The token shards go to ``output_dir``, which must not exist, or else to the shared folder too.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored(encode(spark, docs, sf_dir, output_dir) if stage is encode else stage(spark, docs, sf_dir))
     return docs
