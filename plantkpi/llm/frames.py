@@ -11,15 +11,15 @@ from plantkpi.sources.scratch import stored
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark fixed-width rows for broadcast if they are few, which spares the texts they join a shuffle.
-
-    ``n_rows`` is an upper bound that the caller already knows. More rows, or a session with broadcasts
-    turned off, get an ordinary join.
-    """
+def are_few(rows: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether fixed-width rows may be broadcast. ``n_rows`` is an upper bound that the caller already knows."""
     allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    few = allowed and (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if few else rows
+    return allowed and (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark rows that ``are_few`` for broadcast, which spares the texts they join a shuffle. Others join as usual."""
+    return F.broadcast(rows) if are_few(rows, n_rows) else rows
 
 
 def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:

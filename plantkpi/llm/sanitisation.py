@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import broadcast_if_few, texts_by_id
+from plantkpi.llm.frames import are_few, broadcast_if_few, texts_by_id
 from plantkpi.llm.identifiers import DETECTORS, WORD_CHARACTER, Detector, mentions, phrase_detector
 from plantkpi.llm.spans import covered_before, matches, replaced, using
 from plantkpi.operators.lookups import join_salted
@@ -24,7 +24,7 @@ def sanitise(
     protected: Sequence[str] = (),
     max_disclosure: float = 0.95,
     context_words: int = 8,
-    min_documents: int = 3,
+    min_documents: int = 1,
     kept_chars: int = 2,
 ) -> DataFrame:
     """Hide identifiers and revealing terms in documents (``doc_id``, ``text``).
@@ -101,8 +101,8 @@ def _occurrences(texts: DataFrame, risky: DataFrame) -> DataFrame:
     """The ``id`` and the number of the ``word`` wherever a risky term stands."""
     words = texts.select("id", F.posexplode_outer(_words(F.lower("text"))).alias("word", "term"))
     words = words.withColumn("term", F.xxhash64("term"))
-    if (hinted := broadcast_if_few(risky)) is not risky:
-        return words.join(hinted, "term").drop("term")
+    if are_few(risky):
+        return words.join(F.broadcast(risky), "term").drop("term")
     return join_salted(words, risky, "term", ["id"], "inner").drop("term")
 
 

@@ -70,18 +70,20 @@ def test_identifiers_that_touch_overlap_and_fail_their_tests(spark):
 def test_revealing_terms_are_generalised_or_removed_everywhere(spark, like_a_cluster):
     texts = ["ask the Quartermaster Zyx at q@example.org"] * 9 + ["the ZYX or the quartermaster?", "glad about Tuesday"]
     texts += ["ask the queen at the quay", "they take it"] * 60 + ["take retrovir, it treats HIV"] * 3
+    texts += ["ask Thackwray at +1 555 010 0199"]
     found = dict(values(sanitise(documents(spark, enumerate(texts)), protected=["hiv"]), "doc_id", "text"))
     assert found[0] == "ask the Qu* [REMOVED] at [EMAIL]"
     assert found[9] == "the [REMOVED] or the qu*?"
     assert [found[id] for id in (10, 11, 12)] == texts[10:13]
     assert found[131] == "take [REMOVED], it [REMOVED] [PROTECTED]"
+    assert found[134] == "ask Th* at [PHONE]"
 
 
 def test_odd_rows(spark):
     endless = "@ .1 +2 " + "a" * 200_000 + " " + "1 " * 100_000 + "9" * 200_000
     rows = [(1, None), (2, ""), (3, endless), (4, "é 1.1.1.1;" * 20_000), (5, "a@b.c"), (5, "a@b.c"), (None, "a@b.c")]
     found = values(sanitise(documents(spark, rows)), "doc_id", "text")
-    assert found == [(1, ""), (2, ""), (3, endless), (4, "é [IP];" * 20_000), (5, "[EMAIL]")]
+    assert found == [(1, ""), (2, ""), (3, endless), (4, "[REMOVED] [IP];" * 20_000), (5, "[EMAIL]")]
 
 
 def test_no_documents(spark):
