@@ -9,19 +9,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
 SLICE_BYTES = 1 << 19
 
 Source = TypeVar("Source")
 Built = TypeVar("Built")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python at most ``BATCH_BYTES`` at a time, unless the session sets a limit of its own.
+
+    Every task holds several copies of its batch outside the heap, where no memory setting bounds them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], *texts: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in the named columns, which bounds working memory."""
     for batch in batches:
-        ends = np.cumsum(sum(pc.binary_length(batch[name]).to_numpy() + 1 for name in texts))
-        cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+        starts = offsets_of(sum(pc.binary_length(batch[name]).to_numpy() for name in texts))[:-1]
+        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and would otherwise sit on what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[Source], Built], source: Source) -> Callable[[], Built]:

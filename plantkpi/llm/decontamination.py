@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.batches import list_array, offsets_of, ranges, slices
+from plantkpi.llm.batches import keep_batches_small, list_array, offsets_of, ranges, slices
 from plantkpi.llm.frames import texts_by_id, without_ids
 from plantkpi.llm.shingles import Shingler, overlaps
 from plantkpi.operators.lookups import join_salted
@@ -42,6 +42,7 @@ def benchmark_leaks(
     A text that is null or has fewer words than a shingle matches nothing. Rows without an id are left out,
     and of rows that share an id the one with the first text counts. An empty table gives no rows.
     """
+    keep_batches_small(documents.sparkSession)
     shingler = Shingler(shingle_words, loose=True, pad=False)
     texts, items = texts_by_id(documents, "doc_id"), texts_by_id(benchmark, "item_id")
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.batches import binary_array, list_array, scramble, slices
+from plantkpi.llm.batches import binary_array, keep_batches_small, list_array, scramble, slices
 from plantkpi.llm.components import connected_components
 from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, texts_by_id, with_group_totals, without_ids
 from plantkpi.llm.shingles import Shingler, overlaps
@@ -47,6 +47,7 @@ def minhash_duplicates(
     shingle is one shingle. Texts of any length are read whole. Rows without an id are left out, and of
     rows that share an id the one with the first text counts. No documents give no rows.
     """
+    keep_batches_small(documents.sparkSession)
     shingler, needed = Shingler(shingle_words), Fraction(threshold).limit_denominator(10**6)
     texts = texts_by_id(documents, "doc_id")
     sketches = stored(_sketches(texts, shingler, half_keys, hashes_per_half, seed))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from plantkpi.llm.batches import once_per_worker, raw_bytes, slices
+from plantkpi.llm.batches import keep_batches_small, once_per_worker, raw_bytes, slices
 from plantkpi.llm.transducer import Transducer
 
 BYTES_PER_SCAN = 1 << 21
@@ -27,6 +27,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> Da
     A null or empty text has no tokens, and a text of any length is counted whole. Every row gets a row,
     also one with a null or repeated id. Nothing is shuffled.
     """
+    keep_batches_small(documents.sparkSession)
     transducer = once_per_worker(documents.sparkSession, partial(Transducer, prefix=b" "), piece_scores(model_file))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantkpi.llm.batches import binary_array, list_array, once_per_worker, slices
+from plantkpi.llm.batches import BATCH_BYTES, binary_array, keep_batches_small, list_array, once_per_worker, slices
 from plantkpi.llm.frames import broadcast_if_few
 from plantkpi.llm.grammar import Grammar, compress
 from plantkpi.llm.token_ids import Encoder
@@ -40,16 +40,17 @@ _PARQUET_OPTIONS = {"parquet.block.row.count.limit": "8", "parquet.enable.dictio
 
 
 def write_token_shards(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 1 << 22
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = BATCH_BYTES
 ) -> None:
     """Encode documents (``doc_id``, ``text``), end each with ``end_id``, and store them in ascending id order.
 
-    ``folder`` must not exist. A shard holds about ``shard_bytes`` of text, and always whole documents, of
-    any length. ``tokenizer_file`` is a JSON file of the tokenizers library; executors need no copy of it.
+    ``folder`` must not exist. A shard holds whole documents, of any length, up to about ``shard_bytes`` of
+    text or one Arrow batch. ``tokenizer_file`` is a JSON file of the tokenizers library; executors need no copy.
 
     A null or empty text is just the end id. Every row is stored: rows that share an id follow each other in
     an order fixed by their texts, and rows without an id come last. No documents give no shards.
     """
+    keep_batches_small(documents.sparkSession)
     encoder = once_per_worker(documents.sparkSession, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

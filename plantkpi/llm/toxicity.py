@@ -14,6 +14,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantkpi.llm.batches import keep_batches_small
 from plantkpi.llm.frames import broadcast_if_few, texts_by_id
 from plantkpi.llm.toxicity_features import FEATURE_NAMES, STEM_LENGTHS, TIERS, Lexicon, features, plain_words
 from plantkpi.sources.scratch import stored
@@ -51,6 +52,7 @@ def fit_toxicity(
     texts count once, as toxic if any of their labels says so.
     """
     spark = documents.sparkSession
+    keep_batches_small(spark)
     texts = texts_by_id(documents, "doc_id")
     known = labels.where("toxic IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
     chosen = stored(known.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_training_rows))
@@ -94,6 +96,7 @@ def _scored(documents: DataFrame, carried: Column, model: ToxicityModel) -> Data
     carried = carried.alias("carried")
     if model.trees is None:
         return documents.select(carried, F.lit(model.base_rate).alias("score"))
+    keep_batches_small(documents.sparkSession)
     described = documents.select(carried, _features(documents.sparkSession, model.lexicon, F.lit(0)))
     calibrated = model.calibration.transform(_with_vote(described, model.trees))
     score = (1 - TIE_BREAK) * F.col("calibrated") + TIE_BREAK * F.col("vote")

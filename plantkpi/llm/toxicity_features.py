@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plantkpi.llm.batches import list_array, slices
+from plantkpi.llm.batches import BATCH_BYTES, list_array, slices
 
 # A word also counts by its first letters, so that unseen inflections and compounds are recognised.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -54,7 +54,7 @@ def plain_words(texts: pa.Array) -> pa.Array:
 
 def features(texts: pa.Array, versions: pa.Array, lexicon: Lexicon) -> pa.Array:
     """For each text the values of ``FEATURE_NAMES``, under its version of the lexicon."""
-    parts = slices([pa.record_batch({"text": texts, "version": versions})], "text", size=1 << 22)
+    parts = slices([pa.record_batch({"text": texts, "version": versions})], "text", size=BATCH_BYTES)
     rows = [_features(part["text"], part["version"].to_numpy(), lexicon) for part in parts]
     return list_array(np.concatenate([np.empty((0, len(FEATURE_NAMES))), *rows]))
 
