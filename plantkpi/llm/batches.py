@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 SLICE_BYTES = 1 << 19
 
 Source = TypeVar("Source")
@@ -28,13 +28,14 @@ def keep_batches_small(spark: SparkSession) -> None:
 
 def slices(batches: Iterable[pa.RecordBatch], *texts: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in the named columns, which bounds working memory."""
+    # With one allocator, NumPy reuses what Arrow has freed, and a worker can hand it all back after its task.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         starts = offsets_of(sum(pc.binary_length(batch[name]).to_numpy() for name in texts))[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
-    # A worker outlives its task, and would otherwise sit on what Arrow has freed.
-    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[Source], Built], source: Source) -> Callable[[], Built]:
@@ -44,6 +45,7 @@ def once_per_worker(spark: SparkSession, build: Callable[[Source], Built], sourc
     def built() -> Built:
         if "built" not in shared.value:
             shared.value["built"] = build(shared.value["source"])
+            pa.system_memory_pool().release_unused()
         return shared.value["built"]
 
     return built

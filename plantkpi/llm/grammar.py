@@ -54,12 +54,8 @@ def compress(ids: np.ndarray) -> Grammar:
     rules, lengths = np.empty((0, 2), symbol_type), np.ones(len(terminals), "<u4")
 
     while len(sequence) > MIN_USES:
-        pairs = sequence[1:].astype(pair_type) << bits | sequence[:-1]
-        distinct, counts = np.unique(pairs, return_counts=True)
-        frequent = np.flatnonzero(counts >= MIN_USES)
-        chosen = distinct[frequent[np.argsort(-counts[frequent], kind="stable")][: ((1 << bits) - len(lengths)) // 2]]
-        ranks = pc.index_in(pairs, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
-
+        room = ((1 << bits) - len(lengths)) // 2
+        chosen, ranks = _most_frequent(sequence[1:].astype(pair_type) << bits | sequence[:-1], room)
         places = _disjoint_places(ranks, len(chosen))
         pays = np.bincount(ranks[places], minlength=len(chosen)) >= MIN_USES
         places = places[pays[ranks[places]]]
@@ -73,6 +69,14 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(terminals, rules, lengths, sequence)
 
 
+def _most_frequent(pairs: np.ndarray, at_most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs worth a rule, most frequent first, and each place's rank among them; their number if it has none."""
+    distinct, counts = np.unique(pairs, return_counts=True)
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    chosen = distinct[frequent[np.argsort(-counts[frequent], kind="stable")][:at_most]]
+    return chosen, pc.index_in(pairs, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
+
+
 def _disjoint_places(ranks: np.ndarray, n_chosen: int) -> np.ndarray:
     """Places of chosen pairs that do not overlap: the more frequent pair wins, and in a run every other place."""
     never = 2 * n_chosen
@@ -84,5 +88,5 @@ def _disjoint_places(ranks: np.ndarray, n_chosen: int) -> np.ndarray:
         wins = (own < never) & (own < priority[:-2]) & (own < priority[2:])
         taken |= wins
         spread = np.pad(wins, 2)
-        priority = np.maximum(priority, (spread[:-2] | spread[1:-1] | spread[2:]) * np.int32(never))
+        np.maximum(priority, (spread[:-2] | spread[1:-1] | spread[2:]) * np.int32(never), out=priority)
     return np.flatnonzero(taken)

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from plantkpi.llm.batches import keep_batches_small, once_per_worker, raw_bytes, slices
+from plantkpi.llm.batches import BATCH_BYTES, keep_batches_small, once_per_worker, raw_bytes, slices
 from plantkpi.llm.transducer import Transducer
 
-BYTES_PER_SCAN = 1 << 21
-
 # Texts on which a unigram model, a normalising model or one without byte fallback would count otherwise.
 _PROBES = ["Unbelievably re-tokenized xylophonists, naïvely", "  two  spaces\t\r\n", "ﬁ①Ａ́ 𒀀𒀁 2025", "a", "."]
 
@@ -31,7 +29,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> Da
     transducer = once_per_worker(documents.sparkSession, partial(Transducer, prefix=b" "), piece_scores(model_file))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", size=BYTES_PER_SCAN):
+        for batch in slices(batches, "text", size=BATCH_BYTES):
             counts = transducer().count(*raw_bytes(batch["text"]))
             yield batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(counts))
 

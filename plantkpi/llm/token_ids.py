@@ -2,6 +2,7 @@
 
 import string
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from plantkpi.llm.batches import raw_bytes
 
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_BYTES = 1 << 24
 
 # Latin-1 letters, which no Unicode composition changes, and the marks that may follow them in a plain word.
 _LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
@@ -18,6 +19,33 @@ _MARKS = "!#$%&*,.:;?"
 _PROBE = " The  naïve Übermaß,\tof\nSEÑORAS... isn't 1234 well-known?! end.\n"
 
 
+class _Memo:
+    """A function from words to bytes that remembers its first results, in arrays that take a quarter of a dict."""
+
+    def __init__(self):
+        self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._rows = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def apply(self, function: Callable[[str], bytes], words: pa.Array) -> pa.Array:
+        """The result for each word. A hash only says where to look; the remembered word must be equal."""
+        coded = words.cast(pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
+        rows, new = np.zeros(len(distinct), np.int32), np.arange(len(distinct))
+        if len(self._rows):
+            rows = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            new = np.flatnonzero(pc.not_equal(self._words.take(rows), coded.dictionary))
+        rows[new] = len(self._results) + np.arange(len(new))
+        results = pa.concat_arrays([self._results, pa.array(map(function, distinct[new]), pa.binary())])
+        if self._words.nbytes + self._results.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._results = pa.concat_arrays([self._words, coded.dictionary.take(new)]), results
+            new = new[np.argsort(hashes[new])]
+            places = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, places, hashes[new])
+            self._rows = np.insert(self._rows, places, rows[new])
+        return results.take(rows[coded.indices])
+
+
 class Encoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
@@ -30,7 +58,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        self._remembered: dict[str, bytes] = {}
+        self._heads, self._marks = _Memo(), _Memo()
         self.by_word = bool(self._splitter) and self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,25 +76,18 @@ class Encoder:
         words = coded.dictionary
         marks = pc.utf8_ltrim(words, _LETTERS)
         is_plain = pc.equal(pc.ascii_ltrim(marks, _MARKS), "")
-        heads = self._look_up(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words))
-        ids = pc.binary_join_element_wise(heads, self._look_up(pc.if_else(is_plain, marks, "")), b"")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        head_ids = self._heads.apply(self._word_ids, heads)
+        mark_ids = self._marks.apply(self._word_ids, pc.if_else(is_plain, marks, ""))
+        ids = pc.binary_join_element_wise(head_ids, mark_ids, b"")
         data, offsets = raw_bytes(ids.take(coded.indices))
         return data, offsets[split.offsets.to_numpy()]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        coded, recall = words.dictionary_encode(), self._remembered.get
-        ids = [recall(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-        return pa.array(ids, pa.binary()).take(coded.indices)
-
-    def _learn(self, word: str) -> bytes:
+    def _word_ids(self, word: str) -> bytes:
         if word.strip(_LETTERS):
-            ids = self._ids(word)
-        else:
-            spelled = word if word.isascii() else self._splitter.pre_tokenize_str(word)[0][0]
-            ids = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-        if len(self._remembered) < MAX_REMEMBERED_WORDS and len(word) < 64:
-            self._remembered[word] = ids
-        return ids
+            return self._ids(word)
+        spelled = word if word.isascii() else self._splitter.pre_tokenize_str(word)[0][0]
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

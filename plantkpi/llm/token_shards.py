@@ -56,16 +56,7 @@ def write_token_shards(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = TaskContext.get().partitionId() << 32
         for shard, batch in enumerate(slices(batches, "text", size=shard_bytes), first_shard):
-            ids, ends = encoder().encode(batch["text"])
-            grammar = compress(np.insert(ids, ends, end_id))
-            contents = {
-                "shard": [shard],
-                "n_tokens": [len(ids) + len(ends)],
-                "doc_ids": pa.ListArray.from_arrays([0, len(ends)], batch["doc_id"]),
-                "doc_ends": list_array(ends[None] + np.arange(1, len(ends) + 1)),
-                "width": [grammar.sequence.itemsize],
-            }
-            yield pa.record_batch(contents | {name: [part.tobytes()] for name, part in grammar._asdict().items()})
+            yield _shard_row(shard, batch, encoder(), end_id)
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     # The last key only lets a flood of identical rows be split over several tasks.
@@ -104,6 +95,20 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     return placed.mapInArrow(unpack, "doc_id long, start long, token_ids binary")
 
 
+def _shard_row(shard: int, documents: pa.RecordBatch, encoder: Encoder, end_id: int) -> pa.RecordBatch:
+    ids, ends = encoder.encode(documents["text"])
+    ids = np.insert(ids, ends, end_id)
+    grammar = compress(ids)
+    contents = {
+        "shard": [shard],
+        "n_tokens": [len(ids)],
+        "doc_ids": pa.ListArray.from_arrays([0, len(ends)], documents["doc_id"]),
+        "doc_ends": list_array(ends[None] + np.arange(1, len(ends) + 1)),
+        "width": [grammar.sequence.itemsize],
+    }
+    return pa.record_batch(contents | {name: [part.tobytes()] for name, part in grammar._asdict().items()})
+
+
 def _grammar(shard: dict) -> Grammar:
     symbol_type = f"<u{shard['width']}"
     return Grammar(
