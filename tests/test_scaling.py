@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.operators import intervals
+from plantkpi.operators import bom, cycle_times, intervals
 from plantkpi.operators.keys import earliest_version
 from plantkpi.operators.lookups import fits_broadcast, join_lookup
 from plantkpi.registry import report_functions
@@ -69,3 +69,22 @@ def test_one_stations_history_is_closed_by_many_tasks(spark):
 def test_copies_are_dropped_before_the_shuffle(spark):
     plan = physical_plan(earliest_version(spark.range(100).selectExpr("id % 2 AS id", "id AS created_at")))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_a_component_in_every_product_is_extended_by_many_tasks(spark):
+    paths = spark.range(9000).selectExpr(
+        "string(id) AS part_number",
+        "if(id = 0, 'leaf', '0') AS component_number",
+        *(f"1D AS {name}" for name in ("ordered", "min_depth", "quantity", "tip_quantity")),
+    )
+    with configured(spark, LARGE_CLUSTER):
+        assert largest_partition_share(bom._extended(paths, paths, 1)) < 0.4
+
+
+def test_one_stations_cycle_times_are_ranked_by_many_tasks(spark, monkeypatch):
+    ranked, with_sum_before = [], cycle_times.with_sum_before
+    monkeypatch.setattr(cycle_times, "with_sum_before", lambda *a: ranked.append(with_sum_before(*a)) or ranked[0])
+    bookings = spark.range(1, 20_001).selectExpr("1L AS station_id", "string(id) AS real_cycle_time")
+    with configured(spark, LARGE_CLUSTER):
+        assert values(cycle_times.cycle_time_fences(bookings)) == [(1, 20_000, 5000, 10_000, 15_000, 0)]
+        assert largest_partition_share(ranked[0]) < 0.3
