@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantkpi.operators.lookups import join_salted
-from plantkpi.sources.scratch import stored
+from plantkpi.sources.scratch import materialize, stored
 
 # Doubling covers d levels in about log2(d) joins, but where many parts reach each other its join grows
 # with the cube of their number. It is used only while it makes at most this many rows per known path.
@@ -71,7 +71,7 @@ def _needed_links(parts: DataFrame, orders: DataFrame) -> DataFrame:
         for _ in range(LEVELS_PER_JOB):
             listed = reached.join(lists, "part_number").selectExpr("depth", itself_and_components)
             reached = listed.groupBy("part_number").agg(F.expr("min(depth + int(place > 0)) AS depth"))
-        reached, levels = stored(reached), levels + LEVELS_PER_JOB
+        reached, levels = materialize(reached), levels + LEVELS_PER_JOB
     links = entries.join(reached, "part_number", "left_semi").groupBy(*_PAIR)
     return stored(links.agg(F.expr("double(zeroifnull(sum(quantity))) AS quantity")).join(demand, _PAIR[0], "left"))
 
