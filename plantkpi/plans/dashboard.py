@@ -7,7 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantkpi.operators import audit, availability, bookings, diagnosis, downtime, losses, oee, overview, quality, states
+from plantkpi.operators import (
+    audit,
+    availability,
+    bookings,
+    diagnosis,
+    downtime,
+    losses,
+    oee,
+    overview,
+    quality,
+    states,
+)
 from plantkpi.operators.keys import STATION_DAY
 from plantkpi.plans import repairs
 from plantkpi.plans.facts import stage_bookings, stage_states
