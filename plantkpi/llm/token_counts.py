@@ -13,7 +13,7 @@ from plantkpi.llm.batches import BATCH_BYTES, keep_batches_small, once_per_worke
 from plantkpi.llm.transducer import Transducer
 
 # Texts on which a unigram model, a normalising model or one without byte fallback would count otherwise.
-_PROBES = ["Unbelievably re-tokenized xylophonists, naïvely", "  two  spaces\t\r\n", "ﬁ①Ａ́ 𒀀𒀁 2025", "a", "."]
+_PROBES = ["Unbelievably re-tokenized xylophonists, naïvely", "  two  spaces\t\r\n", "ﬁ①Ａ\u0301 𒀀𒀁 2025", "a", "."]
 
 
 def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:

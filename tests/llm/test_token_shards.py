@@ -17,7 +17,7 @@ from plantkpi.llm.token_shards import read_token_shards, write_token_shards
 from tests.building import values
 from tests.llm.corpus import documents, prose, sample_rows
 
-FRAGMENTS = [*" \t\n\x1c\xa0\0.,!'sJIÉßΣ7日", "̌", "̇", "The", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \t\n\x1c\xa0\0.,!'sJIÉßΣ7日", "\u030c", "\u0307", "The", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
