@@ -8,8 +8,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A small table still has a file per day to write, which should not all be left to one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes plans slow to build.
