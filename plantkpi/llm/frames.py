@@ -1,6 +1,7 @@
 """DataFrame steps that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from plantkpi.operators.lookups import salt
 from plantkpi.sources.scratch import stored
 
 MAX_BROADCAST_ROWS = 500_000
+# A Bloom filter over ids has at most this many 64-bit words. Beyond 32 ids to a word it would hold back too little.
+FILTER_WORDS = 500_000
+MAX_FILTERED_IDS = 32 * FILTER_WORDS
 
 
 def are_few(rows: DataFrame, n_rows: int | None = None) -> bool:
     """Whether fixed-width rows may be broadcast. ``n_rows`` is an upper bound that the caller already knows."""
-    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return allowed and (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS
+    return _allows_broadcasts(rows) and (rows.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -22,6 +25,33 @@ def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if are_few(rows, n_rows) else rows
 
 
+def join_by_id(
+    texts: DataFrame, notes: DataFrame, key: str, how: str = "inner", n_notes: int | None = None
+) -> DataFrame:
+    """An inner, left or left_anti join of wide rows to short notes about some of them, which moves few wide rows.
+
+    Notes that ``are_few`` are broadcast. Of more notes, a Bloom filter of bounded size is, and only the wide
+    rows that pass it are shuffled. With too many for the filter, all are. The result is the same each way:
+    the columns of ``texts``, and after them any others of ``notes``.
+    """
+    n_notes = notes.count() if n_notes is None else n_notes
+    added = [] if how == "left_anti" else [name for name in notes.columns if name != key]
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_few(notes, n_notes), key, how).select(texts["*"], *(notes[c] for c in added))
+
+    if are_few(notes, n_notes) or n_notes > MAX_FILTERED_IDS or not _allows_broadcasts(notes):
+        return joined(texts)
+    word, bits = _filter_place(notes[key])
+    bloom = F.broadcast(stored(notes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))))
+    word, bits = _filter_place(texts[key].cast(notes.schema[key].dataType))
+    passes = (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits)
+    suspects = joined(texts.join(bloom, passes, "left_semi"))
+    if how == "inner":
+        return suspects
+    return suspects.union(texts.join(bloom, passes, "left_anti").select("*", *[F.lit(None)] * len(added)))
+
+
 def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """The rows that have an id. Of rows that share one, the first in the order of the other columns stays."""
     rows = rows.where(F.col(id_column).isNotNull())
@@ -57,5 +87,15 @@ def with_group_totals(
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``, with their columns unchanged."""
-    unwanted = broadcast_if_few(stored(ids.select("doc_id").distinct()))
-    return documents.join(unwanted, documents["doc_id"] == unwanted["doc_id"], "left_anti")
+    return join_by_id(documents, stored(ids.select("doc_id").distinct()), "doc_id", "left_anti")
+
+
+def _allows_broadcasts(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a key falls in, and the three bits that it sets there."""
+    places = (F.pmod(F.xxhash64(F.lit(number), key), F.lit(64)).cast("int") for number in range(3))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)

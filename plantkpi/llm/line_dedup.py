@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, with_group_totals
+from plantkpi.llm.frames import join_by_id, one_row_per_id, with_group_totals
 from plantkpi.llm.suffix_array import common_prefixes, suffix_array
 from plantkpi.operators.lookups import join_salted
 from plantkpi.operators.numbering import with_sum_before
@@ -33,7 +33,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, long_line_ch
     lines, long_lines = _repeated_lines(texts, long_line_chars)
     stretches = stored(_merged(_later_copies(suffix_array(lines), long_lines, min_lines)))
     per_document = stretches.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, stop))) AS stretches"))
-    return _without_stretches(texts.join(broadcast_if_few(per_document, stretches.count()), "doc_id", "left"))
+    return _without_stretches(join_by_id(texts, per_document, "doc_id", "left", stretches.count()))
 
 
 def _trimmed(line: Column) -> Column:

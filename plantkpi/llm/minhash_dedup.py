@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import binary_array, keep_batches_small, list_array, scramble, slices
 from plantkpi.llm.components import connected_components
-from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, texts_by_id, with_group_totals, without_ids
+from plantkpi.llm.frames import (
+    broadcast_if_few,
+    join_by_id,
+    one_row_per_id,
+    texts_by_id,
+    with_group_totals,
+    without_ids,
+)
 from plantkpi.llm.shingles import Shingler, overlaps
 from plantkpi.operators.lookups import join_salted
 from plantkpi.sources.scratch import stored
@@ -173,7 +180,7 @@ def _links_across_components(tiles: DataFrame, texts: DataFrame, shingler: Shing
                     parts[parts == parts[b]] = parts[a]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["left_id", "right_id"])
 
-    tiles = texts.join(broadcast_if_few(tiles), "id").groupBy("pivot", "low", "high")
+    tiles = join_by_id(texts, tiles, "id").groupBy("pivot", "low", "high")
     return tiles.applyInArrow(compare, "left_id long, right_id long")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import are_few, broadcast_if_few, texts_by_id
+from plantkpi.llm.frames import are_few, join_by_id, texts_by_id
 from plantkpi.llm.identifiers import DETECTORS, WORD_CHARACTER, Detector, mentions, phrase_detector
 from plantkpi.llm.spans import covered_before, matches, replaced, using
 from plantkpi.operators.lookups import join_salted
@@ -47,7 +47,7 @@ def sanitise(
     risky = stored(_revealing_terms(texts, contexts, max_disclosure, min_documents, kept_chars))
     hits = stored(_occurrences(texts, risky))
     per_document = hits.groupBy("id").agg(F.collect_list(F.struct("word", "generalise")).alias("hits"))
-    texts = texts.join(broadcast_if_few(per_document, hits.count()), "id", "left")
+    texts = join_by_id(texts, per_document, "id", "left", hits.count())
     texts = texts.withColumn("spans", _spans(F.col("text"), F.col("hits"), detectors, kept_chars))
     return texts.select(F.col("id").alias("doc_id"), replaced(F.col("text"), F.col("spans")).alias("text"), "spans")
 

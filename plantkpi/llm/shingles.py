@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plantkpi.llm.batches import offsets_of, ranges, raw_bytes, scramble, slices
-from plantkpi.llm.frames import broadcast_if_few
+from plantkpi.llm.frames import join_by_id
 from plantkpi.operators.lookups import salt
 
 
@@ -80,8 +80,8 @@ def overlaps(pairs: DataFrame, left_texts: DataFrame, right_texts: DataFrame, sh
     joined = salted
     for side, texts in (("right", right_texts), ("left", left_texts)):
         keys = [f"{side}_id", f"{side}_salt"]
-        wanted = broadcast_if_few(salted.select(keys).distinct(), n_pairs)
-        joined = joined.join(texts.toDF(keys[0], f"{side}_text").join(wanted, keys[0]), keys)
+        wanted = salted.select(keys).distinct()
+        joined = joined.join(join_by_id(texts.toDF(keys[0], f"{side}_text"), wanted, keys[0], n_notes=n_pairs), keys)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "left_text", "right_text"):

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantkpi.llm.batches import raw_bytes, slices
-from plantkpi.llm.frames import broadcast_if_few, one_row_per_id, with_group_totals
+from plantkpi.llm.frames import join_by_id, one_row_per_id, with_group_totals
 from plantkpi.llm.warc_records import capture_bytes, parse_records
 from plantkpi.operators.lookups import join_salted
 from plantkpi.settings import RUN_TIME
@@ -48,7 +48,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime = RUN_TIME,
 
     # Spark's text writer copies bytes as they are and commits a task's file only once. The line separator
     # puts back the zero that each capture ends in.
-    captures = pages.join(broadcast_if_few(revisits), "page_id", "left").mapInArrow(serialise, "capture binary")
+    captures = join_by_id(pages, revisits, "page_id", "left").mapInArrow(serialise, "capture binary")
     captures.selectExpr("string(capture)").write.text(folder, compression="none", lineSep="\0")
     _name_as_archives(pages.sparkSession, folder)
 

@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantkpi.llm import frames
@@ -30,6 +31,32 @@ def test_only_few_rows_are_broadcast(spark, monkeypatch):
     assert frames.broadcast_if_few(many) is many
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"MAX_BROADCAST_ROWS": 0}, {"MAX_BROADCAST_ROWS": 0, "FILTER_WORDS": 1}],
+    ids=["broadcast", "filtered", "crowded filter"],
+)
+def test_a_join_by_id_gives_the_same_rows_whatever_its_plan(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(frames, name, limit)
+    texts = frame(spark, "word string, key int", [(f"text {key}", key) for key in [*range(-50, 150), 7, None]])
+    texts = texts.withColumn("bits", F.lit("extra"))
+    notes = frame(spark, "key long, note long", [*((key, -key) for key in range(-70, 200, 7)), (7, 1), (None, 2)])
+    for how, added in (("inner", ["note"]), ("left", ["note"]), ("left_anti", [])):
+        found = frames.join_by_id(texts, notes, "key", how)
+        assert found.columns == texts.columns + added
+        assert values(found) == values(texts.join(notes, "key", how), *found.columns)
+
+
+def test_texts_without_a_note_stay_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    texts = spark.range(0, 4000, 1, 4).selectExpr("id", "id div 1000 AS origin")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        kept = frames.join_by_id(texts, spark.range(0, 4000, 10), "id", "left_anti")
+        assert values(kept.groupBy(F.spark_partition_id(), "origin").count(), "count") == [(900,)] * 4
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, like_a_cluster):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     with configured(spark, {"spark.sql.shuffle.partitions": "24"}):
