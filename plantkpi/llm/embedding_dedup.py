@@ -3,10 +3,14 @@
 A pass gives each vector the signs of random projections as one bit string, sorts the vectors by it and
 compares each with its next neighbours (Charikar, "Similarity estimation techniques from rounding
 algorithms", 2002). Close vectors agree on most signs, so some pass puts them near each other.
+
+The passes carry only a short signature of further signs. A vector itself goes just to the windows in which
+that signature is close to another, so the bulk of the data is not shuffled once per pass.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +20,18 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import list_array
 from plantkpi.llm.components import connected_components, smallest_reachable
-from plantkpi.llm.frames import one_row_per_id, with_group_totals
+from plantkpi.llm.frames import join_by_id, one_row_per_id, with_group_totals
 from plantkpi.operators.lookups import join_salted
 from plantkpi.operators.numbering import number_rows
 from plantkpi.sources.scratch import stored
 
 KEY_BITS = 62
 BLOCK_ROWS = 512
+SIGNATURE_KEYS = 4
+# Of the misses allowed, this share is left to the signatures and the rest to the passes.
+SIGNATURE_MISSES = 0.001
 
+_TILE = ["pass", "label", "dimensions", "low", "high"]
 _COMPARABLE = """
     label IS NOT NULL
     AND exists(embedding, x -> x <> 0)
@@ -55,10 +63,13 @@ def embedding_duplicates(
     distinct = stored(comparable.join(copies.where("id = original").drop("original"), "id"))
 
     leading_bits = max(1, (distinct.count() // window).bit_length())
-    agreeing = (1 - math.acos(threshold) / math.pi) ** leading_bits
-    passes = math.ceil(math.log(miss_rate) / math.log1p(-agreeing)) if agreeing < 1 else 1
-    windows = _windows(stored(_sort_keys(distinct, passes, seed)), window, leading_bits)
-    found = stored(_compare(distinct.join(windows, "id"), threshold))
+    flip_rate = math.acos(threshold) / math.pi
+    agreeing = (1 - flip_rate) ** leading_bits
+    passes = math.ceil(math.log((1 - SIGNATURE_MISSES) * miss_rate) / math.log1p(-agreeing)) if agreeing < 1 else 1
+    keys = stored(_sort_keys(distinct, passes, seed))
+    tiles = _tiles(keys.join(_windows(keys, window, leading_bits), "id"))
+    candidates = stored(_shortlist(tiles, _most_flips(flip_rate, SIGNATURE_MISSES * miss_rate)))
+    found = stored(_verify(join_by_id(distinct.select("id", "embedding", "n_copies"), candidates, "id"), threshold))
 
     linked = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = stored(linked.join(connected_components(found.select("id", "root")), "id", "left"))
@@ -81,19 +92,27 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _most_flips(flip_rate: float, miss_rate: float) -> int:
+    """The number of differing signs that two signatures exceed with probability ``miss_rate`` at most."""
+    n = SIGNATURE_KEYS * KEY_BITS
+    tails = accumulate(math.comb(n, k) * flip_rate**k * (1 - flip_rate) ** (n - k) for k in range(n, 0, -1))
+    return sum(tail > miss_rate for tail in tails)
+
+
 def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Per vector and pass, the signs of its projections as a number that sorts as the bit string does."""
+    """Per vector, its ``signature`` and one of ``keys`` per pass: signs as a number that sorts as their string does."""
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimensions in pc.unique(batch["dimensions"]).to_pylist():
                 rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
                 unit = _unit_vectors(rows["embedding"])
-                planes = np.random.default_rng(seed).standard_normal((passes, dimensions, KEY_BITS))
+                planes = np.random.default_rng(seed).standard_normal((passes + SIGNATURE_KEYS, dimensions, KEY_BITS))
                 keys = np.column_stack([(unit @ plane > 0) @ (1 << np.arange(KEY_BITS)) for plane in planes])
-                yield rows.select(["id", "label", "dimensions"]).append_column("keys", list_array(keys))
+                rows = rows.select(["id", "label", "dimensions"]).append_column("keys", list_array(keys[:, :passes]))
+                yield rows.append_column("signature", list_array(keys[:, passes:]))
 
-    return vectors.mapInArrow(project, "id long, label string, dimensions int, keys array<long>")
+    return vectors.mapInArrow(project, "id long, label string, dimensions int, keys array<long>, signature array<long>")
 
 
 def _windows(keys: DataFrame, window: int, leading_bits: int) -> DataFrame:
@@ -107,16 +126,11 @@ def _windows(keys: DataFrame, window: int, leading_bits: int) -> DataFrame:
     return runs.groupBy("id").agg(F.expr(f"sort_array(collect_list(struct({place}))) AS places"))
 
 
-def _compare(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Verify the windows in tiles of two blocks: per tile and vector, its new links and one ``root`` they reach.
-
-    A pair counts in the first pass that brings it together, so the passes' pairs are united without ever
-    being written out.
-    """
-    tiles = vectors.selectExpr("*", "inline(places)").selectExpr(
+def _tiles(windows: DataFrame) -> DataFrame:
+    """Each vector in every tile, the blocks ``low`` and ``high`` of a pass, that its window reaches into."""
+    tiles = windows.selectExpr("*", "inline(places)").selectExpr(
         "id",
-        "embedding",
-        "n_copies",
+        "signature",
         "pass",
         "label",
         "dimensions",
@@ -125,23 +139,50 @@ def _compare(vectors: DataFrame, threshold: float) -> DataFrame:
         f"position div {BLOCK_ROWS} AS block",
         f"explode(sequence(greatest(first, 0) div {BLOCK_ROWS}, last div {BLOCK_ROWS})) AS partner",
     )
-    tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return tiles.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+
+
+def _new_pairs(tile: pa.Table, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[np.ndarray]:
+    """The rows of the tile's pairs that ``are_close`` and share a window for the first time.
+
+    A pair counts in the first pass that brings it together, so the passes' pairs are united without ever
+    being written out.
+    """
+    positions, lasts = _matrix(tile["positions"]).T, _matrix(tile["lasts"]).T
+    in_low, in_high = (np.flatnonzero(np.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    ahead = positions[-1, in_high]
+    lows, highs = np.nonzero((positions[-1, in_low, None] < ahead) & (ahead <= lasts[-1, in_low, None]))
+    close = are_close(in_low[lows], in_high[highs])
+    a, b = in_low[lows[close]], in_high[highs[close]]
+    for position, last in zip(positions[:-1], lasts[:-1]):
+        missed = np.maximum(position[a], position[b]) > np.minimum(last[a], last[b])
+        a, b = a[missed], b[missed]
+    return [a, b]
+
+
+def _shortlist(tiles: DataFrame, most_flips: int) -> DataFrame:
+    """The rows of each tile that are in a new pair whose signatures differ in ``most_flips`` signs at most."""
+
+    def choose(tile: pa.Table) -> pa.Table:
+        keys = _matrix(tile["signature"]).T
+
+        def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return np.sum([np.bitwise_count(key[a] ^ key[b]) for key in keys], 0) <= most_flips
+
+        return tile.drop_columns("signature").take(np.union1d(*_new_pairs(tile, are_close)))
+
+    return tiles.groupBy(_TILE).applyInArrow(choose, tiles.drop("signature").schema)
+
+
+def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Take the cosines of each tile's new pairs: per tile and vector, its links and one ``root`` they reach."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        ids, n_copies, block = (tile[name].to_numpy() for name in ("id", "n_copies", "block"))
-        positions, lasts = _matrix(tile["positions"]).T, _matrix(tile["lasts"]).T
-        unit = _unit_vectors(tile["embedding"])
-        in_low, in_high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        ahead = positions[-1, in_high]
-        in_window = (positions[-1, in_low, None] < ahead) & (ahead <= lasts[-1, in_low, None])
-        lows, highs = np.nonzero(in_window & (unit[in_low] @ unit[in_high].T >= threshold))
-        a, b = in_low[lows], in_high[highs]
-        for position, last in zip(positions[:-1], lasts[:-1]):
-            missed = np.maximum(position[a], position[b]) > np.minimum(last[a], last[b])
-            a, b = a[missed], b[missed]
+        ids, n_copies, unit = tile["id"].to_numpy(), tile["n_copies"].to_numpy(), _unit_vectors(tile["embedding"])
+        linked = unit @ unit.T >= threshold
+        a, b = _new_pairs(tile, lambda a, b: linked[a, b])
         n_links = (np.bincount(a, n_copies[b], len(ids)) + np.bincount(b, n_copies[a], len(ids))).astype(np.int64)
         roots = ids[smallest_reachable(len(ids), a, b)]
         return pa.table({"id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
-    tiles = tiles.drop("partner").groupBy("pass", "label", "dimensions", "low", "high")
-    return tiles.applyInArrow(verify, "id long, n_links long, root long")
+    return tiles.groupBy(_TILE).applyInArrow(verify, "id long, n_links long, root long")

@@ -38,6 +38,17 @@ def test_the_sample_vectors_equal_brute_force(spark, sample_dir):
     assert values(queries.near_duplicate_vectors(spark, sample_dir)) == expected
 
 
+def test_only_vectors_with_a_close_signature_are_sent_to_be_verified(spark, monkeypatch):
+    sent, verify = [], embedding_dedup._verify
+    monkeypatch.setattr(embedding_dedup, "_verify", lambda tiles, limit: sent.append(tiles) or verify(tiles, limit))
+    rng = np.random.default_rng(4)
+    lone = rng.standard_normal((400, 48))
+    vectors = np.concatenate([lone, lone[:5] + 0.1 * rng.standard_normal((5, 48))])
+    rows = [(id, vector.tolist(), 1) for id, vector in enumerate(vectors)]
+    assert values(embedding_duplicates(embeddings(spark, rows))) == by_brute_force(rows)
+    assert values(sent[0], "id") == [(id,) for id in (*range(5), *range(400, 405))]
+
+
 def test_odd_rows(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(id, vector, 1) for id, vector in enumerate(broken * 2)] + [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
