@@ -9,10 +9,10 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import broadcast_if_few, one_row_per_id
+from plantkpi.llm.frames import one_row_per_id
 from plantkpi.operators.lookups import join_salted
 from plantkpi.operators.numbering import number_rows, with_sum_before
 from plantkpi.sources.scratch import stored
@@ -20,6 +20,10 @@ from plantkpi.sources.scratch import stored
 POINTS_PER_CELL = 256
 SOURCES_PER_BUCKET = 4096
 
+_WORD = r"[^\x20\x09-\x0D]+"
+# Sorts as the source does, with null last, and is never null itself.
+_SOURCE_KEY = "coalesce('0' || source, '1') AS source_key"
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -56,8 +60,8 @@ def mix_sources(
     """
     sizes = one_row_per_id(documents.select("doc_id", "text", "source"), "doc_id").select(
         "doc_id",
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.expr("coalesce('0' || source, '1')").alias("source_key"),
+        F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+        F.expr(_SOURCE_KEY),
     )
     sizes = stored(sizes)
     sources = _with_targets(_weighted_sources(sizes, weights), total_share, max_epochs)
@@ -73,12 +77,29 @@ def mix_sources(
     return Mix(pieces, taken.fillna({"taken": 0}).select("doc_id", "size", "source_size", "target", "taken", "source"))
 
 
-def mixed_documents(documents: DataFrame, weights: Weights, total_share: float = 1.0, max_epochs: int = 2) -> DataFrame:
-    """Each document, whole and with all its columns, as often as ``mix_sources`` takes it, to the nearest time."""
+def mixed_documents(
+    documents: DataFrame, weights: Weights, total_share: float = 1.0, max_epochs: int = 2, seed: int = 0
+) -> DataFrame:
+    """Each document, whole and with all its columns, as often as ``mix_sources`` takes it, to the nearest time.
+
+    A source gives some whole epochs, and of the next one its documents up to a certain lot. The plan thus
+    comes down to one row per source, so the texts need not be joined to it by id.
+    """
     unique = one_row_per_id(documents, "doc_id")
-    taken = mix_sources(unique, weights, total_share, max_epochs).documents.where("taken > 0")
-    uses = stored(taken.selectExpr("explode(array_repeat(doc_id, int(round(taken / size)))) AS doc_id"))
-    return unique.join(broadcast_if_few(uses), "doc_id").select(unique["*"])
+    turn = F.struct(_lot(seed).alias("lot"), "doc_id")
+    planned = mix_sources(unique, weights, total_share, max_epochs, seed=seed).documents.where("size > 0")
+    planned = planned.selectExpr("*", _SOURCE_KEY, "bigint(round(target)) div source_size AS epoch")
+    last_turn = F.max(F.when(F.expr("round(taken / size) > epoch"), turn))
+    cuts = stored(planned.groupBy("source_key", "epoch").agg(last_turn.alias("last_turn")))
+
+    rows = unique.where(F.col("text").rlike(_WORD)).select(F.struct("*").alias("row"), "doc_id", F.expr(_SOURCE_KEY))
+    uses = F.col("epoch").cast("int") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)
+    return join_salted(rows, cuts, "source_key", ["doc_id"], "inner").select(F.inline(F.array_repeat("row", uses)))
+
+
+def _lot(seed: int) -> Column:
+    """The number by which a source's documents are shuffled in one ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", "doc_id")
 
 
 def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
@@ -110,7 +131,7 @@ def _blocks(documents: DataFrame, n_buckets: int, block_words: int, seed: int) -
     """Shuffle each source anew for each epoch, and cut the documents at the block edges and at the quota."""
     uses = documents.where("size > 0 AND quota > 0")
     uses = uses.withColumn("epoch", F.expr("explode(sequence(0L, (quota - 1) div source_size))"))
-    uses = uses.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    uses = uses.withColumn("lot", _lot(seed))
     bucket = F.floor(F.col("lot") / 2.0**64 * n_buckets)
     uses = with_sum_before(uses, ["number", "epoch"], bucket, ["lot", "doc_id"], "size", "before")
     uses = uses.selectExpr("*", "epoch * source_size + before AS start", "least(start + size, quota) AS stop")

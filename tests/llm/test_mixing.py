@@ -83,5 +83,18 @@ def test_documents_are_repeated_or_dropped_whole(spark):
     assert values(mixed, "doc_id", "text") == [(1, "a b"), (1, "a b"), (2, "c d"), (2, "c d")]
 
 
+def test_whole_documents_follow_the_plan_without_being_shuffled(spark, tmp_path):
+    rows = [(id, "w " * (id % 13), ["a", "a", "a", "b", "b", "b", "b", "c", "d", None][id % 10]) for id in range(400)]
+    sourced(spark, rows).write.parquet(str(tmp_path / "documents"))
+    documents = spark.read.parquet(str(tmp_path / "documents"))
+    plan = values(mix_sources(documents, (3, 1, 2), 1.4, seed=5).documents, "doc_id", "size", "taken")
+    expected = Counter({id: (2 * taken + size) // (2 * size) for id, size, taken in plan if size})
+    assert set(expected.values()) == {0, 1, 2}
+
+    mixed = mixed_documents(documents, (3, 1, 2), 1.4, seed=5)
+    assert Counter(id for (id,) in values(mixed, "doc_id")) == expected
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents(spark):
     assert [values(part) for part in mix_sources(sourced(spark, []), (3, 1, 2))] == [[], []]
