@@ -4,10 +4,14 @@ MinHash measures Jaccard similarity, which is tiny between an item and a long do
 So items are partitioned by size, in powers of two, and for each partition the documents are cut into
 windows of that size. Containment then implies a known Jaccard similarity, from which each partition gets
 its number of hashes (Zhu et al., "LSH Ensemble", 2016).
+
+The texts are read once and never shuffled. A document that matches a key hands on only those of its shingles
+that some item may have, so checking a pair costs the size of the item, however long the document is.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +20,23 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import keep_batches_small, list_array, offsets_of, ranges, slices
 from plantkpi.llm.frames import texts_by_id, without_ids
-from plantkpi.llm.shingles import Shingler, overlaps
+from plantkpi.llm.shingles import Shingler
 from plantkpi.operators.lookups import join_salted
 from plantkpi.sources.scratch import stored
 
-# The Bloom filter over the items' keys grows to 32 MB at most. Past that it only lets more keys on to the join.
+# The Bloom filter over the items' keys and shingles grows to 32 MB at most. Past that it only lets more through.
 FILTER_BITS_PER_KEY = 256
 FILTER_ADDRESS_BITS = 28
 
 
+class _Partition(NamedTuple):
+    """The items that have from ``smallest`` to ``window`` shingles, and the hashes that it takes to find them."""
+
+    window: int
+    smallest: int
+    n_hashes: int
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -44,22 +56,19 @@ def benchmark_leaks(
     """
     keep_batches_small(documents.sparkSession)
     shingler = Shingler(shingle_words, loose=True, pad=False)
-    texts, items = texts_by_id(documents, "doc_id"), texts_by_id(benchmark, "item_id")
 
     def hashes_needed(size: int, window: int) -> int:
         """Each shared shingle is the minimum of the item and its window with probability over 1 / (size + window)."""
         return math.ceil(math.log(miss_rate) / math.log1p(-threshold * size / (size + window)))
 
     multipliers = np.random.default_rng(seed).integers(1 << 64, size=hashes_needed(1, 2), dtype=np.uint64) | 1
-    signatures = stored(_item_signatures(items, shingler, multipliers))
-    partitions = signatures.groupBy("window").agg(F.min("size")).collect()
-    hashes = {window: hashes_needed(smallest, window) for window, smallest in sorted(partitions)}
-    index = signatures.selectExpr("id AS right_id", "explode(keys) AS key")
-
-    probes = stored(_window_keys(texts, shingler, multipliers, hashes, _bloom_filter(index)))
-    candidates = join_salted(probes, index, "key", ["left_id"], "inner").select("left_id", "right_id").distinct()
-    measured = overlaps(stored(candidates), texts, items, shingler)
-    leaks = measured.selectExpr("left_id AS doc_id", "right_id AS item_id", "shared / right_size AS containment")
+    items = stored(_item_signatures(texts_by_id(benchmark, "item_id"), shingler, multipliers))
+    sizes = sorted(items.groupBy("window").agg(F.min("size")).collect())
+    partitions = [_Partition(window, smallest, hashes_needed(smallest, window)) for window, smallest in sizes]
+    bloom = _bloom_filter(items.selectExpr("explode(keys || shingles) AS key"))
+
+    suspects = stored(_suspects(texts_by_id(documents, "doc_id"), shingler, multipliers, partitions, bloom, threshold))
+    leaks = _containment(stored(_candidates(suspects, items, threshold)), suspects, items)
     return leaks.where(F.col("containment") >= threshold)
 
 
@@ -69,7 +78,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: flo
 
 
 def _item_signatures(items: DataFrame, shingler: Shingler, multipliers: np.ndarray) -> DataFrame:
-    """Per item with shingles: their number, its partition's window, and its minhashes tagged with that window."""
+    """Per item with ``shingles``: their number, its partition's window, and its minhashes tagged with that window."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -78,52 +87,120 @@ def _item_signatures(items: DataFrame, shingler: Shingler, multipliers: np.ndarr
             sizes = np.diff(offsets)[filled]
             windows = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
             minima = [np.minimum.reduceat(shingles * factor, offsets[filled]) for factor in multipliers]
-            keys = list_array(np.column_stack(minima).view(np.int64) ^ windows[:, None])
-            yield pa.record_batch({"id": batch["id"].take(filled), "size": sizes, "window": windows, "keys": keys})
-
-    return items.mapInArrow(sign, "id long, size long, window long, keys array<long>")
-
-
-def _bloom_filter(index: DataFrame) -> np.ndarray:
-    """Bytes in which two bits are set for each key."""
-    n_bits = 1 << min(FILTER_ADDRESS_BITS, (FILTER_BITS_PER_KEY * (index.count() + 1)).bit_length())
-    bits = index.selectExpr(f"explode(array(key, shiftright(key, {FILTER_ADDRESS_BITS}))) AS bit")
+            yield pa.record_batch(
+                {
+                    "item_id": batch["id"].take(filled),
+                    "size": sizes,
+                    "window": windows,
+                    "keys": list_array(np.column_stack(minima).view(np.int64) ^ windows[:, None]),
+                    "shingles": pa.ListArray.from_arrays(offsets_of(sizes), shingles.view(np.int64)),
+                }
+            )
+
+    return items.mapInArrow(sign, "item_id long, size long, window long, keys array<long>, shingles array<long>")
+
+
+def _bloom_filter(keys: DataFrame) -> np.ndarray:
+    """Bytes in which two bits are set for each ``key``."""
+    n_bits = 1 << min(FILTER_ADDRESS_BITS, (FILTER_BITS_PER_KEY * (keys.count() + 1)).bit_length())
+    bits = keys.selectExpr(f"explode(array(key, shiftright(key, {FILTER_ADDRESS_BITS}))) AS bit")
     words = bits.groupBy(F.expr(f"(bit & {n_bits - 1}) >> 6")).agg(F.expr("bit_or(1L << int(bit & 63))")).toArrow()
     bloom = np.zeros(n_bits // 64, "<i8")
     bloom[words[0].to_numpy()] = words[1].to_numpy()
     return bloom.view(np.uint8)
 
 
-def _is_set(bloom: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return (bloom[(bits >> 3) & (len(bloom) - 1)] >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of the keys that the filter may hold, which include all that it does."""
+
+    def is_set(bits: np.ndarray) -> np.ndarray:
+        return (bloom[(bits >> 3) & (len(bloom) - 1)] >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+
+    places = np.flatnonzero(is_set(keys))
+    return places[is_set(keys[places] >> FILTER_ADDRESS_BITS)]
 
 
 def _window_keys(
-    texts: DataFrame, shingler: Shingler, multipliers: np.ndarray, hashes: Mapping[int, int], bloom: np.ndarray
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    multipliers: np.ndarray,
+    partitions: Sequence[_Partition],
+    bloom: np.ndarray,
+) -> np.ndarray:
+    """The windows' minhashes that some item may share, by text: its number, the key and that partition's smallest size.
+
+    A wider window's minhashes come from the narrower ones'.
+    """
+    levels, narrower = [], 1
+    for partition in partitions:
+        counts = -(-np.diff(offsets) * narrower // partition.window)
+        starts = ranges(offsets[:-1], counts, partition.window // narrower)
+        levels.append((partition, starts, np.repeat(np.arange(len(counts)), counts)))
+        offsets, narrower = offsets_of(counts), partition.window
+
+    found = [np.empty((3, 0), np.int64)]
+    for number, factor in enumerate(multipliers[: max((partition.n_hashes for partition in partitions), default=0)]):
+        minima = shingles * factor
+        for partition, starts, owners in levels:
+            minima = np.minimum.reduceat(minima, starts)
+            if number < partition.n_hashes:
+                keys = minima.view(np.int64) ^ partition.window
+                hits = _passing(bloom, keys)
+                found.append([owners[hits], keys[hits], np.full(len(hits), partition.smallest)])
+    found = np.concatenate(found, axis=1)
+    return found[:, np.argsort(found[0])]
+
+
+def _suspects(
+    texts: DataFrame,
+    shingler: Shingler,
+    multipliers: np.ndarray,
+    partitions: Sequence[_Partition],
+    bloom: np.ndarray,
+    threshold: float,
 ) -> DataFrame:
-    """The minhashes of every window that some item may share. A wider window's come from the narrower ones'."""
+    """The documents with ``keys`` that some item may share, and those of their ``shingles`` that some item may have.
+
+    A key is left out if these shingles are too few for any item of its partition. So a stock phrase that many
+    items begin with does not pair them all with every document that uses it.
+    """
     shared_bloom = texts.sparkSession.sparkContext.broadcast(bloom)
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            shingles, offsets = shingler.sequences(batch["text"])
-            levels, narrower = [], 1
-            for window in hashes:
-                counts = -(-np.diff(offsets) * narrower // window)
-                starts = ranges(offsets[:-1], counts, window // narrower)
-                levels.append((window, starts, np.repeat(batch["id"].to_numpy(), counts)))
-                offsets, narrower = offsets_of(counts), window
-
-            found = [np.empty((2, 0), np.int64)]
-            for number, factor in enumerate(multipliers[: max(hashes.values(), default=0)]):
-                minima = shingles * factor
-                for window, starts, ids in levels:
-                    minima = np.minimum.reduceat(minima, starts)
-                    if number < hashes[window]:
-                        keys = minima.view(np.int64) ^ window
-                        hits = np.flatnonzero(_is_set(shared_bloom.value, keys))
-                        hits = hits[_is_set(shared_bloom.value, keys[hits] >> FILTER_ADDRESS_BITS)]
-                        found.append([ids[hits], keys[hits]])
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["left_id", "key"])
-
-    return texts.mapInArrow(probe, "left_id long, key long")
+            in_order = shingler.sequences(batch["text"])
+            owners, keys, smallest = _window_keys(*in_order, multipliers, partitions, shared_bloom.value)
+            if not len(keys):
+                continue
+            matched, owners = np.unique(owners, return_inverse=True)
+            shingles, offsets = shingler.sets(batch["text"].take(matched))
+            known = _passing(shared_bloom.value, shingles.view(np.int64))
+            offsets = np.searchsorted(known, offsets)
+            may_suffice = np.diff(offsets)[owners] / smallest >= threshold
+            n_keys = np.bincount(owners[may_suffice], minlength=len(matched))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["id"].take(matched),
+                    "keys": pa.ListArray.from_arrays(offsets_of(n_keys), keys[may_suffice]),
+                    "shingles": pa.ListArray.from_arrays(offsets, shingles[known].view(np.int64)),
+                }
+            ).filter(n_keys > 0)
+
+    return texts.mapInArrow(probe, "doc_id long, keys array<long>, shingles array<long>")
+
+
+def _candidates(suspects: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a key, and whose document has shingles enough for the item."""
+    probes = suspects.selectExpr("doc_id", "size(shingles) AS n_known", "array_distinct(keys) AS keys")
+    probes = probes.selectExpr("doc_id", "n_known", "explode(keys) AS key")
+    pairs = join_salted(probes, items.selectExpr("item_id", "size", "explode(keys) AS key"), "key", ["doc_id"], "inner")
+    return pairs.where(F.expr("n_known / size") >= threshold).select("doc_id", "item_id").distinct()
+
+
+def _containment(candidates: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Look up each shingle of a pair's item among those of its document."""
+    wanted = join_salted(candidates, items.select("item_id", "size", "shingles"), "item_id", ["doc_id"], "inner")
+    wanted = wanted.selectExpr("doc_id", "item_id", "size", "explode(shingles) AS shingle")
+    held = suspects.selectExpr("doc_id", "explode(shingles) AS shingle")
+    shared = wanted.join(held, ["doc_id", "shingle"], "left_semi").groupBy("doc_id", "item_id", "size").count()
+    return shared.selectExpr("doc_id", "item_id", "count / size AS containment")

@@ -4,8 +4,10 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,5 +60,17 @@ def components_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[
     return {id: root(id) for id in parents}
 
 
+def results_of(monkeypatch: pytest.MonkeyPatch, module: ModuleType, name: str) -> list:
+    """A list that collects what one step of an operator returns from now on."""
+    results, step = [], getattr(module, name)
+
+    def recorded(*arguments):
+        results.append(step(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recorded)
+    return results
+
+
 def runs_python(result: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString()))

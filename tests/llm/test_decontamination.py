@@ -3,10 +3,10 @@
 import re
 import string
 
-from plantkpi.llm import queries
+from plantkpi.llm import decontamination, queries
 from plantkpi.llm.decontamination import benchmark_leaks, drop_contaminated
 from tests.building import frame, values
-from tests.llm.corpus import documents, prose, runs_of, sample_rows, with_clashes, words_of
+from tests.llm.corpus import documents, prose, results_of, runs_of, sample_rows, with_clashes, words_of
 
 
 def benchmark(spark, rows):
@@ -45,6 +45,16 @@ def test_items_of_every_size_whole_cut_and_scattered(spark, like_a_cluster):
     assert (13, 14, 0.8) in found and (32, 14, 1.0) in found
 
 
+def test_a_stock_phrase_makes_no_pairs_and_a_whole_benchmark_in_one_text_is_found(spark, monkeypatch):
+    candidates, phrase = results_of(monkeypatch, decontamination, "_candidates"), prose("phrase", 12)
+    items = [(id, " ".join(phrase + prose(("item", id), 10 + id % 30))) for id in range(300)]
+    texts = [(id, " ".join(prose(id, 40) + phrase)) for id in range(500)]
+    texts += [(500, " ".join(text for _, text in items)), (501, items[0][1])]
+    found = values(benchmark_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert found == by_brute_force(texts, items) and len(found) == 301
+    assert set(values(candidates[0], "doc_id")) == {(500,), (501,)}
+
+
 def test_odd_rows(spark):
     leak = "one two three four five six"
     texts = documents(spark, [(1, None), (2, ""), (3, "one two"), (4, leak), (4, leak), (None, leak)])
