@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import binary_array, keep_batches_small, list_array, scramble, slices
+from plantkpi.llm.bucket_links import links_within_buckets
 from plantkpi.llm.components import connected_components
 from plantkpi.llm.frames import (
     broadcast_if_few,
@@ -28,10 +29,6 @@ from plantkpi.llm.shingles import Shingler, overlaps
 from plantkpi.operators.lookups import join_salted
 from plantkpi.sources.scratch import stored
 
-# A block holds about this much text. Each row counts a little extra, which also bounds the rows in a block.
-BLOCK_BYTES = 1 << 21
-BYTES_PER_ROW = 2048
-
 
 def minhash_duplicates(
     documents: DataFrame,
@@ -49,6 +46,7 @@ def minhash_duplicates(
 
     No bucket is capped or expanded into all its pairs. Equal sets are searched once. A bucket's members are
     first compared with one pivot, and afterwards only with members that are still in another component.
+    The texts are read twice: to sketch them, and to set aside those that share a bucket.
 
     A null, empty or blank text has no shingles and links with nothing. A text with fewer words than a
     shingle is one shingle. Texts of any length are read whole. Rows without an id are left out, and of
@@ -62,12 +60,15 @@ def minhash_duplicates(
     copies = with_group_totals(with_words.select("id", "fingerprint"), ["fingerprint"], ["id"], original=F.min("id"))
     copies = stored(copies.where("id <> original").select("id", "original"))
     members = stored(_table_members(with_words.join(broadcast_if_few(copies), "id", "left_anti"), half_keys))
+    involved = stored(members.selectExpr("explode(array(id, pivot)) AS id").distinct())
+    texts = stored(join_by_id(texts, involved, "id"))
 
-    with_pivots = overlaps(members.selectExpr("id AS left_id", "pivot AS right_id"), texts, texts, shingler)
+    with_pivots = overlaps(members.selectExpr("id AS left_id", "pivot AS right_id"), texts, shingler)
     similar = f"{needed.denominator} * shared >= {needed.numerator} * (left_size + right_size - shared)"
     components = connected_components(stored(with_pivots.where(similar).select("left_id", "right_id")))
-    tiles = stored(_tiles(members, components, sketches))
-    late_links = stored(_links_across_components(tiles, texts, shingler, needed))
+    placed = members.join(components, "id", "left").join(sketches, "id")
+    placed = stored(placed.selectExpr("pivot", "id", "coalesce(component_id, id) AS part", "n_bytes", "n_shingles"))
+    late_links = stored(links_within_buckets(placed, texts, shingler, needed))
     if late_links.count():
         components = connected_components(components.union(late_links))
 
@@ -129,65 +130,3 @@ def _table_members(sketches: DataFrame, half_keys: int) -> DataFrame:
     keys = stored(keys.selectExpr("id", "xxhash64(lefts, rights) AS bucket"))
     members = with_group_totals(keys, ["bucket"], ["id"], pivot=F.min_by("id", F.xxhash64("id")))
     return members.where("id <> pivot").select("pivot", "id").distinct()
-
-
-def _tiles(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Where a pivot's members are in several components (``part``), the pairs of blocks that have to meet.
-
-    Blocks are numbered per pivot, a tile is the blocks ``low`` and ``high``, and blocks of the largest
-    component never meet each other.
-    """
-    placed = members.join(components, "id", "left").join(sketches, "id")
-    placed = stored(placed.selectExpr("pivot", "id", "coalesce(component_id, id) AS part", "n_bytes"))
-    parts = placed.groupBy("pivot", "part").agg(F.expr(f"sum(n_bytes + {BYTES_PER_ROW}) AS size"))
-    mixed = parts.groupBy("pivot").agg(
-        F.expr("max(struct(size, part)).part AS largest"),
-        F.expr(f"ceil(max(size) / {BLOCK_BYTES}) AS inner_blocks"),
-        F.expr(f"ceil((sum(size) - max(size)) / {BLOCK_BYTES}) AS outer_blocks"),
-    )
-    tiles = join_salted(placed, stored(mixed.where("outer_blocks > 0")), "pivot", ["id"], "inner").selectExpr(
-        "pivot",
-        "id",
-        "part",
-        "if(part = largest, outer_blocks + pmod(hash(id), inner_blocks), pmod(hash(id), outer_blocks)) AS block",
-        "explode(sequence(0L, outer_blocks + if(part = largest, 0, inner_blocks) - 1)) AS partner",
-    )
-    return tiles.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
-
-
-def _links_across_components(tiles: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
-    """Compare the two blocks of each tile on full sets, and give just enough links to join their components.
-
-    Two parity bitmaps differ in no more bits than their sets differ in shingles, so they rule out most pairs
-    at a glance and never a true link.
-    """
-    slack = (1 - threshold) / (1 + threshold)
-
-    def close_enough(differing: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return differing * slack.denominator <= both_sizes * slack.numerator
-
-    def compare(tile: pa.Table) -> pa.Table:
-        shingles, offsets = shingler.sets(tile["text"].combine_chunks())
-        sets, sizes, parity = np.split(shingles, offsets[1:-1]), np.diff(offsets), _parity_bitmaps(shingles, offsets)
-        in_low, in_high = (np.equal(tile["block"], tile[side]) for side in ("low", "high"))
-        parts, links = tile["part"].to_numpy().copy(), []
-        for a in np.flatnonzero(in_low):
-            rivals = np.flatnonzero(in_high & (parts != parts[a]))
-            at_least = np.bitwise_count(parity[rivals] ^ parity[a]).sum(1, dtype=np.int64)
-            for b in rivals[close_enough(at_least, sizes[rivals] + sizes[a])]:
-                if parts[a] != parts[b] and close_enough(len(np.setxor1d(sets[a], sets[b], True)), sizes[a] + sizes[b]):
-                    links.append((parts[a], parts[b]))
-                    parts[parts == parts[b]] = parts[a]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["left_id", "right_id"])
-
-    tiles = join_by_id(texts, tiles, "id").groupBy("pivot", "low", "high")
-    return tiles.applyInArrow(compare, "left_id long, right_id long")
-
-
-def _parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per set, whether an odd number of its shingles falls on each bit. There are four bits to an average shingle."""
-    sizes = np.diff(offsets)
-    width = 64 * (len(shingles) // (16 * len(sizes)) + 1)
-    bits = np.repeat(np.arange(len(sizes)) * width, sizes) + (shingles % width).astype(np.int64)
-    odd = np.bincount(bits, minlength=len(sizes) * width).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.uint64).reshape(len(sizes), -1)

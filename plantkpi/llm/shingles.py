@@ -70,18 +70,15 @@ class Shingler:
         return np.diff(sums, prepend=np.uint64(0)), np.searchsorted(starts, offsets)
 
 
-def overlaps(pairs: DataFrame, left_texts: DataFrame, right_texts: DataFrame, shingler: Shingler) -> DataFrame:
+def overlaps(pairs: DataFrame, texts: DataFrame, shingler: Shingler) -> DataFrame:
     """Add ``left_size``, ``right_size`` and ``shared`` to stored pairs of ``left_id`` and ``right_id``.
 
-    Both joins are salted, since one text may be in a large share of the pairs.
+    A left text must be in a bounded number of pairs. A right one may be in a large share, so its join is salted.
     """
-    n_pairs = pairs.count()
-    salted = pairs.withColumns({"left_salt": salt(pairs, "right_id"), "right_salt": salt(pairs, "left_id")})
-    joined = salted
-    for side, texts in (("right", right_texts), ("left", left_texts)):
-        keys = [f"{side}_id", f"{side}_salt"]
-        wanted = salted.select(keys).distinct()
-        joined = joined.join(join_by_id(texts.toDF(keys[0], f"{side}_text"), wanted, keys[0], n_notes=n_pairs), keys)
+    salted = pairs.withColumn("salt", salt(pairs, "left_id"))
+    wanted = salted.select("right_id", "salt").distinct()
+    rights = join_by_id(texts.toDF("right_id", "right_text"), wanted, "right_id", n_notes=pairs.count())
+    joined = salted.join(rights, ["right_id", "salt"]).join(texts.toDF("left_id", "left_text"), "left_id")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "left_text", "right_text"):

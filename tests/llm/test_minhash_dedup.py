@@ -5,10 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plantkpi.llm import minhash_dedup, queries
+from plantkpi.llm import bucket_links, queries
 from plantkpi.llm.minhash_dedup import drop_near_duplicates, minhash_duplicates
 from plantkpi.llm.shingles import Shingler
 from tests.building import values
@@ -44,9 +45,11 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     assert values(queries.near_duplicate_documents(spark, sample_dir)) == expected
 
 
-def test_a_crowd_around_the_threshold_loses_no_link(spark, like_a_cluster, monkeypatch):
+@pytest.mark.parametrize("crowded_blocks", [1, 1000], ids=["screened", "unscreened"])
+def test_a_crowd_around_the_threshold_loses_no_link(spark, like_a_cluster, monkeypatch, crowded_blocks):
     """With one hash per half, buckets are full of near misses, and most links are not with the pivot."""
-    monkeypatch.setattr(minhash_dedup, "BLOCK_BYTES", 40_000)
+    monkeypatch.setattr(bucket_links, "BLOCK_BYTES", 40_000)
+    monkeypatch.setattr(bucket_links, "CROWDED_BLOCKS", crowded_blocks)
     rng, passage, texts = random.Random(2), prose("passage", 60), []
     for family in range(30):
         own = passage + prose(family, 12)
