@@ -6,11 +6,12 @@ Batet, "C-sanitized", 2016). All probabilities are shares of the corpus's docume
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import are_few, join_by_id, texts_by_id
+from plantkpi.llm.frames import MAX_BROADCAST_ROWS, are_few, join_by_id, texts_by_id
 from plantkpi.llm.identifiers import DETECTORS, WORD_CHARACTER, Detector, mentions, phrase_detector
 from plantkpi.llm.spans import covered_before, matches, replaced, using
 from plantkpi.operators.lookups import join_salted
@@ -44,8 +45,9 @@ def sanitise(
     detectors = [*DETECTORS, phrase_detector(protected)] if protected else DETECTORS
     texts = texts_by_id(documents, "doc_id")
     contexts = stored(_contexts(texts, detectors, context_words))
-    risky = stored(_revealing_terms(texts, contexts, max_disclosure, min_documents, kept_chars))
-    hits = stored(_occurrences(texts, risky))
+    terms = stored(_term_counts(texts).where(F.col("n_term") >= min_documents))
+    risky = stored(_revealing_terms(contexts, terms, texts.count(), max_disclosure, min_documents, kept_chars))
+    hits = stored(_occurrences(texts, risky, terms))
     per_document = hits.groupBy("id").agg(F.collect_list(F.struct("word", "generalise")).alias("hits"))
     texts = join_by_id(texts, per_document, "id", "left", hits.count())
     texts = texts.withColumn("spans", _spans(F.col("text"), F.col("hits"), detectors, kept_chars))
@@ -68,18 +70,21 @@ def _contexts(texts: DataFrame, detectors: Sequence[Detector], context_words: in
     return texts.select("id", F.inline_outer(found)).where("entity IS NOT NULL")
 
 
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """For each ``term``, the number of documents that hold it, as ``n_term``."""
+    terms = texts.select(F.explode_outer(F.array_distinct(_words(F.lower("text")))).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("n_term"))
+
+
 def _revealing_terms(
-    texts: DataFrame, contexts: DataFrame, max_disclosure: float, min_documents: int, kept_chars: int
+    contexts: DataFrame, terms: DataFrame, n_documents: int, max_disclosure: float, min_documents: int, kept_chars: int
 ) -> DataFrame:
     """The hash of each ``term`` to hide, and whether it is safe to ``generalise`` it.
 
     A generalisation is taken to be only as common as its commonest term, which errs towards removal.
     """
-    n_documents = texts.count()
     entities = stored(contexts.groupBy("entity").agg(F.count_distinct("id").alias("n_entity")))
     pairs = contexts.select("id", "entity", F.explode("terms").alias("term"))
-    terms = texts.select(F.explode_outer(F.array_distinct(_words(F.lower("text")))).alias("term"))
-    terms = stored(terms.groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= min_documents))
 
     def disclosing(pairs: DataFrame, terms: DataFrame) -> DataFrame:
         both = pairs.groupBy("entity", "term").agg(F.count_distinct("id").alias("n_both"))
@@ -97,13 +102,27 @@ def _revealing_terms(
     return risky.selectExpr("xxhash64(term) AS term", "unsafe IS NULL AND general <> term AS generalise")
 
 
-def _occurrences(texts: DataFrame, risky: DataFrame) -> DataFrame:
-    """The ``id`` and the number of the ``word`` wherever a risky term stands."""
+def _occurrences(texts: DataFrame, risky: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``id`` and the number of the ``word`` wherever a risky term stands.
+
+    If the risky terms are too many to broadcast, the commonest harmless ones are. They make up most of a corpus
+    of any size, so only its rare words are shuffled.
+    """
     words = texts.select("id", F.posexplode_outer(_words(F.lower("text"))).alias("word", "term"))
     words = words.withColumn("term", F.xxhash64("term"))
     if are_few(risky):
         return words.join(F.broadcast(risky), "term").drop("term")
-    return join_salted(words, risky, "term", ["id"], "inner").drop("term")
+    common = _commonest(terms, MAX_BROADCAST_ROWS).select(F.xxhash64("term").alias("term"))
+    harmless = stored(common.join(risky, "term", "left_anti"))
+    rare = stored(words.join(F.broadcast(harmless), "term", "left_anti"))
+    return join_salted(rare, risky, "term", ["id"], "inner").drop("term")
+
+
+def _commonest(terms: DataFrame, at_most: int) -> DataFrame:
+    """The terms whose count reaches the lowest power of two that no more than ``at_most`` of them reach."""
+    level = F.floor(F.log2("n_term"))
+    sizes = dict(sorted(terms.groupBy(level).count().collect(), reverse=True))
+    return terms.where(level.isin([own for own, total in zip(sizes, accumulate(sizes.values())) if total <= at_most]))
 
 
 def _spans(text: Column, hits: Column, detectors: Sequence[Detector], kept_chars: int) -> Column:

@@ -7,10 +7,10 @@ import hashlib
 import random
 import re
 
-from plantkpi.llm import queries
+from plantkpi.llm import queries, sanitisation
 from plantkpi.llm.sanitisation import sanitise
 from tests.building import values
-from tests.llm.corpus import documents, runs_python, sample_rows
+from tests.llm.corpus import documents, results_of, runs_python, sample_rows
 
 
 def digits_of(value: str) -> list[int]:
@@ -67,7 +67,9 @@ def test_identifiers_that_touch_overlap_and_fail_their_tests(spark):
     assert [row.text for row in found] == list(map(redacted, texts))
 
 
-def test_revealing_terms_are_generalised_or_removed_everywhere(spark, like_a_cluster):
+def test_revealing_terms_are_generalised_or_removed_everywhere(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(sanitisation, "MAX_BROADCAST_ROWS", 14)
+    common = results_of(monkeypatch, sanitisation, "_commonest")
     texts = ["ask the Quartermaster Zyx at q@example.org"] * 9 + ["the ZYX or the quartermaster?", "glad about Tuesday"]
     texts += ["ask the queen at the quay", "they take it"] * 60 + ["take retrovir, it treats HIV"] * 3
     texts += ["ask Thackwray at +1 555 010 0199"]
@@ -77,6 +79,8 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, like_a_clu
     assert [found[id] for id in (10, 11, 12)] == texts[10:13]
     assert found[131] == "take [REMOVED], it [REMOVED] [PROTECTED]"
     assert found[134] == "ask Th* at [PHONE]"
+    terms = {term for (term,) in values(common[0], "term")}
+    assert len(terms) <= 14 and {"the", "zyx"} <= terms and "retrovir" not in terms
 
 
 def test_odd_rows(spark):
