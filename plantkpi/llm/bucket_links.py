@@ -1,8 +1,8 @@
 """Exact links between the members of a MinHash bucket that its pivot has left in different components.
 
 Members meet in tiles, pairs of blocks of bounded size, and tiles grow with the square of a bucket. What crowds
-a bucket without linking it is a shared template, beside which each member has text of its own. So a crowded
-bucket is first screened, in linear time, by how many of a member's shingles any other component has.
+a bucket without linking it is a shared template, beside which each member has text of its own. So where one is
+crowded, members are first screened, in linear time, by how many of their shingles any other component has.
 """
 
 from collections.abc import Iterable, Iterator
@@ -34,9 +34,9 @@ def links_within_buckets(members: DataFrame, texts: DataFrame, shingler: Shingle
     """
     members = members.withColumn("is_remote", F.lit(False))
     layout = stored(_layout(members))
-    crowded = layout.where(F.col("outer_blocks") > CROWDED_BLOCKS)
-    if crowded.count():
-        members = stored(_screened(members, crowded, texts, shingler, threshold))
+    if layout.where(F.col("outer_blocks") > CROWDED_BLOCKS).count():
+        unsettled = stored(join_salted(members, layout.select("pivot"), "pivot", ["id"], "inner"))
+        members = stored(_screened(unsettled, texts, shingler, threshold))
         layout = stored(_layout(members))
     return _joining_links(stored(_tiles(members, layout)), texts, shingler, threshold)
 
@@ -59,10 +59,8 @@ def _layout(members: DataFrame) -> DataFrame:
     return pivots.where("outer_blocks > 0")
 
 
-def _screened(
-    members: DataFrame, crowded: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction
-) -> DataFrame:
-    """Under the ``crowded`` pivots, leave out the members that can link with no other, and mark the remote ones.
+def _screened(members: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """Leave out the members that can link with no other component, and mark the remote ones.
 
     Two members of different components share only shingles that several components have. With a threshold t,
     a link needs these to be t of each set, and 2t / (1 + t) of at least one. A member below that is remote.
@@ -74,16 +72,14 @@ def _screened(
             owners = batch.select(["id", "part"]).take(np.repeat(np.arange(batch.num_rows), np.diff(offsets)))
             yield owners.append_column("shingle", pa.array(shingles.view(np.int64)))
 
-    marked = stored(join_salted(members, crowded.selectExpr("pivot", "true AS is_crowded"), "pivot", ["id"], "left"))
-    crowd = stored(marked.where("is_crowded").select("id", "part").distinct())
+    crowd = stored(members.select("id", "part").distinct())
     held = stored(join_by_id(texts, crowd, "id").mapInArrow(one_by_one, "id long, part long, shingle long"))
     common = held.groupBy("shingle").agg(F.expr("min(part) < max(part) AS is_common")).where("is_common")
     counts = join_salted(held, stored(common.select("shingle")), "shingle", ["id"], "inner").groupBy("id").count()
 
     top, bottom = threshold.as_integer_ratio()
-    n_common, n_shingles = F.expr("if(is_crowded, zeroifnull(count), n_shingles)"), F.col("n_shingles")
-    linkable = marked.join(counts, "id", "left").where(bottom * n_common >= top * n_shingles)
-    return linkable.withColumn("is_remote", (top + bottom) * n_common < 2 * top * n_shingles).select(members.columns)
+    linkable = members.join(counts, "id").where(f"{bottom} * count >= {top} * n_shingles")
+    return linkable.withColumn("is_remote", F.expr(f"{top + bottom} * count < {2 * top} * n_shingles")).drop("count")
 
 
 def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
