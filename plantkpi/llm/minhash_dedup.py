@@ -10,7 +10,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +62,10 @@ def minhash_duplicates(
     involved = stored(members.selectExpr("explode(array(id, pivot)) AS id").distinct())
     texts = stored(join_by_id(texts, involved, "id"))
 
-    with_pivots = overlaps(members.selectExpr("id AS left_id", "pivot AS right_id"), texts, shingler)
-    similar = f"{needed.denominator} * shared >= {needed.numerator} * (left_size + right_size - shared)"
-    components = connected_components(stored(with_pivots.where(similar).select("left_id", "right_id")))
-    placed = members.join(components, "id", "left").join(sketches, "id")
+    members = stored(overlaps(members, texts, shingler))
+    similar = f"{needed.denominator} * shared >= {needed.numerator} * (n_shingles + pivot_shingles - shared)"
+    components = connected_components(members.where(similar).select("id", "pivot"))
+    placed = members.join(components, "id", "left")
     placed = stored(placed.selectExpr("pivot", "id", "coalesce(component_id, id) AS part", "n_bytes", "n_shingles"))
     late_links = stored(links_within_buckets(placed, texts, shingler, needed))
     if late_links.count():
@@ -85,7 +84,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
 
 def _sketches(texts: DataFrame, shingler: Shingler, half_keys: int, hashes_per_half: int, seed: int) -> DataFrame:
-    """Per text: its bytes, the size of its set, a 128-bit fingerprint of that set, and the half keys."""
+    """Per text: the size of its set, a 128-bit fingerprint of that set, and the half keys."""
     multipliers = np.random.default_rng(seed).integers(1 << 32, size=(hashes_per_half, 2 * half_keys), dtype=np.uint32)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +102,13 @@ def _sketches(texts: DataFrame, shingler: Shingler, half_keys: int, hashes_per_h
             yield pa.record_batch(
                 {
                     "id": batch["id"],
-                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                     "n_shingles": np.diff(offsets),
                     "fingerprint": binary_array(sums.ravel(), 2 * np.arange(batch.num_rows + 1)),
                     "halves": list_array(halves.view(np.int64)),
                 }
             )
 
-    return texts.mapInArrow(sketch, "id long, n_bytes long, n_shingles long, fingerprint binary, halves array<long>")
+    return texts.mapInArrow(sketch, "id long, n_shingles long, fingerprint binary, halves array<long>")
 
 
 def _table_members(sketches: DataFrame, half_keys: int) -> DataFrame:

@@ -70,28 +70,29 @@ class Shingler:
         return np.diff(sums, prepend=np.uint64(0)), np.searchsorted(starts, offsets)
 
 
-def overlaps(pairs: DataFrame, texts: DataFrame, shingler: Shingler) -> DataFrame:
-    """Add ``left_size``, ``right_size`` and ``shared`` to stored pairs of ``left_id`` and ``right_id``.
+def overlaps(members: DataFrame, texts: DataFrame, shingler: Shingler) -> DataFrame:
+    """For stored pairs of ``id`` and ``pivot``: ``n_bytes``, ``n_shingles``, ``pivot_shingles`` and those ``shared``.
 
-    A left text must be in a bounded number of pairs. A right one may be in a large share, so its join is salted.
+    An id must be in a bounded number of pairs. A pivot may be in a large share of them, so its join is salted.
     """
-    salted = pairs.withColumn("salt", salt(pairs, "left_id"))
-    wanted = salted.select("right_id", "salt").distinct()
-    rights = join_by_id(texts.toDF("right_id", "right_text"), wanted, "right_id", n_notes=pairs.count())
-    joined = salted.join(rights, ["right_id", "salt"]).join(texts.toDF("left_id", "left_text"), "left_id")
+    salted = members.withColumn("salt", salt(members, "id"))
+    wanted = salted.select("pivot", "salt").distinct()
+    pivots = join_by_id(texts.toDF("pivot", "pivot_text"), wanted, "pivot", n_notes=members.count())
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "left_text", "right_text"):
-            sides = (shingler.sets(batch[name]) for name in ("left_text", "right_text"))
-            left, right = (np.split(shingles, offsets[1:-1]) for shingles, offsets in sides)
+        for batch in slices(batches, "text", "pivot_text"):
+            sides = (shingler.sets(batch[name]) for name in ("text", "pivot_text"))
+            own, others = (np.split(shingles, offsets[1:-1]) for shingles, offsets in sides)
             yield pa.record_batch(
                 {
-                    "left_id": batch["left_id"],
-                    "right_id": batch["right_id"],
-                    "left_size": list(map(len, left)),
-                    "right_size": list(map(len, right)),
-                    "shared": [len(np.intersect1d(*sets, assume_unique=True)) for sets in zip(left, right)],
+                    "id": batch["id"],
+                    "pivot": batch["pivot"],
+                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
+                    "n_shingles": list(map(len, own)),
+                    "pivot_shingles": list(map(len, others)),
+                    "shared": [len(np.intersect1d(*sets, assume_unique=True)) for sets in zip(own, others)],
                 }
             )
 
-    return joined.mapInArrow(measure, "left_id long, right_id long, left_size long, right_size long, shared long")
+    columns = "id long, pivot long, n_bytes long, n_shingles long, pivot_shingles long, shared long"
+    return salted.join(pivots, ["pivot", "salt"]).join(texts, "id").mapInArrow(measure, columns)
