@@ -70,6 +70,11 @@ def list_array(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row for each of some lists of equal length. There must be at least one."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these lengths begin when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -15,6 +15,7 @@ from plantkpi.llm.identifiers import DETECTORS
 from plantkpi.llm.line_dedup import remove_repeated_lines
 from plantkpi.llm.minhash_dedup import minhash_duplicates
 from plantkpi.llm.mixing import mix_sources
+from plantkpi.llm.quality import fit_quality, score_quality
 from plantkpi.llm.sanitisation import sanitise
 from plantkpi.llm.token_counts import count_tokens
 from plantkpi.llm.token_shards import read_token_shards, write_token_shards
@@ -24,6 +25,7 @@ from plantkpi.operators.lookups import join_salted
 from plantkpi.sources.scratch import new_scratch_folder, stored
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -78,6 +80,15 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's quality and weakest point. A third of the ids are held out of training, to measure it on."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    documents = read_table(spark, input_dir, "documents")
+    model = fit_quality(documents, read_table(spark, input_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return score_quality(documents, model).select("doc_id", held_out, "score", predicted, "weakest")
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words taken from each document for a mix of 150% of the corpus, with no source used more than twice."""
     return mix_sources(read_table(spark, input_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE).documents
