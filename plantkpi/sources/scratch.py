@@ -3,11 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from functools import partial
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP_LOCK = threading.Lock()
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the cluster's shared folder, which goes when the application ends.
+    """Compute ``rows`` once into a table in the shared folder, which stays until ``release`` or the end.
 
     Unlike a checkpoint, the table is compressed, can be read by column and tells Spark its true size.
     """
@@ -44,5 +48,15 @@ def stored(rows: DataFrame) -> DataFrame:
     folder = new_scratch_folder(spark)
     rows.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(path)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _REMOVERS[table] = partial(files.delete, path, True)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``stored`` returned, once nothing will read them. Others are left alone."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
