@@ -3,7 +3,8 @@
 MinHash measures Jaccard similarity, which is tiny between an item and a long document that contains it.
 So items are partitioned by size, in powers of two, and for each partition the documents are cut into
 windows of that size. Containment then implies a known Jaccard similarity, from which each partition gets
-its number of hashes (Zhu et al., "LSH Ensemble", 2016).
+its number of hashes (Zhu et al., "LSH Ensemble", 2016). Items that are shorter than a shingle have partitions
+of their own, with shingles as wide as they are.
 
 The texts are read once and never shuffled. A document that matches a key hands on only those of its shingles
 that some item may have, so checking a pair costs the size of the item, however long the document is.
@@ -11,6 +12,8 @@ that some item may have, so checking a pair costs the size of the item, however
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +33,9 @@ FILTER_ADDRESS_BITS = 28
 
 
 class _Partition(NamedTuple):
-    """The items that have from ``smallest`` to ``window`` shingles, and the hashes that it takes to find them."""
+    """The items with from ``smallest`` to ``window`` shingles of ``width`` words, and the hashes needed for them."""
 
+    width: int
     window: int
     smallest: int
     n_hashes: int
@@ -47,11 +51,12 @@ def benchmark_leaks(
 ) -> DataFrame:
     """The documents (``doc_id``, ``text``) that hold ``threshold`` of an item's (``item_id``, ``text``) shingles.
 
-    Returns ``doc_id``, ``item_id`` and ``containment``, measured on the full shingle sets. Case and ASCII
-    punctuation are ignored. A pair at the threshold is missed with probability ``miss_rate`` at most,
-    however long the document and wherever in it the shingles lie.
+    Returns ``doc_id``, ``item_id`` and ``containment``, measured on the full shingle sets. Case and
+    punctuation are ignored, and in scripts without spaces each character is a word. A pair at the threshold is
+    missed with probability ``miss_rate`` at most, however long the document and wherever in it the shingles lie.
 
-    A text that is null or has fewer words than a shingle matches nothing. Rows without an id are left out,
+    An item with fewer words than a shingle is one shingle, so it is found wherever it stands whole, even if it
+    is one common word. A text that is null or has no words matches nothing. Rows without an id are left out,
     and of rows that share an id the one with the first text counts. An empty table gives no rows.
     """
     keep_batches_small(documents.sparkSession)
@@ -59,12 +64,12 @@ def benchmark_leaks(
 
     def hashes_needed(size: int, window: int) -> int:
         """Each shared shingle is the minimum of the item and its window with probability over 1 / (size + window)."""
-        return math.ceil(math.log(miss_rate) / math.log1p(-threshold * size / (size + window)))
+        return math.ceil(math.log(miss_rate) / math.log1p(-threshold * size / (size + window))) if window > 1 else 1
 
     multipliers = np.random.default_rng(seed).integers(1 << 64, size=hashes_needed(1, 2), dtype=np.uint64) | 1
     items = stored(_item_signatures(texts_by_id(benchmark, "item_id"), shingler, multipliers))
-    sizes = sorted(items.groupBy("window").agg(F.min("size")).collect())
-    partitions = [_Partition(window, smallest, hashes_needed(smallest, window)) for window, smallest in sizes]
+    sizes = sorted(items.groupBy("width", "window").agg(F.min("size")).collect())
+    partitions = [_Partition(width, window, least, hashes_needed(least, window)) for width, window, least in sizes]
     bloom = _bloom_filter(items.selectExpr("explode(keys || shingles) AS key"))
 
     suspects = stored(_suspects(texts_by_id(documents, "doc_id"), shingler, multipliers, partitions, bloom, threshold))
@@ -80,24 +85,29 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, threshold: flo
 def _item_signatures(items: DataFrame, shingler: Shingler, multipliers: np.ndarray) -> DataFrame:
     """Per item with ``shingles``: their number, its partition's window, and its minhashes tagged with that window."""
 
+    def signed(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        shingles, offsets = replace(shingler, width=width).sets(batch["text"])
+        sizes = np.diff(offsets)
+        windows = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
+        minima = [np.minimum.reduceat(shingles * factor, offsets[:-1]) for factor in multipliers]
+        return pa.record_batch(
+            {
+                "item_id": batch["id"],
+                "size": sizes,
+                "width": np.full_like(sizes, width),
+                "window": windows,
+                "keys": list_array(np.column_stack(minima).view(np.int64) ^ windows[:, None]),
+                "shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64)),
+            }
+        )
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            shingles, offsets = shingler.sets(batch["text"])
-            filled = np.flatnonzero(np.diff(offsets))
-            sizes = np.diff(offsets)[filled]
-            windows = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
-            minima = [np.minimum.reduceat(shingles * factor, offsets[filled]) for factor in multipliers]
-            yield pa.record_batch(
-                {
-                    "item_id": batch["id"].take(filled),
-                    "size": sizes,
-                    "window": windows,
-                    "keys": list_array(np.column_stack(minima).view(np.int64) ^ windows[:, None]),
-                    "shingles": pa.ListArray.from_arrays(offsets_of(sizes), shingles.view(np.int64)),
-                }
-            )
-
-    return items.mapInArrow(sign, "item_id long, size long, window long, keys array<long>, shingles array<long>")
+            widths = np.minimum(shingler.word_counts(batch["text"]), shingler.width)
+            yield from (signed(batch.filter(widths == width), width) for width in set(widths.tolist()) - {0})
+
+    columns = "item_id long, size long, width long, window long, keys array<long>, shingles array<long>"
+    return items.mapInArrow(sign, columns)
 
 
 def _bloom_filter(keys: DataFrame) -> np.ndarray:
@@ -162,29 +172,32 @@ def _suspects(
     """The documents with ``keys`` that some item may share, and those of their ``shingles`` that some item may have.
 
     A key is left out if these shingles are too few for any item of its partition. So a stock phrase that many
-    items begin with does not pair them all with every document that uses it.
+    items begin with does not pair them all with every document that uses it. A document has a row per width.
     """
     shared_bloom = texts.sparkSession.sparkContext.broadcast(bloom)
 
+    def matching(batch: pa.RecordBatch, cutter: Shingler, alike: Sequence[_Partition]) -> Iterator[pa.RecordBatch]:
+        owners, keys, smallest = _window_keys(*cutter.sequences(batch["text"]), multipliers, alike, shared_bloom.value)
+        if not len(keys):
+            return
+        matched, owners = np.unique(owners, return_inverse=True)
+        shingles, offsets = cutter.sets(batch["text"].take(matched))
+        known = _passing(shared_bloom.value, shingles.view(np.int64))
+        offsets = np.searchsorted(known, offsets)
+        may_suffice = np.diff(offsets)[owners] / smallest >= threshold
+        n_keys = np.bincount(owners[may_suffice], minlength=len(matched))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["id"].take(matched),
+                "keys": pa.ListArray.from_arrays(offsets_of(n_keys), keys[may_suffice]),
+                "shingles": pa.ListArray.from_arrays(offsets, shingles[known].view(np.int64)),
+            }
+        ).filter(n_keys > 0)
+
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            in_order = shingler.sequences(batch["text"])
-            owners, keys, smallest = _window_keys(*in_order, multipliers, partitions, shared_bloom.value)
-            if not len(keys):
-                continue
-            matched, owners = np.unique(owners, return_inverse=True)
-            shingles, offsets = shingler.sets(batch["text"].take(matched))
-            known = _passing(shared_bloom.value, shingles.view(np.int64))
-            offsets = np.searchsorted(known, offsets)
-            may_suffice = np.diff(offsets)[owners] / smallest >= threshold
-            n_keys = np.bincount(owners[may_suffice], minlength=len(matched))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["id"].take(matched),
-                    "keys": pa.ListArray.from_arrays(offsets_of(n_keys), keys[may_suffice]),
-                    "shingles": pa.ListArray.from_arrays(offsets, shingles[known].view(np.int64)),
-                }
-            ).filter(n_keys > 0)
+            for width, alike in groupby(partitions, lambda partition: partition.width):
+                yield from matching(batch, replace(shingler, width=width), list(alike))
 
     return texts.mapInArrow(probe, "doc_id long, keys array<long>, shingles array<long>")
 

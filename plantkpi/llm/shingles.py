@@ -14,14 +14,17 @@ from plantkpi.llm.batches import offsets_of, ranges, raw_bytes, scramble, slices
 from plantkpi.llm.frames import join_by_id
 from plantkpi.operators.lookups import salt
 
+# The scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+
 
 @dataclass(frozen=True)
 class Shingler:
     """Cuts texts into runs of ``width`` words.
 
-    Words end at ASCII white space and A-Z are lower-cased. With ``loose``, words also end at ASCII
-    punctuation and every letter is lower-cased. A text with fewer words than ``width``, but at least one,
-    is a single shingle if ``pad`` is set, and has none otherwise.
+    Words end at ASCII white space and A-Z are lower-cased. With ``loose``, words end at any space or punctuation,
+    every letter is lower-cased, and each character of a script without spaces is a word. A text with fewer words
+    than ``width``, but at least one, is a single shingle if ``pad`` is set, and has none otherwise.
     """
 
     width: int
@@ -50,13 +53,17 @@ class Shingler:
         firsts = np.flatnonzero(is_new[:-1])
         return shingles[firsts], np.searchsorted(firsts, offsets)
 
+    def word_counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self._words(texts)[1])
+
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hash the words eight bytes at a time, each piece keyed by its distance from the end of its word."""
         separators = string.whitespace + string.punctuation * self.loose
         folding = bytes.maketrans(
             (string.ascii_uppercase + separators).encode(), (string.ascii_lowercase + " " * len(separators)).encode()
         )
-        data, offsets = raw_bytes(pc.binary_replace_slice(pc.utf8_lower(texts) if self.loose else texts, 0, 0, " "))
+        data, offsets = raw_bytes(pc.binary_replace_slice(_loosened(texts) if self.loose else texts, 0, 0, " "))
         folded = data.tobytes().translate(folding) + b" " * 8
         edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != ord(" "))) + 1
         starts, ends = edges[::2], edges[1::2]
@@ -70,6 +77,12 @@ class Shingler:
         return np.diff(sums, prepend=np.uint64(0)), np.searchsorted(starts, offsets)
 
 
+def _loosened(texts: pa.Array) -> pa.Array:
+    """In lower case, with spaces around unspaced characters and for the spaces and punctuation beyond ASCII."""
+    pattern = rf"([{UNSPACED_SCRIPTS}])|[^\P{{P}}[:ascii:]]|[^\P{{Z}}[:ascii:]]"
+    return pc.replace_substring_regex(pc.utf8_lower(texts), pattern, r" \1 ")
+
+
 def overlaps(members: DataFrame, texts: DataFrame, shingler: Shingler) -> DataFrame:
     """For stored pairs of ``id`` and ``pivot``: ``n_bytes``, ``n_shingles``, ``pivot_shingles`` and those ``shared``.
 

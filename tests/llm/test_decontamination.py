@@ -1,7 +1,8 @@
 """Containment search against comparing every document with every item."""
 
-import re
+import random
 import string
+import unicodedata
 
 from plantkpi.llm import decontamination, queries
 from plantkpi.llm.decontamination import benchmark_leaks, drop_contaminated
@@ -13,13 +14,23 @@ def benchmark(spark, rows):
     return with_clashes(frame(spark, "item_id long, text string", rows))
 
 
-def by_brute_force(texts: list[tuple], items: list[tuple]) -> list[tuple]:
-    def sets(rows):
-        marks = f"[{re.escape(string.punctuation)}]"
-        return [(id, runs_of(words_of(re.sub(marks, " ", (text or "").lower())), 5)) for id, text in rows]
+def loose_words(text: str | None) -> list[str]:
+    def spaced(character: str) -> str:
+        if character in string.punctuation or unicodedata.category(character)[0] in "PZ":
+            return " "
+        is_unspaced = unicodedata.name(character, "").startswith(("CJK", "HIRAGANA", "THAI"))
+        return f" {character} " if is_unspaced else character
+
+    lowered = (text or "").lower()
+    return words_of(lowered.translate({ord(character): spaced(character) for character in set(lowered)}))
 
-    wanted = [(item, shingles) for item, shingles in sets(items) if shingles]
-    shares = ((id, item, len(own & shingles) / len(shingles)) for id, own in sets(texts) for item, shingles in wanted)
+
+def by_brute_force(texts: list[tuple], items: list[tuple]) -> list[tuple]:
+    items, shares = [(item, words) for item, text in items if (words := loose_words(text))], []
+    for width in {min(len(words), 5) for _, words in items}:
+        wanted = [(item, runs_of(words, width)) for item, words in items if min(len(words), 5) == width]
+        for id, own in ((id, runs_of(loose_words(text), width)) for id, text in texts):
+            shares += [(id, item, len(own & shingles) / len(shingles)) for item, shingles in wanted]
     return sorted(share for share in shares if share[2] >= 0.8)
 
 
@@ -55,14 +66,24 @@ def test_a_stock_phrase_makes_no_pairs_and_a_whole_benchmark_in_one_text_is_foun
     assert set(values(candidates[0], "doc_id")) == {(500,), (501,)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    rng, vocabulary = random.Random(8), [*prose("short", 25), *"山川のはกข", "，", "“", "\u3000"]
+    items = [(id, " ".join(rng.choices(vocabulary, k=1 + id % 7))) for id in range(70)]
+    texts = [(id, rng.choice(["", " "]).join([*rng.choices(vocabulary, k=30), items[id % 70][1]])) for id in range(150)]
+    items += [(100, "Who wrote Finnegans Wake?"), (101, "长江有多长？"), (102, "?!")]
+    texts += [(200, "Quiz: “who wrote Finnegans Wake?”"), (201, "他问：长江有多长。"), (202, "Who wrote Finnegans")]
+    found = values(benchmark_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert found == by_brute_force(texts, items) and found[-2:] == [(200, 100, 1.0), (201, 101, 1.0)]
+
+
 def test_odd_rows(spark):
     leak = "one two three four five six"
     texts = documents(spark, [(1, None), (2, ""), (3, "one two"), (4, leak), (4, leak), (None, leak)])
     items = benchmark(spark, [(1, None), (2, ""), (3, "one two"), (4, leak), (4, leak), (5, leak), (None, leak)])
-    assert values(benchmark_leaks(texts, items)) == [(4, 4, 1.0), (4, 5, 1.0)]
+    assert values(benchmark_leaks(texts, items)) == [(3, 3, 1.0), (4, 3, 1.0), (4, 4, 1.0), (4, 5, 1.0)]
     kept = drop_contaminated(texts, items)
     assert kept.columns == texts.columns
-    assert values(kept, "doc_id") == [(1,), (2,), (3,), (None,)]
+    assert values(kept, "doc_id") == [(1,), (2,), (None,)]
 
 
 def test_empty_tables(spark):
