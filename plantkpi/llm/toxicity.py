@@ -4,6 +4,7 @@ The lexicon is learned from the labels too. A training text is described with a
 own fold, so the trees see how far the lexicon can be trusted on texts that are new to it.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from plantkpi.sources.scratch import stored
 
 FOLDS = 8
 CALIBRATION_FOLDS = 2
+EXAMPLES_PER_TASK = 10_000
 # Every term starts out as if seen in this many texts, toxic ones in their overall share.
 PRIOR_TEXTS = 2.0
 # This share of a score is the trees' own, which orders the texts that calibration leaves tied.
@@ -41,15 +43,14 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 30_000,
-    max_terms: int = 100_000,
     n_trees: int = 12,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
 
-    At most ``max_training_rows`` labelled documents are used, chosen by a hash of the id, and the lexicon
-    keeps the ``max_terms`` strongest terms. Null labels and labels without a document are ignored. Equal
-    texts count once, as toxic if any of their labels says so.
+    At most ``max_training_rows`` labelled documents are used, chosen by a hash of the id. They also bound
+    the lexicon, which keeps every telling term of theirs. Null labels and labels without a document are ignored.
+    Equal texts count once, as toxic if any of their labels says so.
     """
     spark = documents.sparkSession
     keep_batches_small(spark)
@@ -57,24 +58,28 @@ def fit_toxicity(
     known = labels.where("toxic IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
     chosen = stored(known.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_training_rows))
     examples = texts.join(broadcast_if_few(chosen), "id").groupBy("text").agg(F.expr("double(max(toxic)) AS label"))
-    examples = stored(examples.selectExpr("*", "xxhash64(text) AS lot", f"int(pmod(lot, {FOLDS})) AS fold"))
-    base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    if base_rate in (0.0, 1.0):
-        return ToxicityModel(base_rate)
-
-    lexicon = _learn_lexicon(examples, base_rate, max_terms)
+    examples = stored(examples.withColumn("lot", F.xxhash64("text")))
+    first_lots = (F.min(F.when(F.col("label") == label, F.col("lot"))) for label in (0, 1))
+    n_examples, base_rate, *first_lots = examples.agg(F.count("*"), F.avg("label"), *first_lots).first()
+    if None in first_lots:
+        return ToxicityModel(base_rate or 0.0)
+    # Each label's folds are counted from its first example, so the trees see both labels however few there are.
+    turns = F.lit([(CALIBRATION_FOLDS - lot) % FOLDS for lot in first_lots])[F.col("label").cast("int")]
+    examples = examples.withColumn("fold", F.pmod(F.col("lot") % FOLDS + turns, F.lit(FOLDS)).cast("int"))
+
+    lexicon = _learn_lexicon(examples, base_rate)
     described = stored(examples.select("lot", "fold", "label", _features(spark, lexicon, F.col("fold"))))
-    # One ordered partition makes the many small passes over the bounded sample quick and repeatable.
-    for_trees = described.where(f"fold >= {CALIBRATION_FOLDS}").coalesce(1).sortWithinPartitions("lot")
-    if for_trees.isEmpty():
-        return ToxicityModel(base_rate)
+    # Partitions and their order depend on the examples alone, which makes the trees repeatable.
+    for_trees = described.where(f"fold >= {CALIBRATION_FOLDS}")
+    for_trees = for_trees.repartition(math.ceil(n_examples / EXAMPLES_PER_TASK), "lot").sortWithinPartitions("lot")
     trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=128, minInstancesPerNode=2, seed=0)
     trees = trees.fit(for_trees)
 
     # Two anchors keep the curve defined from 0 to 1, however few examples there are.
     anchors = spark.range(0, 2, 1, 1).selectExpr("double(id) AS vote", "double(id) AS label")
     votes = _with_vote(described.where(f"fold < {CALIBRATION_FOLDS}"), trees).select("vote", "label")
-    calibration = IsotonicRegression(featuresCol="vote", predictionCol="calibrated").fit(votes.union(anchors))
+    votes = votes.union(anchors).groupBy("vote").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="vote", weightCol="weight", predictionCol="calibrated").fit(votes)
     return ToxicityModel(base_rate, Lexicon(lexicon.terms, lexicon.weights[:, FOLDS:]), trees, calibration)
 
 
@@ -82,7 +87,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the row's whole ``text`` is toxic.
 
     Only the text enters a score, and a null text scores as an empty one. Every row gets a row, also one with
-    a null or repeated id. Nothing is shuffled.
+    a null or repeated id, and no documents give none. Nothing is shuffled.
     """
     return _scored(documents, F.col("doc_id"), model).toDF("doc_id", "score")
 
@@ -118,7 +123,7 @@ def _features(spark: SparkSession, lexicon: Lexicon, version: Column) -> Column:
     return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURE_NAMES)}})
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     """Smoothed log odds of each word and stem: one version without each fold, and a last one from all."""
 
     @F.arrow_udf("array<string>")
@@ -135,7 +140,6 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         return F.log((toxic / base_rate + PRIOR_TEXTS) / (clean / (1 - base_rate) + PRIOR_TEXTS))
 
     weighed = terms.groupBy("term").agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
-    strongest = weighed.where(F.array_max("weights") >= TIERS[0]).orderBy(F.desc(F.array_max("weights")), "term")
-    table = strongest.limit(max_terms).toArrow()
+    table = weighed.where(F.array_max("weights") >= TIERS[0]).toArrow()
     weights = np.array(table["weights"].to_pylist(), np.float32).reshape(-1, FOLDS + 1)
     return Lexicon(table["term"].combine_chunks(), weights)

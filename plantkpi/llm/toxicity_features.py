@@ -83,10 +83,11 @@ def _features(texts: pa.Array, versions: np.ndarray, lexicon: Lexicon) -> np.nda
 
     n_words = np.maximum(per_text(places(pc.not_equal(words, ""))), 1)
     strengths = lexicon.strengths(words)[codes, versions[owners]]
-    columns = []
+    columns, word_codes = [], words.dictionary_encode().indices.to_numpy()
     for tier in TIERS:
         hits = np.flatnonzero(strengths >= tier)
-        distinct = per_text(hits[np.unique(owners[hits] * len(words) + codes[hits], return_index=True)[1]])
+        _, firsts = np.unique(owners[hits] * len(words) + word_codes[codes[hits]], return_index=True)
+        distinct = per_text(hits[firsts])
         columns += [per_text(hits) / n_words, distinct / n_words, distinct]
 
     pronouns = places(pc.is_in(words, pa.array(SECOND_PERSON)))

@@ -2,15 +2,17 @@
 
 import math
 import random
+import re
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantkpi.llm import queries
+from plantkpi.llm import queries, toxicity
 from plantkpi.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from plantkpi.llm.toxicity_features import FEATURE_NAMES, Lexicon, features
+from plantkpi.llm.toxicity_features import FEATURE_NAMES, LOOKALIKES, SECOND_PERSON, TIERS, Lexicon, features
 from tests.building import frame, values
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 
@@ -43,7 +45,32 @@ def test_features_by_hand():
     assert set(empty.values()) == {0}
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
+def plain_features(text: str, weights: dict[str, float]) -> list[float]:
+    tokens = text.split()
+    bare = [token.strip(string.punctuation).lower() for token in tokens]
+    masked = [bool(re.search(r"[a-z][0-9@$*]+[a-z]|^[0-9][a-z]{2}", word)) for word in bare]
+    words = [word.translate(str.maketrans(LOOKALIKES)) if is_masked else word for word, is_masked in zip(bare, masked)]
+    strengths = [max(weights.get(form, 0) for form in (f"{w} ", w[:4], w[:5], w[:6], w[:7])) for w in words]
+    n, described = max(sum(map(bool, words)), 1), []
+    for hits in ([word for word, strength in zip(words, strengths) if strength >= tier] for tier in TIERS):
+        described += [len(hits) / n, len(set(hits)) / n, len(set(hits))]
+    pronouns = [at for at, word in enumerate(words) if word in SECOND_PERSON]
+    near = [s >= TIERS[0] and any(abs(at - other) <= 5 for other in pronouns) for at, s in enumerate(strengths)]
+    counts = [sum(near), len(pronouns), sum(map(str.isupper, tokens)), sum(t[-1] in "!?" for t in tokens), sum(masked)]
+    return [*described, *(count / n for count in counts), math.log(n)]
+
+
+def test_features_equal_plain_python():
+    rng, weights = random.Random(9), {"dolt ": 6.0, "nitw": 3.0, "grobni": 4.5}
+    tokens = ["you", "YOUR", "dolt", "D0LT!", "dolts", "nitwit?", "n1twits", "grobnik,", "...", "a", "b", "c", "d", "e"]
+    texts = [" ".join(rng.choices(tokens, k=rng.randrange(25))) for _ in range(300)]
+    lexicon = Lexicon(pa.array(list(weights)), np.array([list(weights.values())], np.float32).T)
+    described = features(pa.array(texts), pa.array([0] * len(texts)), lexicon).tolist()
+    np.testing.assert_allclose(described, [plain_features(text, weights) for text in texts], rtol=1e-12)
+
+
+def test_held_out_accuracy_and_that_held_out_labels_change_no_score(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_TASK", 100)
     found = {row[0]: row[1:] for row in values(queries.toxicity_scores(spark, sample_dir))}
     assert len(found) == len(sample_rows(sample_dir, "documents", "doc_id"))
     for id, (held_out, score, predicted) in found.items():
@@ -52,6 +79,11 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     judged = [(toxic, found[id][2]) for id, toxic in marks if found[id][0]]
     assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) > 0.7
 
+    spark.read.parquet(f"{sample_dir}/documents.parquet").write.parquet(str(tmp_path / "documents.parquet"))
+    labels(spark, [(id, mark ^ found[id][0]) for id, mark in marks]).write.parquet(str(tmp_path / "labels.parquet"))
+    again = values(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "score")
+    assert dict(again) == pytest.approx({id: score for id, (_, score, _) in found.items()}, abs=1e-12)
+
 
 def test_unseen_and_masked_insults_are_rejected(spark, model):
     texts = [text(1001, 40), text(1002, 40, "Snarfeling", "grobniks"), text(1003, 40, "GR0BN1K!", "sn@rfel")]
@@ -76,7 +108,9 @@ def test_without_both_kinds_of_label_every_text_scores_alike(spark, marks, score
     assert values(score_toxicity(rows, fit_toxicity(rows, labels(spark, marks)))) == [(1, score), (2, score)]
 
 
-def test_two_examples_and_no_lexicon_still_give_a_model(spark):
-    rows = documents(spark, [(1, "a"), (2, "b")])
-    scores = values(score_toxicity(rows, fit_toxicity(rows, labels(spark, [(1, 0), (2, 1)]), n_trees=2)), "score")
-    assert len(scores) == 2 and all(0 <= score <= 1 for (score,) in scores)
+@pytest.mark.parametrize("texts", ["ab", "cd", "ef"])
+def test_two_examples_and_no_lexicon_still_give_trees(spark, texts):
+    rows = documents(spark, enumerate(texts, 1))
+    fitted = fit_toxicity(rows, labels(spark, [(1, 0), (2, 1)]), n_trees=2)
+    scores = values(score_toxicity(rows, fitted), "score")
+    assert fitted.trees is not None and len(scores) == 2 and all(0 <= score <= 1 for (score,) in scores)
