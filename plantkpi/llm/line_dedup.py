@@ -52,15 +52,19 @@ def _repeated_lines(texts: DataFrame, long_line_chars: int) -> tuple[DataFrame,
 
 
 def _later_copies(suffixes: DataFrame, long_lines: DataFrame, min_lines: int) -> DataFrame:
-    """``doc_id``, ``position`` and ``run`` length of every suffix but the earliest in each interval."""
+    """``doc_id``, ``position`` and ``run`` length of every suffix but the earliest in each interval.
+
+    A suffix that begins with a long line lies in two intervals: that of the line, and that of ``min_lines`` lines.
+    """
     distinct = common_prefixes(suffixes).join(long_lines, ["doc_id", "position"], "left")
-    distinct = distinct.withColumn("needed", F.expr(f"if(is_long, 1, {min_lines})")).where("length >= needed")
+    needed = F.expr(f"explode(array_distinct(array({min_lines}, if(is_long, 1, {min_lines}))))")
+    distinct = distinct.withColumn("needed", needed).where("length >= needed")
     distinct = stored(distinct.withColumn("opens", F.expr("int(lcp < needed)")))
     bucket = F.floor(F.col("rank") / (math.isqrt(suffixes.count()) + 1))
-    distinct = with_sum_before(distinct, [], bucket, ["rank"], "opens", "opened")
+    distinct = with_sum_before(distinct, ["needed"], bucket, ["rank"], "opens", "opened")
     intervals = with_group_totals(
         stored(distinct.withColumn("number", F.expr("opened + opens"))),
-        ["number"],
+        ["needed", "number"],
         ["rank"],
         "n_suffixes > 1",
         n_suffixes=F.sum("n_copies"),

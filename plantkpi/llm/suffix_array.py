@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators.lookups import salt
 from plantkpi.operators.numbering import with_sum_before
-from plantkpi.sources.scratch import stored
+from plantkpi.sources.scratch import release, stored
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
@@ -31,18 +31,21 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     rows = rows.withColumns({"length": length, "longest": longest}).drop("segment")
 
     bucket = F.floor(F.col("rank_ahead") / (math.isqrt(symbols.count()) + 1))
-    settled, reach = [], 1
+    settled, reach, earlier = [], 1, rows
     while True:
         rank_ahead = F.when(F.col("length") > reach, F.lead("rank", reach).over(in_document)).otherwise(-1)
         rows = stored(rows.withColumn("rank_ahead", rank_ahead))
+        release(earlier)
         if not rows.where(f"tied AND length > {reach}").count():
             everything = reduce(DataFrame.unionByName, settled, rows)
-            return stored(everything.select("doc_id", "position", "length", "rank", "letter", "agreed"))
+            everything = stored(everything.select("doc_id", "position", "length", "rank", "letter", "agreed"))
+            release(rows, *settled)
+            return everything
         # A segment that is too short for the next round is sorted for good by this one.
         is_open = F.expr(f"tied AND length >= {reach}")
-        settled.append(rows.where(f"longest < {reach}"))
+        settled.append(stored(rows.where(f"longest < {reach}")))
         waiting = rows.where(f"longest >= {reach}").where(~is_open).drop("rank_ahead")
-        rows = _refine(rows.where(is_open), "rank_ahead", bucket, reach).unionByName(waiting)
+        earlier, rows = rows, _refine(rows.where(is_open), "rank_ahead", bucket, reach).unionByName(waiting)
         reach *= 2
 
 

@@ -48,6 +48,15 @@ def test_the_sample_corpus(spark, sample_dir):
     assert not runs_python(found)
 
 
+def test_random_mixes_of_long_and_short_lines(spark):
+    rng, long_line = random.Random(10), "L" * 200
+    lines = [*"abcdefghijkl", *(letter * 200 for letter in "ABCDEFGH")]
+    texts = [f"{long_line}\nfooter", f"{long_line}\nfooter", f"{long_line}\nother"]
+    rows = list(enumerate(texts + ["\n".join(rng.choices(lines, k=rng.randint(1, 7))) for _ in range(120)]))
+    found = values(remove_repeated_lines(documents(spark, rows)), "doc_id", "text", "n_removed")
+    assert found == by_one_reading(rows) and found[1:3] == [(1, "", 2), (2, "other", 1)]
+
+
 def test_odd_rows(spark):
     long_line, many_lines = "x" * 300_000, "\n".join(map(str, range(20_000)))
     rows = [
