@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.llm.frames import MAX_BROADCAST_ROWS, are_few, join_by_id, texts_by_id
 from plantkpi.llm.identifiers import DETECTORS, WORD_CHARACTER, Detector, mentions, phrase_detector
-from plantkpi.llm.spans import covered_before, matches, replaced, using
+from plantkpi.llm.spans import count_below, covered_before, matches, replaced, using
 from plantkpi.operators.lookups import join_salted
 from plantkpi.sources.scratch import stored
 
@@ -54,25 +54,34 @@ def sanitise(
     return texts.select(F.col("id").alias("doc_id"), replaced(F.col("text"), F.col("spans")).alias("text"), "spans")
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _terms() -> Column:
+    """The words of ``text`` in lower case. They are cut first, since a letter's two cases need not both be known."""
+    words = F.array_join(F.regexp_extract_all("text", F.lit(_WORD), 0), " ")
+    return F.array_remove(F.split(F.lower(words), " "), "")
 
 
 def _contexts(texts: DataFrame, detectors: Sequence[Detector], context_words: int) -> DataFrame:
-    """Per mention: the document's ``id``, a hash of the ``entity``, and the ``terms`` around it."""
+    """Per mention: the document's ``id``, a hash of the ``entity``, and the ``terms`` that start on either side."""
 
-    def context(mention: Column) -> Column:
-        sides = F.reverse(_words(F.lower(mention["before"]))), _words(F.lower(mention["after"]))
-        terms = F.array_union(*(F.slice(side, 1, context_words) for side in sides))
+    def context(mention: Column, words: Column) -> Column:
+        before, past = (count_below(words["starts"], mention[edge]) for edge in ("start", "end"))
+        reach = F.least(before, F.lit(context_words))
+        sides = F.slice(words["values"], before - reach + 1, reach), F.slice(words["values"], past + 1, context_words)
+        terms = F.array_distinct(F.transform(F.concat(*sides), lambda word: F.lower(word)))
         return F.struct(F.xxhash64(F.lower(mention["value"])).alias("entity"), terms.alias("terms"))
 
-    found = F.concat(*(F.transform(mentions(F.col("text"), detector), context) for detector in detectors))
-    return texts.select("id", F.inline_outer(found)).where("entity IS NOT NULL")
+    def contexts(found: Column) -> Column:
+        words = using(matches(text, _WORD), lambda own: F.struct(own.start.alias("starts"), own.value.alias("values")))
+        return F.when(F.size(found) > 0, using(words, lambda own: F.transform(found, lambda one: context(one, own))))
+
+    text = F.col("text")
+    found = F.concat(*(mentions(text, detector) for detector in detectors))
+    return texts.select("id", F.inline_outer(using(found, contexts))).where("entity IS NOT NULL")
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
     """For each ``term``, the number of documents that hold it, as ``n_term``."""
-    terms = texts.select(F.explode_outer(F.array_distinct(_words(F.lower("text")))).alias("term"))
+    terms = texts.select(F.explode_outer(F.array_distinct(_terms())).alias("term"))
     return terms.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
@@ -108,7 +117,7 @@ def _occurrences(texts: DataFrame, risky: DataFrame, terms: DataFrame) -> DataFr
     If the risky terms are too many to broadcast, the commonest harmless ones are. They make up most of a corpus
     of any size, so only its rare words are shuffled.
     """
-    words = texts.select("id", F.posexplode_outer(_words(F.lower("text"))).alias("word", "term"))
+    words = texts.select("id", F.posexplode_outer(_terms()).alias("word", "term"))
     words = words.withColumn("term", F.xxhash64("term"))
     if are_few(risky):
         return words.join(F.broadcast(risky), "term").drop("term")

@@ -26,11 +26,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return using(values, scan)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of a pattern that never matches the empty string.
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many entries of an ascending array are below a value, by binary search."""
 
-    Each has its ``start``, ``end`` and ``value``, and the text ``before`` and ``after`` it up to the next match.
-    """
+    def step(counted: Column, level: Column) -> Column:
+        more = counted + F.pow(2, level).cast("int")
+        return F.when(F.get(ascending, more - 1) < value, more).otherwise(counted)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(ascending) + 1)), F.lit(0)), F.lit(0), step)
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """The ``start``, ``end`` and ``value`` of each leftmost non-overlapping match, none of which may be empty."""
 
     def locate(parts: Column) -> Column:
         found, gaps = parts["found"], parts["gaps"]
@@ -38,11 +45,7 @@ def matches(text: Column, pattern: str) -> Column:
         return F.transform(
             running(steps, lambda earlier, own: earlier + own),
             lambda end, at: F.struct(
-                (end - F.length(found[at])).alias("start"),
-                end.alias("end"),
-                found[at].alias("value"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
+                (end - F.length(found[at])).alias("start"), end.alias("end"), found[at].alias("value")
             ),
         )
 

@@ -4,8 +4,10 @@ All addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 from plantkpi.llm import queries, sanitisation
 from plantkpi.llm.sanitisation import sanitise
@@ -83,6 +85,48 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, like_a_clu
     assert len(terms) <= 14 and {"the", "zyx"} <= terms and "retrovir" not in terms
 
 
+def revealing_spans(texts: list[str], context_words: int) -> list[list[tuple]]:
+    """For each text, the start, end and replacement of the words that disclose over 95% of some entity."""
+    words = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    n_term, holders, pairs = Counter(term for own in words for term in {word[0].lower() for word in own}), set(), set()
+    for id, text in enumerate(texts):
+        for _, start, end in identifiers(text):
+            near = [word for word in words[id] if word.start() < start][-context_words:]
+            near += [word for word in words[id] if word.start() >= end][:context_words]
+            holders.add((id, text[start:end].lower()))
+            pairs |= {(id, text[start:end].lower(), word[0].lower()) for word in near}
+    information = {entity: math.log(len(texts) / n) for entity, n in Counter(entity for _, entity in holders).items()}
+
+    def disclosing(chars: int | None) -> set[str]:
+        counts = {term[:chars]: n for term, n in reversed(n_term.most_common())}
+        both = Counter(pair[1:] for pair in {(id, entity, term[:chars]) for id, entity, term in pairs})
+        return {t for (entity, t), n in both.items() if math.log(min(n / counts[t], 1)) > -0.05 * information[entity]}
+
+    risky, unsafe, spans = disclosing(None), disclosing(2), [[] for _ in texts]
+    for id, word in ((id, word) for id, own in enumerate(words) for word in own if word[0].lower() in risky):
+        if not any(start <= word.start() < end for _, start, end in identifiers(texts[id])):
+            is_safe = len(word[0]) > 2 and word[0][:2].lower() not in unsafe
+            spans[id].append((*word.span(), f"{word[0][:2]}*" if is_safe else "[REMOVED]"))
+    return spans
+
+
+def test_revealing_terms_equal_a_plain_calculation(spark):
+    rng = random.Random(11)
+    common = ["the", "and", "42", "7-11", "is,", "1.2.3.999", "4111111111111111", "+1 555 010 0199"]
+    rare = [f"{rng.choice(['Th', 'an', 'Zy', 'Qu'])}{n}x" for n in range(300)] + [f"u{n}@b.co" for n in range(40)]
+    texts = [" ".join(rng.choice(rng.choice([common, common, rare])) for _ in range(9)) for _ in range(150)]
+    found = sorted(sanitise(documents(spark, enumerate(texts)), context_words=3).collect())
+    expected = revealing_spans(texts, 3)
+    assert [[tuple(span[1:]) for span in row.spans if span.kind == "term"] for row in found] == expected
+    assert len({replacement for spans in expected for *_, replacement in spans}) > 1
+
+
+def test_neither_a_number_nor_a_recent_letter_shields_a_name(spark):
+    texts = ["Zyxwell is 42 and card 4111111111111111", "\ua7cb a@b.co Quorrin", *["\u0264 is 42 and card"] * 20]
+    found = values(sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert found[:2] == [(0, "[REMOVED] is 42 and card [CARD]"), (1, "\ua7cb [EMAIL] [REMOVED]")]
+
+
 def test_odd_rows(spark):
     endless = "@ .1 +2 " + "a" * 200_000 + " " + "1 " * 100_000 + "9" * 200_000
     rows = [(1, None), (2, ""), (3, endless), (4, "é 1.1.1.1;" * 20_000), (5, "a@b.c"), (5, "a@b.c"), (None, "a@b.c")]
