@@ -1,6 +1,7 @@
 """Web archives: writing pages as WARC files, reading their records, and assembling records into captures."""
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import groupby, pairwise
 
@@ -22,6 +23,9 @@ RECORD_SCHEMA = """
     record_id string, record_type string, concurrent_to array<string>, refers_to string,
     target_uri string, date string, http_head string, payload binary
 """
+CONCURRENT_RENAMES = 64
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime = RUN_TIME, revisit_bytes: int = 1000) -> None:
@@ -29,7 +33,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime = RUN_TIME,
 
     A page becomes a request, a response and a metadata record that names its ``page-id``. Of pages with the
     same payload of ``revisit_bytes`` or more, only the one with the largest id gets a response; the others
-    get a revisit record that refers to it.
+    get a revisit record that refers to it. The file ``_SUCCESS`` appears once all archives have their names.
 
     Null html is an empty payload, and html of any length is stored whole. A null or empty url becomes
     ``urn:page:<id>``; characters that a url may not hold are percent-encoded. Rows without an id are left out,
@@ -49,7 +53,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime = RUN_TIME,
     # Spark's text writer copies bytes as they are and commits a task's file only once. The line separator
     # puts back the zero that each capture ends in.
     captures = join_by_id(pages, revisits, "page_id", "left").mapInArrow(serialise, "capture binary")
-    captures.selectExpr("string(capture)").write.text(folder, compression="none", lineSep="\0")
+    writer = captures.selectExpr("string(capture)").write.option(_MARK_SUCCESS, "false")
+    writer.text(folder, compression="none", lineSep="\0")
     _name_as_archives(pages.sparkSession, folder)
 
 
@@ -77,7 +82,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return lines.mapInArrow(parse, RECORD_SCHEMA)
 
 
-def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int | None = None) -> DataFrame:
     """Join records through their concurrent-to ids into one nested row per capture.
 
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``; all its columns are nested. Returns
@@ -85,23 +90,24 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
 
     A request or metadata record belongs to the answer that names it, or else to the capture of the first
     record that it names. Records whose answer is missing form a capture without one. A repeated record counts
-    once, and other types, such as warcinfo, belong to no capture. A capture with more than ``records_per_row``
-    records goes on in rows with a ``part`` above 0.
+    once, and other types, such as warcinfo, belong to no capture. Nor do records without an id; a null among the
+    ids that a record names is skipped. No records give no rows.
+
+    ``part`` is 0. Where archives may tie very many records to one capture, set ``records_per_row``: a capture
+    with more then goes on in rows of about that size, with a ``part`` above 0.
     """
-    records = stored(records)
+    records = stored(records.where("record_id IS NOT NULL"))
     is_answer = F.col("record_type").isin("response", "revisit", "resource")
     answers, companions = records.where(is_answer), records.where("record_type IN ('request', 'metadata')")
 
-    claims = answers.selectExpr("explode(concurrent_to) AS record_id", "record_id AS claimed_by")
-    wishes = companions.selectExpr("record_id", "coalesce(get(concurrent_to, 0), record_id) AS named")
+    claims = answers.selectExpr("explode(array_compact(concurrent_to)) AS record_id", "record_id AS claimed_by")
+    wishes = companions.selectExpr("record_id", "coalesce(get(array_compact(concurrent_to), 0), record_id) AS named")
     links = wishes.unionByName(claims, allowMissingColumns=True).groupBy("record_id")
     links = links.agg(F.expr("coalesce(min(claimed_by), min(named)) AS partner"), F.count("named").alias("n"))
     links = stored(links.where("n > 0").drop("n"))
     owners = join_salted(links, links.toDF("partner", "further"), "partner", ["record_id"], "left")
     owners = stored(owners.selectExpr("record_id", "coalesce(further, partner) AS capture_id"))
-    crowded = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("n_parts"))
-    owners = join_salted(owners, stored(crowded.where("n_parts > 1")), "capture_id", ["record_id"], "left")
-    owners = owners.selectExpr("record_id", "capture_id", "pmod(xxhash64(record_id), coalesce(n_parts, 1)) AS part")
+    owners = _in_parts(owners, records_per_row) if records_per_row else owners.selectExpr("*", "0L AS part")
 
     placed = companions.selectExpr("record_id", "struct(*) AS record").join(owners, "record_id").drop("record_id")
     placed = placed.unionByName(answers.selectExpr("record_id AS capture_id", "0L AS part", "struct(*) AS record"))
@@ -112,11 +118,25 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
     )
 
 
+def _in_parts(owners: DataFrame, records_per_row: int) -> DataFrame:
+    crowded = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("n_parts"))
+    owners = join_salted(owners, stored(crowded.where("n_parts > 1")), "capture_id", ["record_id"], "left")
+    return owners.selectExpr("record_id", "capture_id", "pmod(xxhash64(record_id), coalesce(n_parts, 1)) AS part")
+
+
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files just written the ending by which readers know them."""
+    """Give the files just written the ending by which readers know them, and only then mark the folder done.
+
+    Spark's writers choose their own endings. An object store renames by copying, so many files go at once.
+    """
     make_path = spark._jvm.org.apache.hadoop.fs.Path
     files = make_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for written in (status.getPath() for status in files.listStatus(make_path(folder))):
-        name = written.getName()
-        if name.endswith(".txt") and not files.rename(written, make_path(folder, f"{name[:-4]}.warc.gz")):
-            raise OSError(f"Could not rename {written.toString()}")
+
+    def rename(name: str) -> None:
+        if not files.rename(make_path(folder, name), make_path(folder, f"{name.removesuffix('.txt')}.warc.gz")):
+            raise OSError(f"Could not rename {folder}/{name}")
+
+    names = (status.getPath().getName() for status in files.listStatus(make_path(folder)))
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        list(pool.map(rename, [name for name in names if name.endswith(".txt")]))
+    files.createNewFile(make_path(folder, "_SUCCESS"))

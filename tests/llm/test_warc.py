@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from plantkpi.llm import queries
+from plantkpi.llm import queries, warc
 from plantkpi.llm.warc import assemble_captures, read_warc, write_warc
 from plantkpi.llm.warc_records import capture_bytes, parse_records
 from tests.building import frame, values
@@ -93,6 +93,24 @@ def test_captures_are_joined_whichever_way_their_records_point(spark):
     assert sum(len(row[4]) for row in found[4:]) == 40
 
 
+def test_a_capture_is_one_row_however_large_and_records_without_ids_are_left_out(spark):
+    records = [("a", "response", [None]), *((f"a{n}", "metadata", [None, "a"]) for n in range(1500))]
+    records += [(None, "response", ["a1"]), (None, "request", ["a"]), ("b", None, ["a"])]
+    records = frame(spark, "record_id string, record_type string, concurrent_to array<string>", records)
+    captures = assemble_captures(records).selectExpr("capture_id", "part", "size(requests)", "size(metadata)")
+    assert values(captures) == [("a", 0, 0, 1500)]
+
+
+def test_a_folder_is_marked_done_only_once_its_archives_have_their_names(spark, tmp_path, monkeypatch):
+    def endings(name: str) -> set[str]:
+        write_warc(pages(spark, [(id, None, "x") for id in range(9)]), str(tmp_path / name))
+        return {file.suffix or file.name for file in (tmp_path / name).glob("[!.]*")}
+
+    assert endings("finished") == {".gz", "_SUCCESS"}
+    monkeypatch.setattr(warc, "_name_as_archives", lambda *_: None)
+    assert endings("stopped") == {".txt"}
+
+
 def test_no_pages(spark, output_dir):
     write_warc(pages(spark, []), output_dir)
     assert values(assemble_captures(read_warc(spark, output_dir))) == []
