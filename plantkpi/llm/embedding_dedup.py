@@ -10,7 +10,6 @@ that signature is close to another, so the bulk of the data is not shuffled once
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.batches import list_array
+from plantkpi.llm.batches import list_array, matrix_of
 from plantkpi.llm.components import connected_components, smallest_reachable
 from plantkpi.llm.frames import join_by_id, one_row_per_id, with_group_totals
 from plantkpi.operators.lookups import join_salted
@@ -28,6 +27,11 @@ from plantkpi.sources.scratch import stored
 KEY_BITS = 62
 BLOCK_ROWS = 512
 SIGNATURE_KEYS = 4
+# Crowding is measured on this many trial keys, and relieved by this many more bits at a time.
+TRIAL_KEYS = 2
+BITS_PER_STEP = 4
+# Sending a vector through one more pass is reckoned to cost as much as comparing it with this many windows.
+PASS_COST = 4
 # Of the misses allowed, this share is left to the signatures and the rest to the passes.
 SIGNATURE_MISSES = 0.001
 
@@ -47,9 +51,10 @@ def embedding_duplicates(
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
     reachable) and ``kept``. Cosines are taken in double precision, and no pair below the threshold links.
 
-    A vector meets the next ``window`` vectors of each pass. Where more than that share its leading bits, it
-    meets those too, block by block, so a dense cluster loses no links. There are as many passes as it takes
-    to miss a pair at the threshold with probability ``miss_rate`` at most. Equal vectors are searched once.
+    A vector meets the next ``window`` vectors of each pass, and any others that share its leading bits. Bits are
+    added until those average a few windows, also where all vectors lean one way. Only a dense cluster of real
+    links, which more bits would not part, is compared in full, block by block. There are as many passes as it
+    takes to miss a pair at the threshold with probability ``miss_rate`` at most. Equal vectors are searched once.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a null or
     non-finite component. Vectors of different lengths never link. Rows without an id are left out, and of
@@ -62,13 +67,21 @@ def embedding_duplicates(
     copies = stored(copies.select("id", "original", "n_copies"))
     distinct = stored(comparable.join(copies.where("id = original").drop("original"), "id"))
 
-    leading_bits = max(1, (distinct.count() // window).bit_length())
     flip_rate = math.acos(threshold) / math.pi
-    agreeing = (1 - flip_rate) ** leading_bits
-    passes = math.ceil(math.log((1 - SIGNATURE_MISSES) * miss_rate) / math.log1p(-agreeing)) if agreeing < 1 else 1
-    keys = stored(_sort_keys(distinct, passes, seed))
-    tiles = _tiles(keys.join(_windows(keys, window, leading_bits), "id"))
-    candidates = stored(_shortlist(tiles, _most_flips(flip_rate, SIGNATURE_MISSES * miss_rate)))
+
+    def passes_for(bits: int) -> int:
+        agreeing = (1 - flip_rate) ** bits
+        return math.ceil(math.log((1 - SIGNATURE_MISSES) * miss_rate) / math.log1p(-agreeing)) if agreeing < 1 else 1
+
+    even_bits = max(1, (distinct.count() // window).bit_length())
+    bits = _leading_bits(stored(_sort_keys(distinct, TRIAL_KEYS, 0, seed + 1)), even_bits, window, passes_for)
+    # Where a sign tells less than it would among evenly spread vectors, the signature needs more of them too.
+    signature_keys = round(SIGNATURE_KEYS * bits / even_bits)
+    keys = stored(_sort_keys(distinct, passes_for(bits), signature_keys, seed))
+    windows = stored(_windows(keys, window, bits))
+    most_flips = _most_flips(signature_keys * KEY_BITS, flip_rate, SIGNATURE_MISSES * miss_rate)
+    close = _shortlist(_tiles(keys.join(windows, "id")), most_flips)
+    candidates = stored(_shortlist(_with_earlier_passes(close, windows), most_flips).drop("signature"))
     found = stored(_verify(join_by_id(distinct.select("id", "embedding", "n_copies"), candidates, "id"), threshold))
 
     linked = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -82,24 +95,38 @@ def embedding_duplicates(
     return rows.withColumn("kept", F.expr("vec_id = component_id"))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
-
-
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = _matrix(embeddings).astype(np.float64)
+    matrix = matrix_of(embeddings).astype(np.float64)
     matrix /= np.abs(matrix).max(1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _most_flips(flip_rate: float, miss_rate: float) -> int:
-    """The number of differing signs that two signatures exceed with probability ``miss_rate`` at most."""
-    n = SIGNATURE_KEYS * KEY_BITS
-    tails = accumulate(math.comb(n, k) * flip_rate**k * (1 - flip_rate) ** (n - k) for k in range(n, 0, -1))
-    return sum(tail > miss_rate for tail in tails)
+def _most_flips(n: int, flip_rate: float, miss_rate: float) -> int:
+    """The number of differences that two signatures of n signs exceed with probability ``miss_rate`` at most."""
+    chances = np.polynomial.polynomial.polypow([1 - flip_rate, flip_rate], n)
+    return int(np.sum(np.cumsum(chances[:0:-1]) > miss_rate))
+
+
+def _leading_bits(trial: DataFrame, bits: int, window: int, passes_for: Callable[[int], int]) -> int:
+    """Add to ``bits`` while the comparisons that this saves, on the trial keys, outweigh the further passes."""
+    keys = trial.select("label", "dimensions", F.posexplode("keys").alias("pass", "key"))
 
+    def mean_run(bits: int) -> float:
+        runs = keys.groupBy("pass", "label", "dimensions", F.shiftright("key", KEY_BITS - bits)).count()
+        return runs.agg(F.expr("sum(double(count) * count) / sum(count)")).first()[0] or 0
 
-def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+    def cost(bits: int, run: float) -> float:
+        return passes_for(bits) * (PASS_COST * window + run / 2)
+
+    run = mean_run(bits)
+    while run > PASS_COST * window and (more := bits + BITS_PER_STEP) <= KEY_BITS:
+        if cost(more, shorter := mean_run(more)) >= cost(bits, run):
+            break
+        bits, run = more, shorter
+    return bits
+
+
+def _sort_keys(vectors: DataFrame, passes: int, signature_keys: int, seed: int) -> DataFrame:
     """Per vector, its ``signature`` and one of ``keys`` per pass: signs as a number that sorts as their string does."""
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +134,7 @@ def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
             for dimensions in pc.unique(batch["dimensions"]).to_pylist():
                 rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
                 unit = _unit_vectors(rows["embedding"])
-                planes = np.random.default_rng(seed).standard_normal((passes + SIGNATURE_KEYS, dimensions, KEY_BITS))
+                planes = np.random.default_rng(seed).standard_normal((passes + signature_keys, dimensions, KEY_BITS))
                 keys = np.column_stack([(unit @ plane > 0) @ (1 << np.arange(KEY_BITS)) for plane in planes])
                 rows = rows.select(["id", "label", "dimensions"]).append_column("keys", list_array(keys[:, :passes]))
                 yield rows.append_column("signature", list_array(keys[:, passes:]))
@@ -134,21 +161,27 @@ def _tiles(windows: DataFrame) -> DataFrame:
         "pass",
         "label",
         "dimensions",
-        "slice(places.position, 1, pass + 1) AS positions",
-        "slice(places.last, 1, pass + 1) AS lasts",
+        "array(position) AS positions",
+        "array(last) AS lasts",
         f"position div {BLOCK_ROWS} AS block",
         f"explode(sequence(greatest(first, 0) div {BLOCK_ROWS}, last div {BLOCK_ROWS})) AS partner",
     )
     return tiles.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
 
 
+def _with_earlier_passes(tiles: DataFrame, windows: DataFrame) -> DataFrame:
+    """Put each row's ``positions`` and ``lasts`` of the earlier passes before those of its own."""
+    so_far = {f"{field}s": F.expr(f"slice(places.{field}, 1, pass + 1)") for field in ("position", "last")}
+    return tiles.join(windows, "id").withColumns(so_far).drop("places")
+
+
 def _new_pairs(tile: pa.Table, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[np.ndarray]:
     """The rows of the tile's pairs that ``are_close`` and share a window for the first time.
 
     A pair counts in the first pass that brings it together, so the passes' pairs are united without ever
     being written out.
     """
-    positions, lasts = _matrix(tile["positions"]).T, _matrix(tile["lasts"]).T
+    positions, lasts = matrix_of(tile["positions"]).T, matrix_of(tile["lasts"]).T
     in_low, in_high = (np.flatnonzero(np.equal(tile["block"], tile[side])) for side in ("low", "high"))
     ahead = positions[-1, in_high]
     lows, highs = np.nonzero((positions[-1, in_low, None] < ahead) & (ahead <= lasts[-1, in_low, None]))
@@ -164,14 +197,14 @@ def _shortlist(tiles: DataFrame, most_flips: int) -> DataFrame:
     """The rows of each tile that are in a new pair whose signatures differ in ``most_flips`` signs at most."""
 
     def choose(tile: pa.Table) -> pa.Table:
-        keys = _matrix(tile["signature"]).T
+        keys = matrix_of(tile["signature"]).T
 
         def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return np.sum([np.bitwise_count(key[a] ^ key[b]) for key in keys], 0) <= most_flips
 
-        return tile.drop_columns("signature").take(np.union1d(*_new_pairs(tile, are_close)))
+        return tile.take(np.union1d(*_new_pairs(tile, are_close)))
 
-    return tiles.groupBy(_TILE).applyInArrow(choose, tiles.drop("signature").schema)
+    return tiles.groupBy(_TILE).applyInArrow(choose, tiles.schema)
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from plantkpi.llm import embedding_dedup, queries
 from plantkpi.llm.embedding_dedup import embedding_duplicates
 from tests.building import frame, values
-from tests.llm.corpus import components_of, sample_rows, with_clashes
+from tests.llm.corpus import components_of, results_of, sample_rows, with_clashes
 
 
 def embeddings(spark, rows):
@@ -49,6 +49,16 @@ def test_only_vectors_with_a_close_signature_are_sent_to_be_verified(spark, monk
     assert values(sent[0], "id") == [(id,) for id in (*range(5), *range(400, 405))]
 
 
+def test_windows_stay_short_and_find_the_links_when_all_vectors_lean_one_way(spark, monkeypatch):
+    windows, rng = results_of(monkeypatch, embedding_dedup, "_windows"), np.random.default_rng(5)
+    lone = 2 + rng.standard_normal((6000, 64))
+    vectors = np.concatenate([lone, lone[:300] + 0.42 * rng.standard_normal((300, 64))])
+    rows = [(id, vector.tolist(), 1) for id, vector in enumerate(vectors)]
+    found = values(embedding_duplicates(embeddings(spark, rows)))
+    assert found == by_brute_force(rows) and sum(not kept for *_, kept in found) > 200
+    assert windows[0].selectExpr("inline(places)").selectExpr("avg(last - position)").first()[0] < 4 * 32
+
+
 def test_odd_rows(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(id, vector, 1) for id, vector in enumerate(broken * 2)] + [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
