@@ -11,11 +11,12 @@ id. An empty table gives an empty result at every stage.
 from pyspark.sql import DataFrame, SparkSession
 
 from plantkpi.llm.decontamination import drop_contaminated
+from plantkpi.llm.frames import written_order
 from plantkpi.llm.minhash_dedup import drop_near_duplicates
 from plantkpi.llm.mixing import mixed_documents
 from plantkpi.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, TOXIC_FROM, read_table, store_token_shards
 from plantkpi.llm.toxicity import drop_toxic, fit_toxicity
-from plantkpi.sources.scratch import stored
+from plantkpi.sources.scratch import release, stored
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +36,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the weighted mix takes it: never, once or twice."""
+    """Give each document as often as the weighted mix takes it, at most twice, in the order of its schedule."""
     return mixed_documents(docs, SOURCE_WEIGHTS, MIX_SHARE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every row, repeats included, in token shards; return its place, length and checksum there."""
-    return store_token_shards(docs, output_dir)
+    """Store every row in token shards, in the order it was written; return its place, length and checksum there."""
+    return store_token_shards(docs, output_dir, order_by=written_order())
 
 
 STAGES = [
@@ -56,9 +57,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again.
 
-    The token shards go to ``output_dir``, which must not exist, or else to the shared folder too.
+    A result is removed once the next is written. The token shards go to ``output_dir``, which must not exist,
+    or else to the shared folder too.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(encode(spark, docs, sf_dir, output_dir) if stage is encode else stage(spark, docs, sf_dir))
+        kept = stored(encode(spark, docs, sf_dir, output_dir) if stage is encode else stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs

@@ -90,6 +90,12 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return join_by_id(documents, stored(ids.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
+def written_order() -> list[Column]:
+    """Sort keys that put the rows of a table that Spark wrote back in their order, which a plain read loses."""
+    task = F.regexp_extract(F.input_file_name(), r"/part-([0-9]+)[^/]*$", 1).try_cast("long")
+    return [task, F.input_file_block_start(), F.monotonically_increasing_id()]
+
+
 def _allows_broadcasts(rows: DataFrame) -> bool:
     return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.llm.frames import one_row_per_id
+from plantkpi.llm.frames import join_by_id, one_row_per_id
 from plantkpi.operators.lookups import join_salted
 from plantkpi.operators.numbering import number_rows, with_sum_before
 from plantkpi.sources.scratch import stored
@@ -32,7 +32,8 @@ class Mix(NamedTuple):
 
     ``pieces`` is the training order: ``slot`` (from 0), ``offset`` in that slot's block, ``source``,
     ``doc_id``, ``epoch`` (from 0), and the ``first_word`` and ``n_words`` taken from the document.
-    ``documents`` has ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` and ``source``.
+    ``documents`` has ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken``, ``source`` and
+    ``slots``: for each time that the document is taken, the slot in which it begins.
     """
 
     pieces: DataFrame
@@ -73,33 +74,30 @@ def mix_sources(
     blocks = _blocks(placed, math.isqrt(sizes.count()) + 1, block_words, seed)
     pieces = _schedule(sources).join(blocks, ["number", "block"])
     pieces = pieces.select("slot", "offset", "source", "doc_id", "epoch", "first_word", "n_words")
-    taken = placed.join(pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken")), "doc_id", "left")
-    return Mix(pieces, taken.fillna({"taken": 0}).select("doc_id", "size", "source_size", "target", "taken", "source"))
+    slots = F.expr("sort_array(collect_list(slot) FILTER (WHERE first_word = 0)) AS slots")
+    taken = placed.join(pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), slots), "doc_id", "left")
+    outcome = "coalesce(taken, 0) AS taken", "source", "coalesce(slots, array()) AS slots"
+    return Mix(pieces, taken.selectExpr("doc_id", "size", "source_size", "target", *outcome))
 
 
 def mixed_documents(
-    documents: DataFrame, weights: Weights, total_share: float = 1.0, max_epochs: int = 2, seed: int = 0
+    documents: DataFrame,
+    weights: Weights,
+    total_share: float = 1.0,
+    max_epochs: int = 2,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> DataFrame:
     """Each document, whole and with all its columns, as often as ``mix_sources`` takes it, to the nearest time.
 
-    A source gives some whole epochs, and of the next one its documents up to a certain lot. The plan thus
-    comes down to one row per source, so the texts need not be joined to it by id.
+    The rows are sorted into the training order, by the slot in which each begins. Any stretch of them thus
+    holds the sources in about their target shares, and a document's copies lie an epoch apart on average.
     """
     unique = one_row_per_id(documents, "doc_id")
-    turn = F.struct(_lot(seed).alias("lot"), "doc_id")
-    planned = mix_sources(unique, weights, total_share, max_epochs, seed=seed).documents.where("size > 0")
-    planned = planned.selectExpr("*", _SOURCE_KEY, "bigint(round(target)) div source_size AS epoch")
-    last_turn = F.max(F.when(F.expr("round(taken / size) > epoch"), turn))
-    cuts = stored(planned.groupBy("source_key", "epoch").agg(last_turn.alias("last_turn")))
-
-    rows = unique.where(F.col("text").rlike(_WORD)).select(F.struct("*").alias("row"), "doc_id", F.expr(_SOURCE_KEY))
-    uses = F.col("epoch").cast("int") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)
-    return join_salted(rows, cuts, "source_key", ["doc_id"], "inner").select(F.inline(F.array_repeat("row", uses)))
-
-
-def _lot(seed: int) -> Column:
-    """The number by which a source's documents are shuffled in one ``epoch``."""
-    return F.xxhash64(F.lit(seed), "epoch", "doc_id")
+    planned = mix_sources(unique, weights, total_share, max_epochs, block_words, seed).documents.where("taken > 0")
+    turns = stored(planned.selectExpr("doc_id", "explode(slice(slots, 1, int(round(taken / size)))) AS slot"))
+    rows = join_by_id(unique.select("doc_id", F.struct("*").alias("row")), turns, "doc_id")
+    return rows.orderBy("slot", "doc_id").select("row.*")
 
 
 def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
@@ -131,7 +129,7 @@ def _blocks(documents: DataFrame, n_buckets: int, block_words: int, seed: int) -
     """Shuffle each source anew for each epoch, and cut the documents at the block edges and at the quota."""
     uses = documents.where("size > 0 AND quota > 0")
     uses = uses.withColumn("epoch", F.expr("explode(sequence(0L, (quota - 1) div source_size))"))
-    uses = uses.withColumn("lot", _lot(seed))
+    uses = uses.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
     bucket = F.floor(F.col("lot") / 2.0**64 * n_buckets)
     uses = with_sum_before(uses, ["number", "epoch"], bucket, ["lot", "doc_id"], "size", "before")
     uses = uses.selectExpr("*", "epoch * source_size + before AS start", "least(start + size, quota) AS stop")

@@ -5,6 +5,7 @@ Tokenizer files are looked up in ``tokenizer_dir``, by default the folder that T
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +103,16 @@ def token_shard_digests(
 
 
 def store_token_shards(
-    documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    documents: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    order_by: Sequence[Column] = (),
 ) -> DataFrame:
     """Write token shards, by default to the shared folder; return each document's place, length and checksum."""
     spark = documents.sparkSession
     folder = output_dir or new_scratch_folder(spark)
-    write_token_shards(documents, folder, _tokenizer_file(tokenizer_dir, ENCODING_TOKENIZER), END_ID)
+    tokenizer_file = _tokenizer_file(tokenizer_dir, ENCODING_TOKENIZER)
+    write_token_shards(documents, folder, tokenizer_file, END_ID, order_by=order_by)
     digests = "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     return read_token_shards(spark, folder).selectExpr("doc_id", "start", *digests)
 

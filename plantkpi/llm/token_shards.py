@@ -3,9 +3,11 @@
 A folder holds Parquet files with one row per shard. Binary columns are little-endian unsigned integers.
 
 ========== ==========================================================================================
-shard       a number that rises with the documents' ids
+shard       a number that rises in the order of the documents
 n_tokens    the number of ids in the shard
-doc_ids     its documents in ascending order
+min_doc_id  the least of its documents' ids
+max_doc_id  the greatest of them
+doc_ids     its documents in order
 doc_ends    the offset in the shard at which each document's ids end
 width       the bytes per symbol in ``rules`` and ``sequence``: 2 or 4
 terminals   32-bit: the token id of each of the first symbols
@@ -15,13 +17,14 @@ sequence    the symbols that make up the shard
 ========== ==========================================================================================
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.llm.batches import BATCH_BYTES, binary_array, keep_batches_small, list_array, once_per_worker, slices
@@ -30,9 +33,10 @@ from plantkpi.llm.grammar import Grammar, compress
 from plantkpi.llm.token_ids import Encoder
 from plantkpi.operators.numbering import with_sum_before
 from plantkpi.sources.scratch import stored
+from plantkpi.sources.sinks import ID_RANGES
 
 SHARD_SCHEMA = """
-    shard long, n_tokens long, doc_ids array<long>, doc_ends array<long>,
+    shard long, n_tokens long, min_doc_id long, max_doc_id long, doc_ids array<long>, doc_ends array<long>,
     width long, terminals binary, rules binary, lengths binary, sequence binary
 """
 # Readers fetch a row group at a time, so a group holds only a few shards.
@@ -40,9 +44,14 @@ _PARQUET_OPTIONS = {"parquet.block.row.count.limit": "8", "parquet.enable.dictio
 
 
 def write_token_shards(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = BATCH_BYTES
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    shard_bytes: int = BATCH_BYTES,
+    order_by: Sequence[Column] = (),
 ) -> None:
-    """Encode documents (``doc_id``, ``text``), end each with ``end_id``, and store them in ascending id order.
+    """Encode documents (``doc_id``, ``text``), end each with ``end_id``, and store them by ``order_by`` and id.
 
     ``folder`` must not exist. A shard holds whole documents, of any length, up to about ``shard_bytes`` of
     text or one Arrow batch. ``tokenizer_file`` is a JSON file of the tokenizers library; executors need no copy.
@@ -58,24 +67,26 @@ def write_token_shards(
         for shard, batch in enumerate(slices(batches, "text", size=shard_bytes), first_shard):
             yield _shard_row(shard, batch, encoder(), end_id)
 
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    keys = {f"key{number}": key for number, key in enumerate(order_by)}
+    texts = documents.withColumns(keys).selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *keys)
     # The last key only lets a flood of identical rows be split over several tasks.
     texts = texts.selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
-    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "origin")
+    ordered = texts.orderBy(*keys, F.asc_nulls_last("doc_id"), "text_hash", "origin")
     ordered.mapInArrow(pack, SHARD_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(folder)
 
 
 def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` (little-endian unsigned 32-bit).
 
-    With ``doc_ids``, only the symbols that cover those documents are expanded.
+    With ``doc_ids``, only row groups whose range of ids may hold one are read, and only the symbols that cover
+    those documents are expanded.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(folder)
     sizes = shards.select("shard", "n_tokens")
     starts = with_sum_before(sizes, [], F.shiftright("shard", 32), ["shard"], "n_tokens", "start")
     wanted = None if doc_ids is None else set(doc_ids)
     if wanted is not None:
-        shards = shards.where(F.exists("doc_ids", lambda doc_id: doc_id.isin(wanted)))
+        shards = shards.where(_may_hold(wanted) & F.exists("doc_ids", lambda doc_id: doc_id.isin(wanted)))
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
@@ -95,6 +106,12 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     return placed.mapInArrow(unpack, "doc_id long, start long, token_ids binary")
 
 
+def _may_hold(doc_ids: Collection[int]) -> Column:
+    """A condition, short enough for Parquet statistics to check, that every shard with one of the ids meets."""
+    runs = (run.tolist() for run in np.array_split(sorted(doc_ids), ID_RANGES) if len(run))
+    return F.expr(" OR ".join(f"min_doc_id <= {run[-1]} AND max_doc_id >= {run[0]}" for run in runs) or "false")
+
+
 def _shard_row(shard: int, documents: pa.RecordBatch, encoder: Encoder, end_id: int) -> pa.RecordBatch:
     ids, ends = encoder.encode(documents["text"])
     ids = np.insert(ids, ends, end_id)
@@ -102,6 +119,8 @@ def _shard_row(shard: int, documents: pa.RecordBatch, encoder: Encoder, end_id:
     contents = {
         "shard": [shard],
         "n_tokens": [len(ids)],
+        "min_doc_id": pa.repeat(pc.min(documents["doc_id"]), 1),
+        "max_doc_id": pa.repeat(pc.max(documents["doc_id"]), 1),
         "doc_ids": pa.ListArray.from_arrays([0, len(ends)], documents["doc_id"]),
         "doc_ends": list_array(ends[None] + np.arange(1, len(ends) + 1)),
         "width": [grammar.sequence.itemsize],

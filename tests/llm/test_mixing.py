@@ -67,7 +67,7 @@ def test_slots_follow_the_van_der_corput_points_and_hold_whole_blocks(spark, lik
 def test_odd_rows(spark):
     rows = [(1, None, ""), (2, " \t", ""), (3, "w " * 100_000, "É"), (4, "a\xa0b c", "z"), (5, "a b\nc d", None)]
     mix = mix_sources(sourced(spark, [*rows, rows[3], (None, "no id", "z")]), (3, 1, 2), total_share=1.5)
-    assert values(mix.documents) == [
+    assert values(mix.documents.drop("slots")) == [
         (1, 0, 0, 0.0, 0, ""),
         (2, 0, 0, 0.0, 0, ""),
         (3, 100_000, 100_000, 149_997.0, 149_997, "É"),
@@ -83,7 +83,7 @@ def test_documents_are_repeated_or_dropped_whole(spark):
     assert values(mixed, "doc_id", "text") == [(1, "a b"), (1, "a b"), (2, "c d"), (2, "c d")]
 
 
-def test_whole_documents_follow_the_plan_without_being_shuffled(spark, tmp_path):
+def test_whole_documents_follow_the_plan_without_a_shuffled_join(spark, tmp_path):
     rows = [(id, "w " * (id % 13), ["a", "a", "a", "b", "b", "b", "b", "c", "d", None][id % 10]) for id in range(400)]
     sourced(spark, rows).write.parquet(str(tmp_path / "documents"))
     documents = spark.read.parquet(str(tmp_path / "documents"))
@@ -96,5 +96,20 @@ def test_whole_documents_follow_the_plan_without_being_shuffled(spark, tmp_path)
     assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_come_in_the_order_of_their_slots_so_every_prefix_has_the_target_shares(spark):
+    rows = sourced(spark, [(id, "w " * (5 + id % 11), "abc"[id // 200]) for id in range(600)])
+    weights = {"a": 6, "b": 1, "c": 3}
+    mix = mix_sources(rows, weights, block_words=20)
+    beginnings = values(mix.pieces.where("first_word = 0"), "slot", "doc_id")
+    assert values(mix.documents.selectExpr("explode(slots)", "doc_id")) == beginnings
+
+    mixed, planned, words = mixed_documents(rows, weights, block_words=20).collect(), iter(beginnings), Counter()
+    assert len(mixed) >= len(beginnings) - len(weights)
+    for row in mixed:
+        assert any(id == row.doc_id for _, id in planned)
+        words[row.source] += len(words_of(row.text))
+        assert all(abs(words[source] - weight / 10 * words.total()) < 4 * 20 for source, weight in weights.items())
+
+
 def test_no_documents(spark):
     assert [values(part) for part in mix_sources(sourced(spark, []), (3, 1, 2))] == [[], []]

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 from plantkpi.sources.scratch import stored
 from tests.building import frame, values
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose, results_of, with_clashes
 
 
 def write_tables(spark, folder, documents, labels, benchmark) -> str:
@@ -43,10 +45,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert distinct - unleaked == Counter([302])
     assert set(mixed) < set(unleaked) and set(mixed.values()) == {1, 2}
     assert encoded == mixed
-    ids, starts, lengths = zip(*values(docs, "doc_id", "start", "n_tokens"))
+    starts, lengths = zip(*values(docs, "start", "n_tokens"))
     assert list(starts) == list(accumulate(lengths[:-1], initial=0))
 
 
+def test_every_prefix_of_the_shards_holds_the_sources_in_their_shares(spark, tmp_path, like_a_cluster, monkeypatch):
+    rng, vocabulary = random.Random(8), prose("vocabulary", 150)
+    results = results_of(monkeypatch, corpus_pipeline, "stored")
+    rows = [(id, " ".join(rng.choices(vocabulary, k=1024)), "abc"[id // 60]) for id in range(180)]
+    shards = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [], []))
+    order = [id for _, id in values(shards, "start", "doc_id")]
+    totals = Counter(id // 60 for id in order)
+    assert totals == {0: 120, 1: 50, 2: 100}
+    for source, total in totals.items():
+        so_far = accumulate(id // 60 == source for id in order)
+        assert all(abs(n - total * at / len(order)) < 6 for at, n in enumerate(so_far, 1))
+    assert sum(first == second for first, second in pairwise(order)) < 3
+    assert [Path(urlparse(result.inputFiles()[0]).path).exists() for result in results] == [False] * 4 + [True]
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and values(result) == []

@@ -85,6 +85,14 @@ def test_odd_rows_over_many_shards_and_random_access(spark, like_a_cluster, outp
     assert values(read_token_shards(spark, output_dir, wanted)) == [row for row in expected if row[0] in wanted]
 
 
+def test_a_lookup_is_pushed_down_to_the_files(spark, output_dir, tokenizer_file, capsys):
+    write_token_shards(documents(spark, [(id, "text") for id in range(200)]), output_dir, tokenizer_file, 1, 40)
+    read_token_shards(spark, output_dir, [7]).explain("formatted")
+    assert "LessThanOrEqual(min_doc_id,7)" in capsys.readouterr().out
+    for wanted in ([], [7], range(0, 200, 3)):
+        assert values(read_token_shards(spark, output_dir, wanted), "doc_id") == [(id,) for id in wanted]
+
+
 def test_no_documents(spark, output_dir, tokenizer_file):
     write_token_shards(documents(spark, []), output_dir, tokenizer_file, end_id=1)
     assert values(read_token_shards(spark, output_dir)) == []
