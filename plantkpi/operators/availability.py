@@ -101,15 +101,20 @@ def availability_daily(history: DataFrame, unavailable: Collection[int] = UNAVAI
     )
 
 
-def mtbf_mttr(history: DataFrame, run_code: int = RUN_CODE, failure_code: int = FAILURE_CODE) -> DataFrame:
-    """Each station's rounded run hours and breakdown hours, and each of them per failure."""
+def mtbf_mttr(
+    history: DataFrame, run_code: int = RUN_CODE, failure_code: int = FAILURE_CODE, intervals: str = "1"
+) -> DataFrame:
+    """Each station's rounded run hours and breakdown hours, and each of them per failure.
+
+    Where a row adds up several intervals, ``intervals`` names the column that counts them.
+    """
     runs, fails = f"condition_id = {run_code}", f"condition_id = {failure_code}"
     stations = (
         history.where(f"{runs} OR {fails}")
         .groupBy("station_id")
         .agg(
             ratio(f"sum(if({runs}, duration_seconds, 0))", SECONDS_PER_HOUR).alias("run_time_hours"),
-            F.expr(f"count_if({fails}) AS failure_count"),
+            F.expr(f"sum(if({fails}, {intervals}, 0)) AS failure_count"),
             ratio(f"sum(if({fails}, duration_seconds, NULL))", SECONDS_PER_HOUR).alias("breakdown_time_hours"),
         )
     )

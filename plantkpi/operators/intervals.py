@@ -1,11 +1,13 @@
 """The clean state history: open intervals closed, repeats dropped, and time cut at midnight."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import SECONDS_PER_DAY, time_slot, utc_day
 from plantkpi.functions.exact import MICROS_PER_SECOND
-from plantkpi.operators.lookups import having_parent
+from plantkpi.operators.lookups import having_parent, join_lookup
 from plantkpi.operators.states import with_readable_times
 from plantkpi.settings import slot_seconds
 
@@ -24,15 +26,12 @@ def state_history(landed: DataFrame, stations: DataFrame, conditions: DataFrame)
 def state_reports(landed: DataFrame, stations: DataFrame, conditions: DataFrame) -> DataFrame:
     """The landed rows with known parents and a readable start, in the form ``merge_reports`` takes."""
     timed = with_readable_times(landed).where("date_from IS NOT NULL")
-    known = having_parent(having_parent(timed, "condition_id", conditions), "station_id", stations)
-    return known.selectExpr(
-        "date_from AS event_time",
-        "station_id",
-        "condition_id",
-        "struct(id, created_at, date_to AS end_time) AS first_report",
-        "struct(id, created_at) AS last_report",
-        "1L AS reports",
-    )
+    return _as_reports(having_parent(having_parent(timed, "condition_id", conditions), "station_id", stations))
+
+
+def unchecked_reports(landed: DataFrame) -> DataFrame:
+    """Like ``state_reports``, but also those whose station or condition is not known yet."""
+    return _as_reports(with_readable_times(landed).dropna(subset=["date_from", "station_id", "condition_id"]))
 
 
 def merge_reports(reports: DataFrame) -> DataFrame:
@@ -80,16 +79,55 @@ def close_intervals(changes: DataFrame) -> DataFrame:
     )
     closed = slotted.where("end_time IS NOT NULL").unionByName(closed_across_slots).drop("_place_in_slot")
 
-    length_us = "greatest(unix_micros(end_time) - unix_micros(event_time), 0)"
     return closed.withColumns(
         {
-            "duration_seconds": F.expr(f"({length_us} + {MICROS_PER_SECOND // 2}) div {MICROS_PER_SECOND}"),
+            "duration_seconds": whole_seconds("event_time", "end_time"),
             "source_event_id": F.expr("first_report.id"),
             "production_day": utc_day("event_time"),
         }
     )
 
 
+def whole_seconds(start: str, end: str) -> Column:
+    """The length of an interval to the nearest second. It is 0 if an end is null or they are out of order."""
+    length_us = f"greatest(unix_micros({end}) - unix_micros({start}), 0)"
+    return F.expr(f"({length_us} + {MICROS_PER_SECOND // 2}) div {MICROS_PER_SECOND}")
+
+
+def history_by_day(reports: DataFrame, conditions: DataFrame, codes: Sequence[int]) -> DataFrame:
+    """What a station's day adds to its history's totals for the given conditions, as far as that day settles it.
+
+    ``totals`` lists each code's ``intervals`` and ``duration_seconds``. If the day's last change waits for a later
+    day to end it, it is ``left_open`` and has no seconds yet. ``first_start`` ends what an earlier day left open.
+    """
+    known = join_lookup(reports, conditions.selectExpr("id AS condition_id"), "condition_id", "left_semi", "event_time")
+    closed = close_intervals(merge_reports(known)).withColumn("is_open", F.isnull(own_end()))
+
+    def total(code: int) -> Column:
+        seconds = F.expr(f"sum(if(condition_id = {code}, duration_seconds, 0)) AS seconds")
+        return F.struct(F.lit(code).alias("code"), F.expr(f"count_if(condition_id = {code}) AS intervals"), seconds)
+
+    last = F.max(F.struct(*CHANGE_ORDER, "condition_id", "is_open", "duration_seconds")).alias("last")
+    days = closed.groupBy("production_day", "station_id").agg(
+        F.min("event_time").alias("first_start"), last, F.array(*map(total, codes)).alias("totals")
+    )
+    settled = "t.seconds - if(last.is_open AND last.condition_id = t.code, last.duration_seconds, 0)"
+    return days.selectExpr(
+        "* EXCEPT (last, totals)",
+        "if(last.is_open, struct(last.event_time, last.condition_id), NULL) AS left_open",
+        f"transform(totals, t -> struct(t.code AS condition_id, t.intervals, {settled} AS duration_seconds)) AS totals",
+    )
+
+
+def joined_days(days: DataFrame) -> DataFrame:
+    """All of ``history_by_day`` as rows of ``station_id``, ``condition_id``, ``intervals`` and their whole duration."""
+    next_start = F.lead("first_start").over(Window.partitionBy("station_id").orderBy("production_day"))
+    totals = days.withColumn("next_start", next_start).selectExpr("*", "inline(totals)").where("intervals > 0")
+    rest = F.when(F.expr("left_open.condition_id = condition_id"), whole_seconds("left_open.event_time", "next_start"))
+    duration = (F.col("duration_seconds") + rest.otherwise(0)).alias("duration_seconds")
+    return totals.select("station_id", "condition_id", "intervals", duration)
+
+
 def day_slices(history: DataFrame) -> DataFrame:
     """Cut the intervals of positive length at midnight, into ``from_us`` to ``to_us`` of a ``production_day``."""
     last_instant = "timestamp_micros(unix_micros(end_time) - 1)"
@@ -134,6 +172,17 @@ def timeline_coverage(history: DataFrame) -> DataFrame:
     )
 
 
+def _as_reports(timed: DataFrame) -> DataFrame:
+    return timed.selectExpr(
+        "date_from AS event_time",
+        "station_id",
+        "condition_id",
+        "struct(id, created_at, date_to AS end_time) AS first_report",
+        "struct(id, created_at) AS last_report",
+        "1L AS reports",
+    )
+
+
 def _slot_pieces(slices: DataFrame) -> DataFrame:
     """Cut day slices at slot borders. One that fills its day stays whole: that day is covered anyway."""
     seconds = slot_seconds(slices.sparkSession)

@@ -35,6 +35,13 @@ def sum_by(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataF
     return rows.groupBy(*key).agg(*(F.expr(f"sum({column}) AS {column}") for column in columns))
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two tables of distinct rows holds. ``is_new`` marks those of ``after``."""
+    both = after.withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False)))
+    only_side = F.expr("if(count(*) = 1, max(is_new), NULL) AS is_new")
+    return both.groupBy(after.columns).agg(only_side).where("is_new IS NOT NULL")
+
+
 def enforce(rows: DataFrame, table: str, key: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """``rows``, made to fail whatever reads them if a key repeats or a key or required value is null.
 

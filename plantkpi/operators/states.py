@@ -1,6 +1,6 @@
 """Landed machine states as typed intervals: staged by label, or classified by condition code."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +44,11 @@ def complete_states(landed: DataFrame) -> DataFrame:
     return _timed(landed.where("station_id IS NOT NULL AND condition_id IS NOT NULL"))
 
 
-def staged_states(landed: DataFrame) -> DataFrame:
+def staged_states(landed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The states that the dashboard counts: the earliest complete version of each id.
 
-    An interval that landed open therefore loads once its closed version arrives.
+    An interval that landed open therefore loads once its closed version arrives. ``also`` names further
+    landed columns to keep.
     """
     return earliest_version(complete_states(landed)).select(
         "id",
@@ -57,6 +58,7 @@ def staged_states(landed: DataFrame) -> DataFrame:
         "date_from",
         "date_to",
         (micros_between("date_from", "date_to") / 1e6).alias("duration_seconds"),
+        *also,
     )
 
 

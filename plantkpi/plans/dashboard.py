@@ -1,7 +1,8 @@
 """The dashboard job: stage the two feeds, upsert the KPI tables, then rebuild the station diagnosis."""
 
 import logging
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from plantkpi.operators import (
     bookings,
     diagnosis,
     downtime,
+    intervals,
     losses,
     oee,
     overview,
@@ -21,20 +23,25 @@ from plantkpi.operators import (
 )
 from plantkpi.operators.keys import STATION_DAY
 from plantkpi.plans import repairs
-from plantkpi.plans.facts import stage_bookings, stage_states
+from plantkpi.plans.capture import Revision, refresh_summary, replace_and_compare, roll_forward
+from plantkpi.plans.facts import REPORTS_TABLE, stage_bookings, stage_state_reports, stage_states
 from plantkpi.plans.mart import RELIABILITY_TABLE
 from plantkpi.plans.staging import store_staging
 from plantkpi.plans.steps import catalog, replacing, run_together, stored_totals
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
 from plantkpi.sources.scratch import materialize
-from plantkpi.sources.sinks import upsert, upsert_days
+from plantkpi.sources.sinks import upsert
 from plantkpi.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 DIAGNOSIS_TABLE = "failure_loss_diagnostic_kpi"
 OEE_REVISIONS_TABLE = "oee_revisions"
+FIGURES_TABLE = "station_reliability"
+
+_COUNTS = list(bookings.Match.EXACT.totals.values())
+_TIMES = ["events", "duration_us"]
 
 UPSERT_KEYS = {
     "quality_kpi": STATION_DAY,
@@ -76,27 +83,38 @@ def kpi_refresh(
     Either way, repairs made in the output folder reach the diagnosis. KPI rows are upserted, so days that
     have left the landing folder stay on the dashboard. Only rows that changed are stamped with ``run_time``,
     and only their days rewritten. MTBF, MTTR and the OEE control checks are stored too.
+
+    A later run opens only the files that have landed since, and of the staged facts only the days that they or
+    a repair touched. The diagnosis follows from running totals per station. Daily OEE and the overview, with
+    their one row per station and day, are read in full, since MTBF is repeated on every day.
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
-        booking_totals, label_totals, reliability = run_together(
+        stations = plant.stations if restage else catalog(warehouse, plant, "stations")
+        booked, timed, reliability_moved, renamed = run_together(
             spark,
             [
                 partial(_booking_totals, plant, warehouse, restage),
                 partial(_label_totals, plant, warehouse, restage),
-                partial(_store_reliability, plant.reliability, plant.stations, warehouse, run_time),
+                partial(_refresh_reliability, plant, warehouse),
+                partial(_is_any_renamed, warehouse, stations),
             ],
         )
-        stations = plant.stations if restage else catalog(warehouse, plant, "stations")
-        tables = _kpi_tables(booking_totals, label_totals, reliability, stations)
-        run_together(spark, [partial(_upsert_kpi, warehouse, name, rows, run_time) for name, rows in tables.items()])
-
-        stored_oee = warehouse.read("oee_kpi")
-        types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
-        diagnosed = diagnosis.diagnose_stations(stored_oee, booking_totals, label_totals, types, groups)
-        advised = _stamped(diagnosis.recommend_actions(diagnosis.regrade(diagnosed)), run_time)
-        findings = {DIAGNOSIS_TABLE: advised, "oee_control_checks": audit.oee_control_checks(stored_oee)}
-        run_together(spark, replacing(warehouse, findings))
+        days = None if renamed else booked.days | timed.days
+        log.info("Days to refresh: %s", "all" if days is None else len(days))
+        figures = warehouse.read(FIGURES_TABLE)
+        steps = [
+            partial(_upsert_daily_kpis, warehouse, days, stations, run_time),
+            partial(roll_forward, warehouse, "station_failure_totals", booked, ["station_id", "failed_id"], _COUNTS),
+            partial(roll_forward, warehouse, "station_label_totals", timed, ["station_id", "condition_type"], _TIMES),
+            partial(_store_reliability, figures, plant.stations, warehouse, run_time),
+        ]
+        run_together(spark, steps)
+
+        days = None if reliability_moved else days
+        front_page = overview.dashboard_overview(warehouse.read("oee_kpi", days), figures)
+        steps = [partial(_upsert_kpi, warehouse, "dashboard_overview", front_page, run_time, days)]
+        run_together(spark, steps + replacing(warehouse, _findings(plant, warehouse, run_time)))
     log.info("OEE control checks: %s", warehouse.read("oee_control_checks").first().asDict())
     return stored_totals(warehouse, CONTROL_COLUMNS)
 
@@ -106,8 +124,8 @@ def repaired_staging_refresh(
 ) -> DataFrame:
     """Stage the landed data, apply the five repairs, refresh the dashboard from the result, and return its diagnosis.
 
-    Each step is a release of its own and can be repeated. Catalog rows that are already stored are not
-    staged again, so a run that stops half-way has undone no earlier repair.
+    Each step is a release of its own and can be repeated. Catalog rows that are stored or were deleted are
+    not staged again, so a run that stops half-way has undone no earlier repair.
     """
     with Warehouse(spark, output_dir) as warehouse:
         store_staging(Plant(spark, input_dir), warehouse, keep_catalogs=True)
@@ -130,7 +148,8 @@ def reliability_kpi_publish(
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
-        reliability = _store_reliability(plant.reliability, plant.stations, warehouse, run_time)
+        reliability = materialize(plant.reliability)
+        _store_reliability(reliability, plant.stations, warehouse, run_time)
         front_page = overview.dashboard_overview(plant.daily_oee, reliability)
         mixed_losses = losses.daily_mixed_losses(plant.state_history, plant.bookings_by_day)
         graded = _stamped(diagnosis.reliability_diagnostic(reliability, mixed_losses), run_time)
@@ -150,7 +169,8 @@ def revise_oee(
 ) -> DataFrame:
     """Upsert the daily OEE of the given rows into ``oee_revisions``, and return that table.
 
-    ``first_run``, the number of the run that inserted a row, and ``first_oee_pct`` are never updated.
+    ``first_run``, the number of the run that inserted a row, and ``first_oee_pct`` are never updated. Only the
+    days of the given rows are opened.
     """
     booking_totals = bookings.booking_totals(bookings.counted_bookings(landed_bookings))
     state_time = states.with_day_and_duration(states.staged_states(landed_states))
@@ -162,52 +182,87 @@ def revise_oee(
     return warehouse.read(OEE_REVISIONS_TABLE)
 
 
-def _booking_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> DataFrame:
+def _booking_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> Revision:
+    def summarise(staged: DataFrame) -> DataFrame:
+        grain = [*STATION_DAY, "failed_id"]
+        return bookings.booking_totals(staged, grain).select(*grain, *_COUNTS)
+
     if restage:
         stage_bookings(plant, warehouse)
-    grain = [*STATION_DAY, "failed_id"]
-    totals = bookings.booking_totals(warehouse.read("bookings"), grain)
-    return materialize(totals.select(*grain, *bookings.Match.EXACT.totals.values()))
+    return refresh_summary(warehouse, "daily_booking_totals", "bookings", summarise)
 
 
-def _label_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> DataFrame:
+def _label_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> Revision:
     if restage:
         stage_states(plant, warehouse)
-    return materialize(states.label_totals(warehouse.read("machine_condition_data")))
+    return refresh_summary(warehouse, "daily_label_totals", "machine_condition_data", states.label_totals)
 
 
-def _store_reliability(figures: DataFrame, stations: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Replace ``mtbf_kpi`` and ``mttr_kpi``, and return each station's MTBF and MTTR as stored."""
-    figures = materialize(figures)
-    tables = {"mtbf_kpi": availability.mtbf_kpi(figures, stations), "mttr_kpi": availability.mttr_kpi(figures)}
-    for name, rows in tables.items():
-        warehouse.replace(name, _stamped(rows, run_time))
-    both = warehouse.read("mtbf_kpi").join(warehouse.read("mttr_kpi"), "station_id", "left")
-    return both.select("station_id", "mtbf_hours", "mttr_hours")
+def _refresh_reliability(plant: Plant, warehouse: Warehouse) -> bool:
+    """Bring each station's MTBF and MTTR up to date with the landed states, and tell whether any has moved."""
+    steps = [
+        partial(_has_changed, warehouse, "known_conditions", plant.landed("machine_conditions").select("id")),
+        partial(stage_state_reports, plant, warehouse),
+    ]
+    conditions_changed, _ = run_together(plant.spark, steps)
+    codes = [availability.RUN_CODE, availability.FAILURE_CODE]
+    summarise = partial(intervals.history_by_day, conditions=warehouse.read("known_conditions"), codes=codes)
+    refresh_summary(warehouse, "daily_history_totals", REPORTS_TABLE, summarise, rebuild=conditions_changed)
+    figures = availability.mtbf_mttr(intervals.joined_days(warehouse.read("daily_history_totals")), *codes, "intervals")
+    return _has_changed(warehouse, FIGURES_TABLE, figures.join(plant.stations, F.expr("station_id = id"), "left_semi"))
 
 
-def _upsert_kpi(warehouse: Warehouse, name: str, rows: DataFrame, run_time: datetime) -> None:
-    upsert_days(warehouse, name, _stamped(rows, run_time), UPSERT_KEYS[name], stamp="created_at")
+def _has_changed(warehouse: Warehouse, name: str, rows: DataFrame) -> bool:
+    changes = replace_and_compare(warehouse, name, rows)
+    return changes is None or not changes.isEmpty()
 
 
-def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
-    return rows.withColumn("created_at", F.lit(run_time))
+def _is_any_renamed(warehouse: Warehouse, stations: DataFrame) -> bool:
+    """Whether a station on the dashboard may have another name than at the last refresh, on all of its days."""
+    changes = replace_and_compare(warehouse, "station_names", stations.selectExpr("id AS station_id", "name"))
+    return changes is None or not changes.join(warehouse.read(DIAGNOSIS_TABLE), "station_id", "left_semi").isEmpty()
 
 
-def _kpi_tables(
-    booking_totals: DataFrame, label_totals: DataFrame, reliability: DataFrame, stations: DataFrame
-) -> dict[str, DataFrame]:
-    shared = [
-        partial(materialize, quality.quality_kpi_daily(booking_totals, stations)),
-        partial(materialize, oee.oee_daily(oee.station_days(booking_totals, label_totals), stations)),
-    ]
-    daily_quality, daily_oee = run_together(stations.sparkSession, shared)
-    return {
+def _store_reliability(figures: DataFrame, stations: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    tables = {"mtbf_kpi": availability.mtbf_kpi(figures, stations), "mttr_kpi": availability.mttr_kpi(figures)}
+    for name, rows in tables.items():
+        warehouse.replace(name, _stamped(rows, run_time))
+
+
+def _upsert_daily_kpis(
+    warehouse: Warehouse, days: Collection[date] | None, stations: DataFrame, run_time: datetime
+) -> None:
+    """Upsert the six tables whose rows depend on their own day alone, for some days or for all."""
+    if days is not None and not days:
+        return
+    booking_totals, label_totals = (warehouse.read(f"daily_{kind}_totals", days) for kind in ("booking", "label"))
+    daily_quality = quality.quality_kpi_daily(booking_totals, stations)
+    tables = {
+        "oee_kpi": oee.oee_daily(oee.station_days(booking_totals, label_totals), stations),
+        "pareto_losses_kpi": losses.pareto_daily_states(label_totals, stations),
+        "downtime_by_station_kpi": downtime.downtime_by_label(label_totals, stations),
         "quality_kpi": quality.quality_kpi(daily_quality),
         "defect_rate_kpi": quality.defect_rate_kpi(daily_quality),
         "scrap_by_day_kpi": quality.scrap_kpi(daily_quality),
-        "oee_kpi": daily_oee,
-        "downtime_by_station_kpi": downtime.downtime_by_label(label_totals, stations),
-        "pareto_losses_kpi": losses.pareto_daily_states(label_totals, stations),
-        "dashboard_overview": overview.dashboard_overview(daily_oee, reliability),
     }
+    steps = [partial(_upsert_kpi, warehouse, name, rows, run_time, days) for name, rows in tables.items()]
+    run_together(warehouse.spark, steps)
+
+
+def _upsert_kpi(
+    warehouse: Warehouse, name: str, rows: DataFrame, run_time: datetime, days: Collection[date] | None = None
+) -> None:
+    within = warehouse.day_releases(name) if days is None else days
+    upsert(warehouse, name, _stamped(rows, run_time), UPSERT_KEYS[name], stamp="created_at", within=within)
+
+
+def _findings(plant: Plant, warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
+    stored_oee, *totals = map(warehouse.read, ("oee_kpi", "station_failure_totals", "station_label_totals"))
+    types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
+    diagnosed = diagnosis.diagnose_stations(stored_oee, *totals, types, groups)
+    advised = diagnosis.recommend_actions(diagnosis.regrade(diagnosed))
+    return {DIAGNOSIS_TABLE: _stamped(advised, run_time), "oee_control_checks": audit.oee_control_checks(stored_oee)}
+
+
+def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    return rows.withColumn("created_at", F.lit(run_time))

@@ -1,31 +1,54 @@
-"""The stored bookings and states, and the merges of failure types that every new copy of them must keep."""
+"""The stored bookings and states, and the merges and deletes of failure types that every later load must keep."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import utc_day
+from plantkpi.operators import intervals
+from plantkpi.operators.bookings import counted_bookings
 from plantkpi.operators.repair import remap_failure_ids
-from plantkpi.plans.steps import checked
+from plantkpi.operators.states import staged_states
+from plantkpi.plans.capture import next_delivery
+from plantkpi.plans.steps import checked, run_together
 from plantkpi.plant import Plant
+from plantkpi.sources.scratch import materialize
 from plantkpi.sources.sinks import days_in, sync_days
+from plantkpi.sources.tombstones import Tombstones
 from plantkpi.sources.warehouse import DAY, Warehouse
 
 BOOKING_TABLES = ("load_bookings", "bookings")
 MERGES_TABLE = "failure_type_merges"
+REPORTS_TABLE = "state_reports"
+DELETED_TYPES = Tombstones("failure_type_tombstones", "failure_type_id", ("failure_types", "load_failure_types"))
+# The index of a staged table has the least and greatest id of each day within each block of this many ids.
+IDS_PER_BLOCK = 1 << 12
 
 
 def stage_bookings(plant: Plant, warehouse: Warehouse) -> None:
-    """Bring the staged bookings in line with the landed ones, writing only the days that differ."""
-    sync_days(warehouse, "bookings", with_merges(checked(plant.bookings, "bookings"), warehouse))
+    """Bring the staged bookings in line with the landed ones, from the files that are new."""
+    _stage(plant, warehouse, "bookings", lambda landed: with_merges(counted_bookings(landed), warehouse))
 
 
 def stage_states(plant: Plant, warehouse: Warehouse) -> None:
-    """Bring the staged states in line with the landed ones, writing only the days that differ."""
-    rows = checked(plant.states, "machine_condition_data").withColumn(DAY, utc_day("date_from"))
-    sync_days(warehouse, "machine_condition_data", rows)
+    """Bring the staged states in line with the landed ones, from the files that are new."""
+
+    def earliest(landed: DataFrame) -> DataFrame:
+        return staged_states(landed, also=["created_at"]).withColumn(DAY, utc_day("date_from"))
+
+    _stage(plant, warehouse, "machine_condition_data", earliest)
+
+
+def stage_state_reports(plant: Plant, warehouse: Warehouse) -> None:
+    """Keep every report of a state change by day, open and repeated ones too, as MTBF and MTTR need them."""
+    if delivery := next_delivery(warehouse, REPORTS_TABLE, plant.landing, "machine_condition_data"):
+        reports = intervals.unchecked_reports(delivery.rows).withColumn(DAY, utc_day("event_time"))
+        if delivery.is_whole:
+            sync_days(warehouse, REPORTS_TABLE, reports)
+        else:
+            warehouse.append(REPORTS_TABLE, reports, by_day=True)
 
 
 def booking_table(plant: Plant, warehouse: Warehouse) -> str:
@@ -46,6 +69,13 @@ def merge_failure_types(warehouse: Warehouse, merged: Mapping[int, int]) -> None
         warehouse.replace(MERGES_TABLE, warehouse.spark.sql(f"VALUES {pairs} AS merges(failed_id, merged_into_id)"))
 
 
+def restore_failure_types(warehouse: Warehouse, ids: Collection[int]) -> None:
+    """Let deleted types come back with the next staging, and stop merging them. Moved bookings stay moved."""
+    DELETED_TYPES.lift(warehouse, ids)
+    if MERGES_TABLE in warehouse:
+        warehouse.replace(MERGES_TABLE, warehouse.read(MERGES_TABLE).where(~F.col("failed_id").isin(*ids)))
+
+
 def with_merges(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Landed bookings as they would be had they been stored before the recorded merges."""
     merged = _recorded_merges(warehouse)
@@ -54,3 +84,30 @@ def with_merges(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _recorded_merges(warehouse: Warehouse) -> dict[int, int]:
     return dict(warehouse.read(MERGES_TABLE).collect()) if MERGES_TABLE in warehouse else {}
+
+
+def _stage(plant: Plant, warehouse: Warehouse, name: str, earliest: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the table equal to ``earliest`` of the landed rows, which gives the first valid version of each id."""
+    if not (delivery := next_delivery(warehouse, name, plant.landing, name)):
+        return
+    rows, index = checked(earliest(delivery.rows), name), f"{name}_ids"
+    if delivery.is_whole:
+        sync_days(warehouse, name, rows)
+        warehouse.replace(index, _id_ranges(warehouse.read(name)))
+        return
+
+    rows = materialize(rows)
+    # Another version of an id may be stored on any day, so the index says which days to open.
+    may_hold = F.expr(f"block = id div {IDS_PER_BLOCK} AND id BETWEEN first_id AND last_id")
+    if days := days_in(warehouse.read(index).join(rows.select("id"), may_hold, "left_semi")):
+        holders = warehouse.read(name, days).selectExpr("id AS held_id", "created_at AS held_since", DAY)
+        rows = materialize(rows.join(holders, F.expr("id = held_id AND held_since <= created_at"), "left_anti"))
+        if days := days_in(holders.join(rows, F.expr("id = held_id"), "left_semi")):
+            warehouse.replace_days(name, warehouse.read(name, days).join(rows, "id", "left_anti"), days)
+    steps = [partial(warehouse.append, name, rows, by_day=True), partial(warehouse.append, index, _id_ranges(rows))]
+    run_together(plant.spark, steps)
+
+
+def _id_ranges(rows: DataFrame) -> DataFrame:
+    blocks = rows.groupBy(F.expr(f"id div {IDS_PER_BLOCK} AS block"), DAY)
+    return blocks.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))

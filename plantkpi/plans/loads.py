@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.operators import bookings, master_data, orders, states
-from plantkpi.plans.facts import with_merges
+from plantkpi.plans.facts import DELETED_TYPES, with_merges
 from plantkpi.plans.steps import checked, publish_table, replacing, run_together
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
@@ -60,9 +60,10 @@ def load_active_workorders(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def load_failure_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the new failure types whose group and site exist to the stored ones."""
-    types = valid_failure_types(Plant(spark, input_dir))
-    return _add_new(types, output_dir, "load_failure_types", "failure_type_id")
+    """Add the new failure types whose group and site exist to the stored ones, unless they were deleted."""
+    with Warehouse(spark, output_dir) as warehouse:
+        store_new_failure_types(Plant(spark, input_dir), warehouse)
+    return warehouse.read("load_failure_types")
 
 
 def load_bookings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,9 +137,10 @@ def store_plant_dimensions(plant: Plant, warehouse: Warehouse, run_time: datetim
     warehouse.replace("load_plant_dimensions", places)
 
 
-def valid_failure_types(plant: Plant) -> DataFrame:
-    """The plant's failure types that pass the load's checks."""
-    return master_data.valid_failure_types(*map(plant.landed, ("failure_types", "failure_groups", "sites")))
+def store_new_failure_types(plant: Plant, warehouse: Warehouse) -> None:
+    """Add the failure types that pass the load's checks and were never deleted."""
+    types = master_data.valid_failure_types(*map(plant.landed, ("failure_types", "failure_groups", "sites")))
+    insert_if_absent(warehouse, "load_failure_types", DELETED_TYPES.survivors(warehouse, types), ["failure_type_id"])
 
 
 def _add_new(rows: DataFrame, output_dir: str | None, name: str, key: str) -> DataFrame:

@@ -93,10 +93,9 @@ def reliability_rows(plant: Plant) -> DataFrame:
 
 
 def _load_master_data(plant: Plant, warehouse: Warehouse, run_time: datetime) -> None:
-    failure_types = loads.valid_failure_types(plant)
     steps = [
         partial(loads.store_plant_dimensions, plant, warehouse, run_time),
-        partial(insert_if_absent, warehouse, "load_failure_types", failure_types, ["failure_type_id"]),
+        partial(loads.store_new_failure_types, plant, warehouse),
         partial(insert_if_absent, warehouse, "load_work_orders", plant.orders, ["id"]),
     ]
     run_together(plant.spark, steps)

@@ -1,7 +1,8 @@
 """Jobs that correct stored tables.
 
 A repair works on the table in the output folder, and never changes the landing folder. If the table is
-not stored yet, the job starts from what has landed, so a repair can be tried out in an empty folder.
+not stored yet, the job starts from what has landed, so a repair can be tried out in an empty folder. A deleted
+failure type leaves a tombstone, so no later load brings it back.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators import audit, quality, repair
 from plantkpi.operators.keys import union_all
-from plantkpi.plans.facts import BOOKING_TABLES, booking_table, merge_failure_types
+from plantkpi.plans.facts import BOOKING_TABLES, DELETED_TYPES, booking_table, merge_failure_types
 from plantkpi.plans.mart import RELIABILITY_TABLE, reliability_rows
 from plantkpi.plans.steps import catalog, replacing, run_together, stored_or
 from plantkpi.plant import Plant
@@ -64,6 +65,7 @@ def repair_orphan_failure_types(spark: SparkSession, input_dir: str, output_dir:
         warehouse.replace("orphan_repair", repair.plan_orphan_repair(types, groups, booked))
         plan = warehouse.read("orphan_repair")
         warehouse.replace("failure_types", repair.apply_orphan_repair(types, plan))
+        DELETED_TYPES.delete(warehouse, _tombstones(plan.where("outcome = 'deleted'"), "unused_orphan", "NULL"))
         warehouse.replace("remaining_orphans", repair.orphan_failure_types(warehouse.read("failure_types"), groups))
     log.info("%d failure types are still orphans", warehouse.read("remaining_orphans").count())
     return plan
@@ -131,9 +133,10 @@ def merge_failure_clones(spark: SparkSession, input_dir: str, output_dir: str |
 
         warehouse.replace("clone_merge", repair.plan_clone_merge(types))
         plan = warehouse.read("clone_merge")
-        merged = plan.where("outcome = 'merged'").select("failure_type_id", "merged_into_id")
-        merge_failure_types(warehouse, dict(merged.collect()))
-        warehouse.replace("failure_types", types.join(merged, "failure_type_id", "left_anti"))
+        merged = plan.where("outcome = 'merged'")
+        merge_failure_types(warehouse, dict(merged.select("failure_type_id", "merged_into_id").collect()))
+        warehouse.replace("failure_types", types)
+        DELETED_TYPES.delete(warehouse, _tombstones(merged, "merged_clone", "merged_into_id"))
         warehouse.replace("clones_without_original", plan.where("outcome = 'no_original'"))
     log.info("%d clones have no original", warehouse.read("clones_without_original").count())
 
@@ -143,6 +146,21 @@ def merge_failure_clones(spark: SparkSession, input_dir: str, output_dir: str |
     return plan
 
 
+def purge_failure_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Delete for good every generated failure type that can go, and list all types ever deleted in the folder.
+
+    Clones are merged into their originals first, and then unused orphans go. ``landed_bookings`` counts the
+    landed rows that still name a deleted type, which tells where the source system needs the same clean-up.
+    """
+    root = Warehouse(spark, output_dir).root
+    merge_failure_clones(spark, input_dir, root)
+    repair_orphan_failure_types(spark, input_dir, root)
+    usage = Plant(spark, input_dir).landed("bookings").groupBy(F.col("failed_id").alias("failure_type_id"))
+    usage = usage.agg(F.count("*").alias("landed_bookings"))
+    tombstones = Warehouse(spark, root).read(DELETED_TYPES.name)
+    return tombstones.join(usage, "failure_type_id", "left").fillna(0, ["landed_bookings"])
+
+
 def backfill_station_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the station names in the stored Pareto table up to date with the station master.
 
@@ -185,6 +203,11 @@ def restamp_kpi_rows(
     return defects.unionByName(reliability, allowMissingColumns=True)
 
 
+def _tombstones(types: DataFrame, reason: str, merged_into: str) -> DataFrame:
+    why = f"'{reason}' AS reason", f"bigint({merged_into}) AS merged_into_id"
+    return types.selectExpr("failure_type_id", "failure_type_code", *why)
+
+
 def _canonicalize(
     warehouse: Warehouse, plant: Plant, name: str, clean: Callable[[DataFrame], DataFrame], generated: Column
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plantkpi.functions.text import readable_id
 from plantkpi.operators import audit, master_data
 from plantkpi.operators.constraints import Constraints, count_violations
-from plantkpi.plans.facts import stage_bookings, stage_states
+from plantkpi.plans.facts import DELETED_TYPES, stage_bookings, stage_states
 from plantkpi.plans.steps import checked, run_together
 from plantkpi.plant import Plant
 from plantkpi.sources.schemas import REQUIRED_COLUMNS
@@ -32,7 +32,8 @@ def staging_build(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Replace the seventeen staging tables, and return the number of rows stored in each.
 
     A repeated key or a missing required value fails the job. Rows whose parent is missing are kept;
-    they are counted in the table ``dangling_references`` and in the log.
+    they are counted in the table ``dangling_references`` and in the log. Of the two feeds only new files are read.
+    Failure types that a repair has deleted in this output folder are not staged again.
     """
     with Warehouse(spark, output_dir) as warehouse:
         return audit.table_volumes(store_staging(Plant(spark, input_dir), warehouse))
@@ -48,6 +49,7 @@ def store_staging(plant: Plant, warehouse: Warehouse, keep_catalogs: bool = Fals
         warehouse.replace(name, rows)
 
     tables = master_tables(plant)
+    tables["failure_types"] = DELETED_TYPES.survivors(warehouse, tables["failure_types"])
     steps = [partial(stage, plant, warehouse) for stage in (stage_bookings, stage_states)]
     run_together(plant.spark, steps + [partial(store, name, rows) for name, rows in tables.items()])
     stored = {name: warehouse.read(name) for name in ("bookings", "machine_condition_data", *tables)}

@@ -8,6 +8,7 @@ from plantkpi.operators import (
     availability,
     bookings,
     diagnosis,
+    episodes,
     intervals,
     master_data,
     oee,
@@ -25,8 +26,9 @@ class Plant:
 
     def __init__(self, spark: SparkSession, input_dir: str):
         self.spark = spark
+        self.landing = Landing(spark, input_dir)
         # A table's files are listed once, so all steps of a run see the same rows while more are landing.
-        self.landed = cache(Landing(spark, input_dir).read)
+        self.landed = cache(self.landing.read)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -63,6 +65,11 @@ class Plant:
         """One row per complete machine state: the dashboard's view of the state feed."""
         return states.staged_states(self.landed("machine_condition_data"))
 
+    @cached_property
+    def stops(self) -> DataFrame:
+        """The states that last and are labelled other than Running, with the time they landed."""
+        return states.staged_states(self.landed("machine_condition_data"), ["created_at"]).where(episodes.is_stop())
+
     @cached_property
     def state_history(self) -> DataFrame:
         """Checked and closed intervals: the mart's view of the state feed."""

@@ -1,5 +1,7 @@
 """The landing folder: exports of the factory's systems, as they arrive."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,17 @@ class Landing:
         """All landed rows of a table, under its declared schema."""
         return self.spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
+    def files(self, table: str) -> DataFrame:
+        """The ``path``, ``size`` and ``modified_at`` of each file of a table. No file is opened."""
+        listing = self.spark.read.format("binaryFile").load(f"{self.folder}/{table}.parquet")
+        listing = listing.selectExpr("path", "length AS size", "modificationTime AS modified_at")
+        return listing.coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of a table's ``files``, under its declared schema."""
+        literal_paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+        return self.spark.read.schema(LANDED_SCHEMAS[table]).parquet(*literal_paths)
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The landed rows of a table as a stream of files, under its declared schema."""
         # By default Spark skips a new file whose modification time is a week behind the newest seen.

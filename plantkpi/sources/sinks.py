@@ -2,7 +2,7 @@
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators import keys
 from plantkpi.sources.scratch import materialize
-from plantkpi.sources.warehouse import DAY, Warehouse
+from plantkpi.sources.warehouse import DAY, SHARD, Partition, Warehouse
 
 log = logging.getLogger(__name__)
 
 ID_RANGES = 32
+# This decides where an upserted row is looked for, so it cannot change for an existing output folder.
+KEYS_PER_SHARD = 1 << 20
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -55,38 +57,53 @@ def insert_if_absent(
     warehouse.append(name, rows, by_day)
 
 
-def upsert(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()
-) -> None:
-    """Insert new keys and update stored ones, except in the ``insert_only`` columns.
+def partitions_of(rows: DataFrame, key: Sequence[str]) -> list[Partition]:
+    """Where an upserted table keeps the keys of ``rows``: their days, or else the ranges of their leading id."""
+    if DAY in key:
+        return days_in(rows)
+    return [f"{SHARD}={shard}" for (shard,) in _filed(rows, key).select(SHARD).distinct().collect()]
 
-    Nothing is deleted. A batch that holds a key twice is refused and leaves the table as it was.
-    """
-    batch = keys.enforce(rows, name, key)
-    if name in warehouse:
-        batch = keys.upserted(warehouse.read(name), batch, key, insert_only)
-    warehouse.replace(name, batch)
 
+def upsert(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    insert_only: Sequence[str] = (),
+    stamp: str | None = None,
+    within: Collection[Partition] | None = None,
+) -> None:
+    """Insert new keys and update stored ones, except in the ``insert_only`` columns. Nothing is deleted.
 
-def upsert_days(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], stamp: str) -> None:
-    """An ``upsert`` into a table stored by day, which rewrites only the days on which a row is new or differs.
+    The key holds the day or starts with an id, and the table is partitioned by that. Only the batch's
+    partitions are opened, and only those in which a row is new or differs are written. A caller who knows
+    ``within`` which stored partitions to look spares a pass. A row that differs in nothing but the column
+    ``stamp`` is left as it is stored.
 
-    A row that differs in nothing but the column ``stamp`` is left as it is stored.
+    A batch that holds a key twice is refused and leaves the table as it was. A table that is laid out another
+    way, or lacks a column of the batch, is rewritten once.
     """
-    batch = keys.enforce(rows, name, key)
-    if not (warehouse.is_by_day(name) and set(batch.columns) <= set(warehouse.read(name, []).columns)):
-        warehouse.replace(name, keys.upserted(warehouse.read(name), batch, key) if name in warehouse else batch, True)
+    batch, by_day = keys.enforce(rows, name, key), DAY in key
+    is_partitioned = warehouse.is_by_day(name) if by_day else warehouse.is_sharded(name)
+    if not (is_partitioned and set(batch.columns) <= set(warehouse.read(name, []).columns)):
+        merged = keys.upserted(warehouse.read(name), batch, key, insert_only) if name in warehouse else batch
+        warehouse.replace(name, _filed(merged, key), by_day)
         return
-    content = F.struct(batch.drop(stamp).columns).alias("content")
-    changes = batch.select("*", content).join(warehouse.read(name).select(content), "content", "left_anti")
+
+    if within is None:
+        batch = materialize(batch)
+        within = partitions_of(batch, key)
+    content = F.struct([column for column in batch.columns if column not in (stamp, *insert_only)]).alias("content")
+    changes = batch.select("*", content).join(warehouse.read(name, within).select(content), "content", "left_anti")
     changes = materialize(changes.drop("content"))
-    if days := days_in(changes):
-        warehouse.replace_days(name, keys.upserted(warehouse.read(name, days), changes, key), days)
+    if changed := partitions_of(changes, key):
+        merged = keys.upserted(warehouse.read(name, changed), changes, key, insert_only)
+        warehouse.replace_partitions(name, _filed(merged, key), changed, by_day)
 
 
 def sync_days(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Make ``rows`` the whole of a table stored by day, writing only the days whose checksum has changed."""
-    if not warehouse.is_by_day(name):
+    if not warehouse.is_by_day(name) or warehouse.read(name, []).dtypes != rows.dtypes:
         warehouse.replace(name, rows, by_day=True)
         return
     # The hash skips nulls, so it is also told where they are.
@@ -110,3 +127,7 @@ def back_up(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
     warehouse.publish()
     log.info("Backed up %d rows of %s as %s", copied, name, backup)
     return backup
+
+
+def _filed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows if DAY in key else rows.withColumn(SHARD, F.expr(f"string({key[0]} div {KEYS_PER_SHARD})"))

@@ -11,6 +11,7 @@ overwritten or deleted; ``unused_folders`` tells a retention job what it may rem
 """
 
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
@@ -100,6 +101,16 @@ class Warehouse:
         """Whether the table has rows, and they are stored by day."""
         return name in self and self._tables[name].is_filed_by(DAY)
 
+    def is_sharded(self, name: str) -> bool:
+        """Whether the table has rows, and they are stored by shard."""
+        return name in self and self._tables[name].is_filed_by(SHARD)
+
+    def day_releases(self, name: str) -> dict[date, int]:
+        """For each day of a table that is stored by day, the number of the release that last wrote to it."""
+        folders = self._tables[name].folders if self.is_by_day(name) else []
+        writes = (re.match(rf"write=(\d+)-\w+/{DAY}=([^/]+)", folder).groups() for folder in folders)
+        return dict(sorted((date.fromisoformat(day), int(release)) for release, day in writes))
+
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table's current rows, or those of some of its ``partitions``.
 

@@ -1,6 +1,7 @@
 """Building small inputs, and reading results back as plain values."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -47,6 +48,11 @@ def order(id: int, **others) -> dict:
     return texts | row | {"created_at": at(9)} | others
 
 
+def failure_type(id: int, code: str, description: str = "", group: int | None = None) -> dict:
+    names = {"failure_type_code": code, "failure_type_desc": description}
+    return {"failure_type_id": id, "failure_group_id": group} | names
+
+
 def conditions() -> list[dict]:
     return [{"id": id, "condition_name": str(id), "group_id": 1, "group_name": "All"} for id in range(5, 19)]
 
@@ -66,6 +72,15 @@ def write_landing(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose, keeping their size and time, so that any attempt to read them fails."""
+    assert (files := list(files))
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"x" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
     schema = _arrow_schema(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -10,7 +10,7 @@ from plantkpi.definitions import sql_definitions
 from plantkpi.operators import diagnosis, states
 from plantkpi.plans import dashboard, loads, mart, model_results, quantity, repairs, staging
 from plantkpi.sources.warehouse import DAY, Warehouse
-from tests.building import at, booking, conditions, order, state, station, values, write_file
+from tests.building import at, booking, conditions, failure_type, order, state, station, values, write_file
 from tests.comparing import assert_same_rows, run_sql
 
 DEFINITIONS = sql_definitions()
@@ -175,11 +175,6 @@ def test_staging_repairs_and_refreshes_build_on_each_other_in_one_folder(spark,
     assert values(stored.read("defect_rate_kpi"), "defect_rate_pct", "row_no") == [(100.0, 1)]
 
 
-def failure_type(id: int, code: str, description: str = "", group: int | None = None) -> dict:
-    names = {"failure_type_code": code, "failure_type_desc": description}
-    return {"failure_type_id": id, "failure_group_id": group} | names
-
-
 def test_every_repair_reaches_the_diagnosis_and_outlasts_later_refreshes(spark, land, output_dir):
     names = {1: "Old", 2: "Solder Defects", 3: "GEN-Solder Defects-1"}
     folder = land(
@@ -215,7 +210,8 @@ def test_a_change_to_one_day_leaves_the_files_of_other_days_alone(spark, land, o
 
     assert dashboard.kpi_refresh(spark, folder, output_dir, at(days=3)).count() == 8
     assert files(0) == quiet and all(quiet)
-    assert all(before.isdisjoint(after) for before, after in zip(changed, files(1), strict=True))
+    assert all(before < after for before, after in zip(changed[:2], files(1)[:2], strict=True))
+    assert all(before.isdisjoint(after) for before, after in zip(changed[2:], files(1)[2:], strict=True))
     stored = Warehouse(spark, output_dir)
     assert values(stored.read("mtbf_kpi")) == [(1, "Press 1", 0.0, 2, 0.0, at(days=3))]
     assert values(stored.read("mttr_kpi")) == [(1, 1.0, 2, 0.5, at(days=3))]
@@ -236,3 +232,25 @@ def test_merged_clones_stay_merged_when_more_bookings_are_loaded(spark, land, ou
     repairs.remap_booking_failures(spark, folder, output_dir, merged={1: 2})
     write_file(folder, "bookings", [booking(5, failed_id=3)])
     assert values(loads.load_bookings(spark, folder, output_dir), "failed_id") == [(2,), (2,), (2,), (4,)]
+
+
+def test_a_part_group_points_to_its_stored_group_type(spark, land, output_dir):
+    labels = [("Boards", "Made"), ("Boards", "Made"), ("Screws", "Bought"), ("Loose", None)]
+    parts = [
+        {"id": id, "part_number": str(id), "part_type": "Item", "part_group": group, "part_group_type": kind}
+        for id, (group, kind) in enumerate(labels)
+    ]
+    loads.load_part_dimensions(spark, land(part_master=parts), output_dir)
+    stored = Warehouse(spark, output_dir)
+    assert values(stored.read("part_types")) == [(1, "Item", 4)]
+    assert values(stored.read("part_group_types"), "id", "name") == [(1, "Bought"), (2, "Made")]
+    groups = values(stored.read("part_groups"), "id", "name", "group_type_id", "usage_count")
+    assert groups == [(1, "Boards", 2, 2), (2, "Loose", None, 1), (3, "Screws", 1, 1)]
+
+
+def test_reliability_tables_by_hand(spark, land, output_dir):
+    stops = [state(id, at(id + 8), 1800, "Breakdown", condition_id=10) for id in (1, 2)]
+    runs = [state(3, at(), 5 * 3600), state(4, at(), 3600, station_id=2)]
+    folder = land(machine_condition_data=stops + runs, stations=map(station, (1, 2)), machine_conditions=conditions())
+    totals = dashboard.reliability_kpi_publish(spark, folder, output_dir)
+    assert [row[1:] for row in values(totals)] == [(2, 0.5), (2, 6.0), (1, 1.0), (2, 2.5)]

@@ -3,15 +3,16 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from plantkpi.sources.scratch import materialize, shared_folder
-from plantkpi.sources.sinks import back_up, insert_if_absent, near_ids, upsert
+from plantkpi.sources.scratch import materialize, release, shared_folder, stored
+from plantkpi.sources.sinks import KEYS_PER_SHARD, back_up, insert_if_absent, near_ids, upsert
 from plantkpi.sources.warehouse import Warehouse
-from tests.building import frame, values
+from tests.building import frame, spoil, values
 
 FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (6, 7, 8))
 
@@ -104,10 +105,10 @@ def test_a_stored_row_wins_over_an_inserted_one(warehouse, rows):
 
 
 def test_a_delivery_is_compared_only_with_stored_ids_near_its_own(spark, rows):
-    stored = spark.range(-10, 100_000)
+    history = spark.range(-10, 100_000)
     delivery = rows((-3, 0), (99_990, 0), (99_992, 0))
-    assert values(near_ids(stored, delivery, "id")) == [(-3,), (99_990,), (99_991,), (99_992,)]
-    assert values(near_ids(stored, rows(), "id")) == []
+    assert values(near_ids(history, delivery, "id")) == [(-3,), (99_990,), (99_991,), (99_992,)]
+    assert values(near_ids(history, rows(), "id")) == []
 
 
 @pytest.mark.parametrize("by_day", [False, True])
@@ -122,13 +123,25 @@ def test_compacting_keeps_the_rows_of_many_releases_in_fewer_files(spark, wareho
 
 
 def test_an_upsert_writes_nulls_and_keeps_other_rows_and_columns(spark, warehouse):
-    stored = frame(spark, "id INT, amount INT, first INT, note STRING", [(1, 5, None, "kept"), (2, 6, 6, "kept")])
-    upsert(warehouse, "a", stored, ["id"])
+    before = frame(spark, "id INT, amount INT, first INT, note STRING", [(1, 5, None, "kept"), (2, 6, 6, "kept")])
+    upsert(warehouse, "a", before, ["id"])
     batch = frame(spark, "id INT, amount INT, first INT", [(1, None, 9), (3, 7, 7)])
     upsert(warehouse, "a", batch, ["id"], insert_only=["first"])
     assert values(warehouse.read("a")) == [(1, None, None, "kept"), (2, 6, 6, "kept"), (3, 7, 7, None)]
 
 
+def test_an_upsert_opens_only_its_ranges_of_ids_and_writes_only_those_that_change(warehouse, rows):
+    far, farther = KEYS_PER_SHARD, 2 * KEYS_PER_SHARD
+    warehouse.replace("a", rows((1, 10), (far, 20)))
+    upsert(warehouse, "a", rows((farther, 30)), ["id"])
+    unchanged = warehouse.read("a", ["shard=1"]).inputFiles()
+    spoil(Path(warehouse.root).rglob("shard=2/*.parquet"))
+
+    upsert(warehouse, "a", rows((-1, 5), (1, 11), (far, 20)), ["id"])
+    assert values(warehouse.read("a", ["shard=0", "shard=1"])) == [(-1, 5), (1, 11), (far, 20)]
+    assert warehouse.read("a", ["shard=1"]).inputFiles() == unchanged
+
+
 @pytest.mark.parametrize(("batch", "problem"), [([(2, 1), (2, 1)], "repeated key"), ([(None, 1)], "missing id")])
 def test_an_upsert_refuses_a_broken_key(warehouse, rows, batch, problem):
     upsert(warehouse, "a", rows((1, 10)), ["id"])
@@ -149,6 +162,13 @@ def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark, rows):
     assert Warehouse(spark).root.startswith(shared_folder(spark))
 
 
+def test_releasing_frees_a_scratch_table_and_never_another(warehouse, rows):
+    warehouse.replace("a", rows((1, 10)))
+    tables = [stored(rows((1, 10))), stored(rows((1, 10))).select("id"), warehouse.read("a")]
+    release(*tables, tables[0])
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [False, True, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
