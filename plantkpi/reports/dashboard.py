@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.operators import diagnosis, downtime, losses, oee, overview, quality, timeline, waiting
+from plantkpi.operators import diagnosis, downtime, episodes, losses, oee, overview, quality, timeline, waiting
 from plantkpi.plant import Plant
 
 
@@ -94,3 +94,8 @@ def waiting_root_causes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stops elsewhere on a station's lines that coincide with its waiting, as leads for a flow audit."""
     plant = Plant(spark, input_dir)
     return waiting.waiting_root_causes(plant.states, plant.line_stations)
+
+
+def stop_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each station's stops, joined where they are at most five minutes apart, so that a disturbance counts once."""
+    return episodes.stop_episodes(Plant(spark, input_dir).stops)

@@ -2,6 +2,6 @@
 
 A job takes in the files that have landed since it last ran, and returns its table. None uses a
 watermark, because a row must count however late it comes. State that never expires would outgrow the
-executors, so it lives in the stored tables, and each batch merges into the part of them that it
-touches. The tables do not depend on batch sizes, arrival order or restarts.
+executors' memory, so it lives in the stored tables or in a state store on disk, and each batch merges into
+the part that it touches. The tables do not depend on batch sizes, arrival order or restarts.
 """

@@ -59,8 +59,11 @@ def run_stream(
                 apply_batch(batch, warehouse)
                 warehouse.progress[name] = number
             log.info("Published batch %d of %s", number, name)
+        else:
+            # The state store commits a batch only once all of its rows have been read.
+            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     query = writer.trigger(**pace.trigger()).foreachBatch(apply_once).start()
     try:
         query.awaitTermination()
