@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.models import baseline, breakdown_risk, clusters, forecast, forest, weibull
+from plantkpi.models import baseline, breakdown_risk, change_points, clusters, forecast, forest, precursors, weibull
 from plantkpi.operators import anomalies
 from plantkpi.operators.keys import STATION_DAY
 from plantkpi.operators.overview import MEASURES
@@ -65,3 +65,13 @@ def station_loss_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
 def breakdown_weibull_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each station fails from wear or at random, and after how many run hours to service it."""
     return weibull.fit_weibull(weibull.lives_between_failures(Plant(spark, input_dir).state_history))
+
+
+def breakdown_precursors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The sequences of stops that often come in the day before a breakdown, as leads for maintenance."""
+    return precursors.frequent_patterns(precursors.breakdown_histories(Plant(spark, input_dir).stops))
+
+
+def oee_change_points(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stretches of days in which each station's OEE kept its level: lasting shifts, not single bad days."""
+    return change_points.level_segments(Plant(spark, input_dir).daily_oee, "oee_pct")
