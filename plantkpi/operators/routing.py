@@ -26,6 +26,11 @@ def order_routings(orders: DataFrame, workplans: DataFrame, parts: DataFrame) ->
     return labelled.selectExpr(*planned.drop("worksteps").columns, "inline_outer(worksteps)", *label_columns)
 
 
+def newest_plans(workplans: DataFrame) -> DataFrame:
+    """Each part's current plan. Of several, the highest version counts, then the highest id."""
+    return first_per_key(workplans.where("is_current"), ["part_no"], [F.desc("workplan_version"), F.desc("id")])
+
+
 def work_center_load(
     orders: DataFrame, workplans: DataFrame, unit_seconds: Mapping[str, int] = TIME_UNIT_SECONDS
 ) -> DataFrame:
@@ -35,8 +40,7 @@ def work_center_load(
     per step, machine and labour time once per unit. A step in an unknown time unit adds no hours and is
     counted in ``untimed_steps``.
     """
-    newest = first_per_key(workplans.where("is_current"), ["part_no"], [F.desc("workplan_version"), F.desc("id")])
-    steps = _with_plans(orders, newest).selectExpr("workorder_qty", "startdate", "inline(worksteps)")
+    steps = _with_plans(orders, newest_plans(workplans)).selectExpr("workorder_qty", "startdate", "inline(worksteps)")
     placed = steps.where("erp_grp_no IS NOT NULL").withColumn("unit_s", translated("time_unit", unit_seconds))
     efforts = {"setup": "setup_time", "machine": "te_machine * workorder_qty", "labour": "te_person * workorder_qty"}
     return placed.groupBy("erp_grp_no", week_start(utc_day("startdate")).alias("start_week")).agg(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantkpi.operators import bom, orders, routing
+from plantkpi.operators import bom, lead_times, orders, routing
 from plantkpi.plant import Plant
 from plantkpi.settings import TODAY
 
@@ -48,3 +48,9 @@ def material_requirements(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each component has to be made or bought to fill all the orders."""
     plant = Plant(spark, input_dir)
     return bom.material_requirements(plant.landed("part_master"), plant.orders)
+
+
+def critical_lead_time(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each ordered product's longest chain of lead times, which sets how soon one unit can be made from nothing."""
+    plant = Plant(spark, input_dir)
+    return lead_times.critical_lead_times(plant.landed("part_master"), plant.orders, plant.landed("workplans"))

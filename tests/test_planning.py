@@ -10,7 +10,7 @@ import pytest
 
 from plantkpi.operators import bom
 from plantkpi.reports import planning
-from tests.building import at, order, reading, values
+from tests.building import at, configured, order, reading, values
 
 Links = dict[str, list[tuple[str, int]]]
 
@@ -102,13 +102,13 @@ def test_explosion_equals_following_every_path(spark, land, monkeypatch, shape,
     assert values(planning.bom_explosion(spark, land(part_master=parts, work_orders=orders))) == expected
 
 
-def landed_bill(land, links: Links, ordered: dict[str, int]) -> str:
+def landed_bill(land, links: Links, ordered: dict[str, int], **others) -> str:
     parts = [
         {"id": id, "part_number": part, "bom_items": [(component, Decimal(each)) for component, each in items]}
         for id, (part, items) in enumerate(links.items())
     ]
     orders = [order(id, part_number=part, workorder_qty=Decimal(ordered[part])) for id, part in enumerate(ordered)]
-    return land(part_master=parts, work_orders=orders)
+    return land(part_master=parts, work_orders=orders, **others)
 
 
 def test_a_looping_product_still_adds_to_the_components_beside_its_loop(spark, land):
@@ -134,3 +134,48 @@ def test_parts_that_no_order_leads_to_are_not_expanded(spark, land, monkeypatch)
     links = {"A": [("B", 1)], "B": [("C", 1)], "unordered": [("B", 1), ("idle", 1)], "idle": [("unordered", 1)]}
     planning.bom_explosion(spark, landed_bill(land, links, {"A": 1}))
     assert values(expanded[0], "part_number") == [("A",), ("B",)]
+
+
+def plan(id: int, part: str, steps: list[dict] | None, **others) -> dict:
+    return {"id": id, "part_no": part, "workplan_version": 1, "is_current": True, "worksteps": steps} | others
+
+
+@pytest.mark.parametrize("shape", ["random", "dense_layers", "common_part_on_a_loop", "loop_beside_a_chain"])
+def test_the_critical_chain_equals_a_plain_search(spark, land, shape):
+    links, random = BILLS[shape], Random(2)
+    hours = {part: random.choice([0, 24, 48]) for part in links if random.random() < 0.7}
+
+    @cache
+    def longest(part: str) -> tuple[int, list[str]]:
+        negated, chain = min((longest(child) for child, _ in links.get(part, [])), default=(0, []))
+        return negated - hours.get(part, 24), [part, *chain]
+
+    def expected(product: str) -> tuple:
+        if any(row[-1] for row in explode_by_hand(links, product, 1)):
+            return product, None, None, None, True
+        negated, chain = longest(product)
+        return product, -negated, ">".join(chain), sum(part not in hours for part in chain), False
+
+    products = sorted(str(part) for part in range(0, 40, 3))
+    plans = [plan(id, part, [{"wait_time": hours[part], "time_unit": "h"}]) for id, part in enumerate(hours)]
+    folder = landed_bill(land, links, dict.fromkeys(products, 1), workplans=plans)
+    # The session's own limits on a recursion must not bind.
+    with configured(spark, {"spark.sql.cteRecursionLevelLimit": "2", "spark.sql.cteRecursionRowLimit": "2"}):
+        assert values(planning.critical_lead_time(spark, folder)) == list(map(expected, products))
+
+
+def test_a_part_takes_the_elapsed_times_of_its_newest_current_plan(spark, land):
+    steps = [
+        {"setup_time": 30, "te_machine": 15, "te_person": 999, "transport_time": -5, "time_unit": "min"},
+        {"wait_time": 900, "time_unit": "s"},
+        {"wait_time": 7, "time_unit": "H"},
+        None,
+    ]
+    other = [{"wait_time": 99, "time_unit": "h"}]
+    plans = [plan(1, "A", other), plan(2, "A", steps), plan(3, "A", other, workplan_version=None)]
+    plans += [plan(4, "B", None), plan(5, "C", other, is_current=False)]
+    folder = landed_bill(land, {"A": [("B", 0)], "B": [("C", 1)]}, {"A": 1, "unknown": 1}, workplans=plans)
+    assert values(planning.critical_lead_time(spark, folder)) == [
+        ("A", 25.0, "A>B>C", 1, False),
+        ("unknown", 24.0, "unknown", 1, False),
+    ]
