@@ -7,6 +7,10 @@ from plantkpi.functions.clock import week_start
 from plantkpi.functions.exact import percent
 from plantkpi.operators.bookings import Match
 from plantkpi.operators.lookups import join_lookup
+from plantkpi.sources.scratch import stored
+
+# A theta sketch keeps about 2 ** THETA_PRECISION hashes, under a megabyte, and is exact for fewer units than that.
+THETA_PRECISION = 16
 
 
 def first_pass_yield(bookings: DataFrame) -> DataFrame:
@@ -38,8 +42,7 @@ def distinct_units_by_site(bookings: DataFrame, stations: DataFrame, precision:
     The estimates come from HyperLogLog sketches with ``2 ** precision`` registers; the default has a
     standard error of about 0.8%. The overall figure merges the weekly sketches.
     """
-    sites = stations.selectExpr("id AS station_id", "site_id")
-    tracked = join_lookup(bookings.where("serial_number_id IS NOT NULL"), sites, "station_id", "left")
+    tracked = _with_sites(bookings, stations)
     weeks = tracked.groupBy("site_id", week_start("production_day").alias("production_week")).agg(
         F.count("*").alias("bookings"), F.hll_sketch_agg("serial_number_id", precision).alias("units")
     )
@@ -48,3 +51,37 @@ def distinct_units_by_site(bookings: DataFrame, stations: DataFrame, precision:
         F.sum("bookings").alias("total_bookings"),
         F.hll_sketch_estimate(F.hll_union_agg("units")).alias("distinct_units"),
     )
+
+
+def site_sketches(bookings: DataFrame, stations: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
+    """A theta sketch of the ``units`` of each site; stations without a known site share the null one.
+
+    Each task sketches its own bookings, so no unit is shuffled. Sketches can be stored, and those of several
+    periods merged by ``theta_union_agg``.
+    """
+    units = F.theta_sketch_agg("serial_number_id", precision).alias("units")
+    return _with_sites(bookings, stations).groupBy("site_id").agg(units)
+
+
+def shared_units(sketches: DataFrame, precision: int = THETA_PRECISION) -> DataFrame:
+    """For every ordered pair of ``site_sketches``: the units at both sites, at the first alone, and at either.
+
+    A count that is the share f of the pair's combined units has a standard error of sqrt(f / 2 ** precision)
+    of those, so by default at most 0.4%. The pairs are of sites, which stay few however many units there are.
+    """
+    sketches = stored(sketches)
+    sites = F.collect_list(F.struct(F.col("site_id").alias("other_site_id"))).alias("sites")
+    listed = sketches.withColumn("sites", sketches.agg(sites).scalar()).select("site_id", "units", F.inline("sites"))
+    pairs = listed.join(sketches.toDF("partner", "others"), F.expr("other_site_id <=> partner"))
+    sets = {
+        "shared_units": F.theta_intersection("units", "others"),
+        "only_site_units": F.theta_difference("units", "others"),
+        "combined_units": F.theta_union("units", "others", precision),
+    }
+    estimates = (F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sets.items())
+    return pairs.select("site_id", "other_site_id", *estimates)
+
+
+def _with_sites(bookings: DataFrame, stations: DataFrame) -> DataFrame:
+    sites = stations.selectExpr("id AS station_id", "site_id")
+    return join_lookup(bookings.where("serial_number_id IS NOT NULL"), sites, "station_id", "left")

@@ -86,6 +86,12 @@ def approx_distinct_units(spark: SparkSession, input_dir: str) -> DataFrame:
     return units.distinct_units_by_site(plant.bookings, plant.stations)
 
 
+def approx_shared_units(spark: SparkSession, input_dir: str) -> DataFrame:
+    """An estimate of the units that two sites both handled, which shows how far a quality problem can spread."""
+    plant = Plant(spark, input_dir)
+    return units.shared_units(units.site_sketches(plant.bookings, plant.stations))
+
+
 def unit_traceability(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each serialized unit went, how long it took, how it ended, and whether it moved on while defective."""
     return flows.unit_traceability(Plant(spark, input_dir).bookings)
