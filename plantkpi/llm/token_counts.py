@@ -23,7 +23,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = 4096) -> Da
     model with byte fallback and no normalisation, or ValueError is raised. Executors need no copy of it.
 
     A null or empty text has no tokens, and a text of any length is counted whole. Every row gets a row,
-    also one with a null or repeated id. Nothing is shuffled.
+    also one with a null or repeated id, and no documents give none. Nothing is shuffled.
     """
     keep_batches_small(documents.sparkSession)
     transducer = once_per_worker(documents.sparkSession, partial(Transducer, prefix=b" "), piece_scores(model_file))
