@@ -34,7 +34,8 @@ def waiting_root_causes(states: DataFrame, line_stations: DataFrame) -> DataFram
     )
 
     others = line_stations.withColumnRenamed("station_id", "neighbour_station_id")
-    neighbours = join_lookup(line_stations, others, "line_id", "inner", spread_by="station_id")
+    waiters = line_stations.join(totals, "station_id", "left_semi")
+    neighbours = join_lookup(waiters, others, "line_id", "inner", spread_by="station_id")
     neighbours = stored(neighbours.where("station_id <> neighbour_station_id").drop("line_id").distinct())
     waits = waiting.selectExpr("station_id", "slot", "spans AS waits")
     met = join_lookup(waits, neighbours, "station_id", "inner", "slot").join(stops, ["neighbour_station_id", "slot"])
