@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The escape character itself, that of the null marker, line breaks, and two that the CSV parser reserves.
-CSV_ESCAPED = "%\\\r\n\0￿"
+CSV_ESCAPED = "%\\\r\n\0\uffff"
 
 _CORRUPT = "_corrupt_record"
 _COMMON_OPTIONS = {

@@ -27,8 +27,9 @@ def export_of(folder: Path, file_format: str, records: list[str]) -> exchange.Ex
 
 def test_any_text_time_and_number_survives_and_a_rerun_doubles_nothing(spark, land, output_dir):
     random = Random(1)
-    pieces = [*'",\\%# \t\r\n\0\x1f\'é日😀﻿￿ \x85', "NULL", "null", r"\N", "%0A", "%25", '""', '","', "{", "}"]
-    texts = [None, "", *pieces, "x,\"" * 700_000]
+    pieces = [*'",\\%# \t\r\n\0\x1f\'é日😀\ufeff\uffff\u2028\x85']
+    pieces += ["NULL", "null", r"\N", "%0A", "%25", '""', '","', "{", "}"]
+    texts = [None, "", *pieces, 'x,"' * 700_000]
     texts += ["".join(random.choices(pieces, k=random.randrange(6))) for _ in range(3000)]
     times = [None, at(seconds=0.000001), datetime(1, 1, 1, tzinfo=UTC), datetime(1582, 10, 10, tzinfo=UTC)]
     times += [datetime.max.replace(tzinfo=UTC)]
@@ -51,7 +52,7 @@ def test_every_cut_and_every_bad_value_is_set_aside_with_its_text(spark, land, t
     cut = [whole[:length] for length in range(len(whole))] + [f'{whole[:-1]},"extra":"1"{whole[-1]}']
     changes = [("77", "7.5"), ("55", "3000000000"), ("2025-01-06T08", "2025-02-30T08"), ("T09:00:00.000000Z", "")]
     bad = [whole.replace(old, new) for old, new in changes]
-    export = export_of(tmp_path / "files", file_format, [record for damaged in cut + bad for record in (damaged, whole)])
+    export = export_of(tmp_path / "files", file_format, [line for damaged in cut + bad for line in (damaged, whole)])
 
     outcome = values(exchange.load_exports(spark, [export], output_dir).distinct(), "reject_reason", "id", "state")
     assert outcome == [("bad_value", None, None), ("malformed", None, None), (None, 77, 'a,"b"\n')]

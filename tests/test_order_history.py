@@ -33,9 +33,9 @@ def test_only_a_tracked_change_opens_a_version(spark, land):
 
 
 def test_a_late_row_between_two_equal_ones_makes_three_versions_and_rewrites_one_shard(spark, land, output_dir):
-    first = work_order_history(spark, land(work_orders=[order(1), order(1, created_at=at(11)), order(10**9)]), output_dir)
+    early = land(work_orders=[order(1), order(1, created_at=at(11)), order(10**9)])
     late = land(work_orders=[order(1, created_at=at(10), status="held")])
-    second, again = (work_order_history(spark, late, output_dir) for _ in range(2))
+    first, second, again = (work_order_history(spark, folder, output_dir) for folder in (early, late, late))
     assert values(second, *PERIODS[:4])[:3] == [(1, 1, at(9), at(10)), (1, 2, at(10), at(11)), (1, 3, at(11), None)]
     assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
     assert set(again.inputFiles()) == set(second.inputFiles())
