@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from plantkpi.operators.keys import union_all
 from plantkpi.operators.lookups import join_salted
-from plantkpi.sources.scratch import materialize, stored
+from plantkpi.sources.scratch import release, stored
 
 # Doubling covers d levels in about log2(d) joins, but where many parts reach each other its join grows
 # with the cube of their number. It is used only while it makes at most this many rows per known path.
 MAX_DOUBLING_FAN_OUT = 16
-# How many levels one job follows when it looks for the parts that orders lead to.
-LEVELS_PER_JOB = 4
+# How many levels of a bill one job follows: all those of a usual one.
+LEVELS_PER_JOB = 7
 
 _PAIR = ["part_number", "component_number"]
 
@@ -63,19 +64,26 @@ def _needed_links(parts: DataFrame, orders: DataFrame) -> DataFrame:
     """The links of the ordered products, with what is ``ordered``, and of the parts they lead to at any depth."""
     entries = parts.selectExpr("part_number", "inline(bom_items)").where("component_number IS NOT NULL")
     demand = orders.groupBy("part_number").agg(F.expr("double(zeroifnull(sum(workorder_qty))) AS ordered"))
-    lists = parts.selectExpr("part_number", "array_compact(bom_items.component_number) AS components")
-    itself_and_components = "posexplode(array(part_number) || coalesce(components, array())) AS (place, part_number)"
-
-    reached, levels = demand.selectExpr("part_number", "0 AS depth"), 0
-    while not levels or reached.where(f"depth = {levels}").count():
-        for _ in range(LEVELS_PER_JOB):
-            listed = reached.join(lists, "part_number").selectExpr("depth", itself_and_components)
-            reached = listed.groupBy("part_number").agg(F.expr("min(depth + int(place > 0)) AS depth"))
-        reached, levels = materialize(reached), levels + LEVELS_PER_JOB
-    links = entries.join(reached, "part_number", "left_semi").groupBy(*_PAIR)
+    links = entries.join(_reached(parts, orders.select("part_number")), "part_number", "left_semi").groupBy(*_PAIR)
     return stored(links.agg(F.expr("double(zeroifnull(sum(quantity))) AS quantity")).join(demand, _PAIR[0], "left"))
 
 
+def _reached(parts: DataFrame, products: DataFrame) -> DataFrame:
+    """The made parts among the products and below them. A job starts from the last one's frontier alone."""
+    lists = parts.selectExpr("part_number", "array_compact(bom_items.component_number) AS components")
+    lists, frontier, reached = lists.where("size(components) > 0"), products.distinct(), []
+    while not reached or not frontier.isEmpty():
+        found = frontier.selectExpr("part_number", "0 AS depth")
+        for depth in range(LEVELS_PER_JOB):
+            onward = F.posexplode(F.expr(f"array(part_number) || if(depth = {depth}, components, array())"))
+            listed = found.join(lists, "part_number").select("depth", onward.alias("place", "part_number"))
+            found = listed.groupBy("part_number").agg(F.expr("min(depth + int(place > 0)) AS depth"))
+        found = found.join(lists, "part_number", "left_semi")
+        reached.append(stored(found.join(union_all(reached), "part_number", "left_anti") if reached else found))
+        frontier = reached[-1].where(f"depth = {LEVELS_PER_JOB}")
+    return union_all(reached)
+
+
 def _endless(paths: DataFrame, end: str, flag: str) -> DataFrame:
     """The parts at one ``end`` of the paths that never run out, each with ``flag`` set."""
     return paths.where("tip_quantity IS NOT NULL").selectExpr(end, f"true AS {flag}").distinct()
@@ -101,7 +109,8 @@ def _all_paths(links: DataFrame) -> DataFrame:
         else:
             only_tips = tips.withColumns({"quantity": F.col("tip_quantity"), "min_depth": F.lit(span)})
             longer, span = _extended(only_tips, links, 1), span + 1
-        paths, unfinished_before = stored(_merged(paths, longer)), unfinished
+        shorter, paths, unfinished_before = paths, stored(_merged(paths, longer)), unfinished
+        release(shorter)
 
 
 def _progress(paths: DataFrame) -> Row:

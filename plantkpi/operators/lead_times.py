@@ -45,7 +45,7 @@ def critical_lead_times(
     number where they first differ counts. A product that is on a loop, or leads to one, has ``has_loop`` set and
     no other values. There is no limit on the depth.
     """
-    products = orders.select("part_number").distinct()
+    products = stored(orders.select("part_number").distinct())
     links = parts.selectExpr("part_number", "explode(array_distinct(bom_items.component_number)) AS component").dropna()
     named = products.union(links.selectExpr("explode(array(part_number, component))")).distinct()
     timed = named.join(own_times(workplans), "part_number", "left").selectExpr(
