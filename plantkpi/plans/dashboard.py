@@ -90,29 +90,10 @@ def kpi_refresh(
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
-        stations = plant.stations if restage else catalog(warehouse, plant, "stations")
-        booked, timed, reliability_moved, renamed = run_together(
-            spark,
-            [
-                partial(_booking_totals, plant, warehouse, restage),
-                partial(_label_totals, plant, warehouse, restage),
-                partial(_refresh_reliability, plant, warehouse),
-                partial(_is_any_renamed, warehouse, stations),
-            ],
-        )
-        days = None if renamed else booked.days | timed.days
-        log.info("Days to refresh: %s", "all" if days is None else len(days))
-        figures = warehouse.read(FIGURES_TABLE)
-        steps = [
-            partial(_upsert_daily_kpis, warehouse, days, stations, run_time),
-            partial(roll_forward, warehouse, "station_failure_totals", booked, ["station_id", "failed_id"], _COUNTS),
-            partial(roll_forward, warehouse, "station_label_totals", timed, ["station_id", "condition_type"], _TIMES),
-            partial(_store_reliability, figures, plant.stations, warehouse, run_time),
-        ]
-        run_together(spark, steps)
-
-        days = None if reliability_moved else days
-        front_page = overview.dashboard_overview(warehouse.read("oee_kpi", days), figures)
+        steps = [partial(_refresh_days, plant, warehouse, run_time, restage)]
+        days, moved = run_together(spark, [*steps, partial(_refresh_reliability, plant, warehouse, run_time)])
+        days = None if moved else days
+        front_page = overview.dashboard_overview(warehouse.read("oee_kpi", days), warehouse.read(FIGURES_TABLE))
         steps = [partial(_upsert_kpi, warehouse, "dashboard_overview", front_page, run_time, days)]
         run_together(spark, steps + replacing(warehouse, _findings(plant, warehouse, run_time)))
     log.info("OEE control checks: %s", warehouse.read("oee_control_checks").first().asDict())
@@ -182,6 +163,22 @@ def revise_oee(
     return warehouse.read(OEE_REVISIONS_TABLE)
 
 
+def _refresh_days(plant: Plant, warehouse: Warehouse, run_time: datetime, restage: bool) -> set[date] | None:
+    """Bring the daily KPI tables and the totals per station up to date. Returns the days concerned, or None for all."""
+    stations = plant.stations if restage else catalog(warehouse, plant, "stations")
+    steps = [partial(totals, plant, warehouse, restage) for totals in (_booking_totals, _label_totals)]
+    booked, timed, renamed = run_together(plant.spark, [*steps, partial(_is_any_renamed, warehouse, stations)])
+    days = None if renamed else booked.days | timed.days
+    log.info("Days to refresh: %s", "all" if days is None else len(days))
+    steps = [
+        partial(_upsert_daily_kpis, warehouse, days, stations, run_time),
+        partial(roll_forward, warehouse, "station_failure_totals", booked, ["station_id", "failed_id"], _COUNTS),
+        partial(roll_forward, warehouse, "station_label_totals", timed, ["station_id", "condition_type"], _TIMES),
+    ]
+    run_together(plant.spark, steps)
+    return days
+
+
 def _booking_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> Revision:
     def summarise(staged: DataFrame) -> DataFrame:
         grain = [*STATION_DAY, "failed_id"]
@@ -198,7 +195,7 @@ def _label_totals(plant: Plant, warehouse: Warehouse, restage: bool) -> Revision
     return refresh_summary(warehouse, "daily_label_totals", "machine_condition_data", states.label_totals)
 
 
-def _refresh_reliability(plant: Plant, warehouse: Warehouse) -> bool:
+def _refresh_reliability(plant: Plant, warehouse: Warehouse, run_time: datetime) -> bool:
     """Bring each station's MTBF and MTTR up to date with the landed states, and tell whether any has moved."""
     steps = [
         partial(_has_changed, warehouse, "known_conditions", plant.landed("machine_conditions").select("id")),
@@ -209,7 +206,9 @@ def _refresh_reliability(plant: Plant, warehouse: Warehouse) -> bool:
     summarise = partial(intervals.history_by_day, conditions=warehouse.read("known_conditions"), codes=codes)
     refresh_summary(warehouse, "daily_history_totals", REPORTS_TABLE, summarise, rebuild=conditions_changed)
     figures = availability.mtbf_mttr(intervals.joined_days(warehouse.read("daily_history_totals")), *codes, "intervals")
-    return _has_changed(warehouse, FIGURES_TABLE, figures.join(plant.stations, F.expr("station_id = id"), "left_semi"))
+    moved = _has_changed(warehouse, FIGURES_TABLE, figures.join(plant.stations, F.expr("station_id = id"), "left_semi"))
+    _store_reliability(warehouse.read(FIGURES_TABLE), plant.stations, warehouse, run_time)
+    return moved
 
 
 def _has_changed(warehouse: Warehouse, name: str, rows: DataFrame) -> bool:

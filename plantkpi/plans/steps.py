@@ -59,4 +59,5 @@ def checked(rows: DataFrame, table: str) -> DataFrame:
 
 def stored_totals(warehouse: Warehouse, control_columns: Mapping[str, str | None]) -> DataFrame:
     """The row count and control total of each table, measured on what was stored."""
-    return audit.control_totals({name: warehouse.read(name) for name in control_columns}, control_columns)
+    tables = run_together(warehouse.spark, [partial(warehouse.read, name) for name in control_columns])
+    return audit.control_totals(dict(zip(control_columns, tables)), control_columns)

@@ -30,6 +30,8 @@ DAY = "production_day"
 SHARD = "shard"
 # A partition that appends have scattered over more folders than this is gathered into one.
 MAX_FOLDERS = 8
+# No partition of rows that are made from this little input can be too much for one task.
+SMALL_INPUT_BYTES = 1 << 25
 
 # A whole day, or the path of one partition, such as "production_day=2025-01-07/shard=3".
 Partition = date | str
@@ -41,9 +43,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _gathered(rows: DataFrame, by_day: bool) -> DataFrame:
-    """Rebalancing gives a quiet day one file, and spreads a busy day over many tasks."""
-    levels = _levels(rows, by_day)
-    return rows.hint("rebalance", *levels) if levels else rows
+    """Rebalancing gives a quiet day one file, and spreads a busy day over many tasks.
+
+    It would also give all days of a small table to one task, which then creates their files one after another.
+    """
+    if not (levels := _levels(rows, by_day)):
+        return rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())) <= SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
+    return rows.hint("rebalance", *levels)
 
 
 def _levels(rows: DataFrame, by_day: bool) -> list[str]:

@@ -34,13 +34,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [_without_zone(column).to_pylist() for column in table.columns]
+    columns = [_sortable(column) for column in table.columns]
     doubles_last = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
     return sorted(zip(*columns, strict=True), key=lambda row: [(row[i] is None, row[i]) for i in doubles_last])
 
 
-def _without_zone(column: pa.ChunkedArray) -> pa.ChunkedArray:
-    return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+def _sortable(column: pa.ChunkedArray) -> list:
+    """The values, with times without their zone and nested ones as text."""
+    if pa.types.is_nested(column.type):
+        return list(map(repr, column.to_pylist()))
+    return (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
 
 
 def _close(found: object, wanted: object) -> bool:

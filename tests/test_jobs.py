@@ -242,10 +242,11 @@ def test_a_part_group_points_to_its_stored_group_type(spark, land, output_dir):
     ]
     loads.load_part_dimensions(spark, land(part_master=parts), output_dir)
     stored = Warehouse(spark, output_dir)
-    assert values(stored.read("part_types")) == [(1, "Item", 4)]
-    assert values(stored.read("part_group_types"), "id", "name") == [(1, "Bought"), (2, "Made")]
-    groups = values(stored.read("part_groups"), "id", "name", "group_type_id", "usage_count")
-    assert groups == [(1, "Boards", 2, 2), (2, "Loose", None, 1), (3, "Screws", 1, 1)]
+    assert values(stored.read("part_types"), "name", "usage_count") == [("Item", 4)]
+    ids = dict(values(stored.read("part_group_types"), "name", "id"))
+    assert ids.keys() == {"Bought", "Made"} and ids["Bought"] != ids["Made"]
+    groups = values(stored.read("part_groups"), "name", "group_type_id", "usage_count")
+    assert groups == [("Boards", ids["Made"], 2), ("Loose", None, 1), ("Screws", ids["Bought"], 1)]
 
 
 def test_reliability_tables_by_hand(spark, land, output_dir):
