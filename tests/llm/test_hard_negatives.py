@@ -1,6 +1,7 @@
 """The multi-index search against scoring every row for every anchor."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ def vectors(spark, rows, scale=1):
 def by_brute_force(rows: list[tuple], every: int, scale: int = 1) -> list[tuple]:
     rows, triplets = [(id, [math.floor(scale * x) for x in vector], label) for id, vector, label in rows], []
     for anchor, query, own in (row for row in rows if row[0] % every == 0):
-        scored = sorted((-math.sumprod(query, vector), id, label) for id, vector, label in rows if id != anchor)
+        scored = sorted((-sum(map(mul, query, vector)), id, label) for id, vector, label in rows if id != anchor)
         for high, positive in [(-negated, id) for negated, id, label in scored if label == own][:5]:
             inside = [(id, -low) for low, id, label in scored if label != own and 80 * high <= -100 * low <= 100 * high]
             triplets += [(anchor, positive, rank, id, high, score) for rank, (id, score) in enumerate(inside[:5], 1)]
