@@ -33,17 +33,21 @@ class _Memo:
         hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
         rows, new = np.zeros(len(distinct), np.int32), np.arange(len(distinct))
         if len(self._rows):
-            rows = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            # Searches in ascending order stay within the processor's cache.
+            ascending = np.argsort(hashes)
+            rows[ascending] = self._rows.take(np.searchsorted(self._hashes, hashes[ascending]), mode="clip")
             new = np.flatnonzero(pc.not_equal(self._words.take(rows), coded.dictionary))
-        rows[new] = len(self._results) + np.arange(len(new))
-        results = pa.concat_arrays([self._results, pa.array(map(function, distinct[new]), pa.binary())])
+        fresh, n_known = pa.array(list(map(function, distinct[new])), pa.binary()), len(self._results)
+        recalled, sources = self._results.take(rows if n_known else rows[:0]), np.arange(len(distinct))
+        sources[new] = len(recalled) + np.arange(len(new))
         if self._words.nbytes + self._results.nbytes < MAX_REMEMBERED_BYTES:
-            self._words, self._results = pa.concat_arrays([self._words, coded.dictionary.take(new)]), results
-            new = new[np.argsort(hashes[new])]
-            places = np.searchsorted(self._hashes, hashes[new])
-            self._hashes = np.insert(self._hashes, places, hashes[new])
-            self._rows = np.insert(self._rows, places, rows[new])
-        return results.take(rows[coded.indices])
+            self._words = pa.concat_arrays([self._words, coded.dictionary.take(new)])
+            self._results = pa.concat_arrays([self._results, fresh])
+            order = np.argsort(hashes[new])
+            places = np.searchsorted(self._hashes, hashes[new[order]])
+            self._hashes = np.insert(self._hashes, places, hashes[new[order]])
+            self._rows = np.insert(self._rows, places, n_known + order)
+        return pa.concat_arrays([recalled, fresh]).take(sources[coded.indices])
 
 
 class Encoder:
@@ -57,9 +61,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self._tokenize, splitter = self._tokenizer.model.tokenize, self._tokenizer.pre_tokenizer
+        self._spellings = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS if splitter}
         self._heads, self._marks = _Memo(), _Memo()
-        self.by_word = bool(self._splitter) and self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
+        self.by_word = bool(splitter) and self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset at which each text's ids end."""
@@ -84,10 +89,11 @@ class Encoder:
         return data, offsets[split.offsets.to_numpy()]
 
     def _word_ids(self, word: str) -> bytes:
-        if word.strip(_LETTERS):
-            return self._ids(word)
-        spelled = word if word.isascii() else self._splitter.pre_tokenize_str(word)[0][0]
-        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        if not (word.isascii() and word.isalpha()):
+            if word.strip(_LETTERS):
+                return self._ids(word)
+            word = word.translate(self._spellings)
+        return array("I", [token.id for token in self._tokenize(word)]).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
