@@ -15,9 +15,10 @@ def feeds(stations: list[int], days: range, first_id: int) -> dict[str, list[dic
     """One row per feed, station and day, with ids as far apart as those of a busy plant."""
     places = list(enumerate((id, day) for id in stations for day in days))
     ids = [first_id + number * IDS_PER_SHARD for number, _ in places]
+    stops = [state(ids[n], at(8 + first_id, day), 60, "Setup", station_id=id) for n, (id, day) in places]
     return {
         "bookings": [booking(ids[n], station_id=id, date_of_booking=at(8, day)) for n, (id, day) in places],
-        "machine_condition_data": [state(ids[n], at(8 + first_id, day), 60, station_id=id) for n, (id, day) in places],
+        "machine_condition_data": stops,
         "quality_data": [reading(ids[n], 100, first_id, day=day, station_id=id) for n, (id, day) in places],
     }
 
