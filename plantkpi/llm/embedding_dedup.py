@@ -28,7 +28,7 @@ KEY_BITS = 62
 BLOCK_ROWS = 512
 SIGNATURE_KEYS = 4
 # Crowding is measured on this many trial keys, and relieved by this many more bits at a time.
-TRIAL_KEYS = 2
+TRIAL_KEYS = 8
 BITS_PER_STEP = 4
 # Sending a vector through one more pass is reckoned to cost as much as comparing it with this many windows.
 PASS_COST = 4
@@ -108,22 +108,17 @@ def _most_flips(n: int, flip_rate: float, miss_rate: float) -> int:
 
 
 def _leading_bits(trial: DataFrame, bits: int, window: int, passes_for: Callable[[int], int]) -> int:
-    """Add to ``bits`` while the comparisons that this saves, on the trial keys, outweigh the further passes."""
+    """The prefix length, from ``bits`` up, at which passes and comparisons on the trial keys cost least together."""
     keys = trial.select("label", "dimensions", F.posexplode("keys").alias("pass", "key"))
 
     def mean_run(bits: int) -> float:
         runs = keys.groupBy("pass", "label", "dimensions", F.shiftright("key", KEY_BITS - bits)).count()
         return runs.agg(F.expr("sum(double(count) * count) / sum(count)")).first()[0] or 0
 
-    def cost(bits: int, run: float) -> float:
-        return passes_for(bits) * (PASS_COST * window + run / 2)
-
-    run = mean_run(bits)
-    while run > PASS_COST * window and (more := bits + BITS_PER_STEP) <= KEY_BITS:
-        if cost(more, shorter := mean_run(more)) >= cost(bits, run):
-            break
-        bits, run = more, shorter
-    return bits
+    runs = {bits: mean_run(bits)}
+    while runs[bits] > 2 * window and (bits := bits + BITS_PER_STEP) <= KEY_BITS:
+        runs[bits] = mean_run(bits)
+    return min(runs, key=lambda bits: passes_for(bits) * (PASS_COST * window + runs[bits]))
 
 
 def _sort_keys(vectors: DataFrame, passes: int, signature_keys: int, seed: int) -> DataFrame:
