@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 
 from plantkpi.llm.batches import list_array, matrix_of
 
-# Products of two residues fit in 64 bits.
-PRIME_BITS = 31
+# Primes are chosen so that inner products of residues stay below this, where double precision is exact.
+EXACT_DOUBLES = 1 << 53
 ROOT_BITS = 128
 INVERSE_STEPS = 3
 
@@ -50,13 +50,10 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     They are sums of products of eigenvalues, so none exceeds (1 + the mean eigenvalue) to the power of the size.
     """
     size, shared = len(matrix), spark.sparkContext.broadcast(matrix)
-    primes = _primes_with_product_above(2 * (matrix.trace() // max(size, 1) + 2) ** size)
+    bound = 2 * (matrix.trace() // max(size, 1) + 2) ** size
+    primes = _primes_with_product_above(bound, below=math.isqrt(EXACT_DOUBLES // (size + 1)))
     residues = _in_tasks(spark, len(primes), lambda at: polynomial_modulo(shared.value, primes[at]), "long")
-
-    coefficients, modulus = np.zeros(size + 1, object), 1
-    for prime, wanted in zip(primes, residues.astype(object)):
-        coefficients += modulus * ((wanted - coefficients) * pow(modulus, -1, prime) % prime)
-        modulus *= prime
+    coefficients, modulus = _remaindered(residues, primes)
     return [value - modulus if 2 * value > modulus else value for value in coefficients]
 
 
@@ -65,14 +62,15 @@ def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
 
     In Hessenberg form, each leading block's polynomial follows from those of the smaller blocks.
     """
-    upper, size = _hessenberg((matrix % prime).astype(np.int64), prime), len(matrix)
-    blocks, products = np.zeros((size + 1, size + 1), np.int64), np.empty(0, np.int64)
-    blocks[0, 0] = 1
+    upper, size = _hessenberg((matrix % prime).astype(np.float64), prime), len(matrix)
+    blocks, products = np.eye(size + 1), np.empty(0)
     for last in range(size):
+        known = slice(last + 1)
         products = np.append(products * upper[last, last - 1] % prime, 1)
-        weights = products * upper[: last + 1, last] % prime
-        blocks[last + 1] = (np.roll(blocks[last], 1) - (weights[:, None] * blocks[: last + 1] % prime).sum(0)) % prime
-    return blocks[size, ::-1]
+        weights = products * upper[known, last] % prime
+        blocks[last + 1, 1 : last + 1] = blocks[last, :last]
+        blocks[last + 1, known] = _reduced(blocks[last + 1, known] - weights @ blocks[known, known], prime)
+    return blocks[size, ::-1].astype(np.int64)
 
 
 def nth_largest_root(polynomial: Sequence[int], n: int) -> Fraction:
@@ -132,29 +130,54 @@ def _in_tasks(spark: SparkSession, count: int, compute: Callable[[int], np.ndarr
     return matrix_of(numbers.mapInArrow(apply, f"id long, row array<{entry_type}>").toArrow().sort_by("id")["row"])
 
 
-def _primes_with_product_above(bound: int) -> list[int]:
-    divisors = np.arange(3, 1 << (PRIME_BITS + 1) // 2, 2)
-    primes, product, candidate = [], 1, (1 << PRIME_BITS) - 1
-    while product <= bound:
-        if (candidate % divisors).all():
+def _primes_with_product_above(bound: int, below: int) -> list[int]:
+    primes, product = [], 1
+    for candidate in range(below - 2 | 1, 2, -2):
+        if (candidate % np.arange(3, math.isqrt(candidate) + 1, 2)).all():
             primes.append(candidate)
-            product *= candidate
-        candidate -= 2
-    return primes
+            if (product := product * candidate) > bound:
+                return primes
+    raise OverflowError(f"The primes below {below} cannot hold coefficients of {bound.bit_length()} bits")
+
+
+def _remaindered(residues: np.ndarray, primes: Sequence[int]) -> tuple[np.ndarray, int]:
+    """The integers that leave one row of residues for each prime, and the primes' product.
+
+    Joining halves keeps all but the last few steps among short numbers.
+    """
+    if len(primes) == 1:
+        return residues[0].astype(object), primes[0]
+    halves = slice(len(primes) // 2), slice(len(primes) // 2, None)
+    (first, modulus), (second, other) = (_remaindered(residues[half], primes[half]) for half in halves)
+    return first + modulus * ((second - first) * pow(modulus, -1, other) % other), modulus * other
+
+
+def _reduced(integers: np.ndarray, prime: int) -> np.ndarray:
+    """Whole doubles modulo a prime. Integer division is several times quicker than that of doubles."""
+    return (integers.astype(np.int64) % prime).astype(np.float64)
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """Clear all below the subdiagonal, in place. Each row operation is undone on the columns, to keep the roots."""
-    for column in range(len(matrix) - 2):
-        pivot, rest = column + 1, slice(column + 2, None)
-        if len(filled := np.flatnonzero(matrix[pivot:, column])):
-            swap = [pivot, pivot + filled[0]]
-            matrix[swap] = matrix[swap[::-1]]
-            matrix[:, swap] = matrix[:, swap[::-1]]
-            factors = matrix[rest, column] * pow(int(matrix[pivot, column]), -1, prime) % prime
-            matrix[rest] = (matrix[rest] - factors[:, None] * matrix[pivot]) % prime
-            matrix[:, pivot] = (matrix[:, pivot] + (matrix[:, rest] * factors % prime).sum(1)) % prime
-    return matrix
+    """The matrix in a basis that leaves nothing below its subdiagonal, by Hessenberg's direct method.
+
+    The image of each basis vector, less its parts along the vectors so far, gives the next one. Where nothing
+    is left, a unit vector starts a new block. Only vectors are ever reduced modulo the prime, never a matrix.
+    """
+    size = len(matrix)
+    # Each basis vector is 1 at its own pivot and 0 at earlier ones. The solver inverts that triangle.
+    upper, basis, solver = np.zeros((size, size)), np.zeros((size, size)), np.eye(size)
+    pivots, left = np.arange(size), np.zeros(size)
+    for last in range(size):
+        known, place = slice(last + 1), last + left[pivots[last:]].argmax()
+        pivots[last], pivots[place] = pivots[place], pivots[last]
+        if lead := int(left[pivots[last]]):
+            upper[last, last - 1], basis[last] = lead, _reduced(left * pow(lead, -1, prime), prime)
+        basis[last, pivots[last]] = 1
+        solver[last, :last] = _reduced(-basis[:last, pivots[last]] @ solver[:last, :last], prime)
+        image = _reduced(matrix @ basis[last], prime)
+        upper[known, last] = parts = _reduced(solver[known, known] @ image[pivots[known]], prime)
+        left = _reduced(image - parts @ basis[known], prime)
+    return upper
 
 
 def _divided(polynomial: Sequence[int], point: int) -> list[int]:

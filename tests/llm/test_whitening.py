@@ -33,6 +33,13 @@ def test_the_polynomial_is_exact(spark, density):
     assert characteristic_polynomial(spark, points.T @ points) == by_newtons_identities(points.T @ points)
 
 
+def test_the_polynomial_of_a_wide_matrix_with_known_repeated_roots(spark):
+    signs = reduce(np.kron, [np.array([[1, 1], [1, -1]], object)] * 7)
+    scales = np.random.default_rng(3).integers(0, 40, len(signs)).astype(object) ** 9
+    expected = reduce(np.convolve, (np.array([1, -len(signs) * scale], object) for scale in scales))
+    assert characteristic_polynomial(spark, signs * scales @ signs) == expected.tolist()
+
+
 def test_repeated_close_and_tiny_roots():
     roots = [10**30 + 1, 10**30, 4096, 4096, 4096, 7, 1]
     polynomial = reduce(np.convolve, (np.array([1, -root], object) for root in roots)).tolist()
