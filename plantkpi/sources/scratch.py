@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from urllib.parse import urlparse
 from weakref import WeakKeyDictionary
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SETUP_LOCK = threading.Lock()
 _REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_SCOPE: ContextVar[set[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which stays until ``release`` or the end.
 
-    Unlike a checkpoint, the table is compressed, can be read by column and tells Spark its true size.
+    That is the end of the enclosing ``scratch_scope``, or else of the application. Unlike a checkpoint, the
+    table is compressed, can be read by column and tells Spark its true size.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
@@ -52,6 +56,7 @@ def stored(rows: DataFrame) -> DataFrame:
     files.deleteOnExit(path)
     table = spark.read.schema(rows.schema).parquet(folder)
     _REMOVERS[table] = partial(files.delete, path, True)
+    _SCOPE.get(set()).add(table)
     return table
 
 
@@ -60,3 +65,27 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if remove := _REMOVERS.pop(table, None):
             remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that are ``stored`` within the block when it ends, with or without an error.
+
+    The block is given a function that keeps one such table, for the enclosing scope if there is one. Whatever
+    else was computed from them must be written out within the block.
+    """
+    made, kept = set(), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table not in made:
+            raise ValueError("Only a table that was stored within the scope can be kept")
+        kept.add(table)
+        return table
+
+    token = _SCOPE.set(made)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(token)
+        _SCOPE.get(set()).update(kept)
+        release(*made - kept)

@@ -1,4 +1,4 @@
-"""Keyed ways to change a stored table: insert if absent, upsert and back up."""
+"""Keyed ways to change a stored table: insert if absent, upsert, delete and back up."""
 
 import itertools
 import logging
@@ -84,8 +84,7 @@ def upsert(
     way, or lacks a column of the batch, is rewritten once.
     """
     batch, by_day = keys.enforce(rows, name, key), DAY in key
-    is_partitioned = warehouse.is_by_day(name) if by_day else warehouse.is_sharded(name)
-    if not (is_partitioned and set(batch.columns) <= set(warehouse.read(name, []).columns)):
+    if not (_is_partitioned(warehouse, name, key) and set(batch.columns) <= set(warehouse.read(name, []).columns)):
         merged = keys.upserted(warehouse.read(name), batch, key, insert_only) if name in warehouse else batch
         warehouse.replace(name, _filed(merged, key), by_day)
         return
@@ -101,6 +100,21 @@ def upsert(
         warehouse.replace_partitions(name, _filed(merged, key), changed, by_day)
 
 
+def delete_keys(warehouse: Warehouse, name: str, doomed: DataFrame, key: Sequence[str]) -> None:
+    """Delete the keys of ``doomed`` from an upserted table, opening and rewriting only their partitions.
+
+    Keys that are not stored are ignored. A table that is laid out another way is rewritten once.
+    """
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return _filed(rows.join(doomed, list(key), "left_anti").select(rows.columns), key)
+
+    if not _is_partitioned(warehouse, name, key):
+        warehouse.replace(name, remaining(warehouse.read(name)), DAY in key)
+    elif touched := partitions_of(doomed, key):
+        warehouse.replace_partitions(name, remaining(warehouse.read(name, touched)), touched, DAY in key)
+
+
 def sync_days(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Make ``rows`` the whole of a table stored by day, writing only the days whose checksum has changed."""
     if not warehouse.is_by_day(name) or warehouse.read(name, []).dtypes != rows.dtypes:
@@ -129,5 +143,9 @@ def back_up(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
     return backup
 
 
+def _is_partitioned(warehouse: Warehouse, name: str, key: Sequence[str]) -> bool:
+    return warehouse.is_by_day(name) if DAY in key else warehouse.is_sharded(name)
+
+
 def _filed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows if DAY in key else rows.withColumn(SHARD, F.expr(f"string({key[0]} div {KEYS_PER_SHARD})"))

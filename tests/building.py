@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plantkpi.sources.folder import Folder
 from plantkpi.sources.schemas import LANDED_SCHEMAS
+from plantkpi.sources.scratch import shared_folder
 
 MONDAY = datetime(2025, 1, 6, tzinfo=UTC)
 
@@ -81,6 +83,10 @@ def spoil(files: Iterable[Path]) -> None:
         os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    return set(Folder(spark, shared_folder(spark)).names("plantkpi-*"))
+
+
 def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
     schema = _arrow_schema(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from plantkpi.sources.scratch import materialize, release, shared_folder, stored
-from plantkpi.sources.sinks import KEYS_PER_SHARD, back_up, insert_if_absent, near_ids, upsert
+from plantkpi.plans.steps import run_together
+from plantkpi.sources.scratch import materialize, release, scratch_scope, shared_folder, stored
+from plantkpi.sources.sinks import KEYS_PER_SHARD, back_up, delete_keys, insert_if_absent, near_ids, upsert
 from plantkpi.sources.warehouse import Warehouse
-from tests.building import frame, spoil, values
+from tests.building import frame, scratch_tables, spoil, values
 
 FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (6, 7, 8))
 
@@ -169,6 +170,28 @@ def test_releasing_frees_a_scratch_table_and_never_another(warehouse, rows):
     assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [False, True, True]
 
 
+def test_a_scope_frees_its_own_tables_in_any_thread_but_hands_on_those_it_keeps(spark, rows):
+    outside, before = stored(rows((1, 10))), scratch_tables(spark)
+    with pytest.raises(ValueError, match="within the scope"), scratch_scope() as outer_keep:
+        with scratch_scope() as keep:
+            first, second = run_together(spark, [lambda: stored(outside)] * 2)
+            kept = keep(stored(first.union(second)))
+        assert values(kept) == [(1, 10)] * 2 and len(scratch_tables(spark) - before) == 1
+        outer_keep(outside)
+    assert scratch_tables(spark) == before
+
+
+def test_deleting_keys_opens_only_their_ranges_of_ids(warehouse, rows):
+    far = KEYS_PER_SHARD
+    warehouse.replace("a", rows((1, 10), (2, 20), (3, 30), (far, 40)))
+    delete_keys(warehouse, "a", rows((3, 0)), ["id"])
+    unchanged = warehouse.read("a", ["shard=1"]).inputFiles()
+    spoil(Path(urlparse(file).path) for file in unchanged)
+    delete_keys(warehouse, "a", rows((2, 0), (2, 0), (9, 0)), ["id"])
+    assert values(warehouse.read("a", ["shard=0"])) == [(1, 10)]
+    assert warehouse.read("a", ["shard=1"]).inputFiles() == unchanged
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
