@@ -17,11 +17,11 @@ from plantkpi.operators import audit, quality, repair
 from plantkpi.operators.keys import union_all
 from plantkpi.plans.facts import BOOKING_TABLES, DELETED_TYPES, booking_table, merge_failure_types
 from plantkpi.plans.mart import RELIABILITY_TABLE, reliability_rows
-from plantkpi.plans.steps import catalog, replacing, run_together, stored_or
+from plantkpi.plans.steps import catalog, run_together, stored_or
 from plantkpi.plant import Plant
 from plantkpi.reports.dashboard import pareto_daily_states
 from plantkpi.settings import RUN_TIME
-from plantkpi.sources.sinks import back_up
+from plantkpi.sources.sinks import back_up, sync_days
 from plantkpi.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -164,16 +164,16 @@ def purge_failure_types(spark: SparkSession, input_dir: str, output_dir: str | N
 def backfill_station_names(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the station names in the stored Pareto table up to date with the station master.
 
-    The stations that the table holds are listed in ``pareto_stations``.
+    Only days with a stale name are rewritten. The stations that the table holds are listed in ``pareto_stations``.
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
         pareto = stored_or(warehouse, PARETO_TABLE, partial(pareto_daily_states, spark, input_dir))
-        tables = {
-            PARETO_TABLE: repair.backfill_station_names(pareto, plant.stations),
-            "pareto_stations": audit.reported_stations(pareto),
-        }
-        run_together(spark, replacing(warehouse, tables))
+        steps = [
+            partial(sync_days, warehouse, PARETO_TABLE, repair.backfill_station_names(pareto, plant.stations)),
+            partial(warehouse.replace, "pareto_stations", audit.reported_stations(pareto)),
+        ]
+        run_together(spark, steps)
     return warehouse.read(PARETO_TABLE).select(
         "station_id", "production_day", "loss_type", "loss_hours", "pareto_rank", "station_name"
     )
@@ -189,7 +189,8 @@ def restamp_kpi_rows(
         return quality.defect_rate_kpi(quality.quality_kpi_daily(plant.bookings_by_day, plant.stations))
 
     def restamp(name: str, key: list[str], compute: Callable[[], DataFrame]) -> DataFrame:
-        warehouse.replace(name, repair.restamp(stored_or(warehouse, name, compute), key, run_time))
+        restamped = repair.restamp(stored_or(warehouse, name, compute), key, run_time)
+        warehouse.replace(name, restamped, by_day=warehouse.is_by_day(name))
         return warehouse.read(name).selectExpr(f"'{name}' AS table_name", *key, "row_no", "stamped_at")
 
     with Warehouse(spark, output_dir) as warehouse:
