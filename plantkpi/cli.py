@@ -59,6 +59,10 @@ def _add_options(parser: argparse.ArgumentParser, function: EntryPoint) -> None:
         add("--merged", type=_id_pairs, default=parameters["merged"].default, help="failure ids, as OLD=NEW,...")
     if "restage" in parameters:
         add("--from-staging", dest="restage", action="store_false", help="use the stored staging tables as they are")
+    if "since" in parameters:
+        add("--since", type=date.fromisoformat, help="the first day to compare; default all days")
+    if "drop_left_over" in parameters:
+        add("--drop-left-over", action="store_true", help="delete the KPI rows that no landed row accounts for")
     if "pace" in parameters:
         add("--files-per-batch", type=int, default=Pace.files_per_batch, help="the most files in one batch")
         add("--poll-seconds", type=int, help="keep running, and look for new files this often")

@@ -95,7 +95,7 @@ def kpi_refresh(
         days = None if moved else days
         front_page = overview.dashboard_overview(warehouse.read("oee_kpi", days), warehouse.read(FIGURES_TABLE))
         steps = [partial(_upsert_kpi, warehouse, "dashboard_overview", front_page, run_time, days)]
-        run_together(spark, steps + replacing(warehouse, _findings(plant, warehouse, run_time)))
+        run_together(spark, steps + replacing(warehouse, diagnosis_tables(plant, warehouse, run_time)))
     log.info("OEE control checks: %s", warehouse.read("oee_control_checks").first().asDict())
     return stored_totals(warehouse, CONTROL_COLUMNS)
 
@@ -163,6 +163,28 @@ def revise_oee(
     return warehouse.read(OEE_REVISIONS_TABLE)
 
 
+def daily_kpis(booking_totals: DataFrame, label_totals: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
+    """The six KPI tables whose rows depend on their own day alone, by name."""
+    daily_quality = quality.quality_kpi_daily(booking_totals, stations)
+    return {
+        "oee_kpi": oee.oee_daily(oee.station_days(booking_totals, label_totals), stations),
+        "pareto_losses_kpi": losses.pareto_daily_states(label_totals, stations),
+        "downtime_by_station_kpi": downtime.downtime_by_label(label_totals, stations),
+        "quality_kpi": quality.quality_kpi(daily_quality),
+        "defect_rate_kpi": quality.defect_rate_kpi(daily_quality),
+        "scrap_by_day_kpi": quality.scrap_kpi(daily_quality),
+    }
+
+
+def diagnosis_tables(plant: Plant, warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
+    """The diagnosis and the OEE control checks, from the stored daily OEE and totals per station."""
+    stored_oee, *totals = map(warehouse.read, ("oee_kpi", "station_failure_totals", "station_label_totals"))
+    types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
+    diagnosed = diagnosis.diagnose_stations(stored_oee, *totals, types, groups)
+    advised = diagnosis.recommend_actions(diagnosis.regrade(diagnosed))
+    return {DIAGNOSIS_TABLE: _stamped(advised, run_time), "oee_control_checks": audit.oee_control_checks(stored_oee)}
+
+
 def _refresh_days(plant: Plant, warehouse: Warehouse, run_time: datetime, restage: bool) -> set[date] | None:
     """Bring the daily KPI tables and the totals per station up to date. Returns the days concerned, or None for all."""
     stations = plant.stations if restage else catalog(warehouse, plant, "stations")
@@ -231,19 +253,11 @@ def _store_reliability(figures: DataFrame, stations: DataFrame, warehouse: Wareh
 def _upsert_daily_kpis(
     warehouse: Warehouse, days: Collection[date] | None, stations: DataFrame, run_time: datetime
 ) -> None:
-    """Upsert the six tables whose rows depend on their own day alone, for some days or for all."""
+    """Upsert the ``daily_kpis`` of some days, or of all."""
     if days is not None and not days:
         return
     booking_totals, label_totals = (warehouse.read(f"daily_{kind}_totals", days) for kind in ("booking", "label"))
-    daily_quality = quality.quality_kpi_daily(booking_totals, stations)
-    tables = {
-        "oee_kpi": oee.oee_daily(oee.station_days(booking_totals, label_totals), stations),
-        "pareto_losses_kpi": losses.pareto_daily_states(label_totals, stations),
-        "downtime_by_station_kpi": downtime.downtime_by_label(label_totals, stations),
-        "quality_kpi": quality.quality_kpi(daily_quality),
-        "defect_rate_kpi": quality.defect_rate_kpi(daily_quality),
-        "scrap_by_day_kpi": quality.scrap_kpi(daily_quality),
-    }
+    tables = daily_kpis(booking_totals, label_totals, stations)
     steps = [partial(_upsert_kpi, warehouse, name, rows, run_time, days) for name, rows in tables.items()]
     run_together(warehouse.spark, steps)
 
@@ -255,13 +269,5 @@ def _upsert_kpi(
     upsert(warehouse, name, _stamped(rows, run_time), UPSERT_KEYS[name], stamp="created_at", within=within)
 
 
-def _findings(plant: Plant, warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
-    stored_oee, *totals = map(warehouse.read, ("oee_kpi", "station_failure_totals", "station_label_totals"))
-    types, groups = (catalog(warehouse, plant, name) for name in ("failure_types", "failure_groups"))
-    diagnosed = diagnosis.diagnose_stations(stored_oee, *totals, types, groups)
-    advised = diagnosis.recommend_actions(diagnosis.regrade(diagnosed))
-    return {DIAGNOSIS_TABLE: _stamped(advised, run_time), "oee_control_checks": audit.oee_control_checks(stored_oee)}
-
-
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("created_at", F.lit(run_time))
