@@ -16,10 +16,13 @@ from plantkpi.operators.numbering import with_sum_before
 from plantkpi.sources.scratch import stored
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, long_line_chars: int = 200) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 2, long_line_chars: int = 200, frequent_line_copies: int | None = None
+) -> DataFrame:
     """Delete from documents (``doc_id``, ``text``) the runs of lines that have occurred before.
 
     A run counts if it has ``min_lines`` lines, or if it begins with a line of ``long_line_chars`` characters.
+    Given ``frequent_line_copies``, a line that occurs that often in the corpus counts as long, however short.
     The copy in the smallest id, and there the first, stays, so every distinct line survives somewhere.
     Returns ``doc_id``, the remaining ``text``, ``n_lines`` (before), ``n_removed`` and ``removed``: the
     maximal deleted stretches as ``first_line`` (from 0) and ``n_lines``.
@@ -30,7 +33,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, long_line_ch
     left out, and of rows that share an id the one with the first text counts. No documents give no rows.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
-    lines, long_lines = _repeated_lines(texts, long_line_chars)
+    lines, long_lines = _repeated_lines(texts, long_line_chars, frequent_line_copies)
     stretches = stored(_merged(_later_copies(suffix_array(lines), long_lines, min_lines)))
     per_document = stretches.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, stop))) AS stretches"))
     return _without_stretches(join_by_id(texts, per_document, "doc_id", "left", stretches.count()))
@@ -40,14 +43,16 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def _repeated_lines(texts: DataFrame, long_line_chars: int) -> tuple[DataFrame, DataFrame]:
+def _repeated_lines(texts: DataFrame, long_line_chars: int, many_copies: int | None) -> tuple[DataFrame, DataFrame]:
     """The lines that occur more than once, and the long ones among them. No repeat can cross any other line."""
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
     lines = texts.select("doc_id", F.posexplode_outer(filled).alias("position", "line")).where("line IS NOT NULL")
     is_long = f"length(left(line, {long_line_chars})) = {long_line_chars} AS is_long"
     lines = stored(lines.selectExpr("doc_id", "position", "unhex(md5(line)) AS symbol", is_long))
-    repeated = stored(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
-    lines = stored(join_salted(lines, repeated, "symbol", ["doc_id", "position"], "inner"))
+    is_frequent = F.lit(False) if many_copies is None else F.col("count") >= many_copies
+    repeated = stored(lines.groupBy("symbol").count().where("count > 1").select("symbol", is_frequent.alias("many")))
+    lines = join_salted(lines, repeated, "symbol", ["doc_id", "position"], "inner")
+    lines = stored(lines.withColumn("is_long", F.expr("is_long OR many")).drop("many"))
     return lines.drop("is_long"), lines.where("is_long").drop("symbol")
 
 

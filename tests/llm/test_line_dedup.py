@@ -2,6 +2,8 @@
 
 import random
 from bisect import bisect_left
+from collections import Counter
+from collections.abc import Container
 from os.path import commonprefix
 
 from plantkpi.llm import queries
@@ -11,14 +13,14 @@ from tests.building import frame, values
 from tests.llm.corpus import documents, runs_python, sample_rows
 
 
-def by_one_reading(rows: list[tuple]) -> list[tuple]:
-    """For texts without blank lines: a line goes if it is long and seen before, or in a pair seen before."""
+def by_one_reading(rows: list[tuple], frequent: Container[str] = ()) -> list[tuple]:
+    """For texts without blank lines: a long or frequent line goes if seen before, and so does any pair."""
     seen, cleaned = set(), []
     for id, text in sorted(rows):
         lines, doomed = text.split("\n"), set()
         bare = [line.strip(" \t\r") for line in lines]
         for at, line in enumerate(bare):
-            for length in [1] * (len(line) >= 200) + [2] * (at + 1 < len(lines)):
+            for length in [1] * (len(line) >= 200 or line in frequent) + [2] * (at + 1 < len(lines)):
                 if (run := tuple(bare[at : at + length])) in seen:
                     doomed.update(range(at, at + length))
                 seen.add(run)
@@ -57,6 +59,19 @@ def test_random_mixes_of_long_and_short_lines(spark):
     assert found == by_one_reading(rows) and found[1:3] == [(1, "", 2), (2, "other", 1)]
 
 
+def test_short_lines_go_on_their_own_once_they_are_frequent(spark):
+    rng = random.Random(11)
+    lines = [*map(str, range(150)), *["Share this"] * 40, *["Back to top"] * 10, "L" * 200]
+    texts = ["just enough"] * 8 + ["one too few"] * 7
+    rows = list(enumerate(texts + ["\n".join(rng.choices(lines, k=rng.randint(1, 7))) for _ in range(120)]))
+    counts = Counter(line for _, text in rows for line in text.split("\n"))
+    cleaned = remove_repeated_lines(documents(spark, rows), frequent_line_copies=8)
+    found = values(cleaned, "doc_id", "text", "n_removed")
+    assert found == by_one_reading(rows, {line for line, count in counts.items() if count >= 8})
+    assert [text for _, text, _ in found[:15]] == ["just enough", *[""] * 7, *["one too few"] * 7]
+    assert not runs_python(cleaned)
+
+
 def test_odd_rows(spark):
     long_line, many_lines = "x" * 300_000, "\n".join(map(str, range(20_000)))
     rows = [
