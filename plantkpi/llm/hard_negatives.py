@@ -8,7 +8,7 @@ from plantkpi.llm.frames import one_row_per_id
 from plantkpi.llm.integer_vectors import usual_length
 from plantkpi.llm.multi_index import Layout, build_index
 from plantkpi.llm.window_search import search
-from plantkpi.sources.scratch import stored
+from plantkpi.sources.scratch import scratch_scope, stored
 from plantkpi.sources.warehouse import no_rows
 
 TRIPLET_SCHEMA = """
@@ -37,7 +37,21 @@ def mine_hard_negatives(
     A row takes no part if its id or label is null, if its vector is not of the commonest length, or if its
     squared length reaches ``MAX_SQUARED_LENGTH``. Of rows that share an id the one with the first vector counts.
     Copies under different ids are rows like any other. No vectors, or no anchors, give no rows.
+
+    The triplets are stored in the shared folder, and the index is removed from it once they are.
     """
+    with scratch_scope() as keep:
+        return keep(stored(_triplets(vectors, is_anchor, n_positives, n_negatives, window_pct, layout)))
+
+
+def _triplets(
+    vectors: DataFrame,
+    is_anchor: Column,
+    n_positives: int,
+    n_negatives: int,
+    window_pct: tuple[int, int],
+    layout: Layout,
+) -> DataFrame:
     squared_length = F.expr("aggregate(embedding, 0D, (total, x) -> total + double(x) * x)")
     usable = vectors.selectExpr("bigint(vec_id) AS id", "embedding", "string(label) AS label").dropna()
     usable = stored(one_row_per_id(usable.where(squared_length < MAX_SQUARED_LENGTH), "id"))

@@ -11,7 +11,7 @@ from plantkpi.llm import window_search
 from plantkpi.llm.hard_negatives import mine_hard_negatives
 from plantkpi.llm.integer_vectors import quantised
 from plantkpi.llm.multi_index import Layout, build_index, unpacked
-from tests.building import frame, values
+from tests.building import frame, scratch_tables, values
 from tests.llm.corpus import sample_rows, with_clashes
 
 SMALL = Layout(sample_rows=300, cell_rows=8, shard_rows=100, block_queries=7)
@@ -42,8 +42,10 @@ def clustered(n_rows: int, n_clusters: int, seed: int) -> list[tuple]:
 
 def test_the_sample_vectors_equal_brute_force(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings", "vec_id", "embedding", "label")
+    before = scratch_tables(spark)
     found = values(mine_hard_negatives(vectors(spark, rows, 256), F.col("vec_id") % 50 == 0))
     assert found == by_brute_force(rows, 50, 256) != []
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_many_ties_and_a_third_of_the_rows_in_one_cell(spark, like_a_cluster):
