@@ -16,7 +16,7 @@ from plantkpi.llm.minhash_dedup import drop_near_duplicates
 from plantkpi.llm.mixing import mixed_documents
 from plantkpi.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, TOXIC_FROM, read_table, store_token_shards
 from plantkpi.llm.toxicity import drop_toxic, fit_toxicity
-from plantkpi.sources.scratch import release, stored
+from plantkpi.sources.scratch import release, scratch_scope, stored
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +57,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again.
 
-    A result is removed once the next is written. The token shards go to ``output_dir``, which must not exist,
-    or else to the shared folder too.
+    Once a result is written, the stage's own scratch tables and the result before it are removed. The token
+    shards go to ``output_dir``, which must not exist, or else to the shared folder too.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        kept = stored(encode(spark, docs, sf_dir, output_dir) if stage is encode else stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            result = encode(spark, docs, sf_dir, output_dir) if stage is encode else stage(spark, docs, sf_dir)
+            kept = keep(stored(result))
         release(docs)
         docs = kept
     return docs
