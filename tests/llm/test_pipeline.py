@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import corpus_pipeline
 from plantkpi.sources.scratch import stored
-from tests.building import frame, values
+from tests.building import frame, scratch_tables, values
 from tests.llm.corpus import prose, results_of, with_clashes
 
 
@@ -53,7 +53,9 @@ def test_every_prefix_of_the_shards_holds_the_sources_in_their_shares(spark, tmp
     rng, vocabulary = random.Random(8), prose("vocabulary", 150)
     results = results_of(monkeypatch, corpus_pipeline, "stored")
     rows = [(id, " ".join(rng.choices(vocabulary, k=1024)), "abc"[id // 60]) for id in range(180)]
+    before = scratch_tables(spark)
     shards = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [], []))
+    assert len(scratch_tables(spark) - before) == len(["token shards", "their digests"])
     order = [id for _, id in values(shards, "start", "doc_id")]
     totals = Counter(id // 60 for id in order)
     assert totals == {0: 120, 1: 50, 2: 100}
