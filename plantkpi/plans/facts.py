@@ -20,6 +20,8 @@ from plantkpi.sources.tombstones import Tombstones
 from plantkpi.sources.warehouse import DAY, Warehouse
 
 BOOKING_TABLES = ("load_bookings", "bookings")
+# The strict load, which keeps ``failed_id`` as text.
+CHECKED_TABLE = "load_bookings_checked"
 MERGES_TABLE = "failure_type_merges"
 REPORTS_TABLE = "state_reports"
 DELETED_TYPES = Tombstones("failure_type_tombstones", "failure_type_id", ("failure_types", "load_failure_types"))
@@ -59,12 +61,23 @@ def booking_table(plant: Plant, warehouse: Warehouse) -> str:
     return next(name for name in BOOKING_TABLES if name in warehouse)
 
 
+def booked_failures(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """For each stored table of bookings, the day and the numeric ``failed_id`` of its rows."""
+    names = (name for name in (*BOOKING_TABLES, CHECKED_TABLE) if name in warehouse)
+    return {name: warehouse.read(name).selectExpr(DAY, "bigint(failed_id) AS failed_id") for name in names}
+
+
 def merge_failure_types(warehouse: Warehouse, merged: Mapping[int, int]) -> None:
-    """Repoint all stored bookings, rewriting only the days affected, and record the merges for later loads."""
-    for name in (name for name in BOOKING_TABLES if name in warehouse):
-        if days := days_in(warehouse.read(name).where(F.col("failed_id").isin(*merged))):
-            warehouse.update_days(name, days, partial(remap_failure_ids, merged=merged))
-    earlier = {old: merged.get(new, new) for old, new in _recorded_merges(warehouse).items()}
+    """Repoint all stored bookings, rewriting only the days affected, and record the merges for later loads.
+
+    A merge into a type that was merged away earlier leads to where that one went, unless it reverses that merge.
+    """
+    recorded = _recorded_merges(warehouse)
+    merged = {old: new if recorded.get(new) in (None, old) else recorded[new] for old, new in merged.items()}
+    for name, booked in booked_failures(warehouse).items():
+        if days := days_in(booked.where(F.col("failed_id").isin(*merged))):
+            warehouse.update_days(name, days, partial(_repointed, merged=merged))
+    earlier = {old: merged.get(new, new) for old, new in recorded.items()}
     if pairs := ", ".join(f"({old:d}L, {new:d}L)" for old, new in {**merged, **earlier}.items()):
         warehouse.replace(MERGES_TABLE, warehouse.spark.sql(f"VALUES {pairs} AS merges(failed_id, merged_into_id)"))
 
@@ -79,7 +92,12 @@ def restore_failure_types(warehouse: Warehouse, ids: Collection[int]) -> None:
 def with_merges(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Landed bookings as they would be had they been stored before the recorded merges."""
     merged = _recorded_merges(warehouse)
-    return remap_failure_ids(bookings, merged) if merged else bookings
+    return _repointed(bookings, merged) if merged else bookings
+
+
+def _repointed(bookings: DataFrame, merged: Mapping[int, int]) -> DataFrame:
+    remapped = remap_failure_ids(bookings.withColumn("failed_id", F.col("failed_id").cast("long")), merged)
+    return remapped.withColumn("failed_id", F.col("failed_id").cast(bookings.schema["failed_id"].dataType))
 
 
 def _recorded_merges(warehouse: Warehouse) -> dict[int, int]:

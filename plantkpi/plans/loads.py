@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.operators import bookings, master_data, orders, states
-from plantkpi.plans.facts import DELETED_TYPES, with_merges
+from plantkpi.plans.facts import CHECKED_TABLE, DELETED_TYPES, with_merges
 from plantkpi.plans.steps import checked, publish_table, replacing, run_together
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
@@ -77,7 +77,9 @@ def load_bookings_checked(spark: SparkSession, input_dir: str, output_dir: str |
     """Replace the strictly checked bookings: dated, of known stations and orders, with numeric cycles."""
     plant = Plant(spark, input_dir)
     accepted = bookings.checked_bookings(plant.landed("bookings"), plant.stations, plant.landed("work_orders"))
-    stored = publish_table(accepted, output_dir, "load_bookings_checked", by_day=True)
+    with Warehouse(spark, output_dir) as warehouse:
+        warehouse.replace(CHECKED_TABLE, with_merges(accepted, warehouse), by_day=True)
+    stored = warehouse.read(CHECKED_TABLE)
     log.info("Loaded %d checked bookings", stored.count())
     return stored.drop(DAY)
 

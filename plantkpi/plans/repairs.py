@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantkpi.operators import audit, quality, repair
 from plantkpi.operators.keys import union_all
-from plantkpi.plans.facts import BOOKING_TABLES, DELETED_TYPES, booking_table, merge_failure_types
+from plantkpi.plans.facts import DELETED_TYPES, booked_failures, booking_table, merge_failure_types
 from plantkpi.plans.mart import RELIABILITY_TABLE, reliability_rows
 from plantkpi.plans.steps import catalog, run_together, stored_or
 from plantkpi.plant import Plant
@@ -60,7 +60,7 @@ def repair_orphan_failure_types(spark: SparkSession, input_dir: str, output_dir:
         log.info("Orphan failure types by verdict: %s", dict(summary.collect()))
         back_up(warehouse, "failure_types", types)
 
-        histories = [warehouse.read(name) for name in BOOKING_TABLES if name in warehouse]
+        histories = booked_failures(warehouse).values()
         booked = union_all(rows.select("failed_id") for rows in (plant.landed("bookings"), *histories))
         warehouse.replace("orphan_repair", repair.plan_orphan_repair(types, groups, booked))
         plan = warehouse.read("orphan_repair")

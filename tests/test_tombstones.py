@@ -4,7 +4,7 @@ import pytest
 
 from plantkpi.plans import dashboard, facts, loads, repairs, staging
 from plantkpi.sources.warehouse import Warehouse
-from tests.building import booking, failure_type, values, write_file
+from tests.building import booking, failure_type, station, values, write_file
 
 
 @pytest.fixture
@@ -63,3 +63,26 @@ def test_a_repair_that_stops_before_it_publishes_leaves_no_tombstone(spark, fold
         repairs.merge_failure_clones(spark, folder, output_dir)
     assert facts.DELETED_TYPES.name not in Warehouse(spark, output_dir)
     assert stored_ids(spark, output_dir, "load_bookings", "failed_id") == [2, 4]
+
+
+def test_the_strict_load_never_points_to_a_merged_clone(spark, folder, output_dir):
+    write_file(folder, "stations", [station(1)])
+    write_file(folder, "bookings", [booking(9)])
+    loads.load_bookings_checked(spark, folder, output_dir)
+    repairs.merge_failure_clones(spark, folder, output_dir)
+    assert stored_ids(spark, output_dir, facts.CHECKED_TABLE, "failed_id") == ["1", "4", None]
+    assert values(loads.load_bookings_checked(spark, folder, output_dir), "failed_id") == [("1",), ("4",), (None,)]
+
+
+def test_an_orphan_that_only_the_strict_load_names_is_kept(spark, land, folder, output_dir):
+    earlier = land(bookings=[booking(1, "fail", failed_id=3)], stations=[station(1)])
+    loads.load_bookings_checked(spark, earlier, output_dir)
+    repairs.repair_orphan_failure_types(spark, folder, output_dir)
+    assert stored_ids(spark, output_dir) == [1, 2, 3, 4]
+
+
+def test_a_merge_into_a_deleted_clone_leads_to_its_original(spark, folder, output_dir):
+    repairs.merge_failure_clones(spark, folder, output_dir)
+    assert values(repairs.remap_booking_failures(spark, folder, output_dir, {4: 2}), "failed_id") == [(1,)] * 2
+    write_file(folder, "bookings", [booking(9, "fail", failed_id=4)])
+    assert values(loads.load_bookings(spark, folder, output_dir), "failed_id") == [(1,)] * 3
