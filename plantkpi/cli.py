@@ -59,6 +59,8 @@ def _add_options(parser: argparse.ArgumentParser, function: EntryPoint) -> None:
         add("--merged", type=_id_pairs, default=parameters["merged"].default, help="failure ids, as OLD=NEW,...")
     if "restage" in parameters:
         add("--from-staging", dest="restage", action="store_false", help="use the stored staging tables as they are")
+    if "release_before" in parameters:
+        add("--release-before", type=_instant, help="let staged files older than this ISO time be archived")
     if "since" in parameters:
         add("--since", type=date.fromisoformat, help="the first day to compare; default all days")
     if "drop_left_over" in parameters:

@@ -2,23 +2,34 @@
 
 Both are recorded in the release that holds the tables themselves, so each file and each change counts exactly
 once, wherever a run stops. Whenever a change cannot be followed, the table is rebuilt; the rows are the same.
+
+A file that leaves the landing folder was taken back, and its rows go, unless it had been released for archiving.
 """
 
 import logging
 import math
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantkpi.operators.keys import differences, sum_by
+from plantkpi.operators.keys import differences, sum_by, union_all
 from plantkpi.sources.landing import Landing
+from plantkpi.sources.sinks import insert_if_absent
 from plantkpi.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RELEASED_TABLE = "released_files"
+
+_FILE = ["path", "size", "modified_at"]
+
+
+class ArchivedFilesError(RuntimeError):
+    """A step needs every file of a feed, and would lose the rows of those that have been archived."""
+
 
 class Delivery(NamedTuple):
     """Landed rows for a table to take in: all there are if ``is_whole``, else those of new files."""
@@ -46,19 +57,46 @@ def next_delivery(warehouse: Warehouse, table: str, landing: Landing, feed: str)
     """What ``table``, which is stored by day, has yet to take in from a feed, or None. The caller must store it.
 
     The ledger ``<table>_files`` lists each file taken in, with its size and time of modification. No listed
-    file is opened again, unless one of them has changed or gone: then all are.
+    file is opened again, unless one of them has changed or gone: then all are, so none may be archived.
+    Released files stay in the ledger wherever they are.
     """
-    ledger = f"{table}_files"
-    changes = replace_and_compare(warehouse, ledger, landing.files(feed))
+    ledger, listing = _ledger(table), landing.files(feed)
+    if RELEASED_TABLE in warehouse:
+        listing = listing.union(_released(warehouse, feed)).distinct()
+    changes = replace_and_compare(warehouse, ledger, listing)
     if changes is not None and warehouse.is_by_day(table):
         files = changes.select("path", "is_new").collect()
         if all(file.is_new for file in files):
             log.info("%s takes in %d new files", table, len(files))
             return Delivery(landing.read_files(feed, [file.path for file in files]), False) if files else None
         log.warning("Files that %s had taken in have changed or gone, so all of %s is read again", table, feed)
+    require_whole_feed(warehouse, landing, feed, f"Rebuilding {table}")
     return Delivery(landing.read_files(feed, [file.path for file in warehouse.read(ledger).collect()]), True)
 
 
+def release_files(warehouse: Warehouse, feed: str, tables: Sequence[str], before: datetime) -> None:
+    """Add to ``released_files`` the files of a feed from ``before`` an instant that all its ``tables`` have taken in.
+
+    Their rows then stay when they leave the landing folder; moving them is up to the caller. A released file is
+    final, so one of the same name with another size or time is a new delivery. While a table has no rows it is
+    rebuilt in every run, and nothing is released.
+    """
+    if all(map(warehouse.is_by_day, tables)):
+        takers = union_all(warehouse.read(_ledger(table)) for table in tables).groupBy(_FILE).count()
+        due = takers.where((F.col("count") == len(tables)) & (F.col("modified_at") < before))
+        insert_if_absent(warehouse, RELEASED_TABLE, due.select(F.lit(feed).alias("feed"), *_FILE), _FILE)
+
+
+def require_whole_feed(warehouse: Warehouse, landing: Landing, feed: str, step: str) -> None:
+    """Raise ArchivedFilesError, naming the ``step``, if a released file of the feed has left the landing folder."""
+    if RELEASED_TABLE not in warehouse:
+        return
+    archived = _released(warehouse, feed).subtract(landing.files(feed))
+    count, example = archived.agg(F.count("*"), F.min("path")).first()
+    if count:
+        raise ArchivedFilesError(f"{step} needs all of {feed}, but {count} files are archived, such as {example}")
+
+
 def refresh_summary(
     warehouse: Warehouse, name: str, source: str, summarise: Callable[[DataFrame], DataFrame], rebuild: bool = False
 ) -> Revision:
@@ -91,3 +129,11 @@ def roll_forward(
         undone = revision.before.select(*key, *(-F.col(amount) for amount in amounts))
         rows = rows.union(undone).union(warehouse.read(name))
     warehouse.replace(name, sum_by(rows, key, amounts).where(f"{amounts[0]} > 0"))
+
+
+def _ledger(table: str) -> str:
+    return f"{table}_files"
+
+
+def _released(warehouse: Warehouse, feed: str) -> DataFrame:
+    return warehouse.read(RELEASED_TABLE).where(F.col("feed") == feed).select(_FILE)

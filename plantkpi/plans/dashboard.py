@@ -24,7 +24,7 @@ from plantkpi.operators import (
 from plantkpi.operators.keys import STATION_DAY
 from plantkpi.plans import repairs
 from plantkpi.plans.capture import Revision, refresh_summary, replace_and_compare, roll_forward
-from plantkpi.plans.facts import REPORTS_TABLE, stage_bookings, stage_state_reports, stage_states
+from plantkpi.plans.facts import REPORTS_TABLE, release_feed_files, stage_bookings, stage_state_reports, stage_states
 from plantkpi.plans.mart import RELIABILITY_TABLE
 from plantkpi.plans.staging import store_staging
 from plantkpi.plans.steps import catalog, replacing, run_together, stored_totals
@@ -76,6 +76,7 @@ def kpi_refresh(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     restage: bool = True,
+    release_before: datetime | None = None,
 ) -> DataFrame:
     """Refresh the dashboard's tables in one release, and return a row count and total for the main eight.
 
@@ -87,6 +88,9 @@ def kpi_refresh(
     A later run opens only the files that have landed since, and of the staged facts only the days that they or
     a repair touched. The diagnosis follows from running totals per station. Daily OEE and the overview, with
     their one row per station and day, are read in full, since MTBF is repeated on every day.
+
+    Staged files that are older than ``release_before`` are listed in ``released_files``. They may then be moved to
+    an archive, and their rows go on counting.
     """
     plant = Plant(spark, input_dir)
     with Warehouse(spark, output_dir) as warehouse:
@@ -96,6 +100,8 @@ def kpi_refresh(
         front_page = overview.dashboard_overview(warehouse.read("oee_kpi", days), warehouse.read(FIGURES_TABLE))
         steps = [partial(_upsert_kpi, warehouse, "dashboard_overview", front_page, run_time, days)]
         run_together(spark, steps + replacing(warehouse, diagnosis_tables(plant, warehouse, run_time)))
+        if release_before:
+            release_feed_files(warehouse, release_before)
     log.info("OEE control checks: %s", warehouse.read("oee_control_checks").first().asDict())
     return stored_totals(warehouse, CONTROL_COLUMNS)
 

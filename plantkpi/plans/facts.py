@@ -1,6 +1,7 @@
 """The stored bookings and states, and the merges and deletes of failure types that every later load must keep."""
 
 from collections.abc import Callable, Collection, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from plantkpi.operators import intervals
 from plantkpi.operators.bookings import counted_bookings
 from plantkpi.operators.repair import remap_failure_ids
 from plantkpi.operators.states import staged_states
-from plantkpi.plans.capture import next_delivery
+from plantkpi.plans.capture import next_delivery, release_files
 from plantkpi.plans.steps import checked, run_together
 from plantkpi.plant import Plant
 from plantkpi.sources.scratch import materialize
@@ -24,6 +25,8 @@ BOOKING_TABLES = ("load_bookings", "bookings")
 CHECKED_TABLE = "load_bookings_checked"
 MERGES_TABLE = "failure_type_merges"
 REPORTS_TABLE = "state_reports"
+# The tables that take in the files of each feed.
+FEED_TABLES = {"bookings": ["bookings"], "machine_condition_data": ["machine_condition_data", REPORTS_TABLE]}
 DELETED_TYPES = Tombstones("failure_type_tombstones", "failure_type_id", ("failure_types", "load_failure_types"))
 # The index of a staged table has the least and greatest id of each day within each block of this many ids.
 IDS_PER_BLOCK = 1 << 12
@@ -53,6 +56,12 @@ def stage_state_reports(plant: Plant, warehouse: Warehouse) -> None:
             warehouse.append(REPORTS_TABLE, reports, by_day=True)
 
 
+def release_feed_files(warehouse: Warehouse, before: datetime) -> None:
+    """Allow the staged files of both feeds that were last modified ``before`` an instant to be archived."""
+    for feed, tables in FEED_TABLES.items():
+        release_files(warehouse, feed, tables, before)
+
+
 def booking_table(plant: Plant, warehouse: Warehouse) -> str:
     """The name of the stored bookings: the mart's, else the staged ones. With neither, the mart's are loaded."""
     if not any(name in warehouse for name in BOOKING_TABLES):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.operators import bookings, master_data, orders, states
+from plantkpi.plans.capture import require_whole_feed
 from plantkpi.plans.facts import CHECKED_TABLE, DELETED_TYPES, with_merges
 from plantkpi.plans.steps import checked, publish_table, replacing, run_together
 from plantkpi.plant import Plant
@@ -98,6 +99,7 @@ def stage_machine_states(spark: SparkSession, input_dir: str, output_dir: str |
         "rejected_states": states.rejected_states(plant.landed("machine_condition_data")),
     }
     with Warehouse(spark, output_dir) as warehouse:
+        require_whole_feed(warehouse, plant.landing, "machine_condition_data", "Replacing the staged states")
         run_together(spark, replacing(warehouse, tables))
     return warehouse.read("machine_condition_data")
 

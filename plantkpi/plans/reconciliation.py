@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from plantkpi.operators.keys import STATION_DAY, union_all
 from plantkpi.operators.overview import dashboard_overview
 from plantkpi.operators.reconciliation import compare_by_key, count_findings
+from plantkpi.plans.capture import require_whole_feed
 from plantkpi.plans.dashboard import DIAGNOSIS_TABLE, UPSERT_KEYS, daily_kpis, diagnosis_tables, kpi_refresh
+from plantkpi.plans.facts import FEED_TABLES
 from plantkpi.plans.steps import replacing, run_together
 from plantkpi.plant import Plant
 from plantkpi.settings import RUN_TIME
@@ -43,12 +45,15 @@ def kpi_reconciliation(
 
     With ``drop_left_over``, rows that no landed row accounts for are deleted, by rewriting only their days, and
     the diagnosis is rebuilt in the same release; the counts are those from before. If old files have been
-    archived, give the first complete day as ``since``: earlier days are neither compared nor deleted.
+    archived, ``since`` must name the first complete day: earlier days are neither compared nor deleted.
     """
     before = Warehouse(spark, output_dir)
     if DIAGNOSIS_TABLE not in before:
         kpi_refresh(spark, input_dir, before.root, run_time)
     plant = Plant(spark, input_dir)
+    if since is None:
+        for feed in FEED_TABLES:
+            require_whole_feed(before, plant.landing, feed, "Reconciling all days")
     with Warehouse(spark, before.root) as warehouse, scratch_scope():
         expected = _recalculated(plant)
         compared = stored(union_all(_compared(warehouse, name, rows, since) for name, rows in expected.items()))
