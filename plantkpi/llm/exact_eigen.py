@@ -21,6 +21,8 @@ from plantkpi.llm.batches import list_array, matrix_of
 EXACT_DOUBLES = 1 << 53
 ROOT_BITS = 128
 INVERSE_STEPS = 3
+# An inverse of at most this norm, from entries of at most 1, leaves double precision about six good digits.
+MAX_INVERSE_NORM = 1e9
 
 
 def leading_eigenpairs(spark: SparkSession, matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +102,45 @@ def nth_largest_root(polynomial: Sequence[int], n: int) -> Fraction:
 def null_vector(matrix: np.ndarray, root: Fraction, seed: int) -> np.ndarray:
     """A unit vector that ``matrix - root * I`` all but annuls, by inverse iteration from a random start.
 
-    The arithmetic has digits enough to tell the root's error from zero beside the matrix's largest entries.
+    Double precision solves for a root that stands clear of the others, and exact residuals correct its error.
+    A repeated or crowded root takes long decimals, which are far slower. Either way the vector is rounded once.
     """
+    start = np.random.default_rng(seed).standard_normal(len(matrix))
+    try:
+        return _iterated_in_doubles(matrix, root, start / np.linalg.norm(start))
+    except np.linalg.LinAlgError:
+        return _iterated_in_decimals(matrix, root, start)
+
+
+def _iterated_in_doubles(matrix: np.ndarray, root: Fraction, start: np.ndarray) -> np.ndarray:
+    """Raises LinAlgError if double precision cannot tell the root from its neighbours.
+
+    The shifted matrix is singular, but with a vector's outer product added it is not, and its inverse then takes
+    that vector into the null space.
+    """
+    trace, as_integers = matrix.trace(), np.vectorize(int, [object])
+    shifted = (matrix / trace).astype(np.float64) - float(root / trace) * np.eye(len(matrix))
+    rough = np.linalg.solve(shifted + np.outer(start, start), start)
+    rough /= np.linalg.norm(rough)
+    inverse = np.linalg.inv(shifted + np.outer(rough, rough))
+    if not np.linalg.norm(inverse) <= MAX_INVERSE_NORM:
+        raise np.linalg.LinAlgError("Another root is too close")
+    vector = as_integers(np.ldexp(rough, ROOT_BITS))
+    for _ in range(INVERSE_STEPS):
+        residual = (matrix @ vector * root.denominator - vector * root.numerator) / (trace * root.denominator)
+        vector -= as_integers(inverse @ residual.astype(np.float64))
+    return (vector / math.isqrt(vector @ vector)).astype(np.float64)
+
+
+def _iterated_in_decimals(matrix: np.ndarray, root: Fraction, start: np.ndarray) -> np.ndarray:
+    """The arithmetic has digits enough to tell the root's error from zero beside the matrix's largest entries."""
     digits = math.ceil(math.log10(matrix.trace() / root) + ROOT_BITS * math.log10(2)) + 10
     with decimal.localcontext(prec=digits):
         exactly, size = np.vectorize(decimal.Decimal, [object]), len(matrix)
         # Just beside the root, the matrix can be inverted even where the root is exact.
         shift = decimal.Decimal(root.numerator) / root.denominator * (1 + decimal.Decimal(2) ** -ROOT_BITS)
         factors, order = _factorised(exactly(matrix) - shift * np.eye(size, dtype=object))
-        vector = exactly(np.random.default_rng(seed).standard_normal(size))
+        vector = exactly(start)
         for _ in range(INVERSE_STEPS):
             vector = vector[order]
             for row in range(1, size):

@@ -7,7 +7,8 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from plantkpi.llm.exact_eigen import characteristic_polynomial, leading_eigenpairs, nth_largest_root
+from plantkpi.llm import exact_eigen
+from plantkpi.llm.exact_eigen import characteristic_polynomial, leading_eigenpairs, nth_largest_root, null_vector
 from plantkpi.llm.integer_vectors import quantised
 from plantkpi.llm.whitening import fit_whitening, identity_error, whiten
 from tests.building import frame, values
@@ -55,6 +56,27 @@ def test_an_eigenvalue_that_double_precision_would_lose(spark):
     np.testing.assert_allclose(axes * math.sqrt(2), [[1, 1], [1, -1]], rtol=1e-15)
 
 
+@pytest.mark.parametrize("growth", [1, 10])
+def test_corrected_doubles_give_the_very_vectors_that_long_decimals_do(spark, growth):
+    points = np.random.default_rng(4).integers(-99, 100, (40, 12)).astype(object) * growth ** np.arange(12)
+    matrix = points.T @ points
+    polynomial = characteristic_polynomial(spark, matrix)
+    for n in range(1, len(matrix) + 1):
+        root = nth_largest_root(polynomial, n)
+        found, expected = null_vector(matrix, root, seed=n), exact_eigen._iterated_in_decimals(matrix, root, points[0])
+        assert np.array_equal(found * np.sign(found @ expected), expected)
+
+
+def test_only_crowded_roots_take_long_decimals(monkeypatch):
+    slow, in_decimals = [], exact_eigen._iterated_in_decimals
+    monkeypatch.setattr(exact_eigen, "_iterated_in_decimals", lambda *args: slow.append(args[1]) or in_decimals(*args))
+    signs = reduce(np.kron, [np.array([[1, 1], [1, -1]], object)] * 2)
+    scales = np.array([10**20 + 1, 10**20, 10**19, 5], object)
+    for axis, scale in zip(signs, scales):
+        assert abs(null_vector(signs * scales @ signs, Fraction(4 * scale), seed=0) @ axis) == 2
+    assert slow == [4 * scale for scale in scales[:2]]
+
+
 def test_the_sample_vectors_equal_numpy(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "embeddings", "vec_id", "embedding"))
     points = np.floor(64 * np.array([vector for _, vector in rows]))
