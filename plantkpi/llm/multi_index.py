@@ -32,7 +32,7 @@ class Layout(NamedTuple):
     sample_rows: int = 16_384
     cell_rows: int = 128
     shard_rows: int = 8192
-    block_queries: int = 256
+    block_queries: int = 2048
 
 
 class Codebook(NamedTuple):

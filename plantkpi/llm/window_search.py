@@ -54,13 +54,19 @@ class Shard:
         numbers, self.sizes = np.unique(rows["cell"].to_numpy(), return_counts=True)
         self.cells, self.starts = Cells(codebooks, numbers), offsets_of(self.sizes)
         self.ids, self.vectors = rows["id"].to_numpy(), unpacked(rows["vector"], entry_type)
+        self.longest = np.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors, dtype=np.float64).max())
 
     def best(self, query: np.ndarray, eligible: np.ndarray, windows: list[dict], k: int) -> list[np.ndarray]:
         """For each window, the ids and scores of the best ``k`` eligible rows in it."""
         found, floors = [np.empty((2, 0), np.int64)] * len(windows), [window["low"] for window in windows]
+        exact = query.astype(_score_type(self.longest * np.linalg.norm(query)))
+        ceiling = max(window["high"] for window in windows)
         for rows in self.visit(query, floors):
             rows = rows[eligible[rows]]
-            scored = np.array([self.ids[rows], self.vectors[rows] @ query])
+            scores = (self.vectors.take(rows, 0).astype(exact.dtype) @ exact).astype(np.int64)
+            if not (near := (min(floors) <= scores) & (scores <= ceiling)).any():
+                continue
+            scored = np.array([self.ids[rows[near]], scores[near]])
             for at, window in enumerate(windows):
                 inside = (floors[at] <= scored[1]) & (scored[1] <= window["high"])
                 if inside.any():
@@ -85,6 +91,14 @@ class Shard:
             yield ranges(self.starts[places], self.sizes[places])
 
 
+def _score_type(bound: float) -> type:
+    """The quickest type that is exact for whole numbers up to ``bound``, with a bit to spare for its rounding.
+
+    No part of an inner product exceeds the product of the two lengths, in whatever order it is added up.
+    """
+    return next((kind for kind in (np.float32, np.float64) if bound < 1 << np.finfo(kind).nmant), np.int64)
+
+
 def _routed(index: MultiIndex, queries: DataFrame, only_first: bool) -> DataFrame:
     """Each query once for every ``shard`` with a cell that can reach one of its windows, or for the first such."""
     shared, entry_type = index.directory, index.entry_type

@@ -86,6 +86,13 @@ def test_among_clusters_an_anchor_visits_few_shards(spark, monkeypatch):
     assert sum(visits) < n_searches * n_anchors * n_shards / 5
 
 
+@pytest.mark.parametrize("size", [1400, 2100, 3 * 10**7, 5 * 10**7])
+def test_scores_are_exact_on_either_side_of_what_single_and_double_precision_hold(spark, size):
+    points = size + np.random.default_rng(4).integers(0, 4, (60, 4))
+    rows = [(id, point.astype(float).tolist(), id % 3) for id, point in enumerate(points)]
+    assert values(mine_hard_negatives(vectors(spark, rows), F.col("vec_id") % 20 == 0)) == by_brute_force(rows, 20)
+
+
 def test_odd_rows(spark):
     fine = [(0, [10.0], 1), (1, [10.0], 1), (2, [9.0], 2), (3, [8.0], 2), (4, [7.9], 2), (5, [-4.0], 1), (6, [0.0], 1)]
     fine += [(7, [0.5], 2), (8, [2.9e9], 3), (9, [2.9e9 - 1], 3), (10, [2.9e9 - 2], 4), (11, [1.0], 5)]
