@@ -59,6 +59,10 @@ class AdditiveModel(NamedTuple):
         """The number of bins along each side of a term's table."""
         return tuple(len(self.cuts[feature]) // _bin_width(term) + 1 for feature in term)
 
+    def edges(self, term: Term) -> list[np.ndarray]:
+        """The values between the bins along each side of a term's table. A value on an edge is in the lower bin."""
+        return [self.cuts[feature][_bin_width(term) - 1 :: _bin_width(term)] for feature in term]
+
     def cells(self, term: Term, bins: np.ndarray) -> np.ndarray:
         """Every row's place in a term's table."""
         cells = np.zeros(bins.shape[1], np.intp)

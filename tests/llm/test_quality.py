@@ -14,6 +14,7 @@ from plantkpi.llm import queries
 from plantkpi.llm.additive_model import Boosting, fit_additive_model, probability
 from plantkpi.llm.quality import drop_low_quality, fit_quality, score_quality
 from plantkpi.llm.quality_features import BYTE_CLASSES, FEATURE_NAMES, features
+from plantkpi.llm.quality_tables import lookup_tables, model_from_tables
 from tests.building import frame, values
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes, words_of
 
@@ -104,6 +105,26 @@ def test_junk_is_dropped_and_other_columns_stay(spark, model):
     assert {*weakest[2].split(" & "), *weakest[3].split(" & ")} <= set(FEATURE_NAMES)
 
 
+def test_the_stored_lookup_tables_give_the_same_scores_by_hand_and_as_a_model(spark, model, output_dir):
+    def by_hand(text: str) -> float:
+        value = dict(zip(FEATURE_NAMES, plain_features(text)))
+        met = (odds for bins, odds in entries if all(above < value[name] <= up_to for name, above, up_to in bins))
+        return 1 / (1 + math.exp(-sum(met)))
+
+    rng = np.random.default_rng(3)
+    varied = model._replace(tables={term: rng.normal(0, 0.3, len(table)) for term, table in model.tables.items()})
+    lookup_tables(spark, varied).repartition(3).write.parquet(output_dir)
+    stored, texts = spark.read.parquet(output_dir), ["", *(text(id, 10 + id, id % 3 > 0) for id in range(60))]
+    entries, rows = stored.collect(), documents(spark, list(enumerate(texts)))
+    scores = values(score_quality(rows, varied))
+    assert values(score_quality(rows, model_from_tables(stored))) == scores
+    np.testing.assert_allclose([score for _, score, _ in scores], list(map(by_hand, texts)), rtol=1e-12)
+
+    for damaged in (stored.limit(0), stored.union(stored), stored.where("size(bins) < 2 OR log_odds > 0")):
+        with pytest.raises(ValueError, match="entries"):
+            model_from_tables(damaged)
+
+
 def test_odd_rows(spark, model):
     late_junk = f"{text(7, 20_000)} {text(9, 200_000, False)}"
     rows = [(1, None), (2, ""), (3, text(7, 200_000)), (4, late_junk), *((id, text(8, 30)) for id in (5, 5, None))]
@@ -116,7 +137,9 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize("marks, score", [([], 0.5), ([(1, 0)], 0.0), ([(1, 1), (2, 1)], 1.0)])
 def test_without_both_kinds_of_label_every_text_scores_alike(spark, marks, score):
     rows = documents(spark, [(1, "a"), (2, "b")])
-    assert values(score_quality(rows, fit_quality(rows, labels(spark, marks)))) == [(1, score, None), (2, score, None)]
+    fitted = fit_quality(rows, labels(spark, marks))
+    for model in (fitted, model_from_tables(lookup_tables(spark, fitted))):
+        assert values(score_quality(rows, model)) == [(1, score, None), (2, score, None)]
 
 
 def test_two_examples_are_told_apart(spark):
