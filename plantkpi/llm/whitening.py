@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def fit_whitening(vectors: DataFrame, n_components: int) -> Whitening:
     equal rows give none. Equal eigenvalues get an orthonormal basis of their space.
     """
     length, _ = usual_length(vectors)
-    moments = _exact_moments(vectors.where(F.size("embedding") == length).select("embedding"), length)
+    moments = _exact_moments(vectors.select("embedding"), length)
     n, sums = moments[0, 0], moments[0, 1:]
     scatter = n * moments[1:, 1:] - np.outer(sums, sums)
     values, components = leading_eigenpairs(vectors.sparkSession, scatter, n_components)
@@ -65,22 +66,22 @@ def whiten(vectors: DataFrame, fit: Whitening) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def project(embeddings: pa.Array) -> pa.Array:
-        fitting = embeddings.is_valid().to_numpy(zero_copy_only=False)
-        matrix = embeddings.flatten().to_numpy().reshape(fitting.sum(), len(whole))
+        fitting, matrix = _of_length(embeddings, len(whole))
         return list_array((matrix - whole - fraction) @ projection).take(pa.array(fitting.cumsum() - 1, mask=~fitting))
 
-    return vectors.withColumn("whitened", project(F.when(F.size("embedding") == len(whole), F.col("embedding"))))
+    return vectors.withColumn("whitened", project("embedding"))
 
 
 def identity_error(whitened: DataFrame) -> float:
     """The largest absolute entry of the covariance of ``whitened`` minus the identity, or 0 without values."""
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(rows.T @ rows for rows in (_with_ones(matrix_of(batch[0])) for batch in batches))
+        present = filter(len, (batch[0].drop_null() for batch in batches))
+        total = sum(rows.T @ rows for rows in map(_with_ones, map(matrix_of, present)))
         if np.ndim(total):
             yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
-    parts = whitened.select("whitened").dropna().mapInArrow(partial_sums, "entry long, value double")
+    parts = whitened.select("whitened").mapInArrow(partial_sums, "entry long, value double")
     totals = parts.groupBy("entry").sum("value").toArrow().sort_by("entry")[1].to_numpy()
     if len(totals) <= 1:
         return 0.0
@@ -89,6 +90,12 @@ def identity_error(whitened: DataFrame) -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
+def _of_length(embeddings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors have that length, and the matrix of those. A filter in the plan would compute each one twice."""
+    fitting = pc.list_value_length(embeddings).fill_null(-1).to_numpy() == length
+    return fitting, embeddings.filter(fitting).flatten().to_numpy().reshape(fitting.sum(), length)
+
+
 def _with_ones(matrix: np.ndarray) -> np.ndarray:
     """With a column of ones in front, the sums of products also hold the row count and the plain sums."""
     return np.insert(matrix, 0, 1, axis=1)
@@ -103,13 +110,16 @@ def _digits(integers: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _exact_moments(vectors: DataFrame, length: int) -> np.ndarray:
-    """The sums of products of ``_with_ones``, as Python integers. Tasks hand on their own sums digit by digit."""
+    """The sums of products of ``_with_ones`` over the vectors of that length, as Python integers.
+
+    Tasks hand on their own sums digit by digit.
+    """
     size = length + 1
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size), object)
         for chunk in (batch.slice(at, CHUNK_ROWS) for batch in batches for at in range(0, len(batch), CHUNK_ROWS)):
-            digits = [digit.astype(np.float64) for digit in _digits(_with_ones(matrix_of(chunk[0])))]
+            digits = [digit.astype(np.float64) for digit in _digits(_with_ones(_of_length(chunk[0], length)[1]))]
             for (i, first), (j, second) in product(enumerate(digits), repeat=2):
                 total += (first.T @ second).astype(np.int64).astype(object) << DIGIT_BITS * (i + j)
         for place, digit in enumerate(_digits(total.ravel())):

@@ -11,7 +11,7 @@ from plantkpi.llm import exact_eigen
 from plantkpi.llm.exact_eigen import characteristic_polynomial, leading_eigenpairs, nth_largest_root, null_vector
 from plantkpi.llm.integer_vectors import quantised
 from plantkpi.llm.whitening import fit_whitening, identity_error, whiten
-from tests.building import frame, values
+from tests.building import configured, frame, values
 from tests.llm.corpus import sample_rows, with_clashes
 
 
@@ -114,6 +114,8 @@ def test_odd_rows(spark):
     whitened = whiten(rows, fit_whitening(rows, 2))
     assert whitened.columns == [*rows.columns, "whitened"]
     assert values(whitened, "vec_id", "whitened") == [(1, [-1]), (1, [-1]), (2, [1]), (3, None), (None, [1])]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert identity_error(whiten(rows, fit_whitening(rows, 2))) == 0
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])], [(1, [1.0, 2.0]), (2, [1.0, 2.0])]])
