@@ -5,28 +5,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantkpi.operators.keys import earliest_version, sum_by
+from plantkpi.operators.keys import first_per_key, sum_by
 from plantkpi.sources.scratch import materialize
 from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming.live_table import IDS_PER_SHARD, LiveTable
 
 
-def settle_versions(warehouse: Warehouse, ledger: str, versions: DataFrame, key: Sequence[str]) -> DataFrame:
+def settle_versions(
+    warehouse: Warehouse, ledger: str, versions: DataFrame, key: Sequence[str], ties: Sequence[str] = ()
+) -> DataFrame:
     """How a batch changes the rows that count, which are the earliest version of each key.
 
     A row that starts to count has ``sign`` 1, and a stored row that it displaces has ``sign`` -1. The
     changes are appended to the ``ledger`` table, whose earliest row for a key is thus the one that counts.
-    The key starts with an id, by whose ranges the ledger is sharded.
+    The key starts with an id, by whose ranges the ledger is sharded. The columns ``ties`` decide between
+    versions that landed at the same time.
     """
     table = LiveTable(ledger, f"{key[0]} div {IDS_PER_SHARD}", by_day=False)
-    arrivals = earliest_version(versions, key).withColumn("sign", F.lit(1))
+    order = ["created_at", *ties]
+    arrivals = first_per_key(versions, key, order).withColumn("sign", F.lit(1))
     if ledger not in warehouse:
         table.append(warehouse, arrivals)
         return warehouse.read(ledger)
 
     arrivals = materialize(arrivals)
-    holders = earliest_version(table.matches(warehouse, arrivals, key), key).withColumn("sign", F.lit(-1))
-    winner_sign = F.first("sign").over(Window.partitionBy(*key).orderBy("created_at", "sign"))
+    holders = first_per_key(table.matches(warehouse, arrivals, key), key, order).withColumn("sign", F.lit(-1))
+    winner_sign = F.first("sign").over(Window.partitionBy(*key).orderBy(*order, "sign"))
     contest = arrivals.unionByName(holders).withColumn("winner_sign", winner_sign)
     changes = materialize(contest.where("winner_sign = 1").drop("winner_sign"))
     table.append(warehouse, changes)

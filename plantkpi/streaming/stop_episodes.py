@@ -1,6 +1,8 @@
 """Each station's stop episodes, kept current from the state feed.
 
-Spark's state store holds the earliest version of each state id, and hands on the ids that a batch mentions.
+A ledger table holds the earliest version of each state id. No id ever expires, so Spark's state store, which by
+default lives on the executors' heap, would have to hold the whole history.
+
 The episodes are not a streaming session window, which needs a watermark, drops rows behind it and cannot split
 a session again. They are session windows over just the stretch of stored stops that a batch disturbs.
 """
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import utc_day
 from plantkpi.operators import episodes, states
-from plantkpi.operators.keys import STATION, differences
+from plantkpi.operators.keys import STATION
 from plantkpi.operators.lookups import join_lookup
 from plantkpi.sources.landing import Landing
 from plantkpi.sources.scratch import materialize
 from plantkpi.sources.warehouse import DAY, SHARD, Warehouse
+from plantkpi.streaming.incremental import settle_versions
 from plantkpi.streaming.live_table import STATIONS_PER_SHARD, LiveTable
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -22,7 +25,9 @@ from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
 # given moment are found on the days since then, however long ago they began.
 STOPS = LiveTable("live_stops", f"station_id div {STATIONS_PER_SHARD}")
 EPISODES = LiveTable("live_stop_episodes", STOPS.shard)
+LEDGER_TABLE = "live_stops_ledger"
 
+_STATE = ["station_id", "date_from", "date_to", "condition_type"]
 _GAP = f"INTERVAL {episodes.EPISODE_GAP_SECONDS} SECONDS"
 
 
@@ -35,25 +40,22 @@ def stream_stop_episodes(
     takes its place, which may shorten or split one. Only the shards around a change are opened.
     """
     feed = states.complete_states(Landing(spark, input_dir).stream("machine_condition_data", pace.files_per_batch))
-    place = F.when(episodes.is_stop(), F.struct("station_id", utc_day("date_from").alias(DAY)))
-    versions = feed.groupBy("id").agg(
-        F.min(F.struct("created_at", "station_id", "date_from", "date_to", "condition_type")).alias("earliest"),
-        F.collect_set(place).alias("places"),
-    )
+    versions = feed.select("id", "created_at", *_STATE)
     return run_stream(versions, EPISODES.name, _absorb, output_dir, pace).read(EPISODES.name).drop(DAY)
 
 
 def _absorb(versions: DataFrame, warehouse: Warehouse) -> None:
-    """Store the ``earliest`` version of each id. Any version stored before lies in one of its ``places``."""
+    """Store the stops among the versions that start to count, drop those they displace, and redo their episodes."""
+    if STOPS.name in warehouse and LEDGER_TABLE not in warehouse:
+        raise FileNotFoundError(f"{LEDGER_TABLE} is missing. Rebuild {EPISODES.name} in a new output folder.")
+    changes = _stops(settle_versions(warehouse, LEDGER_TABLE, versions, ["id"], ties=_STATE))
+    added = changes.where("sign = 1").drop("sign")
     if STOPS.name not in warehouse:
-        STOPS.append(warehouse, _stops(versions))
-        EPISODES.append(warehouse, _episodes(warehouse.read(STOPS.name)))
+        STOPS.append(warehouse, added)
+        EPISODES.append(warehouse, _episodes(added))
         return
 
-    versions = materialize(versions)
-    held = STOPS.matches(warehouse, versions.selectExpr("id", "inline(places)"), ["id"])
-    changes = materialize(differences(held, _stops(versions)))
-    STOPS.revise(warehouse, changes, ["id"], changes.where("is_new").drop("is_new"))
+    STOPS.revise(warehouse, changes, ["id"], added)
 
     disturbed = changes.selectExpr("station_id", f"date_from - {_GAP} AS since", f"date_to + {_GAP} AS until")
     outdated = materialize(_overlapping(warehouse, EPISODES, disturbed, "episode_start", "episode_end"))
@@ -63,7 +65,7 @@ def _absorb(versions: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _stops(versions: DataFrame) -> DataFrame:
-    return versions.select("id", "earliest.*").where(episodes.is_stop()).withColumn(DAY, utc_day("date_from"))
+    return versions.where(episodes.is_stop()).withColumn(DAY, utc_day("date_from"))
 
 
 def _episodes(stops: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from plantkpi.reports.dashboard import stop_episodes
 from plantkpi.settings import SLOT_SETTING
 from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming.runner import Pace
-from plantkpi.streaming.stop_episodes import EPISODES, stream_stop_episodes
+from plantkpi.streaming.stop_episodes import EPISODES, STOPS, stream_stop_episodes
 from tests.building import at, configured, spoil, state, values, write_file
 from tests.comparing import assert_same_rows
 
@@ -87,3 +90,19 @@ def test_versions_in_any_order_end_as_the_batch_report(spark, land, output_dir):
         write_file(folder, "machine_condition_data", versions[first : first + 60])
     live = stream_stop_episodes(spark, folder, output_dir, Pace(files_per_batch=1))
     assert_same_rows(live, stop_episodes(spark, folder))
+
+
+def test_versions_that_landed_together_are_settled_without_state_on_the_executors(spark, land, output_dir):
+    folder = land(machine_condition_data=[stop(1, 0, 90), stop(2, 1000, 60)])
+    stream_stop_episodes(spark, folder, output_dir)
+    write_file(folder, "machine_condition_data", [stop(1, 0, 60), stop(2, 1000, 90), stop(2, 1000, 60)])
+    assert values(stream_stop_episodes(spark, folder, output_dir), "stop_count", "stopped_seconds") == [(1, 60.0)] * 2
+    checkpoint = Path(output_dir, "_streams", EPISODES.name)
+    assert (checkpoint / "offsets").exists() and not (checkpoint / "state").exists()
+
+
+def test_stored_stops_without_their_ledger_are_refused(spark, land, output_dir):
+    with Warehouse(spark, output_dir) as warehouse:
+        warehouse.replace(STOPS.name, spark.range(1))
+    with pytest.raises(StreamingQueryException, match="new output folder"):
+        stream_stop_episodes(spark, land(machine_condition_data=[stop(1, 0, 60)]), output_dir)
