@@ -17,12 +17,14 @@ from plantkpi.plant import Plant
 from plantkpi.sources.schemas import LANDED_SCHEMAS
 from plantkpi.sources.scratch import release, stored
 from plantkpi.sources.text_records import FORMATS, as_record, read_records
-from plantkpi.sources.warehouse import Warehouse
+from plantkpi.sources.warehouse import COMPRESSION, Warehouse
 
 log = logging.getLogger(__name__)
 
 LOADED_TABLE = "reloaded_bookings"
 REJECTED_TABLE = "rejected_booking_records"
+# A gzip file cannot be split, so this bounds what one task must read back.
+RECORDS_PER_FILE = 100_000
 
 
 class Export(NamedTuple):
@@ -40,13 +42,19 @@ def booking_files_reload(spark: SparkSession, input_dir: str, output_dir: str |
     return load_exports(spark, write_exports(spark, records, root), root)
 
 
-def write_exports(spark: SparkSession, records: Mapping[str, DataFrame], output_dir: str) -> list[Export]:
-    """Write each format's records to a new folder under ``exports``, so that no run adds to another's files."""
+def write_exports(
+    spark: SparkSession, records: Mapping[str, DataFrame], output_dir: str, compression: str = "gzip"
+) -> list[Export]:
+    """Write each format's records to a new folder under ``exports``, so that no run adds to another's files.
+
+    Plain text, which a ``compression`` of "none" gives, is some thirty times the size of the landed bookings.
+    """
     run = uuid.uuid4().hex
+    options = {"compression": compression, "zlib.compress.level": "THREE", "maxRecordsPerFile": RECORDS_PER_FILE}
 
     def write(file_format: str) -> Export:
         folder = f"{output_dir}/exports/{run}/{file_format}"
-        records[file_format].write.text(folder)
+        records[file_format].write.options(**options).text(folder)
         return Export(file_format, folder, records[file_format].count())
 
     return run_together(spark, [partial(write, file_format) for file_format in records])
@@ -64,7 +72,7 @@ def load_exports(spark: SparkSession, exports: list[Export], output_dir: str | N
         for file_format, folder, _ in exports
     )
     is_rejected = F.isnotnull("reject_reason")
-    records = stored(records.withColumn("record", F.when(is_rejected, F.col("record"))))
+    records = stored(records.withColumn("record", F.when(is_rejected, F.col("record"))), COMPRESSION)
     tables = {
         LOADED_TABLE: records.where(~is_rejected).select("file_format", *schema.names),
         REJECTED_TABLE: records.where(is_rejected).select("file_format", "reject_reason", "record", "file"),

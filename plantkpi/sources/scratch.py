@@ -42,15 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which stays until ``release`` or the end.
 
     That is the end of the enclosing ``scratch_scope``, or else of the application. Unlike a checkpoint, the
-    table is compressed, can be read by column and tells Spark its true size.
+    table is compressed, can be read by column and tells Spark its true size. Without ``compression``, the
+    session's codec applies.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.deleteOnExit(path)

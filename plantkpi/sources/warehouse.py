@@ -32,6 +32,8 @@ SHARD = "shard"
 MAX_FOLDERS = 8
 # No partition of rows that are made from this little input can be too much for one task.
 SMALL_INPUT_BYTES = 1 << 25
+# Ids and times, most of what these tables hold, shrink far more with this codec than with Spark's default.
+COMPRESSION = "zstd"
 
 # A whole day, or the path of one partition, such as "production_day=2025-01-07/shard=3".
 Partition = date | str
@@ -192,7 +194,7 @@ class Warehouse:
     def _write(self, name: str, rows: DataFrame, by_day: bool) -> _Table:
         write = f"write={self._number + 1}-{uuid.uuid4().hex}"
         path, levels = f"{self.root}/{name}/{write}", _levels(rows, by_day)
-        rows.write.partitionBy(levels).parquet(path)
+        rows.write.partitionBy(levels).parquet(path, compression=COMPRESSION)
         if not levels:
             return _Table(rows.schema.jsonValue(), [write])
         partitions = Folder(self.spark, path).names("/".join(f"{level}=*" for level in levels))

@@ -1,5 +1,6 @@
 """Bookings come back from text files exactly, and damaged records are set aside. All damage is made up here."""
 
+import gzip
 from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
@@ -67,3 +68,16 @@ def test_a_lost_record_fails_the_load_and_publishes_nothing(spark, land, tmp_pat
     with pytest.raises(RuntimeError, match="1 records loaded and 0 rejected, of 2 exported"):
         exchange.load_exports(spark, [export._replace(n_records=2)], output_dir)
     assert Warehouse(spark, output_dir).table_names() == []
+
+
+def test_exports_are_gzipped_text_in_files_of_bounded_length(spark, land, output_dir, monkeypatch):
+    monkeypatch.setattr(exchange, "RECORDS_PER_FILE", 400)
+    folder = land(bookings=[booking(id) for id in range(1000)])
+    assert exchange.booking_files_reload(spark, folder, output_dir).where("reject_reason IS NULL").count() == 2000
+    for file_format in FORMATS:
+        files = [file.read_bytes() for file in Path(output_dir).glob(f"exports/*/{file_format}/part-*")]
+        texts = [gzip.decompress(file) for file in files]
+        assert sorted(text.count(b"\n") for text in texts) == [200, 400, 400]
+        assert 4 * sum(map(len, files)) < sum(map(len, texts))
+    loaded = Warehouse(spark, output_dir).read(exchange.LOADED_TABLE)
+    assert all(file.endswith(".zstd.parquet") for file in loaded.inputFiles())
