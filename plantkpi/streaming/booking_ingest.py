@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plantkpi.functions.clock import utc_day
 from plantkpi.operators.bookings import CHECKED_KEY, screen_bookings
+from plantkpi.operators.repeats import split_repeats
 from plantkpi.sources.landing import Landing
-from plantkpi.sources.scratch import materialize
-from plantkpi.sources.warehouse import DAY, Warehouse
+from plantkpi.sources.scratch import materialize, scratch_scope, stored
+from plantkpi.sources.warehouse import COMPRESSION, DAY, Warehouse
 from plantkpi.streaming.incremental import settle_versions
 from plantkpi.streaming.live_table import IDS_PER_SHARD, LiveTable
 from plantkpi.streaming.runner import CATCH_UP, Pace, run_stream
@@ -18,6 +19,7 @@ LEDGER_TABLE = "live_bookings_ledger"
 
 _LOADED = LiveTable(LOADED_TABLE, f"booking_id div {IDS_PER_SHARD}")
 _SET_ASIDE = LiveTable(SET_ASIDE_TABLE, _LOADED.shard, by_day=False)
+_LEDGER = LiveTable(LEDGER_TABLE, _LOADED.shard, by_day=False)
 
 
 def stream_booking_ingest(
@@ -31,7 +33,9 @@ def stream_booking_ingest(
     landing = Landing(spark, input_dir)
 
     def ingest(batch: DataFrame, warehouse: Warehouse) -> None:
-        _store(screen_bookings(batch, landing.read("stations"), landing.read("work_orders")), warehouse)
+        screened = screen_bookings(batch, landing.read("stations"), landing.read("work_orders"))
+        with scratch_scope():
+            _store(stored(screened, COMPRESSION), warehouse)
 
     warehouse = run_stream(landing.stream("bookings", pace.files_per_batch), LOADED_TABLE, ingest, output_dir, pace)
     loaded = warehouse.read(LEDGER_TABLE).selectExpr("created_at", "'loaded' AS outcome", "sign AS copies")
@@ -47,18 +51,24 @@ def stream_booking_ingest(
 def _store(screened: DataFrame, warehouse: Warehouse) -> None:
     """Let the batch's earliest valid versions compete with those in the ledger, and file the winners and the rest.
 
-    Copies are counted first, so a booking has at most one row for each time that it landed.
+    Only rows whose id may occur again, in the batch or the ledger, are shuffled to be compared. Their copies are
+    counted first, so a booking has at most one row for each time that it landed.
     """
-    columns = [*screened.drop("reason", "created_at").columns, DAY]
+    screened = screened.withColumn(DAY, utc_day("date_of_booking"))
+    columns = screened.drop("reason", "created_at").columns
+    held = _LEDGER.near(warehouse, screened) if LEDGER_TABLE in warehouse else None
+    singles, rivals = split_repeats(screened, "booking_id", others=held)
+    singles = singles.selectExpr("*", "1L AS copies", "reason IS NULL AS competes")
     place = F.row_number().over(Window.partitionBy(*CHECKED_KEY).orderBy(F.asc_nulls_first("reason"), "created_at"))
-    versions = screened.groupBy(screened.columns).agg(F.count("*").alias("copies"))
-    versions = versions.withColumns({DAY: utc_day("date_of_booking"), "competes": F.isnull("reason") & (place == 1)})
-    versions = materialize(versions)
+    rivals = rivals.groupBy(screened.columns).agg(F.count("*").alias("copies"))
+    rivals = materialize(rivals.withColumn("competes", F.isnull("reason") & (place == 1)))
 
-    entries = versions.where("competes").select(*CHECKED_KEY, "created_at", DAY)
-    changes = settle_versions(warehouse, LEDGER_TABLE, entries, CHECKED_KEY)
-    judged = versions.join(changes.where("sign = 1").select(*CHECKED_KEY, "sign"), CHECKED_KEY, "left")
-    judged = judged.withColumn("wins", F.expr("competes AND sign IS NOT NULL"))
+    entries = singles.unionByName(rivals).where("competes").select(*CHECKED_KEY, "created_at", DAY)
+    changes = settle_versions(warehouse, LEDGER_TABLE, entries, CHECKED_KEY, may_repeat=False)
+    _, winners = split_repeats(changes.where("sign = 1"), "booking_id", others=rivals)
+    judged = rivals.join(winners.select(*CHECKED_KEY, "sign"), CHECKED_KEY, "left")
+    judged = judged.withColumn("wins", F.expr("competes AND sign IS NOT NULL")).drop("sign")
+    judged = judged.unionByName(singles.withColumn("wins", F.col("competes")))
     rest = ["created_at", "coalesce(reason, 'repeat') AS reason", "copies - int(wins) AS copies"]
     set_aside = judged.selectExpr(*columns, *rest).where("copies > 0")
 

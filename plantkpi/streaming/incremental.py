@@ -12,18 +12,23 @@ from plantkpi.streaming.live_table import IDS_PER_SHARD, LiveTable
 
 
 def settle_versions(
-    warehouse: Warehouse, ledger: str, versions: DataFrame, key: Sequence[str], ties: Sequence[str] = ()
+    warehouse: Warehouse,
+    ledger: str,
+    versions: DataFrame,
+    key: Sequence[str],
+    ties: Sequence[str] = (),
+    may_repeat: bool = True,
 ) -> DataFrame:
     """How a batch changes the rows that count, which are the earliest version of each key.
 
     A row that starts to count has ``sign`` 1, and a stored row that it displaces has ``sign`` -1. The
     changes are appended to the ``ledger`` table, whose earliest row for a key is thus the one that counts.
     The key starts with an id, by whose ranges the ledger is sharded. The columns ``ties`` decide between
-    versions that landed at the same time.
+    versions that landed at the same time. Unless keys ``may_repeat``, the batch holds each one once.
     """
     table = LiveTable(ledger, f"{key[0]} div {IDS_PER_SHARD}", by_day=False)
     order = ["created_at", *ties]
-    arrivals = first_per_key(versions, key, order).withColumn("sign", F.lit(1))
+    arrivals = (first_per_key(versions, key, order) if may_repeat else versions).withColumn("sign", F.lit(1))
     if ledger not in warehouse:
         table.append(warehouse, arrivals)
         return warehouse.read(ledger)
