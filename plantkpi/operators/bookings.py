@@ -44,9 +44,9 @@ def placed_bookings(landed: DataFrame) -> DataFrame:
     return placed.withColumn("production_day", utc_day("date_of_booking"))
 
 
-def counted_bookings(landed: DataFrame) -> DataFrame:
+def counted_bookings(landed: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The bookings that reports count: of each id, the earliest version with a station and a date."""
-    return earliest_version(placed_bookings(landed))
+    return earliest_version(placed_bookings(landed), may_repeat=may_repeat)
 
 
 def screen_bookings(landed: DataFrame, stations: DataFrame, work_orders: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def earliest_version(landed: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """Of the copies and versions of each key, the one that landed first."""
-    return first_per_key(landed, key, ["created_at"])
+def earliest_version(landed: DataFrame, key: Sequence[str] = ("id",), may_repeat: bool = True) -> DataFrame:
+    """Of the copies and versions of each key, the one that landed first: every row, unless keys ``may_repeat``."""
+    return first_per_key(landed, key, ["created_at"]) if may_repeat else landed
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -42,12 +42,16 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(after.columns).agg(only_side).where("is_new IS NOT NULL")
 
 
-def enforce(rows: DataFrame, table: str, key: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+def enforce(
+    rows: DataFrame, table: str, key: Sequence[str], required: Sequence[str] = (), may_repeat: bool = True
+) -> DataFrame:
     """``rows``, made to fail whatever reads them if a key repeats or a key or required value is null.
 
-    The checks travel with the rows, so they cost no pass of their own.
+    The checks travel with the rows, so they cost no pass of their own. A caller who has already counted each
+    key once says that none ``may_repeat``, which spares the shuffle.
     """
-    rows_with_key = F.count("*").over(Window.partitionBy(*key))
+    # Like the window, the generator keeps the check from being pushed down to rows that a filter drops.
+    rows_with_key = F.count("*").over(Window.partitionBy(*key)) if may_repeat else F.expr("stack(1, 1)")
     missing = " ".join(f"WHEN {column} IS NULL THEN 'missing {column}'" for column in (*key, *required))
     problem = F.expr(f"CASE {missing} WHEN _rows_with_key > 1 THEN 'repeated key' END")
     message = F.concat(F.lit(f"{table}: "), problem, F.lit(" at "), F.to_json(F.struct(*key)))

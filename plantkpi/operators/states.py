@@ -44,13 +44,13 @@ def complete_states(landed: DataFrame) -> DataFrame:
     return _timed(landed.where("station_id IS NOT NULL AND condition_id IS NOT NULL"))
 
 
-def staged_states(landed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def staged_states(landed: DataFrame, also: Sequence[str] = (), may_repeat: bool = True) -> DataFrame:
     """The states that the dashboard counts: the earliest complete version of each id.
 
     An interval that landed open therefore loads once its closed version arrives. ``also`` names further
     landed columns to keep.
     """
-    return earliest_version(complete_states(landed)).select(
+    return earliest_version(complete_states(landed), may_repeat=may_repeat).select(
         "id",
         "station_id",
         "condition_id",

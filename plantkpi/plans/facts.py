@@ -11,6 +11,7 @@ from plantkpi.functions.clock import utc_day
 from plantkpi.operators import intervals
 from plantkpi.operators.bookings import counted_bookings
 from plantkpi.operators.repair import remap_failure_ids
+from plantkpi.operators.repeats import sparing_singles
 from plantkpi.operators.states import staged_states
 from plantkpi.plans.capture import next_delivery, release_files
 from plantkpi.plans.steps import checked, run_together
@@ -34,14 +35,18 @@ IDS_PER_BLOCK = 1 << 12
 
 def stage_bookings(plant: Plant, warehouse: Warehouse) -> None:
     """Bring the staged bookings in line with the landed ones, from the files that are new."""
-    _stage(plant, warehouse, "bookings", lambda landed: with_merges(counted_bookings(landed), warehouse))
+
+    def earliest(landed: DataFrame, may_repeat: bool) -> DataFrame:
+        return with_merges(counted_bookings(landed, may_repeat), warehouse)
+
+    _stage(plant, warehouse, "bookings", earliest)
 
 
 def stage_states(plant: Plant, warehouse: Warehouse) -> None:
     """Bring the staged states in line with the landed ones, from the files that are new."""
 
-    def earliest(landed: DataFrame) -> DataFrame:
-        return staged_states(landed, also=["created_at"]).withColumn(DAY, utc_day("date_from"))
+    def earliest(landed: DataFrame, may_repeat: bool) -> DataFrame:
+        return staged_states(landed, ["created_at"], may_repeat).withColumn(DAY, utc_day("date_from"))
 
     _stage(plant, warehouse, "machine_condition_data", earliest)
 
@@ -113,11 +118,15 @@ def _recorded_merges(warehouse: Warehouse) -> dict[int, int]:
     return dict(warehouse.read(MERGES_TABLE).collect()) if MERGES_TABLE in warehouse else {}
 
 
-def _stage(plant: Plant, warehouse: Warehouse, name: str, earliest: Callable[[DataFrame], DataFrame]) -> None:
+def _stage(plant: Plant, warehouse: Warehouse, name: str, earliest: Callable[[DataFrame, bool], DataFrame]) -> None:
     """Keep the table equal to ``earliest`` of the landed rows, which gives the first valid version of each id."""
     if not (delivery := next_delivery(warehouse, name, plant.landing, name)):
         return
-    rows, index = checked(earliest(delivery.rows), name), f"{name}_ids"
+
+    def staged(landed: DataFrame, may_repeat: bool) -> DataFrame:
+        return checked(earliest(landed, may_repeat), name, may_repeat)
+
+    rows, index = sparing_singles(delivery.rows, staged), f"{name}_ids"
     if delivery.is_whole:
         sync_days(warehouse, name, rows)
         warehouse.replace(index, _id_ranges(warehouse.read(name)))

@@ -52,10 +52,10 @@ def catalog(warehouse: Warehouse, plant: Plant, name: str) -> DataFrame:
     return stored_or(warehouse, name, partial(plant.landed, name))
 
 
-def checked(rows: DataFrame, table: str) -> DataFrame:
+def checked(rows: DataFrame, table: str, may_repeat: bool = True) -> DataFrame:
     """``rows``, made to fail the job on a repeated key or a missing required value of ``table``."""
     key, *required = REQUIRED_COLUMNS[table]
-    return enforce(rows, table, [key], required)
+    return enforce(rows, table, [key], required, may_repeat)
 
 
 def stored_totals(warehouse: Warehouse, control_columns: Mapping[str, str | None]) -> DataFrame:

@@ -4,14 +4,36 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
-from plantkpi.operators import repeats
+from plantkpi.operators import keys, repeats
+from plantkpi.plans import facts
+from plantkpi.plant import Plant
+from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming import booking_ingest
-from tests.building import at, booking, frame, station, values, write_file
+from tests.building import at, booking, frame, state, station, values, write_file
 
 IDS = range(1, 501)
 
 
+@pytest.fixture
+def ranked(monkeypatch) -> list[DataFrame]:
+    """Collects the tables that are sorted and shuffled to find the first row of each key."""
+    tables, first_per_key = [], keys.first_per_key
+    monkeypatch.setattr(keys, "first_per_key", lambda rows, *rest: tables.append(rows) or first_per_key(rows, *rest))
+    return tables
+
+
+@pytest.fixture
+def one_repeat(land) -> str:
+    """A landing folder in which id 7 of either feed has an earlier version."""
+    return land(
+        bookings=[*map(booking, IDS), booking(7, "fail", created_at=at(1))],
+        machine_condition_data=[*(state(id, at(8), 60) for id in IDS), state(7, at(8), 60, "Setup", created_at=at(1))],
+        stations=[station(1)],
+    )
+
+
 @pytest.mark.parametrize("words", [3, repeats.FILTER_WORDS])
 def test_no_repeated_id_passes_as_single_however_full_the_filter(spark, monkeypatch, words):
     monkeypatch.setattr(repeats, "FILTER_WORDS", words)
@@ -38,3 +60,19 @@ def test_the_booking_stream_compares_only_ids_that_repeat_in_a_batch_or_are_stor
     outcomes = values(booking_ingest.stream_booking_ingest(spark, folder, output_dir), "outcome", "row_count")
     assert outcomes == [("loaded", 1000), ("repeat", 4), ("unknown_station", 1)]
     assert compared == [3, 2]
+
+
+def test_staging_ranks_only_repeated_ids(spark, one_repeat, output_dir, ranked):
+    plant, warehouse = Plant(spark, one_repeat), Warehouse(spark, output_dir)
+    facts.stage_bookings(plant, warehouse)
+    facts.stage_states(plant, warehouse)
+    assert values(warehouse.read("bookings"), "id", "state") == [(id, "fail" if id == 7 else "pass") for id in IDS]
+    labels = values(warehouse.read("machine_condition_data"), "id", "condition_type")
+    assert labels == [(id, "Setup" if id == 7 else "Running") for id in IDS]
+    assert [rows.count() for rows in ranked] == [2, 2]
+
+
+def test_staging_still_refuses_a_single_row_that_lacks_a_required_value(spark, land, output_dir):
+    plant = Plant(spark, land(bookings=[booking(1), booking(2, created_at=None)]))
+    with pytest.raises(Exception, match="bookings: missing created_at"):
+        facts.stage_bookings(plant, Warehouse(spark, output_dir))
