@@ -11,15 +11,15 @@ from plantkpi.functions.clock import utc_day
 from plantkpi.operators import intervals
 from plantkpi.operators.bookings import counted_bookings
 from plantkpi.operators.repair import remap_failure_ids
-from plantkpi.operators.repeats import sparing_singles
+from plantkpi.operators.repeats import sparing_singles, split_repeats
 from plantkpi.operators.states import staged_states
 from plantkpi.plans.capture import next_delivery, release_files
 from plantkpi.plans.steps import checked, run_together
 from plantkpi.plant import Plant
-from plantkpi.sources.scratch import materialize
+from plantkpi.sources.scratch import materialize, scratch_scope, stored
 from plantkpi.sources.sinks import days_in, sync_days
 from plantkpi.sources.tombstones import Tombstones
-from plantkpi.sources.warehouse import DAY, Warehouse
+from plantkpi.sources.warehouse import COMPRESSION, DAY, Warehouse
 
 BOOKING_TABLES = ("load_bookings", "bookings")
 # The strict load, which keeps ``failed_id`` as text.
@@ -131,17 +131,26 @@ def _stage(plant: Plant, warehouse: Warehouse, name: str, earliest: Callable[[Da
         sync_days(warehouse, name, rows)
         warehouse.replace(index, _id_ranges(warehouse.read(name)))
         return
+    with scratch_scope():
+        _take_in(warehouse, name, index, stored(rows, COMPRESSION))
 
-    rows = materialize(rows)
+
+def _take_in(warehouse: Warehouse, name: str, index: str, rows: DataFrame) -> None:
+    """Add ``rows``, one per id, to a staged table. Of a new and a stored version, the earlier one stays."""
     # Another version of an id may be stored on any day, so the index says which days to open.
     may_hold = F.expr(f"block = id div {IDS_PER_BLOCK} AND id BETWEEN first_id AND last_id")
-    if days := days_in(warehouse.read(index).join(rows.select("id"), may_hold, "left_semi")):
-        holders = warehouse.read(name, days).selectExpr("id AS held_id", "created_at AS held_since", DAY)
-        rows = materialize(rows.join(holders, F.expr("id = held_id AND held_since <= created_at"), "left_anti"))
-        if days := days_in(holders.join(rows, F.expr("id = held_id"), "left_semi")):
-            warehouse.replace_days(name, warehouse.read(name, days).join(rows, "id", "left_anti"), days)
+    # Judging by their compressed size, Spark would broadcast millions of ids.
+    if days := days_in(warehouse.read(index).join(rows.select("id").hint("merge"), may_hold, "left_semi")):
+        held = warehouse.read(name, days)
+        singles, rivals = split_repeats(rows, others=held)
+        holders = split_repeats(held, others=rows)[1].selectExpr("id AS held_id", "created_at AS held_since", DAY)
+        rivals = materialize(rivals.join(holders, F.expr("id = held_id AND held_since <= created_at"), "left_anti"))
+        if days := days_in(holders.join(rivals, F.expr("id = held_id"), "left_semi")):
+            kept, contested = split_repeats(warehouse.read(name, days), others=rivals)
+            warehouse.replace_days(name, kept.unionByName(contested.join(rivals, "id", "left_anti")), days)
+        rows = singles.unionByName(rivals)
     steps = [partial(warehouse.append, name, rows, by_day=True), partial(warehouse.append, index, _id_ranges(rows))]
-    run_together(plant.spark, steps)
+    run_together(warehouse.spark, steps)
 
 
 def _id_ranges(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from plantkpi.plans import facts
 from plantkpi.plant import Plant
 from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming import booking_ingest
-from tests.building import at, booking, frame, state, station, values, write_file
+from tests.building import at, booking, frame, scratch_tables, state, station, values, write_file
 
 IDS = range(1, 501)
 
@@ -76,3 +76,17 @@ def test_staging_still_refuses_a_single_row_that_lacks_a_required_value(spark, l
     plant = Plant(spark, land(bookings=[booking(1), booking(2, created_at=None)]))
     with pytest.raises(Exception, match="bookings: missing created_at"):
         facts.stage_bookings(plant, Warehouse(spark, output_dir))
+
+
+def test_a_later_delivery_is_compared_only_where_its_ids_are_stored(spark, land, output_dir, monkeypatch):
+    compared, materialize = [], facts.materialize
+    monkeypatch.setattr(facts, "materialize", lambda rows: compared.append(rows.count()) or materialize(rows))
+    folder, warehouse = land(bookings=[booking(2 * id) for id in IDS]), Warehouse(spark, output_dir)
+    facts.stage_bookings(Plant(spark, folder), warehouse)
+    versions = [booking(8, "fail", created_at=at(1)), booking(10, "fail", created_at=at(11))]
+    write_file(folder, "bookings", [*(booking(2 * id - 1) for id in IDS), *versions])
+    before = scratch_tables(spark)
+    facts.stage_bookings(Plant(spark, folder), warehouse)
+    expected = [(id, "fail" if id == 8 else "pass") for id in range(1, 1001)]
+    assert values(warehouse.read("bookings"), "id", "state") == expected
+    assert compared == [1] and scratch_tables(spark) == before
