@@ -11,9 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantkpi.operators import bookings, states
 from plantkpi.operators.keys import STATION_DAY, union_all
 from plantkpi.operators.overview import dashboard_overview
 from plantkpi.operators.reconciliation import compare_by_key, count_findings
+from plantkpi.operators.repeats import sparing_singles
 from plantkpi.plans.capture import require_whole_feed
 from plantkpi.plans.dashboard import DIAGNOSIS_TABLE, UPSERT_KEYS, daily_kpis, diagnosis_tables, kpi_refresh
 from plantkpi.plans.facts import FEED_TABLES
@@ -72,7 +74,10 @@ def kpi_reconciliation(
 
 def _recalculated(plant: Plant) -> dict[str, DataFrame]:
     """The seven tables from the landed rows. They share two sets of totals, which are worked out once."""
-    totals = run_together(plant.spark, [partial(stored, rows) for rows in (plant.bookings_by_day, plant.label_totals)])
+    booked = bookings.booking_totals(sparing_singles(plant.landed("bookings"), bookings.counted_bookings))
+    timed = states.label_totals(sparing_singles(plant.landed("machine_condition_data"), states.staged_states))
+    booked = booked.select(*STATION_DAY, *bookings.Match.EXACT.totals.values())
+    totals = run_together(plant.spark, [partial(stored, rows) for rows in (booked, timed)])
     tables = daily_kpis(*totals, plant.stations)
     return tables | {"dashboard_overview": dashboard_overview(tables["oee_kpi"], plant.reliability)}
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from plantkpi.operators import keys, repeats
-from plantkpi.plans import facts
+from plantkpi.plans import facts, reconciliation
 from plantkpi.plant import Plant
 from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming import booking_ingest
@@ -90,3 +90,10 @@ def test_a_later_delivery_is_compared_only_where_its_ids_are_stored(spark, land,
     expected = [(id, "fail" if id == 8 else "pass") for id in range(1, 1001)]
     assert values(warehouse.read("bookings"), "id", "state") == expected
     assert compared == [1] and scratch_tables(spark) == before
+
+
+def test_a_recalculation_ranks_only_repeated_ids(spark, one_repeat, ranked):
+    tables = reconciliation._recalculated(Plant(spark, one_repeat))
+    assert values(tables["oee_kpi"], "quality_pct") == [(99.8,)]
+    assert values(tables["downtime_by_station_kpi"], "downtime_type", "downtime_minutes") == [("Setup", 1.0)]
+    assert [rows.count() for rows in ranked] == [2, 2]
