@@ -75,10 +75,12 @@ def screen_bookings(landed: DataFrame, stations: DataFrame, work_orders: DataFra
     )
 
 
-def checked_bookings(landed: DataFrame, stations: DataFrame, work_orders: DataFrame) -> DataFrame:
+def checked_bookings(
+    landed: DataFrame, stations: DataFrame, work_orders: DataFrame, may_repeat: bool = True
+) -> DataFrame:
     """The strict load: dated bookings of known stations and orders, the earliest per id and station."""
     accepted = screen_bookings(landed, stations, work_orders).where("reason IS NULL").drop("reason")
-    earliest = earliest_version(accepted, CHECKED_KEY).drop("created_at")
+    earliest = earliest_version(accepted, CHECKED_KEY, may_repeat).drop("created_at")
     return earliest.withColumn("production_day", utc_day("date_of_booking"))
 
 

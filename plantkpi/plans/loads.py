@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantkpi.operators import bookings, master_data, orders, states
+from plantkpi.operators.repeats import sparing_singles
 from plantkpi.plans.capture import require_whole_feed
 from plantkpi.plans.facts import CHECKED_TABLE, DELETED_TYPES, with_merges
 from plantkpi.plans.steps import checked, publish_table, replacing, run_together
@@ -77,7 +78,8 @@ def load_bookings(spark: SparkSession, input_dir: str, output_dir: str | None =
 def load_bookings_checked(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the strictly checked bookings: dated, of known stations and orders, with numeric cycles."""
     plant = Plant(spark, input_dir)
-    accepted = bookings.checked_bookings(plant.landed("bookings"), plant.stations, plant.landed("work_orders"))
+    check = partial(bookings.checked_bookings, stations=plant.stations, work_orders=plant.landed("work_orders"))
+    accepted = sparing_singles(plant.landed("bookings"), check)
     with Warehouse(spark, output_dir) as warehouse:
         warehouse.replace(CHECKED_TABLE, with_merges(accepted, warehouse), by_day=True)
     stored = warehouse.read(CHECKED_TABLE)
@@ -106,7 +108,7 @@ def stage_machine_states(spark: SparkSession, input_dir: str, output_dir: str |
 
 def store_new_bookings(landed: DataFrame, warehouse: Warehouse) -> None:
     """Add one delivery of landed bookings to the history."""
-    counted = with_merges(bookings.counted_bookings(landed), warehouse)
+    counted = with_merges(sparing_singles(landed, bookings.counted_bookings), warehouse)
     insert_if_absent(warehouse, "load_bookings", counted, ["id"], by_day=True, delivery=landed)
 
 

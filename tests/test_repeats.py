@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from plantkpi.operators import keys, repeats
-from plantkpi.plans import facts, reconciliation
+from plantkpi.plans import facts, loads, reconciliation
 from plantkpi.plant import Plant
 from plantkpi.sources.warehouse import Warehouse
 from plantkpi.streaming import booking_ingest
@@ -97,3 +97,10 @@ def test_a_recalculation_ranks_only_repeated_ids(spark, one_repeat, ranked):
     assert values(tables["oee_kpi"], "quality_pct") == [(99.8,)]
     assert values(tables["downtime_by_station_kpi"], "downtime_type", "downtime_minutes") == [("Setup", 1.0)]
     assert [rows.count() for rows in ranked] == [2, 2]
+
+
+@pytest.mark.parametrize("load", [loads.load_bookings_checked, loads.load_bookings])
+def test_a_booking_load_ranks_only_repeated_ids(spark, one_repeat, output_dir, ranked, load):
+    loaded = load(spark, one_repeat, output_dir)
+    assert values(loaded, loaded.columns[0], "state") == [(id, "fail" if id == 7 else "pass") for id in IDS]
+    assert [rows.count() for rows in ranked] == [2]
