@@ -19,7 +19,7 @@ from plantkpi.plant import Plant
 from plantkpi.sources.scratch import materialize, scratch_scope, stored
 from plantkpi.sources.sinks import days_in, sync_days
 from plantkpi.sources.tombstones import Tombstones
-from plantkpi.sources.warehouse import COMPRESSION, DAY, Warehouse
+from plantkpi.sources.warehouse import COMPRESSION, DAY, Warehouse, fill_day_files
 
 BOOKING_TABLES = ("load_bookings", "bookings")
 # The strict load, which keeps ``failed_id`` as text.
@@ -56,9 +56,9 @@ def stage_state_reports(plant: Plant, warehouse: Warehouse) -> None:
     if delivery := next_delivery(warehouse, REPORTS_TABLE, plant.landing, "machine_condition_data"):
         reports = intervals.unchecked_reports(delivery.rows).withColumn(DAY, utc_day("event_time"))
         if delivery.is_whole:
-            sync_days(warehouse, REPORTS_TABLE, reports)
+            sync_days(warehouse, REPORTS_TABLE, reports, as_they_lie=fill_day_files(reports))
         else:
-            warehouse.append(REPORTS_TABLE, reports, by_day=True)
+            warehouse.append(REPORTS_TABLE, reports, by_day=True, as_they_lie=fill_day_files(reports))
 
 
 def release_feed_files(warehouse: Warehouse, before: datetime) -> None:
@@ -124,11 +124,13 @@ def _stage(plant: Plant, warehouse: Warehouse, name: str, earliest: Callable[[Da
         return
 
     def staged(landed: DataFrame, may_repeat: bool) -> DataFrame:
-        return checked(earliest(landed, may_repeat), name, may_repeat)
+        valid = checked(earliest(landed, may_repeat), name, may_repeat)
+        # Ranking versions scatters each day over all tasks.
+        return valid.hint("rebalance", DAY) if may_repeat else valid
 
     rows, index = sparing_singles(delivery.rows, staged), f"{name}_ids"
     if delivery.is_whole:
-        sync_days(warehouse, name, rows)
+        sync_days(warehouse, name, rows, as_they_lie=fill_day_files(rows))
         warehouse.replace(index, _id_ranges(warehouse.read(name)))
         return
     with scratch_scope():
@@ -149,8 +151,8 @@ def _take_in(warehouse: Warehouse, name: str, index: str, rows: DataFrame) -> No
             kept, contested = split_repeats(warehouse.read(name, days), others=rivals)
             warehouse.replace_days(name, kept.unionByName(contested.join(rivals, "id", "left_anti")), days)
         rows = singles.unionByName(rivals)
-    steps = [partial(warehouse.append, name, rows, by_day=True), partial(warehouse.append, index, _id_ranges(rows))]
-    run_together(warehouse.spark, steps)
+    add_rows = partial(warehouse.append, name, rows, by_day=True, as_they_lie=fill_day_files(rows))
+    run_together(warehouse.spark, [add_rows, partial(warehouse.append, index, _id_ranges(rows))])
 
 
 def _id_ranges(rows: DataFrame) -> DataFrame:

@@ -115,10 +115,10 @@ def delete_keys(warehouse: Warehouse, name: str, doomed: DataFrame, key: Sequenc
         warehouse.replace_partitions(name, remaining(warehouse.read(name, touched)), touched, DAY in key)
 
 
-def sync_days(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+def sync_days(warehouse: Warehouse, name: str, rows: DataFrame, as_they_lie: bool = False) -> None:
     """Make ``rows`` the whole of a table stored by day, writing only the days whose checksum has changed."""
     if not warehouse.is_by_day(name) or warehouse.read(name, []).dtypes != rows.dtypes:
-        warehouse.replace(name, rows, by_day=True)
+        warehouse.replace(name, rows, by_day=True, as_they_lie=as_they_lie)
         return
     # The hash skips nulls, so it is also told where they are.
     checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")

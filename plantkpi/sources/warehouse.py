@@ -15,6 +15,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantkpi.sources.folder import Folder
+from plantkpi.sources.open_files import MAX_OPEN_FILES, open_files
 from plantkpi.sources.scratch import new_scratch_folder
 
 DAY = "production_day"
@@ -32,6 +34,8 @@ SHARD = "shard"
 MAX_FOLDERS = 8
 # No partition of rows that are made from this little input can be too much for one task.
 SMALL_INPUT_BYTES = 1 << 25
+# Files that would hold this many rows on average are not worth a shuffle to make them larger.
+FAIR_FILE_ROWS = 10_000
 # Ids and times, most of what these tables hold, shrink far more with this codec than with Spark's default.
 COMPRESSION = "zstd"
 
@@ -51,12 +55,26 @@ def _gathered(rows: DataFrame, by_day: bool) -> DataFrame:
     """
     if not (levels := _levels(rows, by_day)):
         return rows
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    if sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())) <= SMALL_INPUT_BYTES:
+    if _is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
     return rows.hint("rebalance", *levels)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())) <= SMALL_INPUT_BYTES
+
+
+def fill_day_files(rows: DataFrame) -> bool:
+    """Whether the tasks that hold ``rows`` can write them by day ``as_they_lie``, in files of a fair size."""
+    if _is_small(rows):
+        return False
+    files = rows.select(F.spark_partition_id().alias("task"), DAY).groupBy("task", DAY).count()
+    tasks = files.groupBy("task").agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows"))
+    is_fair = f"max(n_files) < {MAX_OPEN_FILES} AND sum(n_rows) >= {FAIR_FILE_ROWS} * sum(n_files)"
+    return bool(tasks.selectExpr(is_fair).first()[0])
+
+
 def _levels(rows: DataFrame, by_day: bool) -> list[str]:
     return [DAY] * by_day + [SHARD] * (SHARD in rows.columns)
 
@@ -130,13 +148,16 @@ class Warehouse:
         table = self._tables[name]
         return self._scan(name, table.folders if partitions is None else table.folders_of(partitions))
 
-    def replace(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._tables[name] = self._write(name, _gathered(rows, by_day), by_day)
+    def replace(self, name: str, rows: DataFrame, by_day: bool = False, as_they_lie: bool = False) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        Rows that are written ``as_they_lie`` are neither shuffled nor sorted: each task writes a file per day it holds.
+        """
+        self._tables[name] = self._write(name, rows if as_they_lie else _gathered(rows, by_day), by_day, as_they_lie)
 
-    def append(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
+    def append(self, name: str, rows: DataFrame, by_day: bool = False, as_they_lie: bool = False) -> None:
         """Add ``rows`` to a table, creating it if need be. Only partitions that get too scattered are rewritten."""
-        self._extend(name, _gathered(rows, by_day), by_day, dropped=())
+        self._extend(name, rows if as_they_lie else _gathered(rows, by_day), by_day, (), as_they_lie)
         self.compact(name, MAX_FOLDERS)
 
     def replace_days(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
@@ -149,7 +170,7 @@ class Warehouse:
 
     def update_days(self, name: str, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite ``days`` through a row-by-row ``change`` that keeps each row on its day. Nothing is shuffled."""
-        self._extend(name, change(self.read(name, days)), by_day=True, dropped=days)
+        self._extend(name, change(self.read(name, days)), by_day=True, dropped=days, as_they_lie=True)
 
     def compact(self, name: str, max_folders: int = 1) -> None:
         """Rewrite the partitions that lie in more than ``max_folders``; without partitions, by the first column."""
@@ -179,7 +200,9 @@ class Warehouse:
         writes = Folder(self.spark, f"{self.root}/{name}").names("write=*")
         return [f"{self.root}/{name}/{write}" for write in writes if write not in used]
 
-    def _extend(self, name: str, rows: DataFrame, by_day: bool, dropped: Collection[Partition]) -> None:
+    def _extend(
+        self, name: str, rows: DataFrame, by_day: bool, dropped: Collection[Partition], as_they_lie: bool = False
+    ) -> None:
         kept = []
         if name in self:
             stored = self._tables[name]
@@ -188,13 +211,16 @@ class Warehouse:
                 raise ValueError(f"{name} holds {expected}, not {given}")
             outdated = set(stored.folders_of(dropped))
             kept = [folder for folder in stored.folders if folder not in outdated]
-        written = self._write(name, rows, by_day)
+        written = self._write(name, rows, by_day, as_they_lie)
         self._tables[name] = _Table(written.schema, kept + written.folders)
 
-    def _write(self, name: str, rows: DataFrame, by_day: bool) -> _Table:
+    def _write(self, name: str, rows: DataFrame, by_day: bool, as_they_lie: bool) -> _Table:
         write = f"write={self._number + 1}-{uuid.uuid4().hex}"
         path, levels = f"{self.root}/{name}/{write}", _levels(rows, by_day)
-        rows.write.partitionBy(levels).parquet(path, compression=COMPRESSION)
+        # The sort is spelled out, so that it does not depend on another thread's ``open_files``.
+        ordered = rows.sortWithinPartitions(levels) if levels and not as_they_lie else rows
+        with open_files(rows.sparkSession) if as_they_lie else nullcontext():
+            ordered.write.partitionBy(levels).parquet(path, compression=COMPRESSION)
         if not levels:
             return _Table(rows.schema.jsonValue(), [write])
         partitions = Folder(self.spark, path).names("/".join(f"{level}=*" for level in levels))
